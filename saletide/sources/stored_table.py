@@ -1,0 +1,111 @@
+"""A Parquet table that takes upserts."""
+
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from saletide.sources.files import list_names, publish_json, read_json
+
+_PART = "part"
+
+# A partition expression for dated rows: a feed of recent days leaves the earlier years alone.
+BY_YEAR = "coalesce(year(record_date), 0)"
+
+
+def hash_buckets(spark: SparkSession, *keys: str) -> str:
+    """A partition expression that deals rows by key over one bucket per core of the cluster."""
+    return f"pmod(xxhash64({', '.join(keys)}), {spark.sparkContext.defaultParallelism})"
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """A partitioned table whose updates rewrite only the partitions that they touch.
+
+    New partitions are written beside the old ones, and then a small commit file names the current folder
+    of each. A job that stops half way therefore changes nothing, and readers never see half an update.
+
+    ``partition_by`` is a SQL expression that gives each row one of a bounded set of integers, never null.
+    It is fixed by the table's first commit.
+    """
+
+    spark: SparkSession
+    path: str
+    partition_by: str
+
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return self._latest_commit() is not None
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        commit = self._latest_commit()
+        if commit is None:
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
+        return self._read(commit, list(commit["folders"]))
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions into which ``rows`` fall."""
+        commit = self._latest_commit()
+        return self._read(commit, self._parts_of(rows, commit))
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        latest = self._latest_commit() or {"version": 0}
+        self._commit(rows, self._blank(rows) | {"version": latest["version"]})
+
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
+    ) -> None:
+        """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``.
+
+        A table that doesn't exist yet starts empty, with the columns of ``changes``. A streaming batch whose
+        ``batch_id`` has already been committed is ignored, which makes a replay harmless.
+        """
+        commit = self._latest_commit() or self._blank(changes)
+        if batch_id is not None:
+            if batch_id <= commit["batch_id"]:
+                return
+            commit["batch_id"] = batch_id
+        touched = self._parts_of(changes, commit)
+        merged = combine(self._read(commit, touched), changes)
+        untouched = {part: folder for part, folder in commit["folders"].items() if part not in touched}
+        self._commit(merged, commit | {"folders": untouched})
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no longer hold current rows, for a retention job to remove while no update runs."""
+        current = {folder.split("/")[0] for folder in self._latest_commit()["folders"].values()}
+        data = f"{self.path}/data"
+        return [f"{data}/{name}" for name in list_names(self.spark, data) if name not in current]
+
+    def _blank(self, rows: DataFrame) -> dict:
+        schema = rows.schema.jsonValue()
+        return {"version": 0, "batch_id": -1, "partition_by": self.partition_by, "schema": schema, "folders": {}}
+
+    def _latest_commit(self) -> dict | None:
+        names = list_names(self.spark, f"{self.path}/commits")
+        return read_json(self.spark, f"{self.path}/commits/{names[-1]}") if names else None
+
+    def _parts_of(self, rows: DataFrame, commit: dict) -> set[str]:
+        if not commit["folders"]:
+            return set()
+        parts = rows.select(F.expr(commit["partition_by"])).distinct().collect()
+        return {f"{_PART}={part}" for (part,) in parts} & set(commit["folders"])
+
+    def _read(self, commit: dict, parts) -> DataFrame:
+        folders = [f"{self.path}/data/{commit['folders'][part]}" for part in sorted(parts)]
+        return self.spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*folders)
+
+    def _commit(self, rows: DataFrame, commit: dict) -> None:
+        version = commit["version"] + 1
+        name = f"{version:010d}-{uuid.uuid4().hex}"
+        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
+        placed = rows.withColumn(_PART, F.expr(commit["partition_by"])).hint("rebalance", _PART)
+        placed.write.partitionBy(_PART).parquet(f"{self.path}/data/{name}")
+        parts = [part for part in list_names(self.spark, f"{self.path}/data/{name}") if part.startswith(f"{_PART}=")]
+        folders = commit["folders"] | {part: f"{name}/{part}" for part in parts}
+        content = commit | {"version": version, "folders": folders}
+        publish_json(self.spark, f"{self.path}/commits", f"{version:010d}.json", content)
