@@ -29,12 +29,19 @@ class Horizon:
             raise ValueError("The cooldown must last at least a day")
 
 
-def _blend_equation(is_fitted: Column) -> Column:
-    """Aggregate: least squares of a day's discount on the previous row's discount and price, from co-moments."""
-    is_pair = is_fitted & F.col("_discount_before").isNotNull()
-    discount, price, target = (
-        F.when(is_pair, F.col(name)) for name in ("_discount_before", "_price_before", "discount_percentage")
+def blend_equations(daily: DataFrame) -> DataFrame:
+    """Per game: the ``blend``, a least-squares equation for a day's discount from the previous row's discount and price.
+
+    It is solved from co-moments, and is null if either of the two never varied.
+    """
+    by_day = Window.partitionBy("app_id").orderBy("grid_date")
+    pairs = daily.select(
+        "app_id",
+        F.lag("discount_percentage").over(by_day).alias("discount"),
+        F.lag("price").over(by_day).alias("price"),
+        F.col("discount_percentage").alias("target"),
     )
+    discount, price, target = F.col("discount"), F.col("price"), F.col("target")
     discount_variance, price_variance = F.var_pop(discount), F.var_pop(price)
     shared = F.covar_pop(discount, price)
     with_discount, with_price = F.covar_pop(discount, target), F.covar_pop(price, target)
@@ -49,29 +56,24 @@ def _blend_equation(is_fitted: Column) -> Column:
     equation = F.struct(
         intercept.alias("intercept"), discount_weight.alias("discount_weight"), price_weight.alias("price_weight")
     )
-    return F.when((discount_variance > 0) & (price_variance > 0), equation)
+    blend = F.when((discount_variance > 0) & (price_variance > 0), equation)
+    return pairs.where(discount.isNotNull()).groupBy("app_id").agg(blend.alias("blend"))
 
 
-def game_states(daily: DataFrame, blend_rows: Column | None = None) -> DataFrame:
+def game_states(daily: DataFrame, blends: DataFrame | None = None) -> DataFrame:
     """One row per game of the daily table with all that its forecast starts from.
 
-    That is its last row, the durations of its past sales, and a one-step autoregression of its discount:
-    the ``blend`` equation, fitted on ``blend_rows`` or all rows, and the ``next_discount`` it gives. Both are
-    null if discount or price never varied.
+    That is its last row, the durations of its past sales, and the ``next_discount`` that its equation in
+    ``blends`` gives for that row. By default the equations are fitted on all rows.
     """
-    by_day = Window.partitionBy("app_id").orderBy("grid_date")
-    paired = daily.withColumns(
-        {"_discount_before": F.lag("discount_percentage").over(by_day), "_price_before": F.lag("price").over(by_day)}
-    )
-    last_values = ("price", "discount_percentage", *DAILY_FEATURES)
-    states = paired.groupBy("app_id", "game_title").agg(
+    last_days = daily.groupBy("app_id", "game_title").agg(
         F.count("*").alias("n_days"),
         F.max("grid_date").alias("last_date"),
-        *[F.max_by(name, "grid_date").alias(name) for name in last_values],
+        *[F.max_by(name, "grid_date").alias(name) for name in ("price", "discount_percentage", *DAILY_FEATURES)],
         F.sum("target_duration_days").alias("duration_total"),
         F.count_if(F.col("target_duration_days") > 0).alias("duration_count"),
-        _blend_equation(F.lit(True) if blend_rows is None else blend_rows).alias("blend"),
     )
+    states = last_days.join(blend_equations(daily) if blends is None else blends, "app_id", "left")
     blend = F.col("blend")
     following = blend["discount_weight"] * F.col("discount_percentage") + blend["price_weight"] * F.col("price")
     return states.withColumn("next_discount", finite(blend["intercept"] + following))

@@ -6,6 +6,7 @@ the same code fits a group that lies in one task and a group that is spread over
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -93,14 +94,20 @@ class BinnedRows:
     """Training rows as bin numbers, with their residuals and their place in the tree being grown."""
 
     def __init__(self, features: np.ndarray, labels: np.ndarray, edges: np.ndarray, mean: np.ndarray):
-        self.n_bins = edges.shape[1]
         self.bins = np.zeros(features.shape, np.uint8)
         for edge in edges.T[:-1]:
             self.bins += features > edge[:, None]
+        self.first_cells = np.arange(0, edges.size, edges.shape[1], np.min_scalar_type(edges.size))
+        self.root_counts = np.bincount((self.bins + self.first_cells[:, None]).ravel(), minlength=edges.size)
         self.residuals = _on_grid(labels - mean[:, None])
         self.node = np.zeros(labels.shape, np.uint8)
         self.levels_passed = 0
 
+    @cached_property
+    def cells(self) -> np.ndarray:
+        """The bins row by row, numbered through all features as a node's histogram lays them out."""
+        return np.ascontiguousarray(self.bins.T) + self.first_cells
+
     def advance(self, forest: Forest, levels: int) -> None:
         """Catch up with the first ``levels`` levels of the forest, counted through all its trees."""
         for passed in range(self.levels_passed, levels):
@@ -115,19 +122,25 @@ class BinnedRows:
         """Row counts and residual sums by model, listed node, feature and bin, after ``levels`` levels."""
         self.advance(forest, levels)
         n_features, n_rows = self.bins.shape
-        slot, row = np.divmod(np.flatnonzero(self.node[:, None] == nodes[..., None]), n_rows)
-        cells = self.bins.take(row, axis=1) + slot * (n_features * self.n_bins)
-        cells += np.arange(n_features)[:, None] * self.n_bins
-        residuals = np.tile(self.residuals[slot // nodes.shape[1], row], n_features)
-        size = nodes.size * n_features * self.n_bins
-        totals = [np.bincount(cells.ravel(), weights, size) for weights in (None, residuals)]
-        return np.array(totals, dtype=float).reshape(2, *nodes.shape, n_features, self.n_bins)
-
-
-def _best_splits(histograms: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, ...]:
+        node_cells = self.root_counts.size
+        totals = np.empty((2, nodes.size * node_cells))
+        if levels % forest.depth == 0:
+            cells = self.cells.ravel().astype(np.intp)
+            for residuals, counts, sums in zip(self.residuals, *totals.reshape(2, -1, node_cells)):
+                counts[:], sums[:] = self.root_counts, np.bincount(cells, residuals.repeat(n_features), node_cells)
+        else:
+            slot, row = np.divmod(np.flatnonzero(self.node[:, None] == nodes[..., None]), n_rows)
+            cells = (self.cells.take(row, axis=0) + (slot * node_cells)[:, None]).ravel()
+            residuals = self.residuals[slot // nodes.shape[1], row].repeat(n_features)
+            for total, weights in zip(totals, (None, residuals)):
+                total[:] = np.bincount(cells, weights, len(total))
+        return totals.reshape(2, *nodes.shape, n_features, -1)
+
+
+def _best_splits(cumulative: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, ...]:
     """Each node's split feature, last bin on the left and error reduction, and its children's counts and sums."""
-    _, n_models, n_nodes, _, n_bins = histograms.shape
-    left = histograms.cumsum(axis=-1).reshape(2, n_models * n_nodes, -1)
+    _, n_models, n_nodes, _, n_bins = cumulative.shape
+    left = cumulative.reshape(2, n_models * n_nodes, -1)
     total = left[..., -1:]
     right_rows = total[0] - left[0]
     surplus = left[1] - left[0] * (total[1] / np.maximum(total[0], 1))
@@ -138,8 +151,8 @@ def _best_splits(histograms: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray
     worthwhile = gain > _MIN_GAIN
     # A node that isn't worth splitting sends all its rows left of the first feature's last bin.
     best = np.where(worthwhile, best, n_bins - 1)
-    chosen = left[:, every_node, best]
-    children = np.stack([chosen, total[..., 0] - chosen], axis=-1).reshape(2, n_models, 2 * n_nodes)
+    chosen = left[:, every_node, best, None]
+    children = np.concatenate([chosen, total - chosen], axis=-1).reshape(2, n_models, 2 * n_nodes)
     feature, last_bin = np.divmod(best.reshape(n_models, n_nodes), n_bins)
     return feature, last_bin, np.where(worthwhile, gain, 0).reshape(n_models, n_nodes), children
 
@@ -157,7 +170,7 @@ def boost(
     gains, removed = np.zeros((n_models, n_features)), np.zeros(n_models)
     model = np.arange(n_models)[:, None]
     for tree in range(size.trees):
-        current = histograms(forest, tree * size.depth, np.zeros((n_models, 1), np.uint8))
+        current = histograms(forest, tree * size.depth, np.zeros((n_models, 1), np.uint8)).cumsum(axis=-1)
         for level in range(size.depth):
             width = 2**level
             splits = np.s_[:, tree, width - 1 : 2 * width - 1]
@@ -167,7 +180,7 @@ def boost(
             if level + 1 < size.depth:
                 # Only the smaller child of each node is counted; its sibling is the rest of the parent.
                 smaller = (2 * np.arange(width) + (rows[:, 1::2] < rows[:, ::2])).astype(np.uint8)
-                counted = histograms(forest, tree * size.depth + level + 1, smaller)
+                counted = histograms(forest, tree * size.depth + level + 1, smaller).cumsum(axis=-1)
                 current = np.repeat(current - counted, 2, axis=2)
                 current[:, model, smaller] = counted
         leaves = forest.leaf[:, tree] = _on_grid(size.rate * sums / np.maximum(rows, 1))

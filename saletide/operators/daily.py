@@ -8,8 +8,9 @@ per price change is worked out before the changes are expanded into days.
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from saletide.functions.arrays import bind
 from saletide.functions.calendar import MONTH_AND_WEEK_CYCLES, SALE_SEASONS, calendar_features
-from saletide.functions.numbers import as_flag, finite, or_zero
+from saletide.functions.numbers import as_flag, or_zero
 from saletide.functions.records import in_shop
 from saletide.operators.skew import spread
 from saletide.settings import PRIMARY_SHOP
@@ -31,6 +32,10 @@ DAILY_FEATURES = (
 )
 DAILY_LABELS = ("days_to_next_sale", "target_duration_days", "target_discount_pct")
 
+_PRICE_LAGS = (1, 7, 14)
+_ROLLING_DAYS = (7, 30)
+_LOOKBACK_DAYS = max(_ROLLING_DAYS) - 1
+
 
 def best_offer(discount: str = "sales_percentage") -> list[Column]:
     """Aggregates: a day's lowest price, highest regular price and deepest discount, each on its own."""
@@ -47,7 +52,7 @@ def by_game_day(records: DataFrame, primary_shop: str = PRIMARY_SHOP) -> Grouped
 
 
 def _by_start() -> WindowSpec:
-    return Window.partitionBy("app_id").orderBy("start_date")
+    return Window.partitionBy("app_id").orderBy("day_no")
 
 
 def _whole_game() -> WindowSpec:
@@ -65,6 +70,7 @@ def discount_spans(days: DataFrame) -> DataFrame:
     have begun so far.
     """
     dated = spread(days, "app_id").withColumnRenamed("record_date", "start_date")
+    dated = dated.withColumn("day_no", F.unix_date("start_date"))
     preferred = dated.withColumn("_has_primary", F.max("is_primary").over(_whole_game()))
     discount = or_zero(_latest_known("discount_percentage"))
     next_start = F.lead("start_date").over(_by_start())
@@ -129,7 +135,7 @@ def sale_episodes(spans: DataFrame) -> DataFrame:
 def _with_episodes(spans: DataFrame) -> DataFrame:
     """Add the length of the latest episode begun and, as ``_next``, the first one that begins after the span."""
     episode = Window.partitionBy("app_id", "episode_no")
-    later = Window.partitionBy("app_id").orderBy(F.desc("start_date")).rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("app_id").orderBy(F.desc("day_no")).rowsBetween(Window.unboundedPreceding, -1)
     sized = spans.withColumns(
         {
             "episode_days": F.sum(F.col("is_on_sale") * _span_days()).over(episode).cast("int"),
@@ -159,34 +165,67 @@ def next_sale_labels(spans: DataFrame) -> DataFrame:
     return days.select("app_id", "grid_date", "is_on_sale", *DAILY_LABELS)
 
 
-def _sale_memory(spans: DataFrame, point_in_time: bool) -> DataFrame:
-    """Expand spans into days that know how long ago the last sale day was and how long sales have lasted."""
+def _with_lookback(spans: DataFrame) -> DataFrame:
+    """Add ``_lookback``: an entry for the span's first day and for each of the 29 days before it, newest first.
+
+    An entry has that day's price and, over the days back to it, the summed distances and squared distances
+    from the span's own price. Every day of the span can look its lags and rolling statistics up in there,
+    where a sliding window would add up 30 prices for each.
+    """
+
+    def entry(price: Column, moves: Column, squares: Column) -> Column:
+        return F.struct(price.alias("price"), moves.alias("moves"), squares.alias("squares"))
+
+    def go_back(entries: Column, span: Column) -> Column:
+        move = span["price"] - F.col("price")
+        days = F.sequence(F.lit(1), F.least(span["days"], _LOOKBACK_DAYS + 1 - F.size(entries)))
+
+        def continued(last: Column) -> Column:
+            return F.transform(
+                days, lambda day: entry(span["price"], last["moves"] + day * move, last["squares"] + day * move * move)
+            )
+
+        return F.concat(entries, bind(F.element_at(entries, -1), continued))
+
+    priced = F.when(F.col("price").isNotNull(), F.struct("price", _span_days().alias("days")))
+    # The spans that ended in the last 29 days are the predecessors of those that began since.
+    ended = F.collect_list("_previous").over(_by_start().rangeBetween(1 - _LOOKBACK_DAYS, 0))
+    linked = spans.withColumn("_previous", F.lag(priced).over(_by_start())).withColumn("_ended", ended)
+    today = F.array(entry(F.col("price"), F.col("price") * 0, F.col("price") * 0))
+    # The fallback tells Spark that this is never null, or it would compute it a second time to filter on that.
+    return linked.withColumn("_lookback", F.coalesce(F.aggregate(F.reverse("_ended"), today, go_back), today))
+
+
+def _recent_prices() -> dict[str, Column]:
+    """On days with their span's ``_lookback``: the price lags and the rolling means and deviations."""
+    lookback, offset = F.col("_lookback"), F.col("_offset")
+    features = {f"price_lag_{lag}": F.get(lookback, F.greatest(lag - offset, F.lit(0)))["price"] for lag in _PRICE_LAGS}
+    for length in _ROLLING_DAYS:
+        n_days = F.least(offset + F.size(lookback), F.lit(length))
+        sums = lookback[F.greatest(n_days - offset - 1, F.lit(0))]
+        variance = F.try_divide(sums["squares"] - sums["moves"] * sums["moves"] / n_days, n_days - 1)
+        features[f"rolling_price_mean_{length}"] = F.col("price") + sums["moves"] / n_days
+        features[f"rolling_price_std_{length}"] = F.sqrt(variance)
+    return features
+
+
+def _with_sale_memory(spans: DataFrame, point_in_time: bool) -> DataFrame:
+    """Add the last sale day before each span, and the count and summed episode lengths of the sale days before it."""
     earlier = _by_start().rowsBetween(Window.unboundedPreceding, -1)
     on_sale, length = F.col("is_on_sale"), F.col("episode_days").cast("long")
     if point_in_time:
-        # An episode counts, with all its days, from the span on which it is seen to be over.
-        is_over = (F.lag("is_on_sale", 1, 0).over(_by_start()) > on_sale).cast("int")
-        spans = spans.withColumn("_counted_days", is_over * length)
-        counted, days_in_span = _by_start().rowsBetween(Window.unboundedPreceding, 0), F.lit(0)
+        # An episode counts, with all its days at once, from the span on which it is seen to be over.
+        is_over = F.lag("is_on_sale", 1, 0).over(_by_start()) > on_sale
+        counted_days, frame = is_over.cast("int") * length, _by_start().rowsBetween(Window.unboundedPreceding, 0)
     else:
-        spans = spans.withColumn("_counted_days", on_sale * _span_days())
-        counted, days_in_span = earlier, on_sale * F.col("_offset")
-    remembered = spans.withColumns(
+        counted_days, frame = on_sale * _span_days(), earlier
+    last_sale = F.max(F.when(on_sale == 1, F.col("end_date"))).over(earlier)
+    return spans.withColumn("_counted_days", counted_days).withColumns(
         {
-            "_sale_days": or_zero(F.sum("_counted_days").over(counted)),
-            "_sale_lengths": or_zero(F.sum(F.col("_counted_days") * length).over(counted)),
-            "_last_sale": F.coalesce(
-                F.max(F.when(on_sale == 1, F.col("end_date"))).over(earlier), F.min("start_date").over(_whole_game())
-            ),
-        }
-    )
-    follows_sale_day = (on_sale == 1) & (F.col("_offset") > 0)
-    return _each_day(remembered).withColumns(
-        {
-            "days_since_last_sale": F.when(follows_sale_day, 1).otherwise(F.datediff("grid_date", "_last_sale")),
-            "avg_sale_duration": or_zero(
-                F.try_divide(F.col("_sale_lengths") + days_in_span * length, F.col("_sale_days") + days_in_span)
-            ),
+            "_sale_days": or_zero(F.sum("_counted_days").over(frame)),
+            "_sale_lengths": or_zero(F.sum(F.col("_counted_days") * length).over(frame)),
+            "_own_days_count": F.lit(0) if point_in_time else on_sale,
+            "_last_sale": F.coalesce(last_sale, F.min("start_date").over(_whole_game())),
         }
     )
 
@@ -194,23 +233,26 @@ def _sale_memory(spans: DataFrame, point_in_time: bool) -> DataFrame:
 def daily_features(spans: DataFrame, point_in_time: bool = False) -> DataFrame:
     """The daily grid with 17 features and 3 labels, without the days on which a feature is undefined.
 
+    Each day is computed from its own span's row, so no window, sort or shuffle touches the days.
+
     ``avg_sale_duration`` weighs each earlier sale day by the full length of its episode, also while that
     episode still runs. With ``point_in_time`` only finished episodes count, so no feature looks ahead.
     """
-    by_day = Window.partitionBy("app_id").orderBy("grid_date")
-    recent = {f"price_lag_{lag}": F.lag("price", lag).over(by_day) for lag in (1, 7, 14)}
-    for length in (7, 30):
-        frame = by_day.rowsBetween(1 - length, 0)
-        recent[f"rolling_price_mean_{length}"] = F.avg("price").over(frame)
-        recent[f"rolling_price_std_{length}"] = F.stddev_samp("price").over(frame)
-    days = _sale_memory(_with_episodes(spans), point_in_time).withColumns(_labels()).withColumns(recent)
-    week_ago = F.col("price_lag_7")
-    featured = days.withColumns(
+    featured = _with_lookback(_with_sale_memory(_with_episodes(spans), point_in_time))
+    offset, week_ago = F.col("_offset"), F.col("price_lag_7")
+    follows_sale_day = (F.col("is_on_sale") == 1) & (offset > 0)
+    own_days = (F.col("_own_days_count") * offset).cast("long")
+    sale_lengths = F.col("_sale_lengths") + own_days * F.col("episode_days")
+    days = _each_day(featured).withColumns(
         {
-            "price_momentum_7": finite(F.try_divide(F.col("price") - week_ago, week_ago)),
             **calendar_features(F.col("grid_date"), DAILY_CALENDAR),
+            **_recent_prices(),
+            "days_since_last_sale": F.when(follows_sale_day, 1).otherwise(F.datediff("grid_date", "_last_sale")),
+            "avg_sale_duration": or_zero(F.try_divide(sale_lengths, F.col("_sale_days") + own_days)),
+            **_labels(),
         }
     )
-    # Prices carry forward, so every other feature is defined wherever these two are.
-    complete = featured.where(F.col("price_lag_14").isNotNull() & F.col("price_momentum_7").isNotNull())
+    days = days.withColumn("price_momentum_7", F.try_divide(F.col("price") - week_ago, week_ago))
+    # Prices carry forward, so every other feature is defined wherever the longest lag and the momentum are.
+    complete = days.where(F.col("price_lag_14").isNotNull() & (week_ago != 0))
     return complete.select(*GRID_COLUMNS, *DAILY_FEATURES, *DAILY_LABELS)

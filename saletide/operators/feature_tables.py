@@ -109,16 +109,15 @@ POOLED_CALENDAR = ("month", "quarter", *YEAR_CYCLES, *EVENT_DISTANCES)
 _POOLED_OPTIONAL = ("days_since_last_sale", *_SALE_HISTORY, *_POOLED_GAME_FACTS)
 
 
-def _described_series(records: DataFrame, games: DataFrame, with_sales: bool) -> Timelines:
-    """Timelines with the statistics of their series and the facts of their game.
+def _series_facts(records: DataFrame, hot: HotKeys, games: DataFrame) -> DataFrame:
+    """Each series' statistics and its game's facts. Joined to each other first, they cost the records one join."""
+    stats = series.series_stats(records, hot).join(games.drop("game_title"), "app_id", "left")
+    return stats.join(series.inter_sale_stats(records), list(SERIES), "left")
 
-    The small tables are joined to each other first, so the records are shuffled only once.
-    """
-    hot = HotKeys.find(records, SERIES)
-    facts = series.series_stats(records, hot).join(games.drop("game_title"), "app_id", "left")
-    if with_sales:
-        facts = facts.join(series.inter_sale_stats(records), list(SERIES), "left")
-    return series.series_timelines(records, hot, with_sales).attach(facts)
+
+def _priced_timelines(records: DataFrame, with_sales: bool = True) -> Timelines:
+    timelines = series.series_timelines(records, HotKeys.find(records, SERIES), with_sales)
+    return timelines.with_columns(series.price_features(timelines.window))
 
 
 def _zero_filled(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
@@ -131,9 +130,11 @@ def record_features(records: DataFrame, games: DataFrame, as_of: date = AS_OF) -
     ``games`` holds details with price summaries. Unknown sale history and game facts count as 0. Records
     with any other value missing are dropped, which includes the first two and the last of every series.
     """
-    timelines = _described_series(series.series_rows(records), games, with_sales=True)
-    rows = timelines.rows.withColumns(series.price_features(timelines.window) | series.gap_features(timelines.window))
-    rows = timelines.finish(series.with_last_sale(rows, timelines)).withColumns(
+    records = series.series_rows(records)
+    timelines = _priced_timelines(records)
+    timelines = series.with_last_sale(timelines.with_columns(series.gap_features(timelines.window)))
+    described = timelines.attach(_series_facts(records, timelines.hot, games)).finish()
+    rows = described.withColumns(
         {
             **series.position_features(),
             **calendar_features(F.col("record_date"), RECORD_CALENDAR),
@@ -145,10 +146,10 @@ def record_features(records: DataFrame, games: DataFrame, as_of: date = AS_OF) -
     return _zero_filled(complete, _SALE_HISTORY + _RECORD_GAME_FACTS).select(*HISTORY_COLUMNS, *added, *RECORD_LABELS)
 
 
-def _with_series_features(timelines: Timelines) -> DataFrame:
-    rows = timelines.rows.withColumns(
+def _with_series_features(timelines: Timelines, facts: DataFrame) -> DataFrame:
+    described = timelines.attach(facts).finish()
+    rows = described.withColumns(
         {
-            **series.price_features(timelines.window),
             **series.position_features(),
             **calendar_features(F.col("record_date"), _SERIES_CALENDAR),
             "sales_duration_days": F.col("span_days"),
@@ -164,8 +165,10 @@ def series_features(cleaned: DataFrame, details: DataFrame) -> DataFrame:
 
     This table describes the past: ``days_since_last_sale`` counts from the series' very last sale.
     """
-    timelines = _described_series(series.series_rows(cleaned), details, with_sales=False)
-    return timelines.finish(_with_series_features(timelines)).select(*HISTORY_COLUMNS, *SERIES_FEATURES)
+    records = series.series_rows(cleaned)
+    timelines = _priced_timelines(records, with_sales=False)
+    rows = _with_series_features(timelines, _series_facts(records, timelines.hot, details))
+    return rows.select(*HISTORY_COLUMNS, *SERIES_FEATURES)
 
 
 def pooled_rows(cleaned: DataFrame, games: DataFrame, as_of: date = AS_OF) -> DataFrame:
@@ -173,9 +176,9 @@ def pooled_rows(cleaned: DataFrame, games: DataFrame, as_of: date = AS_OF) -> Da
 
     Unknown features and labels are still null; ``finish_pooled`` turns this into training rows.
     """
-    timelines = _described_series(series.series_rows(cleaned), games, with_sales=True)
-    rows = series.with_next_sale(series.with_last_sale(_with_series_features(timelines), timelines), timelines)
-    rows = timelines.finish(rows).withColumns(
+    records = series.series_rows(cleaned)
+    timelines = series.with_next_sale(series.with_last_sale(_priced_timelines(records)))
+    rows = _with_series_features(timelines, _series_facts(records, timelines.hot, games)).withColumns(
         {
             **calendar_features(F.col("record_date"), (*YEAR_CYCLES, *EVENT_DISTANCES)),
             "days_since_last_sale": F.col("days_since_sale_record"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from saletide.columns import SERIES, TIME_ORDER
-from saletide.functions.arrays import array_sum, named
+from saletide.functions.arrays import array_sum
 from saletide.functions.numbers import as_flag, finite, or_zero, range_position
 from saletide.functions.records import is_discounted
 from saletide.operators.quantiles import quantiles, value_counts
@@ -21,6 +21,13 @@ from saletide.operators.timelines import POSITION, Timelines
 PRICE_STATS = ("price_min", "price_max", "price_mean", "price_median", "price_std", "price_q25", "price_q75")
 ROLLING_LENGTHS = (7, 30)
 SALE_LAGS = (1, 2, 3)
+LAST_SALE_COLUMNS = (
+    "last_sale_date",
+    "last_sale_pct",
+    "days_since_sale_record",
+    "inter_sale_days",
+    *(f"sale_pct_lag{lag}" for lag in SALE_LAGS),
+)
 
 
 def series_rows(rows: DataFrame) -> DataFrame:
@@ -142,48 +149,46 @@ def gap_features(window: WindowSpec) -> dict[str, Column]:
     }
 
 
-def with_last_sale(rows: DataFrame, timelines: Timelines) -> DataFrame:
+def with_last_sale(timelines: Timelines) -> Timelines:
     """As-of join of a series with its own sales: the last sale up to the record's day, and those before it."""
-    earlier = timelines.window.rowsBetween(Window.unboundedPreceding, -1)
 
-    def at_previous_sale(name: str) -> Column:
-        return F.last(F.when(is_discounted(), F.col(name)), ignorenulls=True).over(earlier)
+    def at_earlier_sale(name: str, steps: int) -> Column:
+        return F.expr(f"lag(if(_is_sale, {name}, null), {steps}) IGNORE NULLS").over(timelines.window)
 
-    chained = rows.withColumns({"_sale_day": at_previous_sale("record_date"), "_lag1": at_previous_sale("sales_percentage")})
-    for lag in SALE_LAGS[1:]:
-        chained = chained.withColumn(f"_lag{lag}", at_previous_sale(f"_lag{lag - 1}"))
-    before_sale = {
-        "inter_sale_days": F.datediff("record_date", "_sale_day"),
-        **{f"sale_pct_lag{lag}": F.col(f"_lag{lag}") for lag in SALE_LAGS},
+    as_a_sale = {
+        "inter_sale_days": F.datediff("record_date", at_earlier_sale("record_date", 1)),
+        **{f"sale_pct_lag{lag}": at_earlier_sale("sales_percentage", lag) for lag in SALE_LAGS},
     }
     up_to_day = timelines.partition.orderBy("record_date").rangeBetween(Window.unboundedPreceding, 0)
-    latest = F.max(F.when(is_discounted(), F.struct(*TIME_ORDER, "sales_percentage", *named(before_sale)))).over(up_to_day)
-    return chained.select(*rows.columns, latest.alias("_sale")).select(
-        *rows.columns,
-        F.col("_sale.record_date").alias("last_sale_date"),
-        F.col("_sale.sales_percentage").alias("last_sale_pct"),
-        F.datediff("record_date", "_sale.record_date").alias("days_since_sale_record"),
-        *[F.col("_sale")[name].alias(name) for name in before_sale],
+    latest = F.max(F.when(F.col("_is_sale"), F.struct(*TIME_ORDER, "sales_percentage", *as_a_sale))).over(up_to_day)
+    matched = timelines.with_columns({"_is_sale": is_discounted()}).with_columns(as_a_sale).with_columns({"_sale": latest})
+    return matched.with_columns(
+        {
+            "last_sale_date": F.col("_sale.record_date"),
+            "last_sale_pct": F.col("_sale.sales_percentage"),
+            "days_since_sale_record": F.datediff("record_date", "_sale.record_date"),
+            **{name: F.col("_sale")[name] for name in as_a_sale},
+        }
     )
 
 
-def with_next_sale(rows: DataFrame, timelines: Timelines) -> DataFrame:
+def with_next_sale(timelines: Timelines) -> Timelines:
     """Label each record with the wait until the first sale record on a later day, and that one's discount."""
     # Walking backwards keeps the frame growing; a frame that runs to the end is recomputed for every row.
     backwards = timelines.partition.orderBy(F.unix_date("record_date").desc())
-    later_days = backwards.rangeBetween(Window.unboundedPreceding, -1)
     sale = F.when(is_discounted(), F.struct(*TIME_ORDER, "sales_percentage"))
-    return rows.withColumn("_sale", F.min(sale).over(later_days)).select(
-        *rows.columns,
-        F.datediff("_sale.record_date", "record_date").alias("days_until_next_sale"),
-        F.col("_sale.sales_percentage").alias("next_sale_pct"),
+    earliest = F.min(sale).over(backwards.rangeBetween(Window.unboundedPreceding, -1))
+    return timelines.with_columns({"_sale": earliest}).with_columns(
+        {
+            "days_until_next_sale": F.datediff("_sale.record_date", "record_date"),
+            "next_sale_pct": F.col("_sale.sales_percentage"),
+        }
     )
 
 
 def next_sale_record_labels(records: DataFrame) -> DataFrame:
     """The records with the labels of ``with_next_sale``."""
-    timelines = series_timelines(records, HotKeys.find(records, SERIES))
-    return timelines.finish(with_next_sale(timelines.rows, timelines))
+    return with_next_sale(series_timelines(records, HotKeys.find(records, SERIES))).finish().drop("_sale")
 
 
 def point_in_time_stats(records: DataFrame) -> DataFrame:
@@ -236,4 +241,4 @@ def with_durations_and_lows(rows: DataFrame, arrival: Sequence[str]) -> DataFram
         "sales_duration_days": F.when(F.col("sales_percentage") != 0, until_next).otherwise(0),
         "is_historical_low": (F.col("price") == F.col("_low")).eqNullSafe(True),
     }
-    return timelines.finish(timelines.rows.withColumns(added)).select(*rows.columns, *added)
+    return timelines.with_columns(added).finish().select(*rows.columns, *added)

@@ -108,7 +108,7 @@ def join_lookup(
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by the keys at full width, ahead of work that is much larger than its input.
+    """Partition by the keys, or evenly without any, at full width, ahead of work that is much larger than its input.
 
     Adaptive execution sizes tasks by the bytes shuffled and would merge these partitions.
     """

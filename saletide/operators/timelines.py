@@ -55,7 +55,7 @@ def with_positions(
 class Timelines:
     """Ordered groups, ready for window functions.
 
-    Compute columns on ``rows`` over ``window``, then pass the result through ``finish``.
+    Add columns over ``window`` through ``with_columns``, then take the result from ``finish``.
     """
 
     rows: DataFrame
@@ -105,15 +105,19 @@ class Timelines:
         """``partition`` in the timelines' order."""
         return self.partition.orderBy(*self.order)
 
+    def with_columns(self, columns: dict[str, Column]) -> "Timelines":
+        """Add or replace columns, which may use ``window`` and ``partition``."""
+        return replace(self, rows=self.rows.withColumns(columns))
+
     def attach(self, table: DataFrame) -> "Timelines":
         """Add the columns of a table with one row per group. The join shares the windows' shuffle."""
         return replace(self, rows=self.rows.join(self.hot.replicate(table), self.hot.partition, "left"))
 
-    def finish(self, rows: DataFrame) -> DataFrame:
-        """Remove the rows that pieces only borrowed, and the bookkeeping columns."""
+    def finish(self) -> DataFrame:
+        """The rows, without those that pieces only borrowed and without the bookkeeping columns."""
         if not self.hot:
-            return rows
-        return rows.where(F.col(PIECE) == F.col(_HOME)).drop(PIECE, _HOME, POSITION)
+            return self.rows
+        return self.rows.where(F.col(PIECE) == F.col(_HOME)).drop(PIECE, _HOME, POSITION)
 
     def running(self, aggregates: dict[str, tuple[str, Column]]) -> DataFrame:
         """Add the ``min``, ``max`` or ``sum`` of a value from the group's start up to each row.
@@ -137,7 +141,8 @@ class Timelines:
             name: _RUNNING[kind][1](F.col("_start")[name], totals[name].over(so_far))
             for name, (kind, _) in aggregates.items()
         }
-        return self.finish(self.rows.join(starts, self.hot.partition, "left").withColumns(combined).drop("_start"))
+        started = replace(self, rows=self.rows.join(starts, self.hot.partition, "left"))
+        return started.with_columns(combined).finish().drop("_start")
 
 
 def number_within(rows: DataFrame, hot: HotKeys, order: Sequence[str | Column], name: str) -> DataFrame:

@@ -28,7 +28,7 @@ def next_sale_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily features and labels on which the two-stage and the bucket models train."""
     job = Job(spark, data_dir)
-    return job.daily_features(job.records)
+    return daily.daily_features(job.price_spans(job.records))
 
 
 def history_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,23 +32,23 @@ def series_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's price within its series: range position, lags, rolling statistics and change."""
     records, hot = _records_and_hot_series(spark, data_dir)
-    timelines = series.series_timelines(records, hot, with_sales=False).attach(series.series_stats(records, hot))
-    features = series.position_features() | series.price_features(timelines.window)
-    return timelines.finish(timelines.rows.withColumns(features)).select("seq", *features)
+    timelines = series.series_timelines(records, hot, with_sales=False)
+    position, recent = series.position_features(), series.price_features(timelines.window)
+    described = timelines.with_columns(recent).attach(series.series_stats(records, hot))
+    return described.with_columns(position).finish().select("seq", *position, *recent)
 
 
 def record_gap_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps and discounts that led up to each record, and the next record's as labels."""
     timelines = series.series_timelines(*_records_and_hot_series(spark, data_dir))
     features = series.gap_features(timelines.window)
-    return timelines.finish(timelines.rows.withColumns(features)).select("seq", *features)
+    return timelines.with_columns(features).finish().select("seq", *features)
 
 
 def last_sale_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each record, the latest sale of its series up to its day, and the sales before that one."""
     timelines = series.series_timelines(*_records_and_hot_series(spark, data_dir))
-    rows = series.with_last_sale(timelines.rows, timelines)
-    return timelines.finish(rows).select("seq", *[name for name in rows.columns if name not in timelines.rows.columns])
+    return series.with_last_sale(timelines).finish().select("seq", *series.LAST_SALE_COLUMNS)
 
 
 def next_sale_record_labels(spark: SparkSession, data_dir: str) -> DataFrame:

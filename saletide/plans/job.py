@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from saletide.functions.records import in_shop
 from saletide.operators import cleaning, daily, feature_tables, games
 from saletide.operators.series import series_rows
+from saletide.operators.skew import spread
 from saletide.settings import Settings
 from saletide.sources import tables
 from saletide.sources.files import exists
@@ -139,8 +140,11 @@ class Job:
         return daily.price_spans(records, self.settings.primary_shop)
 
     def daily_features(self, records: DataFrame) -> DataFrame:
-        """The daily feature table of some records."""
-        return daily.daily_features(self.price_spans(records))
+        """The daily feature table of some records, for repeated use.
+
+        What is stored is the spans, a small fraction of the days. Each use expands them again.
+        """
+        return daily.daily_features(spread(materialize(self.price_spans(records)), "app_id"))
 
     def record_features(self, records: DataFrame) -> DataFrame:
         """The record feature table of some records."""

@@ -69,7 +69,7 @@ def fit_sale_processes(records: DataFrame, min_events: int = 10) -> DataFrame:
 
     ``expected_wait_days`` is the inverse of the rate at the end of the window, counting the last five sales.
     """
-    series = spread(sale_days(records).where(F.size("days") >= min_events), *SERIES)
+    series = spread(sale_days(records).where(F.size("days") >= min_events))
     fit = per_series(_fit, "nll double, mu double, alpha double, beta double", "days")
     fitted = series.withColumn("_fit", fit).select(
         *SERIES,
