@@ -44,7 +44,8 @@ def _split_records(records: DataFrame, share: float, primary_shop: str) -> DataF
         .when(is_early, F.lit(["all_shops"]))
         .when(is_primary, F.lit([_TEST]))
     )
-    return materialize(join_lookup(records, cutoffs, GAME, "inner").select(*records.columns, F.explode(sides).alias("side")))
+    tested = join_lookup(records, cutoffs, GAME, "inner")
+    return materialize(tested.select(*records.columns, F.explode(sides).alias("side")))
 
 
 def _baseline_metrics(sides: DataFrame, details: DataFrame, spec: ModelSpec, settings: Settings) -> DataFrame:

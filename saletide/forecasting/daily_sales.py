@@ -30,7 +30,7 @@ class Horizon:
 
 
 def blend_equations(daily: DataFrame) -> DataFrame:
-    """Per game: the ``blend``, a least-squares equation for a day's discount from the previous row's discount and price.
+    """Per game: the ``blend``, a least-squares equation for a discount from the previous row's discount and price.
 
     It is solved from co-moments, and is null if either of the two never varied.
     """

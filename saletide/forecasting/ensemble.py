@@ -93,7 +93,8 @@ def rank_with_stack(forecasts: DataFrame, stack: Stack) -> DataFrame:
     """The leaderboard of the base forecasts and their stack, with each one's ``weight`` and gain over the trees."""
     board = leaderboard(forecasts.withColumn("ensemble", stack.forecast), WAIT, [*BASE_MODELS, "ensemble"])
     model = F.col("model_name")
-    weight = F.coalesce(*[F.when(model == name, value) for name, value in stack.weights.items()], F.lit(stack.intercept))
+    weights = stack.weights | {"ensemble": stack.intercept}
+    weight = F.coalesce(*[F.when(model == name, value) for name, value in weights.items()])
     trees_mae = F.max(F.when(model == "boosted_trees", F.col("mae"))).over(Window.partitionBy())
     gain = 100 * (1 - F.try_divide("mae", trees_mae))
     return board.select(

@@ -78,7 +78,8 @@ def fit_per_group(
         if group.num_rows < spec.min_rows:
             return arrow_schema.empty_table()
         key = {name: group[name][0].as_py() for name in keys}
-        return pa.Table.from_pylist([{**key, "n_rows": group.num_rows, "models": _fit_group(group, spec)}], arrow_schema)
+        row = {**key, "n_rows": group.num_rows, "models": _fit_group(group, spec)}
+        return pa.Table.from_pylist([row], arrow_schema)
 
     groups = _ordinary(rows, oversized).select(*keys, *spec.training_vectors()).groupBy(*keys)
     large = [fit_shared(batch, keys, spec) for batch in _oversized_batches(rows, oversized)]

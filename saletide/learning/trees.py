@@ -209,7 +209,8 @@ class Predictor:
     def __init__(self, record: dict):
         self.base = record["base"]
         parts = {"feature": np.int16, "threshold": np.float32, "leaf": float}
-        self.forest = Forest(*[np.array([[tree[name] for tree in record["trees"]]], kind) for name, kind in parts.items()])
+        trees = record["trees"]
+        self.forest = Forest(*[np.array([[tree[name] for tree in trees]], kind) for name, kind in parts.items()])
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
         total = np.full(features.shape[1], self.base)

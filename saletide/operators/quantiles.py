@@ -20,8 +20,8 @@ def quantiles(counts: DataFrame, hot: HotKeys, shares: dict[str, float]) -> Data
 
     The quantile for share p lies at position p * (n - 1) of the sorted values, interpolated linearly.
     """
-    sizes = counts.groupBy(*hot.keys).agg(F.sum("count").alias("_size"))
-    ranked = Timelines.of(counts, hot, ["value"]).attach(sizes).running({"_through": ("sum", F.col("count"))})
+    count = F.col("count")
+    ranked = Timelines.of(counts, hot, ["value"]).running({"_through": ("sum", count), "_size": ("total", count)})
     columns = []
     for name, share in shares.items():
         position = (F.col("_size") - 1) * share

@@ -73,7 +73,8 @@ def series_stats(records: DataFrame, hot: HotKeys) -> DataFrame:
 def sale_days(records: DataFrame) -> DataFrame:
     """Per series with sales: ``n_sale_records`` and the sorted distinct ``days``, counted from the first one."""
     days = F.sort_array(F.collect_set(F.unix_date("record_date")))
-    series = records.where(is_discounted()).groupBy(*SERIES).agg(F.count("*").alias("n_sale_records"), days.alias("days"))
+    sales = records.where(is_discounted())
+    series = sales.groupBy(*SERIES).agg(F.count("*").alias("n_sale_records"), days.alias("days"))
     return series.withColumn("days", F.transform("days", lambda day: day - F.col("days")[0]))
 
 
@@ -161,8 +162,8 @@ def with_last_sale(timelines: Timelines) -> Timelines:
     }
     up_to_day = timelines.partition.orderBy("record_date").rangeBetween(Window.unboundedPreceding, 0)
     latest = F.max(F.when(F.col("_is_sale"), F.struct(*TIME_ORDER, "sales_percentage", *as_a_sale))).over(up_to_day)
-    matched = timelines.with_columns({"_is_sale": is_discounted()}).with_columns(as_a_sale).with_columns({"_sale": latest})
-    return matched.with_columns(
+    marked = timelines.with_columns({"_is_sale": is_discounted()}).with_columns(as_a_sale)
+    return marked.with_columns({"_sale": latest}).with_columns(
         {
             "last_sale_date": F.col("_sale.record_date"),
             "last_sale_pct": F.col("_sale.sales_percentage"),

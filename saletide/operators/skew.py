@@ -79,6 +79,10 @@ class HotKeys:
         groups = F.broadcast(rows.sparkSession.createDataFrame(self.groups))
         return rows.withColumn("_hash", key_hash(self.keys)).join(groups, "_hash", "left").drop("_hash")
 
+    def hint_small(self, pieces: DataFrame) -> DataFrame:
+        """Mark a table with one row per piece of the hot groups for broadcast, if there are few enough pieces."""
+        return F.broadcast(pieces) if sum(self.groups[PIECES].to_pylist()) <= MAX_HOT_KEYS else pieces
+
     def salt(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Deal each hot group's rows over its pieces. A retried task deals them the same way."""
         if not self:

@@ -87,12 +87,7 @@ def cutoff_dates(rows: DataFrame, shares: Sequence[float]) -> list[date | None]:
 
 def with_place_in_group(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
     """Add each row's ``row_no`` from 1 in its group of ``hot.keys``, and the group's ``n_samples``."""
-    timelines = Timelines.of(rows, hot, order)
-    if not hot:
-        whole = timelines.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return rows.withColumns({"row_no": F.row_number().over(timelines.window), "n_samples": F.count("*").over(whole)})
-    sizes = rows.groupBy(*hot.keys).agg(F.count("*").alias("n_samples"))
-    return timelines.attach(sizes).running({"row_no": ("sum", F.lit(1))})
+    return Timelines.of(rows, hot, order).running({"row_no": ("sum", F.lit(1)), "n_samples": ("total", F.lit(1))})
 
 
 def expanding_folds(placed: DataFrame, max_folds: int = 3) -> DataFrame:

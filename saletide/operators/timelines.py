@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from saletide.functions.arrays import named
 from saletide.operators.skew import PIECE, PIECE_ROWS, PIECES, HotKeys
 from saletide.session import shuffle_partitions
 from saletide.workspace import materialize
@@ -18,12 +19,14 @@ from saletide.workspace import materialize
 POSITION = "_position"
 _HOME = "_home_piece"
 
-# For each running aggregate: how it is computed, and how two partial results combine.
-_RUNNING = {
-    "min": (F.min, F.least),
-    "max": (F.max, F.greatest),
-    "sum": (F.sum, lambda first, second: F.coalesce(first + second, first, second)),
-}
+
+def _plus(first: Column, second: Column) -> Column:
+    return F.coalesce(first + second, first, second)
+
+
+# For each kind of running aggregate: how it is computed, and how two partial results combine.
+_AGGREGATE = {"min": F.min, "max": F.max, "sum": F.sum, "total": F.sum}
+_COMBINE = {"min": F.least, "max": F.greatest, "sum": _plus, "total": F.coalesce}
 
 
 def with_positions(
@@ -110,7 +113,7 @@ class Timelines:
         return replace(self, rows=self.rows.withColumns(columns))
 
     def attach(self, table: DataFrame) -> "Timelines":
-        """Add the columns of a table with one row per group. The join shares the windows' shuffle."""
+        """Add the columns of a table with one row per non-null key. The join shares the windows' shuffle."""
         return replace(self, rows=self.rows.join(self.hot.replicate(table), self.hot.partition, "left"))
 
     def finish(self) -> DataFrame:
@@ -120,29 +123,30 @@ class Timelines:
         return self.rows.where(F.col(PIECE) == F.col(_HOME)).drop(PIECE, _HOME, POSITION)
 
     def running(self, aggregates: dict[str, tuple[str, Column]]) -> DataFrame:
-        """Add the ``min``, ``max`` or ``sum`` of a value from the group's start up to each row.
+        """Add a value's ``min``, ``max`` or ``sum`` from the group's start up to each row, or its group's ``total``.
 
-        Meant for timelines that borrow no rows: each piece starts from the totals of the earlier ones.
+        Meant for timelines that borrow no rows: each piece continues from the aggregates of the other pieces.
         """
-        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        totals = {name: _RUNNING[kind][0](value) for name, (kind, value) in aggregates.items()}
+        kinds = {name: kind for name, (kind, _) in aggregates.items()}
+        own = {name: _AGGREGATE[kind](value) for name, (kind, value) in aggregates.items()}
+
+        def frame(window: WindowSpec, name: str, last: int) -> WindowSpec:
+            end = Window.unboundedFollowing if kinds[name] == "total" else last
+            return window.rowsBetween(Window.unboundedPreceding, end)
+
+        within_piece = {name: own[name].over(frame(self.window, name, 0)) for name in kinds}
         if not self.hot:
-            return self.rows.withColumns({name: total.over(so_far) for name, total in totals.items()})
-
-        earlier = Window.partitionBy(*self.hot.keys).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
-        carried = [_RUNNING[kind][0](name).over(earlier).alias(name) for name, (kind, _) in aggregates.items()]
-        starts = (
-            self.rows.where(F.col(POSITION).isNotNull())
-            .groupBy(*self.hot.partition)
-            .agg(*[total.alias(name) for name, total in totals.items()])
-            .select(*self.hot.partition, F.struct(*carried).alias("_start"))
-        )
-        combined = {
-            name: _RUNNING[kind][1](F.col("_start")[name], totals[name].over(so_far))
-            for name, (kind, _) in aggregates.items()
-        }
-        started = replace(self, rows=self.rows.join(starts, self.hot.partition, "left"))
-        return started.with_columns(combined).finish().drop("_start")
+            return self.rows.withColumns(within_piece)
+
+        # Structs compare their null fields as equal, so a hot null key finds its pieces too.
+        piece = F.struct(*self.hot.partition).alias("_key")
+        by_piece = Window.partitionBy(*self.hot.keys).orderBy(PIECE)
+        others = {name: _AGGREGATE[kind](name).over(frame(by_piece, name, -1)) for name, kind in kinds.items()}
+        pieces = self.rows.where(F.col(POSITION).isNotNull()).groupBy(*self.hot.partition).agg(*named(own))
+        carried = pieces.select(piece, F.struct(*named(others)).alias("_others"))
+        combined = {name: _COMBINE[kind](F.col("_others")[name], within_piece[name]) for name, kind in kinds.items()}
+        informed = replace(self, rows=self.rows.select("*", piece).join(self.hot.hint_small(carried), "_key", "left"))
+        return informed.with_columns(combined).finish().drop("_key", "_others")
 
 
 def number_within(rows: DataFrame, hot: HotKeys, order: Sequence[str | Column], name: str) -> DataFrame:

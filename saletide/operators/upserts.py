@@ -38,5 +38,6 @@ def upsert_prices(stored: DataFrame, updates: DataFrame) -> DataFrame:
         F.max_by(F.struct(*values), F.struct(*MESSAGE_ORDER)).alias("_row"),
         F.bool_and(F.col("change_type") == "inserted").alias("_is_new"),
     )
-    change_type = F.when(F.col("_is_new"), "inserted").when(F.col("_row.update_id").isNull(), "kept").otherwise("updated")
+    is_untouched = F.col("_row.update_id").isNull()
+    change_type = F.when(F.col("_is_new"), "inserted").when(is_untouched, "kept").otherwise("updated")
     return keys.select(*DAY_KEY, "_row.*", change_type.alias("change_type")).select(*stored.columns)

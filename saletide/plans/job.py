@@ -34,7 +34,9 @@ class Job:
         self._output_dir = self._output_dir or new_folder(self.spark, "output")
         return f"{self._output_dir}/{name}"
 
-    def write(self, rows: DataFrame, name: str, file_format: str = "parquet", sort_by: Sequence[str] = ()) -> WrittenTable:
+    def write(
+        self, rows: DataFrame, name: str, file_format: str = "parquet", sort_by: Sequence[str] = ()
+    ) -> WrittenTable:
         """Overwrite one of the run's output tables."""
         return write_table(rows, self.output(name), file_format, sort_by)
 

@@ -35,10 +35,11 @@ def start_collector(
     """
     parsed = parse_lookups(_untried(lookups, earlier_ledger), blocked_tags)
     tables = {"ledger": status_ledger(parsed), "history": price_records(parsed)}
-    return [
-        start(rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}"), f"{output_dir}/progress/{name}", every)
-        for name, rows in tables.items()
-    ]
+    queries = []
+    for name, rows in tables.items():
+        writer = rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}")
+        queries.append(start(writer, f"{output_dir}/progress/{name}", every))
+    return queries
 
 
 def read_collected(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -37,6 +37,8 @@ def start_batches(
     def store_cached(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            # Stateful operators commit only once the batch has been computed, even if the table then skips it.
+            batch.count()
             store(batch, batch_id)
         finally:
             batch.unpersist()

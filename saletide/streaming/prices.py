@@ -72,7 +72,8 @@ def store_daily_rollup(batch: DataFrame, batch_id: int, table: StoredTable) -> N
         days = stored.unionByName(arrived).groupBy("app_id", "record_date")
         return days.agg(F.sum("n_updates").alias("n_updates"), *best_offer("discount_percentage"))
 
-    table.merge(batch.groupBy("app_id", "record_date").agg(F.count("*").alias("n_updates"), *best_offer()), combine, batch_id)
+    offers = batch.groupBy("app_id", "record_date").agg(F.count("*").alias("n_updates"), *best_offer())
+    table.merge(offers, combine, batch_id)
 
 
 def start_daily_rollup(
@@ -116,4 +117,5 @@ def start_clean_prices(
 
 def read_clean_prices(spark: SparkSession, table_dir: str) -> DataFrame:
     """The prices that stand."""
-    return StoredTable(spark, table_dir, BY_YEAR).read().where(~F.col("is_withdrawn")).select("update_id", *PRICE_COLUMNS)
+    messages = StoredTable(spark, table_dir, BY_YEAR).read()
+    return messages.where(~F.col("is_withdrawn")).select("update_id", *PRICE_COLUMNS)

@@ -41,7 +41,10 @@ class LoadingRule:
 
 @dataclass(frozen=True)
 class FactorFit:
-    """A fitted model: its rule, the factors' expected ``scores`` by week, and how well it fits."""
+    """A fitted model: its rule, the factors' expected ``scores`` by week, and how well it fits.
+
+    Dynamic factors are ``transition`` times those of the week before, plus ``shocks`` with that covariance.
+    """
 
     rule: LoadingRule
     scores: np.ndarray
@@ -50,6 +53,7 @@ class FactorFit:
     n_games: int
     explained_share: float | None = None
     transition: np.ndarray | None = None
+    shocks: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
@@ -113,13 +117,21 @@ def _fit_static(blocks: Blocks, n_games: int, n_weeks: int, n_factors: int) -> F
         directions = basis @ rotation
         improved = np.hstack([directions[:, :n_factors], evidence.products @ rotation])
         basis = np.linalg.qr(improved)[0][:, : basis.shape[1]]
-    projection, scores = fit.rule.projection, fit.scores
-    explained = 2 * np.trace(scores.T @ plain @ projection) - np.trace(projection.T @ plain @ projection @ scores.T @ scores)
-    return replace(fit, explained_share=float(explained / np.trace(plain)) if plain.any() else None)
+    return replace(fit, explained_share=_explained_share(fit, plain))
+
+
+def _explained_share(fit: FactorFit, products: np.ndarray) -> float | None:
+    """The share of the squared z-scores that loadings times scores reconstruct, from the games' summed z z'."""
+    if not products.any():
+        return None
+    loaded = products @ fit.rule.projection
+    reconstructed = np.trace(fit.rule.projection.T @ loaded @ fit.scores.T @ fit.scores)
+    return float((2 * np.trace(fit.scores.T @ loaded) - reconstructed) / np.trace(products))
 
 
 def _has_converged(previous: FactorFit | None, fit: FactorFit) -> bool:
-    return previous is not None and fit.log_likelihood - previous.log_likelihood < TOLERANCE * fit.n_games * len(fit.scores)
+    worthwhile_gain = TOLERANCE * fit.n_games * len(fit.scores)
+    return previous is not None and fit.log_likelihood - previous.log_likelihood < worthwhile_gain
 
 
 def _smooth(signal: np.ndarray, precision: np.ndarray, transition: np.ndarray, shocks: np.ndarray) -> tuple:
@@ -157,7 +169,7 @@ def _fit_dynamic(blocks: Blocks, start: FactorFit) -> FactorFit:
         signal = evidence.products
         scores, covariances, lagged, gain = _smooth(signal, rule.projection.T @ signal, transition, shocks)
         log_likelihood = evidence.noise_log_likelihood + gain
-        previous, fit = fit, FactorFit(rule, scores, log_likelihood, iteration, start.n_games, transition=transition)
+        previous, fit = fit, FactorFit(rule, scores, log_likelihood, iteration, start.n_games, None, transition, shocks)
         if _has_converged(previous, fit):
             break
         moments = covariances + scores[:, :, None] * scores[:, None]
@@ -199,7 +211,8 @@ def factor_scores(panel: DataFrame, fit: FactorFit | None) -> DataFrame:
     """A row per week and factor with the factor's expected value, given all games."""
     scores = fit.scores if fit else np.zeros((0, 0))
     week, factor = np.indices(scores.shape, np.int32).reshape(2, scores.size)
-    rows = panel.sparkSession.createDataFrame(pa.table({"week": week, "factor_no": factor + 1, "score": scores.ravel()}))
+    table = pa.table({"week": week, "factor_no": factor + 1, "score": scores.ravel()})
+    rows = panel.sparkSession.createDataFrame(table)
     first_week = panel.select("first_week").limit(1).scalar()
     return rows.select(week_end(first_week + F.col("week")).alias("week_end"), "factor_no", "score")
 

@@ -80,7 +80,8 @@ def fit_sale_processes(records: DataFrame, min_events: int = 10) -> DataFrame:
     )
     mu, alpha, beta = F.col("mu"), F.col("alpha"), F.col("beta")
     recent = F.transform(F.slice(F.reverse("days"), 1, 5), lambda day: F.exp(beta * (day - F.col("window_days"))))
-    return fitted.withColumns({"branching_ratio": alpha / beta, "expected_wait_days": 1 / (mu + alpha * array_sum(recent))})
+    final_rate = mu + alpha * array_sum(recent)
+    return fitted.withColumns({"branching_ratio": alpha / beta, "expected_wait_days": 1 / final_rate})
 
 
 def intensity_curves(fits: DataFrame, points: int = 500) -> DataFrame:

@@ -83,13 +83,14 @@ def cross_shop_members(panel: DataFrame, min_shops: int = 3, min_records: int =
     If no game has enough, the one with the most records stands in, provided it has two shops.
     """
     is_rich = (F.col("n_shops") >= min_shops) & (F.col("game_records") >= min_records)
-    any_rich, largest = panel.agg(F.bool_or(is_rich), F.min(F.struct(-F.col("game_records"), "app_id"))["app_id"]).first()
+    most_records = F.min(F.struct(-F.col("game_records"), "app_id"))["app_id"]
+    any_rich, largest = panel.agg(F.bool_or(is_rich), most_records).first()
     eligible = panel.where(is_rich if any_rich else (F.col("app_id") == F.lit(largest)) & (F.col("n_shops") >= 2))
     n_weeks = F.size("discount").cast("long")
-    measured = eligible.withColumns(
-        {"n_weeks": n_weeks, "discount_variance": or_zero(F.try_divide(squared_deviations(F.col("discount")), n_weeks - 1))}
-    )
-    return top_per_key(measured, ["app_id"], [F.round("discount_variance", 6).desc(), "shop_id"], members, "variance_rank")
+    variance = or_zero(F.try_divide(squared_deviations(F.col("discount")), n_weeks - 1))
+    measured = eligible.withColumns({"n_weeks": n_weeks, "discount_variance": variance})
+    order = [F.round("discount_variance", 6).desc(), "shop_id"]
+    return top_per_key(measured, ["app_id"], order, members, "variance_rank")
 
 
 def game_panel(records: DataFrame, primary_shop: str = PRIMARY_SHOP) -> DataFrame:
@@ -117,9 +118,10 @@ def game_panel(records: DataFrame, primary_shop: str = PRIMARY_SHOP) -> DataFram
 
 def standardize(panel: DataFrame, values: str, name: str) -> DataFrame:
     """Add an array of z-scores by each member's mean and population deviation; zeros if it is constant."""
-    weekly = F.col(values)
-    scaled = panel.withColumns({"_mean": array_mean(weekly), "_std": F.sqrt(squared_deviations(weekly) / F.size(weekly))})
-    scores = F.transform(
-        weekly, lambda value: F.when(F.col("_std") > _NO_DEVIATION, (value - F.col("_mean")) / F.col("_std")).otherwise(0.0)
+    weekly, mean, deviation = F.col(values), F.col("_mean"), F.col("_deviation")
+    scaled = panel.withColumns(
+        {"_mean": array_mean(weekly), "_deviation": F.sqrt(squared_deviations(weekly) / F.size(weekly))}
     )
+    varies = deviation > _NO_DEVIATION
+    scores = F.transform(weekly, lambda value: F.when(varies, (value - mean) / deviation).otherwise(0.0))
     return scaled.select(*panel.columns, scores.alias(name))
