@@ -19,6 +19,7 @@ from saletide.plans import (
     pooled_models,
     profiling,
     sale_patterns,
+    streams,
 )
 from saletide.session import build_session
 from saletide.sources.sinks import write_table
@@ -35,6 +36,7 @@ JOB_MODULES = (
     evaluation,
     cross_shop,
     sale_patterns,
+    streams,
 )
 TREE_SIZES = {"full": None, "quick": QUICK, "small": SMALL, "medium": MEDIUM, "large": LARGE}
 
@@ -52,6 +54,11 @@ _OPTIONS = {
     "share": {"type": float, "help": "the share of the history to train on"},
     "size": {"choices": TREE_SIZES, "default": "full", "help": "the size of the trees (default: each family's own)"},
 }
+_LANDING_OPTIONS = {
+    "landing_dir": {"required": True, "help": "the folder in which files land"},
+    "files_per_batch": {"type": int, "default": None, "help": "the most files in one batch"},
+    "every": {"default": None, "help": "keep polling at this interval, such as '5 minutes'"},
+}
 
 
 def jobs() -> dict[str, Callable]:
@@ -73,25 +80,31 @@ def _parser() -> argparse.ArgumentParser:
             name, help=description.splitlines()[0], description=description, argument_default=argparse.SUPPRESS
         )
         command.add_argument("--input", required=True, help="the folder of input tables")
-        command.add_argument("--output", help="the folder for all outputs; without one, the first rows are printed")
-        for parameter in inspect.signature(job).parameters:
-            if parameter in _OPTIONS:
-                command.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
+        parameters = inspect.signature(job).parameters
+        command.add_argument("--output", required="landing" in parameters, help="the folder for all outputs")
+        offered = _LANDING_OPTIONS if "landing" in parameters else {}
+        for option, reading in ({key: _OPTIONS[key] for key in parameters if key in _OPTIONS} | offered).items():
+            command.add_argument(f"--{option.replace('_', '-')}", **reading)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and write its result as ``result`` in the output folder or print its first rows."""
+    """Run one job, and write its result as ``result`` in the output folder.
+
+    Without an output folder, and for a stream, whose table is stored already, the first rows are printed.
+    """
     options = vars(_parser().parse_args(arguments))
     job, data_dir, output_dir = jobs()[options.pop("job")], options.pop("input"), options.pop("output", None)
     if "size" in options:
         options["size"] = TREE_SIZES[options["size"]]
+    if "landing_dir" in options:
+        options["landing"] = streams.Landing(*[options.pop(name) for name in _LANDING_OPTIONS])
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("saletide").setLevel(logging.INFO)
     result = job(build_session(), data_dir, **options)
-    if output_dir:
+    if output_dir and "landing" not in options:
         write_table(result, f"{output_dir}/result")
     else:
         result.show(truncate=40)

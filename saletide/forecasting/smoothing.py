@@ -2,50 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saletide.functions.arrays import bind
 from saletide.operators.skew import spread
+from saletide.timeseries.per_series import per_series
 
 MIN_VALUES = 6
-# The smoothing factor is searched in hundredths: every fifth one first, then those around the best.
-_COARSE_STEP = 5
+_ALPHAS = np.arange(101) / 100
 
 
-def _fit(runs: Column, hundredths: Column) -> Column:
-    """The ``sse``, ``alpha`` and last ``fitted`` value of smoothing runs of equal values.
+def _best_fit(values: np.ndarray, lengths: np.ndarray) -> tuple[float, float, float] | None:
+    """The best alpha for runs of equal values, with its squared error and last fitted value.
 
     Within a run the error shrinks by a fixed factor per value, so a run of any length takes one step.
     """
-    alpha = hundredths / 100
-    keep = 1 - alpha
-
-    def state(sse: Column, fitted: Column, level: Column) -> Column:
-        return F.struct(sse.alias("sse"), alpha.alias("alpha"), fitted.alias("fitted"), level.alias("level"))
-
-    def absorb(so_far: Column, run: Column) -> Column:
-        value, length = run["value"], run["length"]
-        error = value - so_far["level"]
-        weight = F.when((length == 1) | (hundredths == 0), length).otherwise(
-            (1 - F.pow(keep, 2 * length)) / (1 - keep * keep)
-        )
-        last_error = error * F.pow(keep, length - 1)
-        return state(so_far["sse"] + error * error * weight, value - last_error, value - last_error * keep)
-
-    first = runs[0]["value"]
-    return F.aggregate(runs, state(F.lit(0.0), first, first), absorb)
-
-
-def _best_fit(runs: Column) -> Column:
-    def best_of(candidates: Column) -> Column:
-        return F.array_min(F.transform(candidates, lambda hundredths: _fit(runs, hundredths)))
-
-    def around(best: Column) -> Column:
-        return F.sequence(F.greatest(best - _COARSE_STEP + 1, F.lit(0)), F.least(best + _COARSE_STEP - 1, F.lit(100)))
-
-    coarse = best_of(F.sequence(F.lit(0), F.lit(100), F.lit(_COARSE_STEP)))
-    return best_of(bind(F.rint(coarse["alpha"] * 100).cast("int"), around))
+    if lengths.sum() < MIN_VALUES:
+        return None
+    keep = 1 - _ALPHAS
+    sse, error = np.zeros((2, len(keep)))
+    for change, length in zip(np.diff(values), lengths[1:]):
+        error = keep * error + change
+        if length == 1:
+            sse += error * error
+        else:
+            shrinking = (1 - keep[1:] ** (2 * length)) / (1 - keep[1:] ** 2)
+            sse += error * error * np.append(length, shrinking)
+            error *= keep ** (length - 1)
+    best = sse.argmin()
+    return _ALPHAS[best], sse[best], values[-1] - error[best]
 
 
 def smooth_waits(labelled: DataFrame, keys: Sequence[str] = ("app_id",)) -> DataFrame:
@@ -61,7 +47,5 @@ def smooth_waits(labelled: DataFrame, keys: Sequence[str] = ("app_id",)) -> Data
         F.sum(F.col("value") * F.col("length")).alias("total_days"),
         F.sort_array(F.collect_list(F.struct("record_date", "value", "length"))).alias("runs"),
     )
-    fitted = games.withColumn("fit", F.when(F.col("n_values") >= MIN_VALUES, _best_fit(F.col("runs"))))
-    return fitted.select(
-        *keys, "n_values", "total_days", "fit.alpha", "fit.sse", F.col("fit.fitted").alias("smoothed_days")
-    )
+    fit = per_series(_best_fit, "alpha double, sse double, smoothed_days double", "runs.value", "runs.length")
+    return games.withColumn("fit", fit).select(*keys, "n_values", "total_days", "fit.*")

@@ -94,18 +94,19 @@ class Blocks:
     def _partitions(self) -> int:
         return self.table.rdd.getNumPartitions()
 
-    def _mapped(self, convert: Callable) -> DataFrame:
-        return self.table.mapInArrow(
-            lambda batches: (_encode(key, convert(key, block)) for key, block, _ in _decode(batches)), _SCHEMA
-        )
+    def _converted(self, convert: Callable) -> DataFrame:
+        def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_encode(key, convert(key, block)) for key, block, _ in _decode(batches))
+
+        return checkpoint(self.table.mapInArrow(convert_all, _SCHEMA))
 
     def map(self, convert: Callable) -> "Blocks":
-        """New blocks from ``convert(key, block)``."""
-        return Blocks(self._mapped(convert))
+        """New blocks from ``convert(key, block)``. They are checkpointed, so losing an executor costs one read."""
+        return Blocks(self._converted(convert))
 
     def update(self, convert: Callable) -> None:
-        """Replace the blocks by ``convert(key, block)`` and checkpoint them, so that lineage doesn't pile up."""
-        previous, self.table = self.table, checkpoint(self._mapped(convert)).persist()
+        """Replace the blocks by what ``map`` would give."""
+        previous, self.table = self.table, self._converted(convert).persist()
         previous.unpersist()
 
     def total(self, summarize: Callable, result_bytes: int) -> dict:

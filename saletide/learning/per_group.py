@@ -5,6 +5,7 @@ are fitted by the whole cluster instead, on all their rows and into the same mod
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import reduce
 from itertools import batched
 
@@ -17,10 +18,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from saletide.learning.blocks import matrix
 from saletide.learning.means import fit_means, mean_predictions
-from saletide.learning.shared import fit_shared, score_shared
+from saletide.learning.shared import fit_and_score_shared, fit_shared
 from saletide.learning.spec import ModelSpec
 from saletide.learning.trees import BinnedRows, Predictor, Summary, boost, model_record
 from saletide.operators.skew import PIECE, HotKeys, key_hash
+from saletide.operators.splits import MAX_FOLDS, expanding_folds
 from saletide.workspace import ship_package
 
 MAX_TASK_ROWS_SETTING = "spark.saletide.maxTaskRows"
@@ -135,8 +137,48 @@ def fit_and_score_per_group(
 
     needed = dict.fromkeys([*keys, *carry, "is_training"])
     groups = _ordinary(rows, oversized).select(*needed, *spec.training_vectors()).groupBy(*keys)
-    large = [
-        score_shared(batch.where(~is_training), fit_shared(batch.where(is_training), keys, spec), keys, spec, carry)
-        for batch in _oversized_batches(rows, oversized)
-    ]
+    large = [fit_and_score_shared(batch, keys, spec, carry) for batch in _oversized_batches(rows, oversized)]
     return reduce(DataFrame.unionByName, large, groups.applyInArrow(fit_and_score, schema))
+
+
+def cross_validate_per_group(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    spec: ModelSpec,
+    oversized: HotKeys = NONE_OVERSIZED,
+    max_folds: int = MAX_FOLDS,
+) -> DataFrame:
+    """The labels and ``raw`` predictions of the validation rows of each group's ``expanding_folds``.
+
+    Rows also carry the keys, ``n_samples``, ``n_folds`` and ``fold_no``. An ordinary group goes to its task
+    once and is cut into folds there. The least size applies to the group, not to each of its folds.
+    """
+    carry, fold = [*keys, "n_samples", "n_folds", "fold_no", *spec.labels], [*keys, "fold_no"]
+    fold_spec = replace(spec, min_rows=1)
+
+    def folds(part: DataFrame) -> DataFrame:
+        return expanding_folds(part, oversized or HotKeys(tuple(keys)), order, spec.min_rows, max_folds)
+
+    if not spec.has_trees:
+        return fit_and_score_per_group(folds(rows), fold, fold_spec, carry, oversized)
+    ship_package(rows.sparkSession)
+    numbering = {"n_samples": F.lit(0).cast("long"), "n_folds": F.lit(0), "fold_no": F.lit(0)}
+    schema = spec.scored_schema(rows.withColumns(numbering), carry)
+    arrow_schema = to_arrow_schema(schema)
+
+    def validate(group: pa.Table) -> pa.Table:
+        group, n_rows = group.sort_by([(name, "ascending") for name in order]), group.num_rows
+        n_folds = min(max_folds, n_rows // 2) if n_rows >= spec.min_rows else 0
+        block, scored = n_rows // (n_folds + 1), [arrow_schema.empty_table()]
+        for fold_no in range(n_folds):
+            start = n_rows - (n_folds - fold_no) * block
+            held_out = group.slice(start, block)
+            for name, value in zip(("n_samples", "n_folds", "fold_no"), (n_rows, n_folds, fold_no)):
+                held_out = held_out.append_column(name, pa.repeat(value, block))
+            scored.append(_score_group(held_out, _fit_group(group.slice(0, start), spec), spec, arrow_schema))
+        return pa.concat_tables(scored)
+
+    groups = _ordinary(rows, oversized).select(*keys, *order, *spec.labels, *spec.training_vectors()).groupBy(*keys)
+    large = [fit_and_score_shared(folds(part), fold, fold_spec, carry) for part in _oversized_batches(rows, oversized)]
+    return reduce(DataFrame.unionByName, large, groups.applyInArrow(validate, schema))

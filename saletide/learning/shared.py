@@ -130,3 +130,9 @@ def score_shared(
 
     needed = dict.fromkeys([*keys, *carry])
     return rows.select(*needed, spec.feature_vector().alias("features")).mapInArrow(score, schema)
+
+
+def fit_and_score_shared(rows: DataFrame, keys: Sequence[str], spec: ModelSpec, carry: Sequence[str]) -> DataFrame:
+    """Fit each key on its ``is_training`` rows and score its others."""
+    is_training = F.col("is_training")
+    return score_shared(rows.where(~is_training), fit_shared(rows.where(is_training), keys, spec), keys, spec, carry)

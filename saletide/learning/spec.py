@@ -68,10 +68,6 @@ class ModelSpec:
         """The same family with one size for all labels; unchanged for None."""
         return self if size is None else replace(self, sizes=dict.fromkeys(self.sizes, size))
 
-    def for_folds(self) -> "ModelSpec":
-        """The same family without its least size, which applies to a whole game and not to each of its folds."""
-        return replace(self, min_rows=1)
-
     def feature_vector(self, replaced: Mapping[str, Column] | None = None) -> Column:
         """A row's features as the trees see them, some ``replaced``.
 

@@ -8,7 +8,7 @@ per price change is worked out before the changes are expanded into days.
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from saletide.functions.arrays import bind
+from saletide.functions.arrays import named
 from saletide.functions.calendar import MONTH_AND_WEEK_CYCLES, SALE_SEASONS, calendar_features
 from saletide.functions.numbers import as_flag, or_zero
 from saletide.functions.records import in_shop
@@ -165,33 +165,33 @@ def next_sale_labels(spans: DataFrame) -> DataFrame:
     return days.select("app_id", "grid_date", "is_on_sale", *DAILY_LABELS)
 
 
+def _sums_back_to(entry: Column, days_back: Column) -> tuple[Column, Column]:
+    """The summed distances and squared distances from the span's price, of the prices on the days before it."""
+    move, days = entry["price"] - F.col("price"), days_back - entry["days_back"]
+    return entry["moves"] + days * move, entry["squares"] + days * move * move
+
+
 def _with_lookback(spans: DataFrame) -> DataFrame:
     """Add ``_lookback``: an entry for the span's first day and for each of the 29 days before it, newest first.
 
-    An entry has that day's price and, over the days back to it, the summed distances and squared distances
-    from the span's own price. Every day of the span can look its lags and rolling statistics up in there,
-    where a sliding window would add up 30 prices for each.
+    An entry describes the earlier span that holds that day: its price, how many ``days_back`` it ended, and the
+    sums of ``_sums_back_to`` over the days since. Every day of the span can look its lags and rolling statistics
+    up in there, where a sliding window would add up 30 prices for each.
     """
 
-    def entry(price: Column, moves: Column, squares: Column) -> Column:
-        return F.struct(price.alias("price"), moves.alias("moves"), squares.alias("squares"))
+    def entry(price: Column, days_back: Column, moves: Column, squares: Column) -> Column:
+        return F.struct(*named({"price": price, "days_back": days_back, "moves": moves, "squares": squares}))
 
     def go_back(entries: Column, span: Column) -> Column:
-        move = span["price"] - F.col("price")
-        days = F.sequence(F.lit(1), F.least(span["days"], _LOOKBACK_DAYS + 1 - F.size(entries)))
-
-        def continued(last: Column) -> Column:
-            return F.transform(
-                days, lambda day: entry(span["price"], last["moves"] + day * move, last["squares"] + day * move * move)
-            )
-
-        return F.concat(entries, bind(F.element_at(entries, -1), continued))
+        covered = F.size(entries) - 1
+        earlier = entry(span["price"], covered, *_sums_back_to(entries[covered], covered))
+        return F.concat(entries, F.array_repeat(earlier, F.least(span["days"], _LOOKBACK_DAYS - covered)))
 
     priced = F.when(F.col("price").isNotNull(), F.struct("price", _span_days().alias("days")))
     # The spans that ended in the last 29 days are the predecessors of those that began since.
     ended = F.collect_list("_previous").over(_by_start().rangeBetween(1 - _LOOKBACK_DAYS, 0))
     linked = spans.withColumn("_previous", F.lag(priced).over(_by_start())).withColumn("_ended", ended)
-    today = F.array(entry(F.col("price"), F.col("price") * 0, F.col("price") * 0))
+    today = F.array(entry(F.col("price"), F.lit(0), F.lit(0.0), F.lit(0.0)))
     # The fallback tells Spark that this is never null, or it would compute it a second time to filter on that.
     return linked.withColumn("_lookback", F.coalesce(F.aggregate(F.reverse("_ended"), today, go_back), today))
 
@@ -202,9 +202,10 @@ def _recent_prices() -> dict[str, Column]:
     features = {f"price_lag_{lag}": F.get(lookback, F.greatest(lag - offset, F.lit(0)))["price"] for lag in _PRICE_LAGS}
     for length in _ROLLING_DAYS:
         n_days = F.least(offset + F.size(lookback), F.lit(length))
-        sums = lookback[F.greatest(n_days - offset - 1, F.lit(0))]
-        variance = F.try_divide(sums["squares"] - sums["moves"] * sums["moves"] / n_days, n_days - 1)
-        features[f"rolling_price_mean_{length}"] = F.col("price") + sums["moves"] / n_days
+        days_back = F.greatest(n_days - offset - 1, F.lit(0))
+        moves, squares = _sums_back_to(lookback[days_back], days_back)
+        variance = F.try_divide(squares - moves * moves / n_days, n_days - 1)
+        features[f"rolling_price_mean_{length}"] = F.col("price") + moves / n_days
         features[f"rolling_price_std_{length}"] = F.sqrt(variance)
     return features
 

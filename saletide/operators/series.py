@@ -35,12 +35,20 @@ def series_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("shop_id").isNotNull() & F.col("record_date").isNotNull())
 
 
-def _sale_landmarks(rows: DataFrame) -> DataFrame:
-    """The records that distant ones can refer to: the series' first, and each day's first and last four sales."""
+def _sale_landmarks(rows: DataFrame, piece: WindowSpec) -> DataFrame:
+    """The records that other pieces of a hot series can refer to.
+
+    A record looks for the first sale of a later day and for the last four sales up to its own day. In
+    another piece, those can only lie on its first two or its last four sale days.
+    """
+    reach = max(SALE_LAGS) + 1
     sales, day = rows.where(is_discounted()), [*SERIES, "record_date"]
-    first_sales = top_per_key(sales, day, ["seq"], 1, "_rank")
-    last_sales = top_per_key(sales, day, [F.desc("seq")], max(SALE_LAGS) + 1, "_rank")
-    return first_sales.union(last_sales).drop("_rank").union(rows.where(F.col(POSITION) == 1)).distinct()
+    of_each_day = top_per_key(sales, day, ["seq"], 1, "_rank").union(
+        top_per_key(sales, day, [F.desc("seq")], reach, "_rank")
+    )
+    from_start, from_end = (F.dense_rank().over(piece.orderBy(order("record_date"))) for order in (F.asc, F.desc))
+    at_edges = of_each_day.withColumn("_at_edge", (from_start <= 2) | (from_end <= reach)).where("_at_edge")
+    return at_edges.select(*rows.columns).union(rows.where(F.col(POSITION) == 1)).distinct()
 
 
 def series_timelines(records: DataFrame, hot: HotKeys, with_sales: bool = True) -> Timelines:

@@ -18,6 +18,8 @@ MIN_HOT_ROWS_SETTING = "spark.saletide.minHotRows"
 MIN_HOT_ROWS = 10_000
 # Bounds what is collected and broadcast. A key beyond these holds under 1/100,000 of the table and stays whole.
 MAX_HOT_KEYS = 100_000
+# Pieces are hashed to tasks, so they are cut well below the limit for the few that meet to do no harm.
+_PIECES_PER_LIMIT = 4
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -51,7 +53,7 @@ class HotKeys:
             limit = F.greatest(F.ceil(fair_share), F.lit(floor))
         else:
             limit = F.lit(max_rows)
-        hot = sizes.withColumn(PIECE_ROWS, limit).where(F.col("count") > F.col(PIECE_ROWS))
+        hot = sizes.where(F.col("count") > limit).withColumn(PIECE_ROWS, F.ceil(limit / _PIECES_PER_LIMIT))
         largest = hot.orderBy(F.desc("count"), "_hash").limit(MAX_HOT_KEYS)
         pieces = F.ceil(F.col("count") / F.col(PIECE_ROWS)).cast("int")
         return cls(tuple(keys), largest.select("_hash", PIECE_ROWS, pieces.alias(PIECES)).toArrow())

@@ -14,6 +14,7 @@ from saletide.operators.timelines import Timelines, with_positions
 from saletide.settings import PRIMARY_SHOP
 
 TRAIN_SHARE = 0.8
+MAX_FOLDS = 3
 
 
 def _checked(share: float) -> float:
@@ -85,17 +86,17 @@ def cutoff_dates(rows: DataFrame, shares: Sequence[float]) -> list[date | None]:
     return list(counted.agg(*[F.min(F.when(enough, F.col("record_date"))) for enough in reached]).first())
 
 
-def with_place_in_group(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
-    """Add each row's ``row_no`` from 1 in its group of ``hot.keys``, and the group's ``n_samples``."""
-    return Timelines.of(rows, hot, order).running({"row_no": ("sum", F.lit(1)), "n_samples": ("total", F.lit(1))})
-
-
-def expanding_folds(placed: DataFrame, max_folds: int = 3) -> DataFrame:
-    """Copy each row of ``with_place_in_group`` into the folds that use it, as ``fold_no`` and ``is_training``.
+def expanding_folds(
+    rows: DataFrame, hot: HotKeys, order: Sequence[str], min_rows: int, max_folds: int = MAX_FOLDS
+) -> DataFrame:
+    """Copy the rows of each large enough group of ``hot.keys`` into its folds, as ``fold_no`` and ``is_training``.
 
-    A group's last ``n_folds`` equal blocks are validated in turn, each after training on all rows before it.
+    The last ``n_folds`` equal blocks of a group's ``n_samples`` rows are validated in turn, each after training
+    on all rows before it.
     """
     n_samples, row_no = F.col("n_samples"), F.col("row_no")
+    counted = Timelines.of(rows, hot, order).running({"row_no": ("sum", F.lit(1)), "n_samples": ("total", F.lit(1))})
+    placed = counted.where(n_samples >= min_rows)
     sized = placed.withColumn("n_folds", F.least(F.floor(n_samples / 2), F.lit(max_folds)).cast("int"))
     n_folds = F.col("n_folds")
     block = F.floor(n_samples / (n_folds + 1))

@@ -73,13 +73,13 @@ class Timelines:
         order: Sequence[str | Column],
         before: int = 0,
         after: int = 0,
-        landmarks: Callable[[DataFrame], DataFrame] | None = None,
+        landmarks: Callable[[DataFrame, WindowSpec], DataFrame] | None = None,
     ) -> "Timelines":
         """Group ``rows`` by ``hot.keys`` in a total ``order``.
 
         Every row will see the ``before`` rows that precede it and the ``after`` rows that follow it. For
         functions that reach further, ``landmarks`` picks the rows of the hot groups that all their pieces
-        must see; it has to pick a bounded number per group.
+        must see, given a window over each piece. It has to pick a bounded number per group.
         """
         if not hot:
             return cls(rows, tuple(order), hot)
@@ -94,7 +94,8 @@ class Timelines:
         pieces = long.withColumn(PIECE, F.explode(nearby))
         if landmarks:
             distant = F.array_except(F.sequence(F.lit(0), F.col(PIECES) - 1), nearby)
-            pieces = pieces.unionByName(landmarks(long).withColumn(PIECE, F.explode(distant)))
+            picked = landmarks(long, Window.partitionBy(*hot.keys, _HOME))
+            pieces = pieces.unionByName(picked.withColumn(PIECE, F.explode(distant)))
         whole = rows.where(~hot.is_hot).withColumns({_HOME: F.lit(0), PIECE: F.lit(0)})
         return cls(whole.unionByName(pieces.drop(PIECES, PIECE_ROWS), allowMissingColumns=True), tuple(order), hot)
 

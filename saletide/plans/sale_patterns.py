@@ -62,7 +62,8 @@ def top_factor_games(spark: SparkSession, data_dir: str, n_games: int = 3) -> Da
     order = [F.abs("loading").desc(), "app_id"]
     leaders = top_per_key(sale_factor_loadings(spark, data_dir), ["factor_no"], order, n_games, "loading_rank")
     leaders = materialize(leaders)
-    records = Job(spark, data_dir).records.join(leaders, "app_id", "left_semi")
+    # There are at most n_games leaders for each of three factors.
+    records = Job(spark, data_dir).records.join(F.broadcast(leaders), "app_id", "left_semi")
     titled = leaders.join(records.groupBy("app_id").agg(first_title()), "app_id")
     return titled.select("factor_no", "loading_rank", "app_id", "game_title", "loading")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from saletide.functions.dates import report_day
-from saletide.sources.files import exists
+from saletide.sources.files import exists, list_names
 from saletide.sources.tables import require_columns
 
 log = logging.getLogger(__name__)
@@ -21,7 +21,7 @@ _WRITE_OPTIONS = {
     "csv": {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
 }
 # With a null marker that no text contains, a quoted empty field reads back as empty text and a bare one as null.
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "￿"}}
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "\uffff"}}
 
 
 @dataclass(frozen=True)
@@ -42,9 +42,14 @@ class WrittenTable:
 def write_table(
     rows: DataFrame, path: str, file_format: str = "parquet", sort_by: Sequence[str] = ()
 ) -> WrittenTable:
-    """Overwrite a folder of ``parquet`` or header ``csv`` files, which are in ``sort_by`` order taken by name."""
+    """Overwrite a folder of ``parquet`` or header ``csv`` files, which are in ``sort_by`` order taken by name.
+
+    Only an earlier table is overwritten. A path that holds anything else is an error.
+    """
     if file_format not in _WRITE_OPTIONS:
         raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(_WRITE_OPTIONS)}")
+    if not all(name.startswith(("part-", "_")) for name in list_names(rows.sparkSession, path)):
+        raise FileExistsError(f"{path} holds something other than a table that Spark wrote")
     written = Observation()
     counted = (rows.orderBy(*sort_by) if sort_by else rows).observe(written, F.count("*").alias("rows"))
     counted.write.save(path, format=file_format, mode="overwrite", **_WRITE_OPTIONS[file_format])

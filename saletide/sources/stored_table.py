@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from saletide.sources.files import list_names, publish_json, read_json
 
 _PART = "part"
+_WRITE_SALTS = 4
 
 # A partition expression for dated rows: a feed of recent days leaves the earlier years alone.
 BY_YEAR = "coalesce(year(record_date), 0)"
@@ -102,8 +103,9 @@ class StoredTable:
     def _commit(self, rows: DataFrame, commit: dict) -> None:
         version = commit["version"] + 1
         name = f"{version:010d}-{uuid.uuid4().hex}"
-        # Rebalancing gathers small partitions into few files and splits large ones over many tasks.
-        placed = rows.withColumn(_PART, F.expr(commit["partition_by"])).hint("rebalance", _PART)
+        # Rebalancing gathers small partitions into few files and splits large ones over as many tasks as they need.
+        placing = {_PART: F.expr(commit["partition_by"]), "_salt": F.pmod(F.hash(*rows.columns), F.lit(_WRITE_SALTS))}
+        placed = rows.withColumns(placing).hint("rebalance", *placing).drop("_salt")
         placed.write.partitionBy(_PART).parquet(f"{self.path}/data/{name}")
         parts = [part for part in list_names(self.spark, f"{self.path}/data/{name}") if part.startswith(f"{_PART}=")]
         folders = commit["folders"] | {part: f"{name}/{part}" for part in parts}

@@ -1,6 +1,7 @@
 """Reading landed files as a stream, and starting queries that resume where they stopped."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -44,3 +45,14 @@ def start_batches(
             batch.unpersist()
 
     return start(stream.writeStream.foreachBatch(store_cached), f"{table_dir}/progress", every)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    with ThreadPoolExecutor(len(queries)) as pool:
+        try:
+            for ended in as_completed([pool.submit(query.awaitTermination) for query in queries]):
+                ended.result()
+        finally:
+            for query in queries:
+                query.stop()

@@ -4,7 +4,7 @@ The rate at time x is ``mu`` plus ``alpha * exp(-beta * (x - t))`` for each earl
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saletide.columns import SERIES
@@ -26,6 +26,25 @@ def _log_weights(days: np.ndarray, beta: np.ndarray | float) -> np.ndarray:
     return np.logaddexp.accumulate(beta * days, axis=-1)
 
 
+def _kernel_sums(days: np.ndarray, window: float, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For a column of fading rates: what is left of earlier sales at each sale, and its integral over the window."""
+    excitation = np.zeros((len(beta), len(days)))
+    excitation[:, 1:] = np.exp(_log_weights(days, beta)[:, :-1] - beta * days[1:])
+    return excitation, -np.expm1(beta * (days - window)).sum(axis=1, keepdims=True) / beta
+
+
+def negative_log_likelihood(mu: Column, alpha: Column, beta: Column) -> Column:
+    """On ``sale_days``: how badly given parameters, such as another shop's, fit a series. Null if they are unstable."""
+
+    def judge(days: np.ndarray, mu: float, alpha: float, beta: float) -> float | None:
+        if not (mu > 0 and 0 < alpha < beta):
+            return None
+        excitation, exposure = _kernel_sums(days, days[-1] + 1, np.array([[beta]]))
+        return mu * (days[-1] + 1) + alpha * exposure.item() - np.log(mu + alpha * excitation).sum()
+
+    return per_series(judge, "double", "days", mu, alpha, beta)
+
+
 def _profile(days: np.ndarray, window: float, beta: np.ndarray) -> np.ndarray:
     """For a column of fading rates, rows of the best negative log-likelihood with its mu, alpha and beta.
 
@@ -33,9 +52,7 @@ def _profile(days: np.ndarray, window: float, beta: np.ndarray) -> np.ndarray:
     share of them that are excited, in which the likelihood is concave.
     """
     n_events = len(days)
-    excitation = np.zeros((len(beta), n_events))
-    excitation[:, 1:] = np.exp(_log_weights(days, beta)[:, :-1] - beta * days[1:])
-    exposure = -np.expm1(beta * (days - window)).sum(axis=1, keepdims=True) / beta
+    excitation, exposure = _kernel_sums(days, window, beta)
     lift = excitation * (window / exposure) - 1
     share, low, high = np.zeros_like(beta), np.zeros_like(beta), np.ones_like(beta)
     for _ in range(_NEWTON_STEPS):

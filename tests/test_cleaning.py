@@ -73,3 +73,12 @@ def test_tables_are_cut_down_to_the_established_games(spark, sample_dir, tmp_pat
     kept = pd.read_parquet(tmp_path / "history").game_title.value_counts().to_dict()
     assert kept == dict(zip(established.game_title, established.n_records))
     assert set(pd.read_parquet(tmp_path / "game_list").game_title) == set(kept)
+
+
+def test_only_an_earlier_table_is_overwritten(spark, market_dir, tmp_path):
+    counts = [cleaning.clean_basic_history(spark, market_dir, str(tmp_path)).count() for _ in range(2)]
+    assert counts[0] == counts[1]
+    (tmp_path / "cleaned_history" / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        cleaning.clean_basic_history(spark, market_dir, str(tmp_path))
+    assert (tmp_path / "cleaned_history" / "notes.txt").exists()

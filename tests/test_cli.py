@@ -1,9 +1,11 @@
+import shutil
 from datetime import date
 
 import pandas as pd
 import pytest
 
 from saletide.cli import jobs, main
+from tests.compare import stated
 
 
 def test_every_job_describes_itself(capsys):
@@ -27,3 +29,13 @@ def test_one_game_is_forecast_with_the_full_size_models(market_dir, tmp_path):
     assert sorted(result.sale_number) == [1, 2] and result.start_date.min() > date(2027, 1, 1)
     (models,) = pd.read_parquet(tmp_path / "two_stage_models").models
     assert {(len(model["trees"]), model["depth"]) for model in models.values()} == {(400, 7)}
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_stream_catches_up_with_its_landing_folder(sample_dir, tmp_path, capsys):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    shutil.copy(f"{sample_dir}/api_lookups.parquet", landing)
+    main(["follow_lookups", "--input", sample_dir, "--output", str(tmp_path / "out"), "--landing-dir", str(landing)])
+    assert "stored_records" in capsys.readouterr().out
+    assert len(pd.read_parquet(tmp_path / "out/ledger")) == stated(sample_dir, "collect_resume_stream").num_rows

@@ -4,9 +4,13 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from saletide.operators import series
 from saletide.plans import sale_patterns
+from saletide.plans.job import Job
 from saletide.timeseries.factors import fit_factors
+from saletide.timeseries.hawkes import negative_log_likelihood
 from tests.compare import stated
 from tests.market import change, write_market
 
@@ -22,7 +26,7 @@ def clustered_days(chance: np.random.Generator, mu: float, branching: float, bet
 @pytest.fixture(scope="module")
 def sale_days() -> dict[str, np.ndarray]:
     chance = np.random.default_rng(11)
-    series = {
+    patterns = {
         "clustered": clustered_days(chance, 0.02, 0.5, 0.1, 30_000),
         "regular": range(0, 900, 30),
         "daily": range(499),
@@ -31,7 +35,7 @@ def sale_days() -> dict[str, np.ndarray]:
         "rare": range(9),
         **{f"random {number}": np.unique(chance.integers(0, 50 * number, 25)) for number in range(1, 30)},
     }
-    return {app_id: np.array(days, float) - days[0] for app_id, days in series.items()}
+    return {app_id: np.array(days, float) - days[0] for app_id, days in patterns.items()}
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +73,13 @@ def test_sale_processes_beat_a_grid_and_recover_planted_clustering(spark, hawkes
     assert (planted.mu, planted.branching_ratio, planted.beta) == pytest.approx((0.02, 0.5, 0.1), rel=0.3)
 
 
+def test_given_parameters_are_judged_unless_unstable(spark, hawkes_dir, sale_days):
+    stable, unstable = (negative_log_likelihood(F.lit(0.02), F.lit(alpha), F.lit(0.1)) for alpha in (0.05, 0.1))
+    judged = series.sale_days(Job(spark, hawkes_dir).records).select("app_id", stable, unstable)
+    for app_id, *scores in judged.collect():
+        assert scores == [pytest.approx(nll(sale_days[app_id], 0.02, 0.05, 0.1)), None]
+
+
 def test_intensity_counts_only_earlier_sales(spark, hawkes_dir, sale_days):
     curves = sale_patterns.hawkes_intensity_curves(spark, hawkes_dir).toPandas().sort_values("point_no")
     for app_id, curve in curves.groupby("app_id"):
