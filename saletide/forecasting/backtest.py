@@ -13,8 +13,14 @@ from saletide.forecasting.bucketed import BUCKETED
 from saletide.forecasting.two_stage import TWO_STAGE
 from saletide.functions.numbers import or_zero
 from saletide.functions.records import in_shop
-from saletide.learning.per_group import find_oversized, fit_and_score_per_group, fit_per_group, score_per_group
-from saletide.learning.shared import fit_shared, score_shared
+from saletide.learning.per_group import (
+    find_oversized,
+    fit_and_score_per_group,
+    fit_few_groups,
+    fit_per_group,
+    score_per_group,
+)
+from saletide.learning.shared import score_shared
 from saletide.learning.spec import ModelSpec, TreeSize
 from saletide.operators.buckets import history_buckets
 from saletide.operators.daily import DAILY_LABELS, daily_features, is_labelled, price_spans
@@ -75,8 +81,8 @@ def _daily_metrics(scored: DataFrame, keys: list[str], within_days: int | None,
         "duration_mae": F.abs(F.col("duration_days") - F.col("target_duration_days")),
     }
     is_positive = is_labelled() if within_days is None else F.col("days_to_next_sale") <= within_days
-    judged = rows.where(is_labelled()) if labelled_only else rows
-    return window_metrics(judged, keys, is_positive, F.col("probability"), errors)
+    counted = rows.where(is_labelled()) if labelled_only else rows
+    return window_metrics(counted, keys, is_positive, F.col("probability"), errors)
 
 
 def _two_stage_scores(training: DataFrame, test: DataFrame, spec: ModelSpec) -> DataFrame:
@@ -86,7 +92,7 @@ def _two_stage_scores(training: DataFrame, test: DataFrame, spec: ModelSpec) ->
 def _bucketed_scores(training: DataFrame, test: DataFrame, buckets: DataFrame, spec: ModelSpec) -> DataFrame:
     keys = ["train_mode", "bucket"]
     placed = materialize(buckets.where(F.col("bucket").isNotNull()).select("app_id", *keys))
-    models = fit_shared(training.join(placed, "app_id"), keys, spec)
+    models = fit_few_groups(training.join(placed, "app_id"), keys, spec)
     return score_shared(test.join(placed, "app_id"), models, keys, spec, [*_MODE_AND_GAME, *DAILY_LABELS])
 
 

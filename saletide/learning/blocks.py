@@ -5,6 +5,7 @@ import math
 import pickle
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack
 from functools import cached_property
 
 import numpy as np
@@ -14,10 +15,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saletide.workspace import checkpoint, ship_package
+from saletide.workspace import ship_package, temporary_table
 
 _SCHEMA = "key string, source int, value binary"
 _BLOCK_BYTES = 2 << 20
+# A reader decodes up to a whole file at once, so files hold few blocks.
+_STORAGE = {"maxRecordsPerFile": 64, "parquet.enable.dictionary": False}
 # The most partial results per key that one task or the final collection adds up, and the most bytes collected.
 FAN_IN = 32
 _COLLECT_BYTES = 64 << 20
@@ -57,17 +60,16 @@ def _add_up(parts: Iterable[tuple]) -> dict:
     return totals
 
 
-class Blocks:
-    """Blocks of rows, each of one key. Lost blocks are rebuilt from lineage. Use ``with`` to free the cache."""
+class Blocks(ExitStack):
+    """Cached blocks of rows, each of one key. Use ``with`` or ``close`` to free them.
 
-    def __init__(self, table: DataFrame):
-        self.table = table.persist()
+    Lost blocks are computed again or, if ``stored``, read again from a table in the shared folder.
+    """
 
-    def __enter__(self) -> "Blocks":
-        return self
-
-    def __exit__(self, *_) -> None:
-        self.table.unpersist()
+    def __init__(self, table: DataFrame, stored: bool = False):
+        super().__init__()
+        self.table = (self.enter_context(temporary_table(table, **_STORAGE)) if stored else table).persist()
+        self.callback(self.table.unpersist)
 
     @classmethod
     def pack(cls, rows: DataFrame, keys: Sequence[str] = ()) -> "Blocks":
@@ -94,20 +96,13 @@ class Blocks:
     def _partitions(self) -> int:
         return self.table.rdd.getNumPartitions()
 
-    def _converted(self, convert: Callable) -> DataFrame:
+    def map(self, convert: Callable) -> "Blocks":
+        """New blocks from ``convert(key, block)``. They are stored, which cuts their lineage."""
+
         def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_encode(key, convert(key, block)) for key, block, _ in _decode(batches))
 
-        return checkpoint(self.table.mapInArrow(convert_all, _SCHEMA))
-
-    def map(self, convert: Callable) -> "Blocks":
-        """New blocks from ``convert(key, block)``. They are checkpointed, so losing an executor costs one read."""
-        return Blocks(self._converted(convert))
-
-    def update(self, convert: Callable) -> None:
-        """Replace the blocks by what ``map`` would give."""
-        previous, self.table = self.table, self._converted(convert).persist()
-        previous.unpersist()
+        return Blocks(self.table.mapInArrow(convert_all, _SCHEMA), stored=True)
 
     def total(self, summarize: Callable, result_bytes: int) -> dict:
         """Per key, the sum of ``summarize(key, block)``. All keys' sums together take about ``result_bytes``.

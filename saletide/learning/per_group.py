@@ -23,7 +23,7 @@ from saletide.learning.spec import ModelSpec
 from saletide.learning.trees import BinnedRows, Predictor, Summary, boost, model_record
 from saletide.operators.skew import PIECE, HotKeys, key_hash
 from saletide.operators.splits import MAX_FOLDS, expanding_folds
-from saletide.workspace import ship_package
+from saletide.workspace import materialize, ship_package
 
 MAX_TASK_ROWS_SETTING = "spark.saletide.maxTaskRows"
 MAX_TASK_ROWS = 100_000
@@ -31,6 +31,7 @@ MAX_TASK_ROWS = 100_000
 NONE_OVERSIZED = HotKeys(())
 # Leaves room for a few folds or training modes of each within the keys of one shared fit.
 _OVERSIZED_AT_ONCE = 16
+_FEW_LEVELS = 100
 
 
 def find_oversized(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -88,6 +89,17 @@ def fit_per_group(
     return reduce(DataFrame.unionByName, large, groups.applyInArrow(fit, schema))
 
 
+def fit_few_groups(rows: DataFrame, keys: Sequence[str], spec: ModelSpec) -> DataFrame:
+    """The model table for a few groups of any size, such as buckets, or for all rows if there are no keys.
+
+    The cluster fits them together, at one job per tree level. Where that means hundreds of jobs, the groups
+    that are small enough for a task are spared them.
+    """
+    if sum(size.trees * size.depth for size in spec.labels_by_size) <= _FEW_LEVELS:
+        return fit_shared(rows, keys, spec)
+    return materialize(fit_per_group(rows, keys, spec, find_oversized(rows, keys)))
+
+
 def score_per_group(
     rows: DataFrame,
     models: DataFrame,

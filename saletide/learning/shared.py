@@ -5,6 +5,7 @@ executors. Training rows are never shuffled, sampled or gathered.
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,9 @@ class _ClusterRows:
         )
         return np.concatenate([totals[key] for key in models], axis=1)
 
+    def close(self) -> None:
+        self.blocks.close()
+
     def _store_residuals(self, finished: Forest) -> None:
         models, n_trees = self.models, finished.leaf.shape[1]
 
@@ -54,7 +58,8 @@ class _ClusterRows:
             rows.levels_passed = 0
             return rows
 
-        self.blocks.update(settle)
+        with self.blocks as outdated:
+            self.blocks = outdated.map(settle)
         self.stored_trees += n_trees
 
 
@@ -64,8 +69,8 @@ def _boost_labels(blocks: Blocks, summaries: dict[tuple, Summary], labels: list[
     means = {key: summary.mean[labels] for key, summary in summaries.items()}
     models = [(key, label) for key in summaries for label in labels]
     model_edges = np.array([edges[key] for key, _ in models])
-    with blocks.map(lambda key, block: BinnedRows(block[0], block[1][labels], edges[key], means[key])) as binned:
-        cluster = _ClusterRows(binned, list(summaries), len(labels), model_edges[0].size)
+    binned = blocks.map(lambda key, block: BinnedRows(block[0], block[1][labels], edges[key], means[key]))
+    with closing(_ClusterRows(binned, list(summaries), len(labels), model_edges[0].size)) as cluster:
         forest, gains, removed = boost(cluster.histograms, model_edges, size)
     for index, (key, label) in enumerate(models):
         yield key, label, model_record(summaries[key], label, forest[index], gains[index], removed[index])

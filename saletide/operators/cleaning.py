@@ -62,7 +62,7 @@ def with_recomputed_discount(rows: DataFrame) -> DataFrame:
     return rows.withColumn("sales_percentage", or_zero(whole_discount()))
 
 
-def judge_days(history: DataFrame, catalog: DataFrame, rules: dict[str, Column]) -> DataFrame:
+def screen_days(history: DataFrame, catalog: DataFrame, rules: dict[str, Column]) -> DataFrame:
     """The row that stands for each game, shop and day, with the ``broken_rule`` that disqualifies it, if any.
 
     Copies count as their first arrival, and the version that arrived last stands. ``n_rows`` and
@@ -82,22 +82,22 @@ def judge_days(history: DataFrame, catalog: DataFrame, rules: dict[str, Column])
     return days.select(*DAY_KEY, "_row.*", "n_rows", "n_versions").withColumn("broken_rule", first_broken_rule(rules))
 
 
-def _survivors(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("app_id").isNotNull() & F.col("broken_rule").isNull()).select(*HISTORY_COLUMNS)
+def _survivors(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col("app_id").isNotNull() & F.col("broken_rule").isNull()).select(*HISTORY_COLUMNS)
 
 
-def strict_rows(judged: DataFrame) -> DataFrame:
+def strict_rows(screened: DataFrame) -> DataFrame:
     """The strictly cleaned history."""
-    return with_recomputed_discount(_survivors(judged))
+    return with_recomputed_discount(_survivors(screened))
 
 
-def discount_mismatches(judged: DataFrame) -> DataFrame:
+def discount_mismatches(screened: DataFrame) -> DataFrame:
     """The cleaned rows whose stated discount differs from ``recomputed_percentage``."""
-    rows = _survivors(judged).withColumn("recomputed_percentage", or_zero(whole_discount()))
+    rows = _survivors(screened).withColumn("recomputed_percentage", or_zero(whole_discount()))
     return rows.where(F.col("sales_percentage") != F.col("recomputed_percentage"))
 
 
-def cleaning_funnel(judged: DataFrame, rule_names: Iterable[str]) -> DataFrame:
+def cleaning_funnel(screened: DataFrame, rule_names: Iterable[str]) -> DataFrame:
     """How many rows each rule of the strict cleaning removed and left."""
     has_id = F.col("app_id").isNotNull()
     removed = {
@@ -112,7 +112,7 @@ def cleaning_funnel(judged: DataFrame, rule_names: Iterable[str]) -> DataFrame:
         total = or_zero(F.sum(rows))
         left = left - total
         steps.append({"rule_no": F.lit(number), "rule_name": F.lit(name), "rows_removed": total, "rows_left": left})
-    return one_row_each(judged, steps)
+    return one_row_each(screened, steps)
 
 
 def exclude_tagged(history: DataFrame, ledger: DataFrame, blocked_tags: Sequence[str] = BLOCKED_TAGS) -> DataFrame:

@@ -10,10 +10,10 @@ from saletide.functions.numbers import clamp, or_zero
 from saletide.functions.records import is_discounted
 from saletide.functions.text import names_where
 from saletide.operators.cleaning import MAX_PRICE, whole_discount
-from saletide.operators.quantiles import quantiles, value_counts
+from saletide.operators.quantiles import column_counts, column_distributions, mean, quantile, sample_deviation
 from saletide.operators.ranking import top_per_key
 from saletide.operators.reshape import one_row_each
-from saletide.operators.skew import HotKeys, join_lookup
+from saletide.operators.skew import join_lookup
 from saletide.workspace import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -184,41 +184,29 @@ def approx_shop_profile(records: DataFrame) -> DataFrame:
     )
 
 
-def number_counts(rows: DataFrame) -> DataFrame:
-    """The ``value_counts`` of each column of a numeric table, by ``column_name``."""
-    numbers = rows.select([F.col(name).cast("double") for name in rows.columns])
-    return value_counts(numbers.unpivot([], None, "column_name", "value"), ["column_name"], "value")
-
-
 def describe(rows: DataFrame) -> DataFrame:
     """The count, mean, sample deviation, extremes and exact quartiles of each column of a numeric table."""
-    moments = one_row_each(
-        rows,
-        [
-            {
-                "column_name": F.lit(name),
-                "n_values": F.count(name),
-                "mean_value": F.avg(name),
-                "std_value": F.stddev_samp(name),
-            }
-            for name in rows.columns
-        ],
+    described = column_distributions(materialize(column_counts(rows))).agg(
+        F.sum(F.when(F.col("value").isNotNull(), F.col("count"))).alias("n_values"),
+        mean().alias("mean_value"),
+        sample_deviation().alias("std_value"),
+        F.min("value").alias("min_value"),
+        *[quantile(share).alias(name) for name, share in QUARTILES.items()],
+        F.max("value").alias("max_value"),
     )
-    counts = materialize(number_counts(rows))
-    shares = {"min_value": 0.0, **QUARTILES, "max_value": 1.0}
-    return moments.join(quantiles(counts, HotKeys.find(counts, ["column_name"]), shares), "column_name", "left")
+    return _column_names(rows).join(described, "column_name", "left").fillna({"n_values": 0})
 
 
 def histograms(counts: DataFrame, bins: int, up_to_share: float | None = None) -> DataFrame:
-    """Count each column of ``number_counts`` in equal-width bins, empty ones included.
+    """Count each column of ``column_counts`` in equal-width bins, empty ones included.
 
     With ``up_to_share``, values above that exact quantile are left out, so that outliers don't squeeze
     everything else into the first bin. All tables broadcast here have one row per column.
     """
-    counts = materialize(counts)
+    counts = materialize(counts.where(F.col("value").isNotNull()))
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     if up_to_share is not None:
-        cutoffs = quantiles(counts, HotKeys.find(counts, ["column_name"]), {"cutoff": up_to_share})
+        cutoffs = column_distributions(counts).agg(quantile(up_to_share).alias("cutoff"))
         counts = counts.join(F.broadcast(cutoffs), "column_name").where(value <= F.col("cutoff"))
     ranges = counts.groupBy("column_name").agg(F.min(value).alias("low"), F.max(value).alias("high"))
     bin_no = F.least(or_zero(F.floor(F.try_divide(bins * (value - low), high - low))), F.lit(bins - 1))

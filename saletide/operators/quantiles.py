@@ -1,8 +1,11 @@
-"""Exact quantiles that never gather a group's values in one place."""
+"""Exact quantiles and moments that never gather a group's values in one place.
+
+Equal values are counted first. The distinct ones are then ranked, in pieces if a group has very many.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from saletide.operators.skew import HotKeys
@@ -10,31 +13,50 @@ from saletide.operators.timelines import Timelines
 from saletide.workspace import materialize
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """How often each non-null ``value`` occurs per group, as ``value`` and ``count``."""
-    return rows.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("value")).count()
+def value_counts(rows: DataFrame, keys: Sequence[str], value: str, *more: Column) -> DataFrame:
+    """How often each ``value``, null included, occurs per group: ``value``, ``count`` and ``more`` aggregates."""
+    return rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("count"), *more)
+
+
+def column_counts(rows: DataFrame) -> DataFrame:
+    """The ``value_counts`` of each column of a numeric table, by ``column_name``."""
+    numbers = rows.select([F.col(name).cast("double") for name in rows.columns])
+    return value_counts(numbers.unpivot([], None, "column_name", "value"), ["column_name"], "value")
+
+
+def distributions(counts: DataFrame, hot: HotKeys) -> GroupedData:
+    """``value_counts`` ranked and grouped by ``hot.keys``, ready for the aggregates below, which ignore nulls."""
+    known = F.when(F.col("value").isNotNull(), F.col("count"))
+    ranks = {"_through": ("sum", known), "_size": ("total", known), "_sum": ("total", known * F.col("value"))}
+    return Timelines.of(counts, hot, ["value"]).running(ranks).groupBy(*hot.keys)
+
+
+def column_distributions(counts: DataFrame) -> GroupedData:
+    """The ``distributions`` of ``column_counts`` that are cheap to read twice."""
+    return distributions(counts, HotKeys.find(counts, ["column_name"]))
+
+
+def quantile(share: float) -> Column:
+    """The value at position ``share * (n - 1)`` of the n sorted ones, interpolated linearly."""
+    position = (F.col("_size") - 1) * share
+    below, above = (F.min(F.when(F.col("_through") > rank(position), F.col("value"))) for rank in (F.floor, F.ceil))
+    return below + (above - below) * F.max(position - F.floor(position))
+
 
+def mean() -> Column:
+    """The mean of the values; exactly the value if there is only one."""
+    return F.when(F.count("value") == 1, F.max("value")).otherwise(F.max(F.col("_sum") / F.col("_size")))
 
-def quantiles(counts: DataFrame, hot: HotKeys, shares: dict[str, float]) -> DataFrame:
-    """One row per group of ``hot.keys`` with the named quantiles of its ``value_counts``.
 
-    The quantile for share p lies at position p * (n - 1) of the sorted values, interpolated linearly.
-    """
-    count = F.col("count")
-    ranked = Timelines.of(counts, hot, ["value"]).running({"_through": ("sum", count), "_size": ("total", count)})
-    columns = []
-    for name, share in shares.items():
-        position = (F.col("_size") - 1) * share
-        below, above = (
-            F.min(F.when(F.col("_through") > rank, F.col("value"))) for rank in (F.floor(position), F.ceil(position))
-        )
-        columns.append((below + (above - below) * F.max(position - F.floor(position))).alias(name))
-    return ranked.groupBy(*hot.keys).agg(*columns)
+def sample_deviation() -> Column:
+    """The sample deviation of the values; null below two."""
+    distance = F.col("value") - F.col("_sum") / F.col("_size")
+    squares = F.when(F.count("value") == 1, 0.0).otherwise(F.sum(F.col("count") * distance * distance))
+    return F.sqrt(F.try_divide(squares, F.max("_size") - 1))
 
 
 def column_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of each column, 0 for a column without values."""
-    values = rows.select([F.col(name).cast("double") for name in columns]).unpivot([], None, "name", "value")
-    counts = materialize(value_counts(values, ["name"], "value"))
-    medians = dict(quantiles(counts, HotKeys.find(counts, ["name"]), {"median": 0.5}).collect())
-    return {name: medians.get(name, 0.0) for name in columns}
+    counts = materialize(column_counts(rows.select(*columns)))
+    medians = dict(column_distributions(counts).agg(quantile(0.5)).collect())
+    return {name: medians.get(name) or 0.0 for name in columns}

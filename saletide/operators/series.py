@@ -13,7 +13,7 @@ from saletide.columns import SERIES, TIME_ORDER
 from saletide.functions.arrays import array_sum
 from saletide.functions.numbers import as_flag, finite, or_zero, range_position
 from saletide.functions.records import is_discounted
-from saletide.operators.quantiles import quantiles, value_counts
+from saletide.operators.quantiles import distributions, mean, quantile, sample_deviation, value_counts
 from saletide.operators.ranking import top_per_key
 from saletide.operators.skew import HotKeys
 from saletide.operators.timelines import POSITION, Timelines
@@ -59,22 +59,29 @@ def series_timelines(records: DataFrame, hot: HotKeys, with_sales: bool = True)
 
 def series_stats(records: DataFrame, hot: HotKeys) -> DataFrame:
     """Per series: its span, price distribution, first day at the lowest price and last discounted day."""
-    price = F.col("price")
-    cheapest = F.min(F.when(price.isNotNull(), F.struct("price", "record_date")))
-    moments = records.groupBy(*SERIES).agg(
-        F.count("*").alias("n_records"),
+    prices = value_counts(
+        records,
+        SERIES,
+        "price",
         F.min("record_date").alias("first_date"),
         F.max("record_date").alias("last_date"),
-        F.datediff(F.max("record_date"), F.min("record_date")).alias("span_days"),
-        F.min(price).alias("price_min"),
-        F.max(price).alias("price_max"),
-        F.avg(price).alias("price_mean"),
-        or_zero(F.stddev_samp(price)).alias("price_std"),
-        cheapest["record_date"].alias("historical_low_date"),
         F.max(F.when(is_discounted(), F.col("record_date"))).alias("final_sale_date"),
     )
-    shares = {"price_q25": 0.25, "price_median": 0.5, "price_q75": 0.75}
-    stats = moments.join(quantiles(value_counts(records, SERIES, "price"), hot, shares), list(SERIES), "left")
+    stats = distributions(prices, hot).agg(
+        F.sum("count").alias("n_records"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.datediff(F.max("last_date"), F.min("first_date")).alias("span_days"),
+        F.min("value").alias("price_min"),
+        F.max("value").alias("price_max"),
+        mean().alias("price_mean"),
+        or_zero(sample_deviation()).alias("price_std"),
+        quantile(0.25).alias("price_q25"),
+        quantile(0.5).alias("price_median"),
+        quantile(0.75).alias("price_q75"),
+        F.min_by("first_date", "value").alias("historical_low_date"),
+        F.max("final_sale_date").alias("final_sale_date"),
+    )
     return stats.withColumn("game_first_date", F.min("first_date").over(Window.partitionBy("app_id")))
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saletide.session import shuffle_partitions
+from saletide.session import full_width, shuffle_partitions
 
 PIECE = "_piece"
 PIECES = "_pieces"
@@ -118,4 +118,4 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by the bytes shuffled and would merge these partitions.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(full_width(rows), *keys)

@@ -1,8 +1,10 @@
 """Splitting rows into older ones to train on and newer ones to test on. No split shuffles time."""
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,17 +75,12 @@ def is_in_first_share(rows: DataFrame, share: float = TRAIN_SHARE) -> Column:
 
 def cutoff_dates(rows: DataFrame, shares: Sequence[float]) -> list[date | None]:
     """For each share, the day of the row that ends that share of the table in time order; None without rows."""
-    # One row per calendar day, so a single window holds them.
-    days = rows.groupBy("record_date").count()
-    by_day = Window.orderBy("record_date")
-    counted = days.withColumns(
-        {
-            "so_far": F.sum("count").over(by_day),
-            "total": F.sum("count").over(by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        }
-    )
-    reached = [F.col("so_far") >= F.floor(_checked(share) * F.col("total")) for share in shares]
-    return list(counted.agg(*[F.min(F.when(enough, F.col("record_date"))) for enough in reached]).first())
+    # What is collected is one count per calendar day.
+    days = sorted(rows.groupBy("record_date").count().collect())
+    if not days:
+        return [None] * len(shares)
+    so_far = list(accumulate(count for _, count in days))
+    return [days[bisect_left(so_far, math.floor(_checked(share) * so_far[-1]))].record_date for share in shares]
 
 
 def expanding_folds(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from saletide.functions.arrays import named
 from saletide.operators.skew import PIECE, PIECE_ROWS, PIECES, HotKeys
-from saletide.session import shuffle_partitions
+from saletide.session import full_width
 from saletide.workspace import materialize
 
 POSITION = "_position"
@@ -37,7 +37,7 @@ def with_positions(
     The rows are sorted across the cluster. Each partition then counts on from the rows before it, which
     takes one broadcast row per partition and group.
     """
-    ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    ranges = rows.repartitionByRange(full_width(rows), *keys, *order)
     placed = materialize(
         ranges.sortWithinPartitions(*keys, *order).withColumns(
             {

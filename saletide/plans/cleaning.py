@@ -31,16 +31,16 @@ def clean_strict_history(
     Also writes the ``cleaning_funnel`` and the ``discount_mismatches``.
     """
     job = Job(spark, data_dir, output_dir)
-    judged = materialize(job.judged_days)
-    job.write(cleaning.cleaning_funnel(judged, cleaning.value_rules(job.settings.currency)), "cleaning_funnel", "csv")
-    job.write(cleaning.discount_mismatches(judged), "discount_mismatches")
-    return job.store(cleaning.strict_rows(judged), "cleaned_history", file_format, _CLEANED_ORDER)
+    screened = materialize(job.screened_days)
+    job.write(cleaning.cleaning_funnel(screened, cleaning.value_rules(job.settings.currency)), "cleaning_funnel", "csv")
+    job.write(cleaning.discount_mismatches(screened), "discount_mismatches")
+    return job.store(cleaning.strict_rows(screened), "cleaned_history", file_format, _CLEANED_ORDER)
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each rule of the strict cleaning removes."""
     job = Job(spark, data_dir)
-    return cleaning.cleaning_funnel(job.judged_days, cleaning.value_rules(job.settings.currency))
+    return cleaning.cleaning_funnel(job.screened_days, cleaning.value_rules(job.settings.currency))
 
 
 def backfill_app_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,15 +18,7 @@ def _records_and_hot_series(spark: SparkSession, data_dir: str) -> tuple[DataFra
 
 def series_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span and the price distribution of each game in each shop."""
-    return series.series_stats(*_records_and_hot_series(spark, data_dir)).select(
-        *SERIES,
-        "n_records",
-        "first_date",
-        "last_date",
-        "span_days",
-        *[f"price_{name}" for name in ("min", "max", "mean", "std", "q25", "median", "q75")],
-        "historical_low_date",
-    )
+    return series.series_stats(*_records_and_hot_series(spark, data_dir)).drop("final_sale_date", "game_first_date")
 
 
 def record_price_features(spark: SparkSession, data_dir: str) -> DataFrame:

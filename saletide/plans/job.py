@@ -101,14 +101,14 @@ class Job:
         return series_rows(self.records)
 
     @cached_property
-    def judged_days(self) -> DataFrame:
-        """The strict cleaning's verdict on each game, shop and day."""
-        return cleaning.judge_days(self.history, self.catalog, cleaning.value_rules(self.settings.currency))
+    def screened_days(self) -> DataFrame:
+        """The strict cleaning's outcome for each game, shop and day."""
+        return cleaning.screen_days(self.history, self.catalog, cleaning.value_rules(self.settings.currency))
 
     @cached_property
     def strict_history(self) -> DataFrame:
         """The history after strict cleaning, computed once."""
-        return materialize(cleaning.strict_rows(self.judged_days))
+        return materialize(cleaning.strict_rows(self.screened_days))
 
     @cached_property
     def game_details(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from saletide.columns import PRICE_NUMBERS
 from saletide.operators import cleaning, games, profiling
+from saletide.operators.quantiles import column_counts
 from saletide.operators.reshape import union_labelled
 from saletide.operators.timelines import with_positions
 from saletide.plans.job import Job
@@ -46,7 +47,7 @@ def incomplete_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality checks on the history as collected and after strict cleaning."""
     job = Job(spark, data_dir)
-    stages = {"raw": job.history, "clean": cleaning.strict_rows(job.judged_days)}
+    stages = {"raw": job.history, "clean": cleaning.strict_rows(job.screened_days)}
     return union_labelled("stage", {stage: profiling.quality_checks(rows) for stage, rows in stages.items()})
 
 
@@ -70,9 +71,9 @@ def numeric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the prices up to their 99th percentile, and of all discounts and history sizes."""
     job = Job(spark, data_dir)
-    prices = profiling.number_counts(job.history.select("price", "regular_price"))
-    discounts = profiling.number_counts(job.history.select("sales_percentage"))
-    sizes = profiling.number_counts(job.ledger.select("history_rows"))
+    prices = column_counts(job.history.select("price", "regular_price"))
+    discounts = column_counts(job.history.select("sales_percentage"))
+    sizes = column_counts(job.ledger.select("history_rows"))
     return profiling.histograms(prices, 40, up_to_share=0.99).union(profiling.histograms(discounts.union(sizes), 50))
 
 

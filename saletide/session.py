@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 TUNING = {
     "spark.ui.enabled": "false",
@@ -13,9 +13,11 @@ TUNING = {
     # The record feature tables pass through more than the default 100 columns of generated code.
     "spark.sql.codegen.maxFields": "200",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Compressed input per task for steps that expand it many times over.
+_BYTES_PER_WIDE_TASK = 2 << 20
+
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -26,3 +28,12 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks into which the cluster's owner wants a large shuffle cut."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def full_width(rows: DataFrame) -> int:
+    """``shuffle_partitions``, or down to one per core if Spark's estimate shows the table to be small."""
+    most, cores = shuffle_partitions(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism
+    if most <= cores:
+        return most
+    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return min(most, max(cores, estimated_bytes // _BYTES_PER_WIDE_TASK))

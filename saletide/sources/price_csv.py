@@ -27,7 +27,7 @@ _LINE_COUNTS = {
 
 @dataclass(frozen=True)
 class PriceCsv:
-    """Parsed price files: ``files`` judges each header, and ``lines`` gives each data line an ``outcome``."""
+    """Parsed price files: ``files`` checks each header, and ``lines`` gives each data line an ``outcome``."""
 
     files: DataFrame
     lines: DataFrame
@@ -82,8 +82,8 @@ class PriceCsv:
             F.count("*").alias("data_lines"),
             *[F.count_if(F.col("outcome") == outcome).alias(name) for outcome, name in _LINE_COUNTS.items()],
         )
-        verdicts = self.files.select("file_name", "missing_columns", "is_accepted", "has_leakage_column")
-        return verdicts.join(counts, "file_name", "left").fillna(0)
+        outcomes = self.files.select("file_name", "missing_columns", "is_accepted", "has_leakage_column")
+        return outcomes.join(counts, "file_name", "left").fillna(0)
 
 
 def read_price_csv(spark: SparkSession, path: str) -> PriceCsv:

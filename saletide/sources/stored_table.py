@@ -1,7 +1,7 @@
 """A Parquet table that takes upserts."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from saletide.sources.files import list_names, publish_json, read_json
+from saletide.sources.tables import empty_table
 
 _PART = "part"
 _WRITE_SALTS = 4
@@ -96,9 +97,10 @@ class StoredTable:
         parts = rows.select(F.expr(commit["partition_by"])).distinct().collect()
         return {f"{_PART}={part}" for (part,) in parts} & set(commit["folders"])
 
-    def _read(self, commit: dict, parts) -> DataFrame:
+    def _read(self, commit: dict, parts: Iterable[str]) -> DataFrame:
         folders = [f"{self.path}/data/{commit['folders'][part]}" for part in sorted(parts)]
-        return self.spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*folders)
+        schema = StructType.fromJson(commit["schema"])
+        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
 
     def _commit(self, rows: DataFrame, commit: dict) -> None:
         version = commit["version"] + 1

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from saletide.columns import HISTORY_COLUMNS, PRICE_COLUMNS, PRICE_NUMBERS
 from saletide.functions.csv_fields import field_text, raw_fields
@@ -42,6 +43,11 @@ def _is_csv(path: str) -> bool:
     return path.rstrip("/").endswith(".csv")
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table that Spark knows to be empty when it plans."""
+    return spark.range(1).limit(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+
+
 def require_columns(rows: DataFrame, required: Sequence[str]) -> None:
     """Fail, naming them, if columns are missing."""
     missing = [name for name in required if name not in rows.columns]
@@ -83,7 +89,7 @@ def read_price_history(spark: SparkSession, path: str) -> DataFrame:
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The collector's ledger of lookups. Before the first run there is none, which reads as an empty one."""
     if not exists(spark, path):
-        return spark.createDataFrame([], f"row_no bigint, {LEDGER_FIELDS}")
+        return empty_table(spark, StructType.fromDDL(f"row_no bigint, {LEDGER_FIELDS}"))
     return read_csv_table(spark, path, LEDGER_FIELDS, "row_no") if _is_csv(path) else spark.read.parquet(path)
 
 

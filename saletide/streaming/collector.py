@@ -10,16 +10,7 @@ from saletide.operators.collection import parse_lookups, price_records, status_l
 from saletide.operators.games import price_summary
 from saletide.settings import BLOCKED_TAGS
 from saletide.streaming.landing import start
-
-# Each tried name is copied this often, so that a flood of lookups of one name doesn't meet in one task.
-_NAME_SALTS = 16
-
-
-def _untried(lookups: DataFrame, earlier_ledger: DataFrame) -> DataFrame:
-    salts = F.explode(F.sequence(F.lit(0), F.lit(_NAME_SALTS - 1)))
-    tried = earlier_ledger.select("query_name").distinct().withColumn("_salt", salts)
-    salted = lookups.withColumn("_salt", F.pmod(F.hash("lookup_id"), F.lit(_NAME_SALTS)))
-    return salted.join(tried, ["query_name", "_salt"], "left_anti").drop("_salt")
+from saletide.workspace import materialize
 
 
 def start_collector(
@@ -33,7 +24,9 @@ def start_collector(
 
     Both are Spark file sinks, which commit every batch exactly once, also when it is replayed after a stop.
     """
-    parsed = parse_lookups(_untried(lookups, earlier_ledger), blocked_tags)
+    # From a stored table, Spark broadcasts the names if they are few, and else splits a hot name's lookups itself.
+    tried = materialize(earlier_ledger.select("query_name").distinct())
+    parsed = parse_lookups(lookups.join(tried, "query_name", "left_anti"), blocked_tags)
     tables = {"ledger": status_ledger(parsed), "history": price_records(parsed)}
     queries = []
     for name, rows in tables.items():

@@ -92,14 +92,14 @@ def read_daily_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def store_clean_prices(batch: DataFrame, batch_id: int, table: StoredTable, currency: str = CURRENCY) -> None:
     """Keep each day's latest message. An invalid one stays as a marker, so that no older one takes its place."""
-    judged = batch.where(F.col("app_id").isNotNull()).withColumns(
+    screened = batch.where(F.col("app_id").isNotNull()).withColumns(
         {
             "app_id": normalize_id(F.col("app_id")),
             "is_withdrawn": first_broken_rule(value_rules(currency)).isNotNull(),
         }
     )
     table.merge(
-        with_recomputed_discount(judged),
+        with_recomputed_discount(screened),
         lambda stored, arrived: last_per_key(stored.unionByName(arrived), DAY_KEY, MESSAGE_ORDER),
         batch_id,
     )

@@ -36,13 +36,13 @@ def _kernel_sums(days: np.ndarray, window: float, beta: np.ndarray) -> tuple[np.
 def negative_log_likelihood(mu: Column, alpha: Column, beta: Column) -> Column:
     """On ``sale_days``: how badly given parameters, such as another shop's, fit a series. Null if they are unstable."""
 
-    def judge(days: np.ndarray, mu: float, alpha: float, beta: float) -> float | None:
+    def score(days: np.ndarray, mu: float, alpha: float, beta: float) -> float | None:
         if not (mu > 0 and 0 < alpha < beta):
             return None
         excitation, exposure = _kernel_sums(days, days[-1] + 1, np.array([[beta]]))
         return mu * (days[-1] + 1) + alpha * exposure.item() - np.log(mu + alpha * excitation).sum()
 
-    return per_series(judge, "double", "days", mu, alpha, beta)
+    return per_series(score, "double", "days", mu, alpha, beta)
 
 
 def _profile(days: np.ndarray, window: float, beta: np.ndarray) -> np.ndarray:

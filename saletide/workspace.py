@@ -5,6 +5,8 @@ import tempfile
 import uuid
 import weakref
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,26 +38,32 @@ def _remove_at_exit(spark: SparkSession, own_path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def _write_scratch(rows: DataFrame, **options) -> tuple[DataFrame, str]:
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    rows.write.options(**options).parquet(folder)
+    _remove_at_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder), folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from that copy.
 
     The copy outlives any executor, and later steps read only the columns they need from it. It is
     removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    _remove_at_exit(spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of an iterative job's rows with a reliable checkpoint in the shared folder."""
-    spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
+    return _write_scratch(rows)[0]
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, **write_options) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy is removed as soon as the block is left."""
+    stored, own_folder = _write_scratch(rows, **write_options)
+    try:
+        yield stored
+    finally:
+        file_system, location = hadoop_path(rows.sparkSession, own_folder)
+        file_system.delete(location, True)
 
 
 def ship_package(spark: SparkSession) -> None:

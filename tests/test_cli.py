@@ -38,4 +38,4 @@ def test_a_stream_catches_up_with_its_landing_folder(sample_dir, tmp_path, capsy
     shutil.copy(f"{sample_dir}/api_lookups.parquet", landing)
     main(["follow_lookups", "--input", sample_dir, "--output", str(tmp_path / "out"), "--landing-dir", str(landing)])
     assert "stored_records" in capsys.readouterr().out
-    assert len(pd.read_parquet(tmp_path / "out/ledger")) == stated(sample_dir, "collect_resume_stream").num_rows
+    assert len(pd.read_parquet(tmp_path / "out/ledger")) == stated(sample_dir, "collected_lookups").num_rows

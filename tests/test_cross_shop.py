@@ -123,8 +123,8 @@ def test_stationarity(spark, data_dir, members):
     }
     result = cross_shop.stationarity_tests(spark, data_dir)
     assert_values(result.drop("p_value", "is_stationary"), 2, expected)
-    verdicts = {row[:2]: row.is_stationary for row in result.collect()}
-    assert (verdicts["led", "61"], verdicts["led", "8"], verdicts["twins", "8"]) == (True, False, None)
+    outcomes = {row[:2]: row.is_stationary for row in result.collect()}
+    assert (outcomes["led", "61"], outcomes["led", "8"], outcomes["twins", "8"]) == (True, False, None)
 
 
 def test_only_wandering_shops_are_differenced(spark, data_dir, members, panels):

@@ -35,7 +35,7 @@ def test_every_short_line_splits_as_the_standard_library_splits_it(spark):
     assert dict(result) == {line: split(line) for line in lines}
 
 
-def judge(header: str, line: str) -> tuple[str, tuple | None]:
+def classify(header: str, line: str) -> tuple[str, tuple | None]:
     fields = split(line)
     if line in ("", header):
         return "skipped_lines", None
@@ -60,7 +60,7 @@ def test_landed_exports_match_a_line_by_line_reading(spark, rough_dir):
             continue
         counts[name, "data_lines"] += 1
         if set(CSV_NAMES.values()) <= set(split(headers[name])):
-            outcome, row = judge(headers[name], text)
+            outcome, row = classify(headers[name], text)
             counts[name, outcome] += 1
             if row:
                 rows.add((line_id, name, *row))
@@ -70,7 +70,7 @@ def test_landed_exports_match_a_line_by_line_reading(spark, rough_dir):
     assert Counter(reported) == counts
 
 
-def test_files_are_judged_one_by_one(spark, tmp_path):
+def test_files_are_checked_one_by_one(spark, tmp_path):
     # The faults in these files are made up for the test.
     files = {
         "good.csv": [

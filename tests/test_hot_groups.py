@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from saletide.operators.quantiles import column_medians, quantiles, value_counts
+from saletide.operators.quantiles import column_medians, distributions, quantile, sample_deviation, value_counts
 from saletide.operators.skew import MIN_HOT_ROWS_SETTING, HotKeys, join_lookup
 from saletide.operators.timelines import Timelines, number_within, with_positions
 from tests.compare import assert_same_table
@@ -82,9 +82,11 @@ def test_a_shuffled_join_spreads_the_hot_key(rows, configure):
 
 def test_quantiles_are_exact(rows):
     counts = value_counts(rows, ["key"], "value")
-    shares = {"low": 0.0, "third": 1 / 3, "high": 0.99}
+    shares = (0.0, 1 / 3, 0.99)
     values = rows.dropna(subset="value").groupBy("key").agg(F.collect_list("value")).collect()
-    result = {row.key: row[1:] for row in quantiles(counts, HotKeys.find(counts, ["key"]), shares).collect()}
-    assert result == {key: pytest.approx(tuple(np.quantile(own, list(shares.values())))) for key, own in values}
+    result = distributions(counts, HotKeys.find(counts, ["key"])).agg(*map(quantile, shares), sample_deviation())
+    assert {row.key: row[1:] for row in result.collect()} == {
+        key: pytest.approx((*np.quantile(own, shares), np.std(own, ddof=1))) for key, own in values
+    }
     medians = column_medians(rows.withColumn("blank", F.lit(None)), ["value", "blank"])
     assert medians == {"value": np.median([value for _, own in values for value in own]), "blank": 0.0}

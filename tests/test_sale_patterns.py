@@ -73,10 +73,10 @@ def test_sale_processes_beat_a_grid_and_recover_planted_clustering(spark, hawkes
     assert (planted.mu, planted.branching_ratio, planted.beta) == pytest.approx((0.02, 0.5, 0.1), rel=0.3)
 
 
-def test_given_parameters_are_judged_unless_unstable(spark, hawkes_dir, sale_days):
+def test_given_parameters_are_scored_unless_unstable(spark, hawkes_dir, sale_days):
     stable, unstable = (negative_log_likelihood(F.lit(0.02), F.lit(alpha), F.lit(0.1)) for alpha in (0.05, 0.1))
-    judged = series.sale_days(Job(spark, hawkes_dir).records).select("app_id", stable, unstable)
-    for app_id, *scores in judged.collect():
+    scored = series.sale_days(Job(spark, hawkes_dir).records).select("app_id", stable, unstable)
+    for app_id, *scores in scored.collect():
         assert scores == [pytest.approx(nll(sale_days[app_id], 0.02, 0.05, 0.1)), None]
 
 

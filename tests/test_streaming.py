@@ -40,9 +40,9 @@ def deliver(source: str, tmp_path, start) -> None:
 @pytest.mark.parametrize(
     ("name", "start", "read"),
     [
-        ("stream_latest_prices", prices.start_latest_prices, prices.read_latest_prices),
-        ("stream_daily_rollup", prices.start_daily_rollup, prices.read_daily_rollup),
-        ("stream_clean_upsert", prices.start_clean_prices, prices.read_clean_prices),
+        ("latest_prices", prices.start_latest_prices, prices.read_latest_prices),
+        ("daily_rollup", prices.start_daily_rollup, prices.read_daily_rollup),
+        ("standing_prices", prices.start_clean_prices, prices.read_clean_prices),
     ],
 )
 def test_price_tables(spark, rough_dir, tmp_path, name, start, read):
@@ -55,14 +55,14 @@ def test_episodes(spark, rough_dir, tmp_path):
     store, past = EpisodeStore(spark, str(tmp_path / "table")), Job(spark, rough_dir).history
     source = f"{rough_dir}/price_updates.parquet"
     deliver(source, tmp_path, lambda folder: [store.start(past, landed_updates(spark, folder, 1))])
-    assert_same_table(store.read().toArrow(), stated(rough_dir, "stream_sale_episodes"))
+    assert_same_table(store.read().toArrow(), stated(rough_dir, "updated_sale_episodes"))
 
 
 def test_collector(spark, rough_dir, tmp_path):
     table, ledger = str(tmp_path / "table"), Job(spark, rough_dir).ledger
     source = f"{rough_dir}/api_lookups.parquet"
     deliver(source, tmp_path, lambda folder: collector.start_collector(landed_lookups(spark, folder, 1), ledger, table))
-    assert_same_table(collector.read_collected(spark, table).toArrow(), stated(rough_dir, "collect_resume_stream"))
+    assert_same_table(collector.read_collected(spark, table).toArrow(), stated(rough_dir, "collected_lookups"))
 
 
 def batch(spark, *messages: dict):
