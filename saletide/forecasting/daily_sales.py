@@ -1,12 +1,14 @@
 """Forecasting sales from daily features, whether the models are the game's own or its bucket's."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saletide.forecasting.rollout import latest, roll_forward
-from saletide.functions.arrays import array_sum
+from saletide.functions.arrays import array_sum, named
 from saletide.functions.calendar import calendar_features
 from saletide.functions.numbers import finite
 from saletide.functions.predictions import sale_probability, valid_discount, whole_days
@@ -29,35 +31,64 @@ class Horizon:
             raise ValueError("The cooldown must last at least a day")
 
 
-def blend_equations(daily: DataFrame) -> DataFrame:
-    """Per game: the ``blend``, a least-squares equation for a discount from the previous row's discount and price.
+def _over_pairs(term: Callable[[dict[str, Column]], Column]) -> Column:
+    """A span's share in a sum over all pairs of successive daily rows.
 
-    It is solved from co-moments, and is null if either of the two never varied.
+    A pair is the earlier row's ``discount`` and ``price`` and the later one's discount as ``target``. One pair
+    leads into the span, unless it is the game's first, and all those inside it are alike.
     """
-    by_day = Window.partitionBy("app_id").orderBy("grid_date")
-    pairs = daily.select(
-        "app_id",
-        F.lag("discount_percentage").over(by_day).alias("discount"),
-        F.lag("price").over(by_day).alias("price"),
-        F.col("discount_percentage").alias("target"),
-    )
-    discount, price, target = F.col("discount"), F.col("price"), F.col("target")
-    discount_variance, price_variance = F.var_pop(discount), F.var_pop(price)
-    shared = F.covar_pop(discount, price)
-    with_discount, with_price = F.covar_pop(discount, target), F.covar_pop(price, target)
-    price_weight = F.when(shared * shared > _MIRROR_LIMIT * discount_variance * price_variance, 0.0).otherwise(
-        F.try_divide(
-            with_price * discount_variance - with_discount * shared,
-            discount_variance * price_variance - shared * shared,
-        )
+    own = F.col("discount_percentage")
+    entering = term({"discount": F.col("_discount_before"), "price": F.col("_price_before"), "target": own})
+    inside = term({"discount": own, "price": F.col("price"), "target": own})
+    return F.when(F.col("_discount_before").isNotNull(), entering).otherwise(0) + (F.col("n_days") - 1) * inside
+
+
+def _spans(daily: DataFrame) -> DataFrame:
+    """The daily rows of each span summed up in one, with what the blend needs to know about the game's others."""
+    alike = ["app_id", "game_title", "span_start", "price", "discount_percentage", "target_duration_days"]
+    spans = daily.groupBy(*alike).agg(
+        F.count("*").alias("n_days"),
+        F.max("grid_date").alias("last_date"),
+        *[F.max_by(name, "grid_date").alias(name) for name in DAILY_FEATURES],
     )
-    discount_weight = F.try_divide(with_discount - price_weight * shared, discount_variance)
-    intercept = F.avg(target) - discount_weight * F.avg(discount) - price_weight * F.avg(price)
-    equation = F.struct(
-        intercept.alias("intercept"), discount_weight.alias("discount_weight"), price_weight.alias("price_weight")
+    game = Window.partitionBy("app_id")
+    in_order = game.orderBy("span_start")
+    before = {"_discount_before": "discount_percentage", "_price_before": "price"}
+    linked = spans.withColumns({name: F.lag(own).over(in_order) for name, own in before.items()})
+    n_pairs = F.sum("n_days").over(game) - 1
+    sums = {name: F.sum(_over_pairs(itemgetter(name))).over(game) for name in ("discount", "price", "target")}
+    return linked.withColumns({f"_mean_{name}": F.try_divide(total, n_pairs) for name, total in sums.items()})
+
+
+def _blend_equation() -> Column:
+    """Aggregate over a game's ``_spans``: least squares from centred co-moments."""
+
+    def moment(first: str, second: str) -> Column:
+        first_mean, second_mean = F.col(f"_mean_{first}"), F.col(f"_mean_{second}")
+        return F.sum(_over_pairs(lambda pair: (pair[first] - first_mean) * (pair[second] - second_mean)))
+
+    def varies(before: str, own: str) -> Column:
+        inside = F.when(F.col("n_days") > 1, F.col(own))
+        return F.min(F.least(before, inside)) < F.max(F.greatest(before, inside))
+
+    discounts, prices, shared = moment("discount", "discount"), moment("price", "price"), moment("discount", "price")
+    with_discount, with_price = moment("discount", "target"), moment("price", "target")
+    price_weight = F.when(shared * shared > _MIRROR_LIMIT * discounts * prices, 0.0).otherwise(
+        F.try_divide(with_price * discounts - with_discount * shared, discounts * prices - shared * shared)
     )
-    blend = F.when((discount_variance > 0) & (price_variance > 0), equation)
-    return pairs.where(discount.isNotNull()).groupBy("app_id").agg(blend.alias("blend"))
+    discount_weight = F.try_divide(with_discount - price_weight * shared, discounts)
+    intercept = F.max("_mean_target") - discount_weight * F.max("_mean_discount") - price_weight * F.max("_mean_price")
+    equation = {"intercept": intercept, "discount_weight": discount_weight, "price_weight": price_weight}
+    both_vary = varies("_discount_before", "discount_percentage") & varies("_price_before", "price")
+    return F.when(both_vary, F.struct(*named(equation))).alias("blend")
+
+
+def blend_equations(daily: DataFrame) -> DataFrame:
+    """Per game: the ``blend``, an equation for a row's discount from the previous row's discount and price.
+
+    It is null if either of the two never varied.
+    """
+    return _spans(daily).groupBy("app_id").agg(_blend_equation())
 
 
 def game_states(daily: DataFrame, blends: DataFrame | None = None) -> DataFrame:
@@ -66,14 +97,16 @@ def game_states(daily: DataFrame, blends: DataFrame | None = None) -> DataFrame:
     That is its last row, the durations of its past sales, and the ``next_discount`` that its equation in
     ``blends`` gives for that row. By default the equations are fitted on all rows.
     """
-    last_days = daily.groupBy("app_id", "game_title").agg(
-        F.count("*").alias("n_days"),
-        F.max("grid_date").alias("last_date"),
-        *[F.max_by(name, "grid_date").alias(name) for name in ("price", "discount_percentage", *DAILY_FEATURES)],
-        F.sum("target_duration_days").alias("duration_total"),
-        F.count_if(F.col("target_duration_days") > 0).alias("duration_count"),
+    states = _spans(daily).groupBy("app_id", "game_title").agg(
+        F.sum("n_days").alias("n_days"),
+        F.max("last_date").alias("last_date"),
+        *[F.max_by(name, "last_date").alias(name) for name in ("price", "discount_percentage", *DAILY_FEATURES)],
+        F.sum(F.col("n_days") * F.col("target_duration_days")).alias("duration_total"),
+        F.sum(F.when(F.col("target_duration_days") > 0, F.col("n_days")).otherwise(0)).alias("duration_count"),
+        _blend_equation(),
     )
-    states = last_days.join(blend_equations(daily) if blends is None else blends, "app_id", "left")
+    if blends is not None:
+        states = states.drop("blend").join(blends, "app_id", "left")
     blend = F.col("blend")
     following = blend["discount_weight"] * F.col("discount_percentage") + blend["price_weight"] * F.col("price")
     return states.withColumn("next_discount", finite(blend["intercept"] + following))

@@ -12,7 +12,8 @@ def raw_fields(line: Column) -> Column:
     """The line's fields with their quotes still on; null if a quoted field stays open."""
     terminated = F.concat(line, F.lit(","))
     is_closed = terminated.rlike(rf"\A(?:{_FIELD},)*+\z")
-    return F.when(is_closed, F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"), 1))
+    matched = F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_closed, matched)
 
 
 def field_text(field: Column) -> Column:

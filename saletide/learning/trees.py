@@ -1,7 +1,7 @@
 """The arithmetic of histogram gradient boosting with squared error, on arrays that hold one row per column.
 
 A tree level is chosen from per-bin counts and residual sums alone. Those add up over blocks of rows, so
-the same code fits a group that lies in one task and a group that is spread over the cluster.
+the same code gives a group the same trees, whether it lies in one task or is spread over the cluster.
 """
 
 from collections.abc import Callable
@@ -12,7 +12,10 @@ import numpy as np
 
 from saletide.learning.spec import TreeSize
 
-_SKETCH_POINTS = 256
+_SKETCH_ROWS = 1024
+_QUANTILES = 256
+# 2**64 divided by the golden ratio, the usual constant of multiplicative hashing.
+_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIN_GAIN = 1e-9
 
 
@@ -21,9 +24,17 @@ def _on_grid(values: np.ndarray) -> np.ndarray:
     return np.rint(values * 2.0**20) / 2.0**20
 
 
+def _sketch(features: np.ndarray) -> np.ndarray:
+    """The distinct rows with the lowest hashes. The sketch of several sketches is that of all their rows."""
+    multipliers = np.cumprod(np.full(len(features), _HASH_MULTIPLIER))
+    hashes = multipliers @ features.astype(np.float32, copy=False).view(np.uint32)
+    hashes = (hashes ^ (hashes >> 32)) * _HASH_MULTIPLIER
+    return features[:, np.unique(hashes, return_index=True)[1][:_SKETCH_ROWS]]
+
+
 @dataclass(frozen=True)
 class Summary:
-    """What is known of a group before boosting: its labels' moments and a quantile sketch per feature."""
+    """What is known of a group before boosting: its labels' moments, and a sketch that places the bin edges."""
 
     rows: int
     mean: np.ndarray
@@ -32,29 +43,23 @@ class Summary:
 
     @classmethod
     def of(cls, features: np.ndarray, labels: np.ndarray) -> "Summary":
-        rows = labels.shape[1]
         mean = labels.mean(axis=1).clip(labels.min(axis=1), labels.max(axis=1))
-        ranks = np.linspace(0, rows - 1, _SKETCH_POINTS).round().astype(int)
-        return cls(rows, mean, ((labels - mean[:, None]) ** 2).sum(axis=1), np.sort(features, axis=1)[:, ranks])
+        return cls(labels.shape[1], mean, ((labels - mean[:, None]) ** 2).sum(axis=1), _sketch(features))
 
     def __add__(self, other: "Summary") -> "Summary":
         rows, shift = self.rows + other.rows, other.mean - self.mean
-        points = np.hstack([self.sketch, other.sketch])
-        order = points.argsort(axis=1, kind="stable")
-        weights = np.repeat([self.rows, other.rows], _SKETCH_POINTS)[order].cumsum(axis=1)
-        wanted = np.linspace(0, rows * _SKETCH_POINTS, _SKETCH_POINTS)
-        picks = np.array([np.searchsorted(reached[:-1], wanted) for reached in weights])
         return Summary(
             rows,
             self.mean + shift * (other.rows / rows),
             self.squared_error + other.squared_error + shift**2 * (self.rows * other.rows / rows),
-            np.take_along_axis(np.sort(points, axis=1), picks, axis=1),
+            _sketch(np.hstack([self.sketch, other.sketch])),
         )
 
     def bin_edges(self, n_bins: int) -> np.ndarray:
-        """Each feature's upper bin edges, evenly spread over the distinct values of its sketch."""
-        distinct = self.sketch.copy()
-        distinct[:, 1:][self.sketch[:, 1:] == self.sketch[:, :-1]] = np.inf
+        """Each feature's upper bin edges, evenly spread over its distinct quantiles so that ties waste no bins."""
+        ranks = np.linspace(0, self.sketch.shape[1] - 1, _QUANTILES).round().astype(int)
+        distinct = np.sort(self.sketch, axis=1)[:, ranks]
+        distinct[:, 1:][distinct[:, 1:] == distinct[:, :-1]] = np.inf
         distinct.sort(axis=1)
         steps = np.arange(n_bins)
         picks = np.maximum(steps, (steps + 1) * (distinct < np.inf).sum(axis=1, keepdims=True) // n_bins - 1)

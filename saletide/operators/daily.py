@@ -196,18 +196,21 @@ def _with_lookback(spans: DataFrame) -> DataFrame:
     return linked.withColumn("_lookback", F.coalesce(F.aggregate(F.reverse("_ended"), today, go_back), today))
 
 
-def _recent_prices() -> dict[str, Column]:
-    """On days with their span's ``_lookback``: the price lags and the rolling means and deviations."""
+def _with_recent_prices(days: DataFrame) -> DataFrame:
+    """Add the price lags and the rolling means and deviations to days that have their span's ``_lookback``."""
     lookback, offset = F.col("_lookback"), F.col("_offset")
-    features = {f"price_lag_{lag}": F.get(lookback, F.greatest(lag - offset, F.lit(0)))["price"] for lag in _PRICE_LAGS}
+    n_days, days_back, moves = F.col("_n_days"), F.col("_days_back"), F.col("_moves")
+    variance = F.try_divide(F.col("_squares") - moves * moves / n_days, n_days - 1)
     for length in _ROLLING_DAYS:
-        n_days = F.least(offset + F.size(lookback), F.lit(length))
-        days_back = F.greatest(n_days - offset - 1, F.lit(0))
-        moves, squares = _sums_back_to(lookback[days_back], days_back)
-        variance = F.try_divide(squares - moves * moves / n_days, n_days - 1)
-        features[f"rolling_price_mean_{length}"] = F.col("price") + moves / n_days
-        features[f"rolling_price_std_{length}"] = F.sqrt(variance)
-    return features
+        days = (
+            days.withColumn("_n_days", F.least(offset + F.size(lookback), F.lit(length)))
+            .withColumn("_days_back", F.greatest(n_days - offset - 1, F.lit(0)))
+            .withColumns(dict(zip(("_moves", "_squares"), _sums_back_to(lookback[days_back], days_back))))
+            .withColumn(f"rolling_price_mean_{length}", F.col("price") + moves / n_days)
+            .withColumn(f"rolling_price_std_{length}", F.sqrt(variance))
+        )
+    lags = {f"price_lag_{lag}": F.get(lookback, F.greatest(lag - offset, F.lit(0)))["price"] for lag in _PRICE_LAGS}
+    return days.withColumns(lags)
 
 
 def _with_sale_memory(spans: DataFrame, point_in_time: bool) -> DataFrame:
@@ -234,7 +237,8 @@ def _with_sale_memory(spans: DataFrame, point_in_time: bool) -> DataFrame:
 def daily_features(spans: DataFrame, point_in_time: bool = False) -> DataFrame:
     """The daily grid with 17 features and 3 labels, without the days on which a feature is undefined.
 
-    Each day is computed from its own span's row, so no window, sort or shuffle touches the days.
+    Each day is computed from its own span's row, so no window, sort or shuffle touches the days. It keeps
+    its ``span_start``, so that summaries can go back to spans instead of sorting the days.
 
     ``avg_sale_duration`` weighs each earlier sale day by the full length of its episode, also while that
     episode still runs. With ``point_in_time`` only finished episodes count, so no feature looks ahead.
@@ -244,16 +248,16 @@ def daily_features(spans: DataFrame, point_in_time: bool = False) -> DataFrame:
     follows_sale_day = (F.col("is_on_sale") == 1) & (offset > 0)
     own_days = (F.col("_own_days_count") * offset).cast("long")
     sale_lengths = F.col("_sale_lengths") + own_days * F.col("episode_days")
-    days = _each_day(featured).withColumns(
+    days = _with_recent_prices(_each_day(featured)).withColumns(
         {
             **calendar_features(F.col("grid_date"), DAILY_CALENDAR),
-            **_recent_prices(),
             "days_since_last_sale": F.when(follows_sale_day, 1).otherwise(F.datediff("grid_date", "_last_sale")),
             "avg_sale_duration": or_zero(F.try_divide(sale_lengths, F.col("_sale_days") + own_days)),
+            "price_momentum_7": F.try_divide(F.col("price") - week_ago, week_ago),
             **_labels(),
+            "span_start": F.col("start_date"),
         }
     )
-    days = days.withColumn("price_momentum_7", F.try_divide(F.col("price") - week_ago, week_ago))
     # Prices carry forward, so every other feature is defined wherever the longest lag and the momentum are.
     complete = days.where(F.col("price_lag_14").isNotNull() & (week_ago != 0))
-    return complete.select(*GRID_COLUMNS, *DAILY_FEATURES, *DAILY_LABELS)
+    return complete.select(*GRID_COLUMNS, *DAILY_FEATURES, *DAILY_LABELS, "span_start")

@@ -28,7 +28,7 @@ def next_sale_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily features and labels on which the two-stage and the bucket models train."""
     job = Job(spark, data_dir)
-    return daily.daily_features(job.price_spans(job.records))
+    return daily.daily_features(job.price_spans(job.records)).drop("span_start")
 
 
 def history_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,4 +38,6 @@ def history_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_one_step_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's discount on the day after its last, from its own previous discount and price."""
-    return game_states(daily_feature_table(spark, data_dir)).select("app_id", "n_days", "next_discount")
+    job = Job(spark, data_dir)
+    states = game_states(daily.daily_features(job.price_spans(job.records)))
+    return states.select("app_id", "n_days", "next_discount")

@@ -16,7 +16,7 @@ TUNING = {
 }
 
 # Compressed input per task for steps that expand it many times over.
-_BYTES_PER_WIDE_TASK = 2 << 20
+_BYTES_PER_WIDE_TASK = 1 << 20
 
 
 def build_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
@@ -36,4 +36,5 @@ def full_width(rows: DataFrame) -> int:
     if most <= cores:
         return most
     estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return min(most, max(cores, estimated_bytes // _BYTES_PER_WIDE_TASK))
+    waves = 1 + estimated_bytes // (cores * _BYTES_PER_WIDE_TASK)
+    return min(most, waves * cores)

@@ -9,7 +9,7 @@ from saletide.columns import PRICE_COLUMNS, PRICE_NUMBERS
 from saletide.functions.dates import parse_day
 from saletide.functions.numbers import parse_number
 from saletide.functions.text import names_where
-from saletide.sources.text_lines import field_named, file_headers, read_lines, split_data_lines
+from saletide.sources.text_lines import file_headers, read_lines, split_data_lines, with_fields
 from saletide.workspace import materialize
 
 # The header under which files hold each column.
@@ -45,7 +45,7 @@ class PriceCsv:
                 }
             )
         )
-        texts = split_data_lines(lines, files).withColumns({name: field_named(CSV_NAMES[name]) for name in CSV_NAMES})
+        texts = with_fields(split_data_lines(lines, files), CSV_NAMES)
         day = parse_day(F.col("record_date"))
         outcome = F.coalesce(
             F.when(~F.col("is_accepted"), "rejected"),

@@ -1,5 +1,7 @@
 """Text files as numbered lines, and header CSV as a typed table in file order."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType
@@ -58,9 +60,11 @@ def split_data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return data.withColumn("fields", raw_fields(text)).withColumn("line_fault", fault)
 
 
-def field_named(name: str) -> Column:
-    """On split data lines: the text under the first header of this name; null if there is none."""
-    return field_text(F.get("fields", (F.array_position("header", name) - 1).cast("int")))
+def with_fields(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Give split data lines a column for each key: the text under the first header of that value, if any."""
+    places = {name: (F.array_position("header", header) - 1).cast("int") for name, header in headers.items()}
+    raw = lines.withColumns({name: F.get("fields", place) for name, place in places.items()})
+    return raw.withColumns({name: field_text(F.col(name)) for name in headers})
 
 
 def convert(text: Column, data_type: DataType) -> Column:
@@ -81,5 +85,6 @@ def read_csv_table(spark: SparkSession, path: str, schema: str, row_number: str)
     """
     lines = read_lines(spark, path)
     sound = split_data_lines(lines, file_headers(lines)).where(F.col("line_fault").isNull())
-    values = [convert(field_named(field.name), field.dataType).alias(field.name) for field in DataType.fromDDL(schema)]
-    return sound.select(F.col("line_id").alias(row_number), *values)
+    types = {field.name: field.dataType for field in DataType.fromDDL(schema)}
+    values = [convert(F.col(name), data_type).alias(name) for name, data_type in types.items()]
+    return with_fields(sound, {name: name for name in types}).select(F.col("line_id").alias(row_number), *values)

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from saletide.operators.skew import spread
 from saletide.timeseries.per_series import per_series
 from saletide.timeseries.regression import has_full_rank, lags, normal_cdf, triangle
 
@@ -55,7 +56,7 @@ def make_stationary(tested: DataFrame) -> DataFrame:
 
     A game in which any member ``is_differenced`` loses its first week for all of them.
     """
-    marked = tested.withColumn("is_differenced", F.col("is_stationary").eqNullSafe(False))
+    marked = spread(tested, "app_id").withColumn("is_differenced", F.col("is_stationary").eqNullSafe(False))
     shifted = marked.withColumn("_lost", F.max(F.col("is_differenced").cast("int")).over(Window.partitionBy("app_id")))
     discount, lost = F.col("discount"), F.col("_lost")
     kept = F.slice(discount, lost + 1, F.size(discount))

@@ -22,6 +22,7 @@ HISTORY = pa.schema({"seq": pa.int64(), **PRICE_FIELDS})
 UPDATES = pa.schema({"update_id": pa.int64(), "fetched_at": pa.timestamp("us", "UTC"), **PRICE_FIELDS})
 REQUESTS = pa.schema({"request_id": pa.int64(), "app_id": pa.string(), "n_sales": pa.int32(), "as_of": pa.date32()})
 OTHER_SHOP = {"shop_id": "7", "shop_name": "Keyring"}
+AWKWARD_TITLE = ' A "quoted", padded\r\ntitle '
 
 _LEDGER_ROW = {
     "row_no": 1,
@@ -98,8 +99,9 @@ def market_changes() -> list[dict]:
         changes += regular_sales(str(number), years, 3 * number, regular_price=9.99 + 10 * number)
         changes += regular_sales(str(number), years[1:], 3 * number + 2, **OTHER_SHOP)
     changes += [change("2026-04-10", 0, "1", regular_price=24.99)]
-    changes += regular_sales("odd", range(2022, 2026), 9, game_title=' A "quoted", padded\r\ntitle ')
+    changes += regular_sales("odd", range(2022, 2026), 9, game_title=AWKWARD_TITLE)
     changes += [change("2024-03-03", 10, "odd", price=None), change("2024-03-04", 0, "odd", price=float("nan"))]
+    changes += [change("2021-12-10", 15, "odd", game_title=AWKWARD_TITLE)]
     changes += regular_sales("elsewhere", range(2023, 2026), 4, **OTHER_SHOP)
     changes += regular_sales("young", range(2025, 2026), 1)[:4]
     changes += regular_sales("young", range(2025, 2026), 1, **OTHER_SHOP)[:7]

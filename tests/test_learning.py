@@ -116,14 +116,24 @@ def test_sums_over_many_partitions_are_combined_in_a_tree_and_survive_a_lost_cac
         assert packed.total(lambda _, block: block[0].size, 1 << 40) == {(0,): 500, (1,): 500}
 
 
-def test_merged_summaries_describe_the_whole():
+def test_merged_summaries_equal_that_of_the_whole():
     chance = np.random.default_rng(2)
     parts = [chance.normal(shift, 1, (1, count)) for shift, count in ((0, 5000), (3, 200), (-2, 3000))]
     merged = sum((Summary.of(part, part) for part in parts[1:]), Summary.of(parts[0], parts[0]))
-    whole = np.sort(np.hstack(parts)[0])
-    assert (merged.mean[0], merged.squared_error[0]) == pytest.approx((whole.mean(), whole.var() * len(whole)))
-    shares_below = whole.searchsorted(merged.bin_edges(16)[0]) / len(whole)
-    np.testing.assert_allclose(shares_below, np.arange(1, 17) / 16, atol=0.01)
+    whole = np.sort(np.hstack(parts))
+    assert (merged.mean[0], merged.squared_error[0]) == pytest.approx((whole.mean(), whole.var() * whole.size))
+    np.testing.assert_array_equal(merged.bin_edges(16), Summary.of(whole, whole).bin_edges(16))
+    # Three standard errors of a rank in a sketch of 1,024 rows.
+    shares_below = whole[0].searchsorted(merged.bin_edges(16)[0]) / whole.size
+    np.testing.assert_allclose(shares_below, np.arange(1, 17) / 16, atol=3 * 0.5 / 32)
+
+
+def test_trees_do_not_depend_on_where_the_rows_lie(spark):
+    features = {name: F.sin(F.col("id") * (index + 1.5)) for index, name in enumerate(FEATURES)}
+    rows = spark.range(9000).withColumns(features).withColumns({"y": F.col("a") * F.col("b"), "z": F.abs("c")})
+    in_one_task = per_group.fit_per_group(rows, [], SPEC).first().models
+    all_over = shared.fit_shared(rows.repartition(7, "a"), [], SPEC).first().models
+    assert (all_over.y.trees, all_over.z.trees) == (in_one_task.y.trees, in_one_task.z.trees)
 
 
 def test_saved_models_reload_unchanged_unless_stale(spark, rows, expected, tmp_path):
