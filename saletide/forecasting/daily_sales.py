@@ -20,11 +20,12 @@ _MIRROR_LIMIT = 0.999999
 
 
 @dataclass(frozen=True)
-class Horizon:
-    """The quiet days assumed after each sale, and how far the search for sales may move ahead."""
+class RolloutRules:
+    """The quiet days assumed after each sale, how far ahead to search, and whether to blend the discount."""
 
     cooldown_days: int = 30
     search_days: int = 1095
+    blend: bool = True
 
     def __post_init__(self):
         if self.cooldown_days < 1:
@@ -117,7 +118,7 @@ def first_anchor(as_of: Column) -> Column:
     return F.greatest(F.col("last_date"), as_of)
 
 
-def upcoming_sales(spec: ModelSpec, as_of: Column, n_sales: Column, horizon: Horizon = Horizon()) -> Column:
+def upcoming_sales(spec: ModelSpec, as_of: Column, n_sales: Column, rules: RolloutRules = RolloutRules()) -> Column:
     """On ``game_states`` with their ``models``: the array of each game's next sales.
 
     Each step predicts the wait from an anchor day, the duration and the discount, which it averages with
@@ -126,13 +127,13 @@ def upcoming_sales(spec: ModelSpec, as_of: Column, n_sales: Column, horizon: Hor
     """
 
     def anchor_after(sales: Column) -> Column:
-        return F.date_add(latest(sales)["window_end"], horizon.cooldown_days)
+        return F.date_add(latest(sales)["window_end"], rules.cooldown_days)
 
     def features_after(sales: Column) -> dict[str, Column]:
         durations = F.col("duration_total") + array_sum(sales["duration_days"])
         return {
             **calendar_features(anchor_after(sales), DAILY_CALENDAR),
-            "days_since_last_sale": F.lit(horizon.cooldown_days),
+            "days_since_last_sale": F.lit(rules.cooldown_days),
             "avg_sale_duration": durations / (F.col("duration_count") + F.size(sales)),
         }
 
@@ -141,13 +142,15 @@ def upcoming_sales(spec: ModelSpec, as_of: Column, n_sales: Column, horizon: Hor
         wait, duration = whole_days(predicted["days_to_next_sale"]), whole_days(predicted["target_duration_days"])
         start = F.date_add(anchor, wait)
         discount = predicted["target_discount_pct"]
+        if rules.blend:
+            discount = F.coalesce((discount + F.col("next_discount")) / 2, discount)
         return {
             "anchor_date": anchor,
             "offset_days": wait,
             "start_date": start,
             "window_end": F.date_add(start, duration - 1),
             "duration_days": duration,
-            "predicted_discount": valid_discount(F.coalesce((discount + F.col("next_discount")) / 2, discount), 2),
+            "predicted_discount": valid_discount(discount, 2),
             "probability": sale_probability(wait),
             "days_from_now": F.datediff(start, as_of),
         }
@@ -157,14 +160,14 @@ def upcoming_sales(spec: ModelSpec, as_of: Column, n_sales: Column, horizon: Hor
         "predicted_discount: double, probability: double, days_from_now: int"
     )
     # Each step moves the anchor by more than the cooldown, so the search ends within this many.
-    possible_steps = horizon.search_days // horizon.cooldown_days + 1
+    possible_steps = rules.search_days // rules.cooldown_days + 1
     return roll_forward(
         spec,
         F.least(n_sales, F.lit(possible_steps)),
         sale_type,
         features_after,
         next_sale,
-        lambda sales: F.datediff(anchor_after(sales), first_anchor(as_of)) < horizon.search_days,
+        lambda sales: F.datediff(anchor_after(sales), first_anchor(as_of)) < rules.search_days,
     )
 
 

@@ -1,5 +1,6 @@
 """What every job starts from: its input tables, the tables derived from them, and its output folder."""
 
+import posixpath
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
@@ -20,13 +21,17 @@ from saletide.workspace import materialize, new_folder
 
 
 class Job:
-    """One run over a data folder. Tables are opened or derived when first asked for."""
+    """One run over a data folder. Tables are opened or derived when first asked for.
+
+    ``data_dir`` may also be the path of a history under any name, with the other tables beside it.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date | None = None):
         settings = Settings.of(spark)
         self.spark = spark
         self.settings = replace(settings, as_of=as_of or settings.as_of)
-        self._data_dir = data_dir
+        self._history_path = data_dir if data_dir.endswith((".csv", ".parquet")) else None
+        self._data_dir = (posixpath.dirname(data_dir) or ".") if self._history_path else data_dir
         self._output_dir = output_dir
 
     def output(self, name: str) -> str:
@@ -45,6 +50,8 @@ class Job:
         return self.write(rows, name, file_format, sort_by).read(self.spark)
 
     def _input(self, name: str) -> str:
+        if name == "price_history" and self._history_path:
+            return self._history_path
         return tables.locate_table(self.spark, self._data_dir, name)
 
     @cached_property

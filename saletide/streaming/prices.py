@@ -4,6 +4,9 @@ Corrections arrive years late, so there is no watermark. Each stored table is it
 merge gives the same result in any order of arrival.
 """
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,7 +58,7 @@ def start_latest_prices(
     """Maintain the current price of every game in every shop. A correction of an old day displaces nothing."""
     table = latest_price_table(updates.sparkSession, table_dir)
     usable = series_rows(clean_basic(updates, currency))
-    return start_batches(usable, lambda batch, batch_id: store_latest_prices(batch, batch_id, table), table_dir, every)
+    return start_batches(usable, partial(store_latest_prices, table=table), table_dir, every)
 
 
 def read_latest_prices(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -82,7 +85,7 @@ def start_daily_rollup(
     """Maintain each game's best offer per day. The state store remembers message ids, so each counts once."""
     table = StoredTable(updates.sparkSession, table_dir, BY_YEAR)
     unseen = clean_basic(updates, currency).dropDuplicates(["update_id"])
-    return start_batches(unseen, lambda batch, batch_id: store_daily_rollup(batch, batch_id, table), table_dir, every)
+    return start_batches(unseen, partial(store_daily_rollup, table=table), table_dir, every)
 
 
 def read_daily_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -90,19 +93,25 @@ def read_daily_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
     return StoredTable(spark, table_dir, BY_YEAR).read()
 
 
+def _latest_per_day(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return last_per_key(stored.unionByName(arrived), DAY_KEY, MESSAGE_ORDER)
+
+
 def store_clean_prices(batch: DataFrame, batch_id: int, table: StoredTable, currency: str = CURRENCY) -> None:
-    """Keep each day's latest message. An invalid one stays as a marker, so that no older one takes its place."""
-    screened = batch.where(F.col("app_id").isNotNull()).withColumns(
-        {
-            "app_id": normalize_id(F.col("app_id")),
-            "is_withdrawn": first_broken_rule(value_rules(currency)).isNotNull(),
-        }
-    )
-    table.merge(
-        with_recomputed_discount(screened),
-        lambda stored, arrived: last_per_key(stored.unionByName(arrived), DAY_KEY, MESSAGE_ORDER),
-        batch_id,
-    )
+    """Let each day's latest message insert or replace its price, or remove it if the message is invalid.
+
+    Invalid messages are remembered in a side table, so that an older valid one can't bring the price back.
+    """
+    identified = batch.where(F.col("app_id").isNotNull()).withColumn("app_id", normalize_id(F.col("app_id")))
+    is_valid = first_broken_rule(value_rules(currency)).isNull()
+    withdrawals = replace(table, path=f"{table.path}/withdrawals")
+    withdrawals.merge(identified.where(~is_valid), _latest_per_day, batch_id)
+
+    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        winners = _latest_per_day(stored.unionByName(withdrawals.read_around(arrived)), arrived)
+        return with_recomputed_discount(winners.where(is_valid))
+
+    table.merge(identified, combine, batch_id)
 
 
 def start_clean_prices(
@@ -110,12 +119,9 @@ def start_clean_prices(
 ) -> StreamingQuery:
     """Maintain a strictly cleaned history in which later messages replace or withdraw a day's price."""
     table = StoredTable(updates.sparkSession, table_dir, BY_YEAR)
-    return start_batches(
-        updates, lambda batch, batch_id: store_clean_prices(batch, batch_id, table, currency), table_dir, every
-    )
+    return start_batches(updates, partial(store_clean_prices, table=table, currency=currency), table_dir, every)
 
 
 def read_clean_prices(spark: SparkSession, table_dir: str) -> DataFrame:
     """The prices that stand."""
-    messages = StoredTable(spark, table_dir, BY_YEAR).read()
-    return messages.where(~F.col("is_withdrawn")).select("update_id", *PRICE_COLUMNS)
+    return StoredTable(spark, table_dir, BY_YEAR).read().select("update_id", *PRICE_COLUMNS)

@@ -14,9 +14,11 @@ from saletide.columns import PRICE_NUMBERS
 from saletide.functions.csv_fields import field_text, raw_fields
 from saletide.plans.cleaning import game_info_dimension
 from saletide.plans.collection import csv_load_report, load_price_csv, pending_catalog_names
+from saletide.plans.daily import sale_episodes
 from saletide.sources.price_csv import CSV_NAMES, read_price_csv
 from saletide.sources.tables import read_price_history
 from saletide.sources.text_lines import read_lines
+from tests.compare import assert_same_table, stated
 
 HEADER = "app_id,game_title,date,price,regular_price,sales_percentage,shop_id,shop_name,currency"
 
@@ -128,3 +130,9 @@ def test_the_ledger_may_be_csv(spark, tmp_path):
         'app_id,game_title,mature,release_date,tags\n570.0,First,True,2020-01-02,"a, b"\n570,Second,no,,\nbroken\n'
     )
     assert game_info_dimension(spark, str(tmp_path)).collect() == [("570", "First", date(2020, 1, 2), 1, 0, 2)]
+
+
+def test_an_exported_history_gives_the_same_episodes(spark, sample_dir, tmp_path):
+    exported = pq.read_table(f"{sample_dir}/price_history.parquet").sort_by("seq").drop(["seq"]).to_pandas()
+    exported.rename(columns=CSV_NAMES).to_csv(tmp_path / "prices.csv", index=False)
+    assert_same_table(sale_episodes(spark, str(tmp_path / "prices.csv")).toArrow(), stated(sample_dir, "sale_episodes"))
