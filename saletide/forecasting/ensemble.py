@@ -44,6 +44,7 @@ def with_naive_forecasts(held_out: DataFrame, folds: DataFrame) -> DataFrame:
     mean = F.col("train_mean")
     strength = (season - F.col("_low")) / (F.col("_high") - F.col("_low") + 1e-6)
     forecasts = {"raised_mean": 1.02 * mean, "seasonal_mean": mean * (0.85 + 0.3 * strength)}
+    # One row per fold is broadcast.
     return held_out.join(F.broadcast(per_fold), "fold_no").withColumns(forecasts).drop("_low", "_high")
 
 

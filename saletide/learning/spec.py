@@ -30,6 +30,7 @@ class TreeSize:
             raise ValueError(f"Need trees >= 0, depth in 1..8, rate in (0, 1] and bins in 2..256: {self}")
 
 
+# The full sizes of the model families.
 SMALL = TreeSize(trees=100, depth=3, rate=0.1)
 MEDIUM = TreeSize(trees=200, depth=4, rate=0.05)
 LARGE = TreeSize(trees=400, depth=7, rate=0.08, min_leaf_rows=5)

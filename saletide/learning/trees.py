@@ -43,6 +43,7 @@ class Summary:
 
     @classmethod
     def of(cls, features: np.ndarray, labels: np.ndarray) -> "Summary":
+        """The summary of some rows. Add summaries to get that of all their rows."""
         mean = labels.mean(axis=1).clip(labels.min(axis=1), labels.max(axis=1))
         return cls(labels.shape[1], mean, ((labels - mean[:, None]) ** 2).sum(axis=1), _sketch(features))
 
@@ -81,6 +82,7 @@ class Forest:
 
     @property
     def depth(self) -> int:
+        """The number of splits between the root and any leaf."""
         return self.leaf.shape[-1].bit_length() - 1
 
     def descend(self, columns: np.ndarray, node: np.ndarray, tree: int, level: int) -> np.ndarray:
@@ -92,6 +94,7 @@ class Forest:
         return 2 * node + exceeds.any(axis=1)
 
     def leaf_values(self, node: np.ndarray, tree: int) -> np.ndarray:
+        """What a tree adds to each row that has descended through all its levels."""
         return np.array([leaves.take(reached) for leaves, reached in zip(self.leaf[:, tree], node)])
 
 
@@ -130,6 +133,7 @@ class BinnedRows:
         node_cells = self.root_counts.size
         totals = np.empty((2, nodes.size * node_cells))
         if levels % forest.depth == 0:
+            # All rows are at the root, so nothing has to be picked out and the counts never change.
             cells = self.cells.ravel().astype(np.intp)
             for residuals, counts, sums in zip(self.residuals, *totals.reshape(2, -1, node_cells)):
                 counts[:], sums[:] = self.root_counts, np.bincount(cells, residuals.repeat(n_features), node_cells)
@@ -148,6 +152,8 @@ def _best_splits(cumulative: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray
     left = cumulative.reshape(2, n_models * n_nodes, -1)
     total = left[..., -1:]
     right_rows = total[0] - left[0]
+    # A split removes n * surplus**2 / (n_left * n_right) of squared error, where surplus is what the left
+    # side's residuals add up to beyond the node's mean.
     surplus = left[1] - left[0] * (total[1] / np.maximum(total[0], 1))
     merit = surplus * surplus / np.maximum(left[0] * right_rows, 1)
     merit *= np.minimum(left[0], right_rows) >= min_leaf_rows

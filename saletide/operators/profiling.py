@@ -136,6 +136,7 @@ def column_profile(rows: DataFrame, max_values: int = 20) -> DataFrame:
     profile = _column_names(rows).join(totals, "column_name", "left").join(samples, "column_name", "left").fillna(0)
     is_text = F.col("column_name").isin([name for name, kind in rows.dtypes if kind == "string"])
     has_few = is_text & (F.col("distinct_with_null") <= max_values)
+    # From here on there is one row per column, which a single window can rank.
     return profile.select(
         "column_name",
         "null_count",

@@ -24,6 +24,7 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def top_rows(rows: DataFrame, order: Sequence[str | Column], count: int, rank: str) -> DataFrame:
     """The table's first ``count`` rows in ``order``, numbered from 1 in a leading ``rank`` column."""
+    # Each task keeps only its own best rows, so the window below sees no more than ``count``.
     best = rows.orderBy(*order).limit(count)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saletide.session import full_width, shuffle_partitions
+from saletide.session import fits_broadcast, full_width, shuffle_partitions
 
 PIECE = "_piece"
 PIECES = "_pieces"
@@ -105,10 +105,12 @@ def join_lookup(
 ) -> DataFrame:
     """Join facts to a table with one row per key, salting the keys that are hot among the facts.
 
-    The table may be of any size; Spark still broadcasts it if it turns out small. Adaptive execution
-    alone would not do, because it leaves a skewed join unsplit when one side comes straight from an
-    aggregate on the join key, as lookup tables do. ``how`` is inner, left, left_semi or left_anti.
+    A table that is known to be small is broadcast instead. For a large one, adaptive execution alone would
+    not do: it leaves a skewed join unsplit when one side comes straight from an aggregate on the join key,
+    as lookup tables do. ``how`` is inner, left, left_semi or left_anti.
     """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on), how)
     hot = HotKeys.find(rows, on)
     return hot.salt(rows, row_id).join(hot.replicate(table), hot.partition, how).drop(PIECE)
 

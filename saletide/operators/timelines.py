@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from saletide.functions.arrays import named
-from saletide.operators.skew import PIECE, PIECE_ROWS, PIECES, HotKeys
+from saletide.operators.skew import PIECE, PIECE_ROWS, PIECES, HotKeys, spread
 from saletide.session import full_width
 from saletide.workspace import materialize
 
@@ -94,7 +94,7 @@ class Timelines:
         pieces = long.withColumn(PIECE, F.explode(nearby))
         if landmarks:
             distant = F.array_except(F.sequence(F.lit(0), F.col(PIECES) - 1), nearby)
-            picked = landmarks(long, Window.partitionBy(*hot.keys, _HOME))
+            picked = spread(landmarks(long, Window.partitionBy(*hot.keys, _HOME)))
             pieces = pieces.unionByName(picked.withColumn(PIECE, F.explode(distant)))
         whole = rows.where(~hot.is_hot).withColumns({_HOME: F.lit(0), PIECE: F.lit(0)})
         return cls(whole.unionByName(pieces.drop(PIECES, PIECE_ROWS), allowMissingColumns=True), tuple(order), hot)

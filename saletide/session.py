@@ -30,11 +30,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of a table's size. Nothing is computed for it."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table is estimated to lie within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
 def full_width(rows: DataFrame) -> int:
     """``shuffle_partitions``, or down to one per core if Spark's estimate shows the table to be small."""
     most, cores = shuffle_partitions(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism
     if most <= cores:
         return most
-    estimated_bytes = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    waves = 1 + estimated_bytes // (cores * _BYTES_PER_WIDE_TASK)
+    waves = 1 + estimated_bytes(rows) // (cores * _BYTES_PER_WIDE_TASK)
     return min(most, waves * cores)

@@ -21,13 +21,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     Ids count from 1 through the files in name order, however Spark splits them. Only the sizes of the
     splits are sorted to achieve that, not the lines.
     """
-    lines = spark.read.text(path).select(
+    in_splits = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line_text"),
     )
-    split = ["file_name", "_split"]
+    # How files are split depends on the number of live executors, so they are read only once.
+    lines, split = materialize(in_splits), ["file_name", "_split"]
     sizes = materialize(lines.groupBy(*split).agg(F.max("_id").alias("_last_id"), F.count("*").alias("_lines")))
     ends = Timelines.of(sizes, HotKeys.find(sizes, []), split).running({"_end": ("sum", F.col("_lines"))})
     line_id = F.col("_end") - (F.col("_last_id") - F.col("_id"))
