@@ -5,15 +5,18 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saletide.session import configured
 from saletide.sources.files import hadoop_path, write_bytes
 
 _contexts_with_package = weakref.WeakSet()
+# Once a table is stored, the shuffles that led to it are dead weight on the executors' disks.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +44,8 @@ def _remove_at_exit(spark: SparkSession, own_path: str) -> None:
 def _write_scratch(rows: DataFrame, **options) -> tuple[DataFrame, str]:
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.options(**options).parquet(folder)
+    with configured(spark, _RELEASE_SHUFFLES):
+        rows.write.options(**options).parquet(folder)
     _remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder), folder
 
@@ -66,6 +70,13 @@ def temporary_table(rows: DataFrame, **write_options) -> Iterator[DataFrame]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``materialize`` whose copies are all removed when the block is left."""
+    with ExitStack() as stack:
+        yield lambda rows: stack.enter_context(temporary_table(rows))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, so that executors don't need it installed."""
     context, package = spark.sparkContext, Path(__file__).parent
