@@ -33,6 +33,13 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mix of unsigned 64-bit numbers: the finaliser of SplitMix64."""
+    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
+    values = (values ^ values >> 27) * 0x94D049BB133111EB
+    return values ^ values >> 31
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The concatenated bytes of strings or binaries without nulls, and the offsets that separate them."""
     values = values.cast(pa.large_binary())

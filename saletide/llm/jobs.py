@@ -2,15 +2,24 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saletide.llm.boilerplate import MAX_RATIO, MIN_PAGES, drop_boilerplate
+from saletide.llm.decontamination import flag_contamination
+from saletide.llm.documents import whole_text
+from saletide.llm.identifiers import IDENTIFIERS
 from saletide.llm.mixing import plan_mix
+from saletide.llm.near_duplicates import group_near_duplicates
+from saletide.llm.neighbours import nearest_neighbours
+from saletide.llm.repeated_passages import remove_repeated_passages
+from saletide.llm.sanitisation import TERM_KIND, sanitise
 from saletide.llm.token_counts import count_tokens
+from saletide.llm.toxicity import score_toxicity, train_toxicity
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+QUERY_EVERY = 100
 
 TEXTS_WITHOUT_BOILERPLATE_SQL = rf"""
 WITH lines AS (
@@ -55,3 +64,67 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked as near-duplicates, and mark the one of each group that stays."""
+    grouped = group_near_duplicates(read_table(spark, data_dir, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all repeated strings of 400 bytes, and report what each document loses and keeps."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sanitise all documents, and report each one's identifiers and the terms that would give one away."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return sanitise(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[count(identifier.kind) for identifier in IDENTIFIERS],
+        F.sha2(listed(F.filter("spans", lambda span: span["kind"] != TERM_KIND)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the documents that overlap a benchmark item."""
+    flagged = flag_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return flagged.select("doc_id", "contaminated", F.size("item_ids").alias("n_items"), "overlap_tokens")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find, among all embeddings, the ten nearest to each one whose id is a multiple of 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def is_held_out() -> Column:
+    """The third of all documents whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the toxicity classifier without the held-out labels, and score every document."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, train_toxicity(docs, training_labels(spark, data_dir)))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
