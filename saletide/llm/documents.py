@@ -44,9 +44,11 @@ def with_findings(
     """Add to every document the columns that ``derive`` makes of its row in ``findings``.
 
     ``findings`` has at most one row per ``row_key``, in its column ``key``. ``derive`` gets that row as a struct,
-    which is null for a document without one.
+    which is null for a document without one. Findings grow with the corpus, so they are never broadcast, and a
+    hash join spares the texts a sort.
     """
     key_name, found_name = spare_name(), spare_name()
     packed = findings.select(F.col(KEY).alias(key_name), F.struct(*findings.drop(KEY).columns).alias(found_name))
-    joined = docs.withColumn(key_name, row_key() if key is None else key).join(packed, key_name, "left")
+    keyed = docs.withColumn(key_name, row_key() if key is None else key)
+    joined = keyed.join(packed.hint("shuffle_hash"), key_name, "left")
     return joined.withColumns(derive(F.col(found_name))).drop(key_name, found_name)
