@@ -1,29 +1,18 @@
-"""A table cached on the executors as NumPy blocks, for fits that pass over it many times."""
+"""Rows as NumPy matrices, for fits that pass over a table many times."""
 
-import json
-import math
-import pickle
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack
-from functools import cached_property
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark import RDD
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from saletide.workspace import ship_package, temporary_table
+from saletide.workspace import ship_package
 
-_SCHEMA = "key string, source int, value binary"
-_BLOCK_BYTES = 2 << 20
-# A reader decodes up to a whole file at once, so files hold few blocks.
-_STORAGE = {"maxRecordsPerFile": 64, "parquet.enable.dictionary": False}
-# The most partial results per key that one task or the final collection adds up, and the most bytes collected.
-FAN_IN = 32
-_COLLECT_BYTES = 64 << 20
+_BLOCK_BYTES = 4 << 20
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -42,86 +31,30 @@ def rows_by_key(batch: pa.RecordBatch, keys: Sequence[str]) -> dict[tuple, np.nd
     return {key: rows.values.to_numpy() for key, rows in zip(values, groups["_row_list"])}
 
 
-def _encode(key: tuple, value, source: int = 0) -> pa.RecordBatch:
-    arrays = [pa.array([json.dumps(key)]), pa.array([source], pa.int32()), pa.array([pickle.dumps(value)], pa.binary())]
-    return pa.record_batch(arrays, names=["key", "source", "value"])
+def as_blocks(rows: DataFrame, keys: Sequence[str] = ()) -> RDD:
+    """Pairs of a key and a block of its rows: a ``matrix`` for each other column. Nothing is shuffled.
 
-
-def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        for key, source, value in zip(*batch.columns):
-            yield tuple(json.loads(key.as_py())), pickle.loads(value.as_buffer()), source.as_py()
-
-
-def _add_up(parts: Iterable[tuple]) -> dict:
-    totals = {}
-    for name, value in parts:
-        totals[name] = totals[name] + value if name in totals else value
-    return totals
-
-
-class Blocks(ExitStack):
-    """Cached blocks of rows, each of one key. Use ``with`` or ``close`` to free them.
-
-    Lost blocks are computed again or, if ``stored``, read again from a table in the shared folder.
+    Iterative fits need Spark's RDD operations for caching, checkpoints and tree aggregation. The rows get there
+    as Arrow batches, which is many times faster than one by one.
     """
+    schema, vectors = to_arrow_schema(rows.schema), rows.drop(*keys).columns
 
-    def __init__(self, table: DataFrame, stored: bool = False):
-        super().__init__()
-        self.table = (self.enter_context(temporary_table(table, **_STORAGE)) if stored else table).persist()
-        self.callback(self.table.unpersist)
-
-    @classmethod
-    def pack(cls, rows: DataFrame, keys: Sequence[str] = ()) -> "Blocks":
-        """Pack rows where they lie, without a shuffle: a block has a ``matrix`` for each column but the keys."""
-        vectors = [name for name in rows.columns if name not in keys]
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pending = defaultdict(list)
-
-            def block(key: tuple) -> pa.RecordBatch:
-                return _encode(key, [np.hstack(parts) for parts in zip(*pending.pop(key))])
-
-            for batch in batches:
-                for key, positions in rows_by_key(batch, keys).items():
-                    pending[key].append([matrix(batch[name].take(positions)) for name in vectors])
-                    if sum(part.nbytes for parts in pending[key] for part in parts) >= _BLOCK_BYTES:
-                        yield block(key)
-            yield from map(block, list(pending))
-
-        ship_package(rows.sparkSession)
-        return cls(rows.mapInArrow(pack, _SCHEMA))
-
-    @cached_property
-    def _partitions(self) -> int:
-        return self.table.rdd.getNumPartitions()
-
-    def map(self, convert: Callable) -> "Blocks":
-        """New blocks from ``convert(key, block)``. They are stored, which cuts their lineage."""
-
-        def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_encode(key, convert(key, block)) for key, block, _ in _decode(batches))
-
-        return Blocks(self.table.mapInArrow(convert_all, _SCHEMA), stored=True)
-
-    def total(self, summarize: Callable, result_bytes: int) -> dict:
-        """Per key, the sum of ``summarize(key, block)``. All keys' sums together take about ``result_bytes``.
+    def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"batch": [batch.cast(schema).serialize().to_pybytes()]}) for batch in batches)
 
-        Every task adds up its own blocks, and the tasks' sums are combined in a tree, so no process receives
-        more than a fixed number of them however large the table is.
-        """
+    def gather(serialized: Iterator[Row]) -> Iterator[tuple[tuple, list[np.ndarray]]]:
+        pending = defaultdict(list)
 
-        def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = _add_up((key, summarize(key, block)) for key, block, _ in _decode(batches))
-            return (_encode(key, value, TaskContext.get().partitionId()) for key, value in totals.items())
+        def block(key: tuple) -> tuple[tuple, list[np.ndarray]]:
+            return key, [np.hstack(parts) for parts in zip(*pending.pop(key))]
 
-        def add_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = _add_up(((key, source // FAN_IN), value) for key, value, source in _decode(batches))
-            return (_encode(key, value, branch) for (key, branch), value in totals.items())
+        for row in serialized:
+            batch = pa.ipc.read_record_batch(pa.py_buffer(row.batch), schema)
+            for key, positions in rows_by_key(batch, keys).items():
+                pending[key].append([matrix(batch[name].take(positions)) for name in vectors])
+                if sum(part.nbytes for parts in pending[key] for part in parts) >= _BLOCK_BYTES:
+                    yield block(key)
+        yield from map(block, list(pending))
 
-        sums, sources = self.table.mapInArrow(add_blocks, _SCHEMA), self._partitions
-        while sources > 1 and (sources > FAN_IN or sources * result_bytes > _COLLECT_BYTES):
-            branches = sums.repartition("key", F.floor(F.col("source") / FAN_IN)).sortWithinPartitions("source")
-            sums, sources = branches.mapInArrow(add_branches, _SCHEMA), math.ceil(sources / FAN_IN)
-        collected = sorted(sums.collect(), key=lambda row: row.source)
-        return _add_up((tuple(json.loads(row.key)), pickle.loads(row.value)) for row in collected)
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(serialize, "batch binary").rdd.mapPartitions(gather)

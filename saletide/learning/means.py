@@ -13,8 +13,8 @@ def fit_means(rows: DataFrame, keys: Sequence[str], spec: ModelSpec) -> DataFram
 
     def model(label: str) -> Column:
         deviation = F.stddev_pop(label)
-        no_gains = F.array_repeat(F.lit(0.0), len(spec.features))
-        return F.struct(F.avg(label), F.lit(1), F.array(), no_gains, deviation, deviation)
+        no_trees, no_gains = [F.array()] * 4, F.array_repeat(F.lit(0.0), len(spec.features))
+        return F.struct(F.avg(label), F.lit(1), *no_trees, no_gains, deviation, deviation)
 
     models = F.struct(*map(model, spec.labels)).cast(spec.table_schema(rows, keys)["models"].dataType)
     fitted = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), models.alias("models"))

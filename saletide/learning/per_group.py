@@ -4,24 +4,22 @@ Spark shuffles each ordinary group to one task, which fits it there. Groups that
 are fitted by the whole cluster instead, on all their rows and into the same model table.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import reduce
-from itertools import batched
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from saletide.learning.binning import Summary
 from saletide.learning.blocks import matrix
 from saletide.learning.means import fit_means, mean_predictions
-from saletide.learning.shared import fit_and_score_shared, fit_shared
+from saletide.learning.shared import fit_shared
 from saletide.learning.spec import ModelSpec
-from saletide.learning.trees import BinnedRows, Predictor, Summary, boost, model_record
-from saletide.operators.skew import PIECE, HotKeys, key_hash
+from saletide.learning.trees import BinnedRows, Predictor, boost, model_record
+from saletide.operators.skew import PIECE, HotKeys
 from saletide.operators.splits import MAX_FOLDS, expanding_folds
 from saletide.workspace import materialize, ship_package
 
@@ -29,9 +27,6 @@ MAX_TASK_ROWS_SETTING = "spark.saletide.maxTaskRows"
 MAX_TASK_ROWS = 100_000
 # For groups whose size is bounded by construction, such as a game's calendar days.
 NONE_OVERSIZED = HotKeys(())
-# Leaves room for a few folds or training modes of each within the keys of one shared fit.
-_OVERSIZED_AT_ONCE = 16
-_FEW_LEVELS = 100
 
 
 def find_oversized(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -39,25 +34,15 @@ def find_oversized(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys.find(rows, keys, int(rows.sparkSession.conf.get(MAX_TASK_ROWS_SETTING, str(MAX_TASK_ROWS))))
 
 
-def _ordinary(rows: DataFrame, oversized: HotKeys) -> DataFrame:
-    return rows.where(~oversized.is_hot) if oversized else rows
-
-
-def _oversized_batches(rows: DataFrame, oversized: HotKeys) -> Iterator[DataFrame]:
-    for hashes in batched(oversized.hashes, _OVERSIZED_AT_ONCE):
-        yield rows.where(key_hash(oversized.keys).isin(*hashes))
-
-
 def _fit_group(group: pa.Table, spec: ModelSpec) -> dict[str, dict]:
     features, labels = matrix(group["features"]), matrix(group["labels"])
     summary = Summary.of(features, labels)
     models = {}
     for size, chosen in spec.labels_by_size.items():
         edges = summary.bin_edges(size.bins)
-        rows = BinnedRows(features, labels[chosen], edges, summary.mean[chosen])
-        forest, gains, removed = boost(rows.histograms, np.array([edges] * len(chosen)), size)
-        for index, label in enumerate(chosen):
-            models[spec.labels[label]] = model_record(summary, label, forest[index], gains[index], removed[index])
+        rows = BinnedRows(features, labels[chosen], edges, summary.mean[chosen], size)
+        for label, grown in zip(chosen, boost(rows, len(chosen), len(features), size)):
+            models[spec.labels[label]] = model_record(summary, label, edges, *grown)
     return models
 
 
@@ -84,20 +69,15 @@ def fit_per_group(
         row = {**key, "n_rows": group.num_rows, "models": _fit_group(group, spec)}
         return pa.Table.from_pylist([row], arrow_schema)
 
-    groups = _ordinary(rows, oversized).select(*keys, *spec.training_vectors()).groupBy(*keys)
-    large = [fit_shared(batch, keys, spec) for batch in _oversized_batches(rows, oversized)]
-    return reduce(DataFrame.unionByName, large, groups.applyInArrow(fit, schema))
+    groups = oversized.ordinary_rows(rows).select(*keys, *spec.training_vectors()).groupBy(*keys)
+    models = groups.applyInArrow(fit, schema)
+    return models.unionByName(fit_shared(oversized.hot_rows(rows), keys, spec)) if oversized else models
 
 
 def fit_few_groups(rows: DataFrame, keys: Sequence[str], spec: ModelSpec) -> DataFrame:
-    """The model table for a few groups of any size, such as buckets, or for all rows if there are no keys.
-
-    The cluster fits them together, at one job per tree level. Where that means hundreds of jobs, the groups
-    that are small enough for a task are spared them.
-    """
-    if sum(size.trees * size.depth for size in spec.labels_by_size) <= _FEW_LEVELS:
-        return fit_shared(rows, keys, spec)
-    return materialize(fit_per_group(rows, keys, spec, find_oversized(rows, keys)))
+    """The model table for a few groups of any size, such as buckets, or for all rows if there are no keys."""
+    oversized = find_oversized(rows, keys) if spec.has_trees else NONE_OVERSIZED
+    return materialize(fit_per_group(rows, keys, spec, oversized))
 
 
 def score_per_group(
@@ -129,28 +109,43 @@ def score_per_group(
     return inputs.groupBy(*pieces).cogroup(models.groupBy(*pieces)).applyInArrow(score, schema)
 
 
-def fit_and_score_per_group(
-    rows: DataFrame, keys: Sequence[str], spec: ModelSpec, carry: Sequence[str], oversized: HotKeys = NONE_OVERSIZED
+def _fit_and_score_spread(
+    rows: DataFrame, keys: Sequence[str], spec: ModelSpec, carry: Sequence[str], oversized: HotKeys, every_row: bool = False
 ) -> DataFrame:
-    """Fit each group on its ``is_training`` rows and score its others, without keeping the models."""
+    """``fit_and_score_per_group`` without gathering any group in a task."""
     is_training = F.col("is_training")
+    models = fit_shared(rows.where(is_training), keys, spec)
+    return score_per_group(rows.where(~is_training | F.lit(every_row)), models, keys, spec, carry, oversized)
+
+
+def fit_and_score_per_group(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spec: ModelSpec,
+    carry: Sequence[str],
+    oversized: HotKeys = NONE_OVERSIZED,
+    every_row: bool = False,
+) -> DataFrame:
+    """Fit each group on its ``is_training`` rows and score its others, or ``every_row``, without keeping the models."""
     if not spec.has_trees:
-        means = fit_means(rows.where(is_training), keys, spec)
-        return score_per_group(rows.where(~is_training), means, keys, spec, carry, oversized)
+        return _fit_and_score_spread(rows, keys, spec, carry, oversized, every_row)
     ship_package(rows.sparkSession)
     schema = spec.scored_schema(rows, carry)
     arrow_schema = to_arrow_schema(schema)
 
     def fit_and_score(group: pa.Table) -> pa.Table:
-        training, held_out = group.filter(group["is_training"]), group.filter(pc.invert(group["is_training"]))
-        if training.num_rows < spec.min_rows or not held_out.num_rows:
+        training = group.filter(group["is_training"])
+        wanted = group if every_row else group.filter(pc.invert(group["is_training"]))
+        if training.num_rows < spec.min_rows or not wanted.num_rows:
             return arrow_schema.empty_table()
-        return _score_group(held_out, _fit_group(training, spec), spec, arrow_schema)
+        return _score_group(wanted, _fit_group(training, spec), spec, arrow_schema)
 
     needed = dict.fromkeys([*keys, *carry, "is_training"])
-    groups = _ordinary(rows, oversized).select(*needed, *spec.training_vectors()).groupBy(*keys)
-    large = [fit_and_score_shared(batch, keys, spec, carry) for batch in _oversized_batches(rows, oversized)]
-    return reduce(DataFrame.unionByName, large, groups.applyInArrow(fit_and_score, schema))
+    groups = oversized.ordinary_rows(rows).select(*needed, *spec.training_vectors()).groupBy(*keys)
+    scored = groups.applyInArrow(fit_and_score, schema)
+    if not oversized:
+        return scored
+    return scored.unionByName(_fit_and_score_spread(oversized.hot_rows(rows), keys, spec, carry, oversized, every_row))
 
 
 def cross_validate_per_group(
@@ -191,6 +186,9 @@ def cross_validate_per_group(
             scored.append(_score_group(held_out, _fit_group(group.slice(0, start), spec), spec, arrow_schema))
         return pa.concat_tables(scored)
 
-    groups = _ordinary(rows, oversized).select(*keys, *order, *spec.labels, *spec.training_vectors()).groupBy(*keys)
-    large = [fit_and_score_shared(folds(part), fold, fold_spec, carry) for part in _oversized_batches(rows, oversized)]
-    return reduce(DataFrame.unionByName, large, groups.applyInArrow(validate, schema))
+    groups = oversized.ordinary_rows(rows).select(*keys, *order, *spec.labels, *spec.training_vectors()).groupBy(*keys)
+    validated = groups.applyInArrow(validate, schema)
+    if not oversized:
+        return validated
+    large = materialize(folds(oversized.hot_rows(rows)))
+    return validated.unionByName(_fit_and_score_spread(large, fold, fold_spec, carry, oversized))

@@ -1,104 +1,146 @@
-"""A few models, each fitted on any number of rows by the whole cluster.
+"""Models that the whole cluster fits, each on any number of rows.
 
-One pass over the data grows a tree level for every key and label at once, and only histograms leave the
-executors. Training rows are never shuffled, sampled or gathered.
+One pass over the rows grows a tree level for every key and label at once. Histograms are added up and turned
+into splits on the executors, and only the splits are collected. Training rows are never shuffled or gathered.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from contextlib import closing
+from dataclasses import replace
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from saletide.learning.blocks import Blocks, matrix, rows_by_key
+from saletide.learning.binning import Summary
+from saletide.learning.blocks import as_blocks, matrix, rows_by_key
 from saletide.learning.means import fit_means, mean_predictions
 from saletide.learning.spec import ModelSpec, TreeSize
-from saletide.learning.trees import BinnedRows, Forest, Predictor, Summary, boost, model_record
-from saletide.workspace import ship_package
+from saletide.learning.trees import BinnedRows, Predictor, Splits, Trees, best_splits, boost, model_record
+from saletide.sources.files import hadoop_path
+from saletide.workspace import shared_folder, ship_package
 
-# Shared models are held in one process and broadcast, so there may only be this many keys.
+# Models that every row may need are broadcast, so there may only be this many keys.
 MAX_SHARED_KEYS = 64
-# Each pass replays the trees since the residuals were last stored, so they are stored this often.
-TREES_PER_CHECKPOINT = 25
-_SUMMARY_BYTES = 1 << 20
+# The trees of all keys grow in one process, at 13 bytes for a split and its leaf.
+MAX_GROWING_SPLITS = 50_000_000
+TREES_PER_CHECKPOINT = 20
+_NODES_PER_REDUCER = 8
 
 
 class _ClusterRows:
-    """Answers ``boost`` from binned blocks all over the cluster. Its models run through keys, then labels."""
+    """``TrainingRows`` in cached blocks all over the cluster. Its models run through keys, then labels."""
 
-    def __init__(self, blocks: Blocks, keys: Sequence[tuple], n_labels: int, bins_per_node: int):
-        self.blocks = blocks
+    def __init__(self, spark: SparkSession, blocks: RDD, keys: Sequence[tuple], n_labels: int, size: TreeSize):
+        self.spark, self.size, self.tree = spark, size, 0
         self.models = {key: slice(index * n_labels, (index + 1) * n_labels) for index, key in enumerate(keys)}
-        self.node_bytes = 16 * bins_per_node
-        self.stored_trees = 0
-
-    def histograms(self, forest: Forest, levels: int, nodes: np.ndarray) -> np.ndarray:
-        tree = levels // forest.depth
-        if tree - self.stored_trees == TREES_PER_CHECKPOINT:
-            self._store_residuals(forest[:, self.stored_trees : tree])
-        recent, models = forest[:, self.stored_trees : tree + 1], self.models
-        recent_levels = levels - self.stored_trees * forest.depth
-        totals = self.blocks.total(
-            lambda key, rows: rows.histograms(recent[models[key]], recent_levels, nodes[models[key]]),
-            nodes.size * self.node_bytes,
-        )
-        return np.concatenate([totals[key] for key in models], axis=1)
+        self.blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self.outdated: list[RDD] = []
+        self.own_checkpoints: list[str] = []
+
+    def _reduce(self, pairs: RDD, groups_per_key: int = 1) -> RDD:
+        return pairs.reduceByKey(add, min(len(self.models) * groups_per_key, self.spark.sparkContext.defaultParallelism))
+
+    def _release(self, checkpoints_kept: int) -> None:
+        while self.outdated:
+            self.outdated.pop().unpersist()
+        while len(self.own_checkpoints) > checkpoints_kept:
+            file_system, location = hadoop_path(self.spark, self.own_checkpoints.pop(0))
+            file_system.delete(location, True)
+
+    def splits(self, growing: Trees, level: int) -> Splits:
+        models, size, tree, firsts = self.models, self.size, self.tree, range(0, 2**level, _NODES_PER_REDUCER)
+
+        def histograms(block: tuple[tuple, BinnedRows]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+            own = models[block[0]]
+            counted = block[1].histograms(growing[own], level)
+            return (((own.start, first), counted[:, :, first : first + _NODES_PER_REDUCER]) for first in firsts)
+
+        totals = self._reduce(self.blocks.flatMap(histograms), len(firsts))
+        by_key = defaultdict(list)
+        for (model, _), found in sorted(totals.mapValues(lambda total: best_splits(total, size, tree)).collect()):
+            by_key[model].append(found)
+        if level == 0 and self.blocks.isCheckpointed():
+            self.own_checkpoints.append(self.blocks.getCheckpointFile())
+        self._release(checkpoints_kept=1)
+        return Splits(*[np.block([[part[field] for part in parts] for parts in by_key.values()]) for field in range(5)])
+
+    def subtract(self, grown: Trees) -> None:
+        models = self.models
+
+        def update(block: tuple[tuple, BinnedRows]) -> tuple[tuple, BinnedRows]:
+            block[1].subtract(grown[models[block[0]]])
+            return block
+
+        self.outdated.append(self.blocks)
+        self.blocks = self.blocks.map(update).persist(StorageLevel.MEMORY_AND_DISK)
+        self.tree += 1
+        if self.tree % TREES_PER_CHECKPOINT == 0 and self.tree < self.size.trees:
+            if not self.spark.sparkContext.getCheckpointDir():
+                self.spark.sparkContext.setCheckpointDir(shared_folder(self.spark))
+            self.blocks.checkpoint()
+
+    def removed_error(self) -> np.ndarray:
+        removed = self._reduce(self.blocks.mapValues(BinnedRows.removed_error)).collectAsMap()
+        return np.concatenate([removed[key] for key in self.models])
 
     def close(self) -> None:
-        self.blocks.close()
+        self.outdated.append(self.blocks)
+        self._release(checkpoints_kept=0)
 
-    def _store_residuals(self, finished: Forest) -> None:
-        models, n_trees = self.models, finished.leaf.shape[1]
 
-        def settle(key: tuple, rows: BinnedRows) -> BinnedRows:
-            rows.advance(finished[models[key]], n_trees * finished.depth)
-            rows.levels_passed = 0
-            return rows
+def _boost_labels(
+    spark: SparkSession, blocks: RDD, summaries: RDD, spec: ModelSpec, size: TreeSize
+) -> Iterator[tuple[tuple, str, dict]]:
+    """Fit the labels that share a size. Yields key, label and model."""
+    labels = spec.labels_by_size[size]
+    starts = summaries.mapValues(lambda own: (replace(own, features=[]), own.bin_edges(size.bins))).collectAsMap()
 
-        with self.blocks as outdated:
-            self.blocks = outdated.map(settle)
-        self.stored_trees += n_trees
+    def bin_rows(block: tuple[tuple, list[np.ndarray]]) -> tuple[tuple, BinnedRows]:
+        key, (features, targets) = block
+        summary, edges = starts[key]
+        return key, BinnedRows(features, targets[labels], edges, summary.mean[labels], size)
 
-
-def _boost_labels(blocks: Blocks, summaries: dict[tuple, Summary], labels: list[int], size: TreeSize) -> Iterator:
-    """Fit the labels at these positions, which share a size. Yields key, position and model."""
-    edges = {key: summary.bin_edges(size.bins) for key, summary in summaries.items()}
-    means = {key: summary.mean[labels] for key, summary in summaries.items()}
-    models = [(key, label) for key in summaries for label in labels]
-    model_edges = np.array([edges[key] for key, _ in models])
-    binned = blocks.map(lambda key, block: BinnedRows(block[0], block[1][labels], edges[key], means[key]))
-    with closing(_ClusterRows(binned, list(summaries), len(labels), model_edges[0].size)) as cluster:
-        forest, gains, removed = boost(cluster.histograms, model_edges, size)
-    for index, (key, label) in enumerate(models):
-        yield key, label, model_record(summaries[key], label, forest[index], gains[index], removed[index])
-
-
-def _require_few(n_keys: int) -> None:
-    if n_keys > MAX_SHARED_KEYS:
-        raise ValueError(f"More than {MAX_SHARED_KEYS} keys; use the per-group functions instead")
+    models = [(key, label) for key in starts for label in labels]
+    with closing(_ClusterRows(spark, blocks.map(bin_rows), list(starts), len(labels), size)) as rows:
+        for (key, label), grown in zip(models, boost(rows, len(models), len(spec.features), size)):
+            summary, edges = starts[key]
+            yield key, spec.labels[label], model_record(summary, label, edges, *grown)
 
 
 def fit_shared(rows: DataFrame, keys: Sequence[str], spec: ModelSpec) -> DataFrame:
-    """The model table for a few keys of text or integers, or for all rows together if there are no keys."""
+    """The model table for keys of text or integers, or for all rows together if there are no keys."""
     if not spec.has_trees:
         return fit_means(rows, keys, spec)
-    with Blocks.pack(rows.select(*keys, *spec.training_vectors()), keys) as blocks:
-        summaries = blocks.total(lambda _, block: Summary.of(*block), _SUMMARY_BYTES)
-        _require_few(len(summaries))
-        fitted = {key: {} for key in summaries}
-        for size, labels in spec.labels_by_size.items() if summaries else ():
-            for key, label, model in _boost_labels(blocks, summaries, labels, size):
-                fitted[key][spec.labels[label]] = model
+    spark, fitted = rows.sparkSession, defaultdict(dict)
+    blocks = as_blocks(rows.select(*keys, *spec.training_vectors()), keys).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        summaries = blocks.mapValues(lambda block: Summary.of(*block)).reduceByKey(add)
+        n_rows = summaries.mapValues(lambda summary: summary.rows).collectAsMap()
+        if len(n_rows) * sum(size.trees << size.depth for size in spec.sizes.values()) > MAX_GROWING_SPLITS:
+            raise ValueError(f"Too many large groups to fit at once ({len(n_rows)}); let tasks take more rows")
+        for size in spec.labels_by_size if n_rows else ():
+            for key, label, model in _boost_labels(spark, blocks, summaries, spec, size):
+                fitted[key][label] = model
+    finally:
+        blocks.unpersist()
     table = [
-        {**dict(zip(keys, key)), "n_rows": summary.rows, "models": fitted[key]}
-        for key, summary in summaries.items()
-        if summary.rows >= spec.min_rows
+        {**dict(zip(keys, key)), "n_rows": count, "models": fitted[key]}
+        for key, count in n_rows.items()
+        if count >= spec.min_rows
     ]
     schema = spec.table_schema(rows, keys)
-    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(table, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(table, to_arrow_schema(schema)), schema)
+
+
+def _require_few(n_keys: int) -> None:
+    if n_keys > MAX_SHARED_KEYS:
+        raise ValueError(f"More than {MAX_SHARED_KEYS} keys; use the per-group functions instead")
 
 
 def with_shared_models(rows: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -135,9 +177,3 @@ def score_shared(
 
     needed = dict.fromkeys([*keys, *carry])
     return rows.select(*needed, spec.feature_vector().alias("features")).mapInArrow(score, schema)
-
-
-def fit_and_score_shared(rows: DataFrame, keys: Sequence[str], spec: ModelSpec, carry: Sequence[str]) -> DataFrame:
-    """Fit each key on its ``is_training`` rows and score its others."""
-    is_training = F.col("is_training")
-    return score_shared(rows.where(~is_training), fit_shared(rows.where(is_training), keys, spec), keys, spec, carry)

@@ -1,34 +1,57 @@
 """What to fit, and how fitted models are laid out in a table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-# Each tree is complete and stored level by level. A row goes right where its feature exceeds the threshold.
+# A model's nodes are numbered through all its trees. A split sends a row to the node ``left``, or to the one after
+# that if the row's ``feature`` exceeds ``value``. A leaf has -1 as ``left`` and adds its ``value`` to the prediction.
 _MODEL_TYPE = (
     "struct<base: double, depth: int, "
-    "trees: array<struct<feature: array<int>, threshold: array<float>, leaf: array<double>>>, "
+    "roots: array<int>, left: array<int>, feature: array<int>, value: array<double>, "
     "gain: array<double>, label_std: double, train_rmse: double>"
 )
 
 
 @dataclass(frozen=True)
 class TreeSize:
-    """How many trees to boost, how deep, at what learning rate, and over how many bins per feature."""
+    """How many trees to boost, how deep, at what learning rate, and over how many bins per feature.
+
+    A leaf with n rows and the residual sum S predicts ``rate * sign(S) * max(|S| - l1, 0) / (n + l2)``. Each tree
+    sees a random ``row_share`` of the rows and ``feature_share`` of the features, drawn from ``seed``.
+    """
 
     trees: int
     depth: int
     rate: float
     bins: int = 64
     min_leaf_rows: int = 1
+    l1: float = 0.0
+    l2: float = 0.0
+    row_share: float = 1.0
+    feature_share: float = 1.0
+    seed: int = 42
 
     def __post_init__(self):
-        if self.trees < 0 or not 1 <= self.depth <= 8 or not 0 < self.rate <= 1 or not 2 <= self.bins <= 256:
-            raise ValueError(f"Need trees >= 0, depth in 1..8, rate in (0, 1] and bins in 2..256: {self}")
+        if self.trees < 0 or not 1 <= self.depth <= 8 or not 0 < self.rate <= 1 or not 4 <= self.bins <= 256:
+            raise ValueError(f"Need trees >= 0, depth in 1..8, rate in (0, 1] and bins in 4..256: {self}")
+        if min(self.l1, self.l2, self.min_leaf_rows - 1) < 0 or not (0 < self.row_share <= 1 >= self.feature_share > 0):
+            raise ValueError(f"Need penalties >= 0, at least a row per leaf and shares in (0, 1]: {self}")
+
+    def regularised(self, seed: int = 42) -> "TreeSize":
+        """Trees of the same size with the usual guards against overfitting."""
+        return replace(self, min_leaf_rows=5, l1=0.1, l2=1.0, row_share=0.8, feature_share=0.8, seed=seed)
+
+    def plain(self) -> "TreeSize":
+        """Trees of the same size without penalties or sampling."""
+        return replace(self, l1=0.0, l2=0.0, row_share=1.0, feature_share=1.0)
+
 
+# One size for all of a family's labels, a change to each label's own such as ``TreeSize.regularised``, or None.
+Sizing = TreeSize | Callable[[TreeSize], TreeSize] | None
 
 # The full sizes of the model families.
 SMALL = TreeSize(trees=100, depth=3, rate=0.1)
@@ -65,9 +88,10 @@ class ModelSpec:
         """False if every model is a plain mean, which needs neither features nor Python."""
         return any(size.trees for size in self.sizes.values())
 
-    def resized(self, size: TreeSize | None) -> "ModelSpec":
-        """The same family with one size for all labels; unchanged for None."""
-        return self if size is None else replace(self, sizes=dict.fromkeys(self.sizes, size))
+    def resized(self, size: Sizing) -> "ModelSpec":
+        """The same family with other sizes; unchanged for None."""
+        sizes = {label: size(own) if callable(size) else size or own for label, own in self.sizes.items()}
+        return replace(self, sizes=sizes)
 
     def feature_vector(self, replaced: Mapping[str, Column] | None = None) -> Column:
         """A row's features as the trees see them, some ``replaced``.
@@ -121,11 +145,11 @@ def predict(label: str, features: Column) -> Column:
     """
     model = model_of(label)
 
-    def add_tree(total: Column, tree: Column) -> Column:
-        def descend(node: Column, _: Column) -> Column:
-            return 2 * node + 1 + (features[tree["feature"][node]] > tree["threshold"][node]).cast("int")
+    def descend(node: Column, _: Column) -> Column:
+        left, goes_right = model["left"][node], features[model["feature"][node]] > model["value"][node]
+        return F.when(left < 0, node).otherwise(left + goes_right.cast("int"))
 
-        last_node = F.aggregate(F.array_repeat(F.lit(0), model["depth"]), F.lit(0), descend)
-        return total + tree["leaf"][last_node - F.size(tree["feature"])]
+    def add_tree(total: Column, root: Column) -> Column:
+        return total + model["value"][F.aggregate(F.array_repeat(F.lit(0), model["depth"]), root, descend)]
 
-    return F.aggregate(model["trees"], model["base"], add_tree)
+    return F.aggregate(model["roots"], model["base"], add_tree)

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saletide.learning.spec import ModelSpec
+from saletide.sources.files import exists
 from saletide.sources.sinks import write_table
 
-FORMAT_VERSION = 1
+FORMAT_VERSION = 2
 
 
 class StaleModelError(ValueError):
@@ -14,7 +15,8 @@ class StaleModelError(ValueError):
 
 
 def _tags(spec: ModelSpec) -> dict[str, Column]:
-    return {"format": F.lit(f"{spec.name}/trees-v{FORMAT_VERSION}"), "feature_names": F.lit(list(spec.features))}
+    kind = "trees" if spec.has_trees else "means"
+    return {"format": F.lit(f"{spec.name}/{kind}-v{FORMAT_VERSION}"), "feature_names": F.lit(list(spec.features))}
 
 
 def save_models(models: DataFrame, spec: ModelSpec, path: str) -> DataFrame:
@@ -25,6 +27,8 @@ def save_models(models: DataFrame, spec: ModelSpec, path: str) -> DataFrame:
 
 def load_models(spark: SparkSession, spec: ModelSpec, path: str) -> DataFrame:
     """The model table at ``path``, after checking that it fits ``spec``."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"No {spec.name} models have been saved at {path}")
     saved, tags = spark.read.parquet(path), _tags(spec)
     is_current = F.struct(*tags).eqNullSafe(F.struct(*[tag.alias(name) for name, tag in tags.items()]))
     if not set(tags) <= set(saved.columns) or saved.where(~is_current).count():

@@ -4,19 +4,18 @@ A tree level is chosen from per-bin counts and residual sums alone. Those add up
 the same code gives a group the same trees, whether it lies in one task or is spread over the cluster.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
+from saletide.learning.binning import Summary
 from saletide.learning.spec import TreeSize
 
-_SKETCH_ROWS = 1024
-_QUANTILES = 256
 # 2**64 divided by the golden ratio, the usual constant of multiplicative hashing.
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIN_GAIN = 1e-9
+_DESCENTS_AT_ONCE = 1 << 16
 
 
 def _on_grid(values: np.ndarray) -> np.ndarray:
@@ -24,191 +23,196 @@ def _on_grid(values: np.ndarray) -> np.ndarray:
     return np.rint(values * 2.0**20) / 2.0**20
 
 
-def _sketch(features: np.ndarray) -> np.ndarray:
-    """The distinct rows with the lowest hashes. The sketch of several sketches is that of all their rows."""
-    multipliers = np.cumprod(np.full(len(features), _HASH_MULTIPLIER))
-    hashes = multipliers @ features.astype(np.float32, copy=False).view(np.uint32)
-    hashes = (hashes ^ (hashes >> 32)) * _HASH_MULTIPLIER
-    return features[:, np.unique(hashes, return_index=True)[1][:_SKETCH_ROWS]]
-
-
 @dataclass(frozen=True)
-class Summary:
-    """What is known of a group before boosting: its labels' moments, and a sketch that places the bin edges."""
-
-    rows: int
-    mean: np.ndarray
-    squared_error: np.ndarray
-    sketch: np.ndarray
-
-    @classmethod
-    def of(cls, features: np.ndarray, labels: np.ndarray) -> "Summary":
-        """The summary of some rows. Add summaries to get that of all their rows."""
-        mean = labels.mean(axis=1).clip(labels.min(axis=1), labels.max(axis=1))
-        return cls(labels.shape[1], mean, ((labels - mean[:, None]) ** 2).sum(axis=1), _sketch(features))
-
-    def __add__(self, other: "Summary") -> "Summary":
-        rows, shift = self.rows + other.rows, other.mean - self.mean
-        return Summary(
-            rows,
-            self.mean + shift * (other.rows / rows),
-            self.squared_error + other.squared_error + shift**2 * (self.rows * other.rows / rows),
-            _sketch(np.hstack([self.sketch, other.sketch])),
-        )
+class Trees:
+    """Complete trees while they grow, laid out level by level along the last axis, with bins as thresholds."""
 
-    def bin_edges(self, n_bins: int) -> np.ndarray:
-        """Each feature's upper bin edges, evenly spread over its distinct quantiles so that ties waste no bins."""
-        ranks = np.linspace(0, self.sketch.shape[1] - 1, _QUANTILES).round().astype(int)
-        distinct = np.sort(self.sketch, axis=1)[:, ranks]
-        distinct[:, 1:][distinct[:, 1:] == distinct[:, :-1]] = np.inf
-        distinct.sort(axis=1)
-        steps = np.arange(n_bins)
-        picks = np.maximum(steps, (steps + 1) * (distinct < np.inf).sum(axis=1, keepdims=True) // n_bins - 1)
-        edges = np.take_along_axis(distinct, picks, axis=1)
-        edges[:, -1] = np.inf
-        return edges
+    feature: np.ndarray
+    last_bin: np.ndarray
+    leaf: np.ndarray
 
+    def __getitem__(self, index) -> "Trees":
+        return Trees(self.feature[index], self.last_bin[index], self.leaf[index])
 
-@dataclass(frozen=True)
-class Forest:
-    """Complete trees of several models, indexed by model, tree and node."""
+
+class Splits(NamedTuple):
+    """By model and node of a level: the split, its error reduction, and the ``rows`` and ``sums`` of both children."""
 
     feature: np.ndarray
-    threshold: np.ndarray
-    leaf: np.ndarray
+    last_bin: np.ndarray
+    gain: np.ndarray
+    rows: np.ndarray
+    sums: np.ndarray
 
-    def __getitem__(self, index) -> "Forest":
-        return Forest(self.feature[index], self.threshold[index], self.leaf[index])
 
-    @property
-    def depth(self) -> int:
-        """The number of splits between the root and any leaf."""
-        return self.leaf.shape[-1].bit_length() - 1
+class TrainingRows(Protocol):
+    """What ``boost`` asks of the rows, wherever they lie. ``growing`` holds each model's current tree."""
 
-    def descend(self, columns: np.ndarray, node: np.ndarray, tree: int, level: int) -> np.ndarray:
-        """Move every row, for every model, from its ``node`` within a level to its node in the next."""
-        width = 2**level
-        splits = np.s_[:, tree, width - 1 : 2 * width - 1]
-        exceeds = columns[self.feature[splits]] > self.threshold[splits][..., None]
-        exceeds &= node[:, None] == np.arange(width, dtype=np.uint8)[:, None]
-        return 2 * node + exceeds.any(axis=1)
+    def splits(self, growing: Trees, level: int) -> Splits:
+        """The best splits of a level, given the levels above it."""
 
-    def leaf_values(self, node: np.ndarray, tree: int) -> np.ndarray:
-        """What a tree adds to each row that has descended through all its levels."""
-        return np.array([leaves.take(reached) for leaves, reached in zip(self.leaf[:, tree], node)])
+    def subtract(self, grown: Trees) -> None:
+        """Take finished trees off the residuals."""
 
+    def removed_error(self) -> np.ndarray:
+        """The squared error that each model's trees have removed."""
 
-class BinnedRows:
-    """Training rows as bin numbers, with their residuals and their place in the tree being grown."""
-
-    def __init__(self, features: np.ndarray, labels: np.ndarray, edges: np.ndarray, mean: np.ndarray):
-        self.bins = np.zeros(features.shape, np.uint8)
-        for edge in edges.T[:-1]:
-            self.bins += features > edge[:, None]
-        self.first_cells = np.arange(0, edges.size, edges.shape[1], np.min_scalar_type(edges.size))
-        self.root_counts = np.bincount((self.bins + self.first_cells[:, None]).ravel(), minlength=edges.size)
-        self.residuals = _on_grid(labels - mean[:, None])
-        self.node = np.zeros(labels.shape, np.uint8)
-        self.levels_passed = 0
-
-    @cached_property
-    def cells(self) -> np.ndarray:
-        """The bins row by row, numbered through all features as a node's histogram lays them out."""
-        return np.ascontiguousarray(self.bins.T) + self.first_cells
-
-    def advance(self, forest: Forest, levels: int) -> None:
-        """Catch up with the first ``levels`` levels of the forest, counted through all its trees."""
-        for passed in range(self.levels_passed, levels):
-            tree, level = divmod(passed, forest.depth)
-            self.node = forest.descend(self.bins, self.node, tree, level)
-            if level == forest.depth - 1:
-                self.residuals = self.residuals - forest.leaf_values(self.node, tree)
-                self.node = np.zeros_like(self.node)
-        self.levels_passed = levels
-
-    def histograms(self, forest: Forest, levels: int, nodes: np.ndarray) -> np.ndarray:
-        """Row counts and residual sums by model, listed node, feature and bin, after ``levels`` levels."""
-        self.advance(forest, levels)
-        n_features, n_rows = self.bins.shape
-        node_cells = self.root_counts.size
-        totals = np.empty((2, nodes.size * node_cells))
-        if levels % forest.depth == 0:
-            # All rows are at the root, so nothing has to be picked out and the counts never change.
-            cells = self.cells.ravel().astype(np.intp)
-            for residuals, counts, sums in zip(self.residuals, *totals.reshape(2, -1, node_cells)):
-                counts[:], sums[:] = self.root_counts, np.bincount(cells, residuals.repeat(n_features), node_cells)
-        else:
-            slot, row = np.divmod(np.flatnonzero(self.node[:, None] == nodes[..., None]), n_rows)
-            cells = (self.cells.take(row, axis=0) + (slot * node_cells)[:, None]).ravel()
-            residuals = self.residuals[slot // nodes.shape[1], row].repeat(n_features)
-            for total, weights in zip(totals, (None, residuals)):
-                total[:] = np.bincount(cells, weights, len(total))
-        return totals.reshape(2, *nodes.shape, n_features, -1)
 
+def _leaf_weights(rows: np.ndarray, sums: np.ndarray, size: TreeSize) -> np.ndarray:
+    return (sums - sums.clip(-size.l1, size.l1)) / np.maximum(rows + size.l2, 1)
 
-def _best_splits(cumulative: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, ...]:
-    """Each node's split feature, last bin on the left and error reduction, and its children's counts and sums."""
-    _, n_models, n_nodes, _, n_bins = cumulative.shape
-    left = cumulative.reshape(2, n_models * n_nodes, -1)
-    total = left[..., -1:]
+
+def best_splits(histograms: np.ndarray, size: TreeSize, tree: int) -> Splits:
+    """Choose from counts and residual sums by model, node, feature and bin."""
+    _, n_models, n_nodes, n_features, n_bins = histograms.shape
+    nodes = histograms.reshape(2, -1, n_features, n_bins)
+    totals = nodes[:, :, 0].sum(axis=-1)
+    divisible = np.flatnonzero(totals[0] >= 2 * size.min_leaf_rows)
+    total = totals[:, divisible, None]
+    left = nodes[:, divisible].cumsum(axis=-1).reshape(2, len(divisible), n_features * n_bins)
     right_rows = total[0] - left[0]
-    # A split removes n * surplus**2 / (n_left * n_right) of squared error, where surplus is what the left
-    # side's residuals add up to beyond the node's mean.
-    surplus = left[1] - left[0] * (total[1] / np.maximum(total[0], 1))
-    merit = surplus * surplus / np.maximum(left[0] * right_rows, 1)
-    merit *= np.minimum(left[0], right_rows) >= min_leaf_rows
-    every_node, best = np.arange(len(merit)), merit.argmax(axis=1)
-    gain = merit[every_node, best] * total[0, :, 0]
-    worthwhile = gain > _MIN_GAIN
+    if size.l1 or size.l2:
+        left_merit, right_merit, unsplit = (
+            _leaf_weights(*side, size) ** 2 * (side[0] + size.l2) for side in (left, total - left, total)
+        )
+        merit = left_merit + right_merit - unsplit
+    else:
+        # A split removes n * surplus**2 / (n_left * n_right) of squared error, where surplus is what the left
+        # side's residuals add up to beyond the node's mean.
+        surplus = left[1] - left[0] * (total[1] / total[0])
+        merit = surplus * surplus / np.maximum(left[0] * right_rows, 1) * total[0]
+    merit *= np.minimum(left[0], right_rows) >= size.min_leaf_rows
+    if size.feature_share < 1:
+        places = np.random.default_rng([size.seed, tree]).permutation(n_features)
+        merit *= np.repeat(places < max(1, round(size.feature_share * n_features)), n_bins)
+
     # A node that isn't worth splitting sends all its rows left of the first feature's last bin.
-    best = np.where(worthwhile, best, n_bins - 1)
-    chosen = left[:, every_node, best, None]
-    children = np.concatenate([chosen, total - chosen], axis=-1).reshape(2, n_models, 2 * n_nodes)
-    feature, last_bin = np.divmod(best.reshape(n_models, n_nodes), n_bins)
-    return feature, last_bin, np.where(worthwhile, gain, 0).reshape(n_models, n_nodes), children
+    best, gain, chosen = np.full(totals.shape[1], n_bins - 1), np.zeros(totals.shape[1]), totals.copy()
+    picks = merit.argmax(axis=1)
+    worthwhile = np.flatnonzero(merit[np.arange(len(picks)), picks] > _MIN_GAIN)
+    split, picks = divisible[worthwhile], picks[worthwhile]
+    best[split], gain[split], chosen[:, split] = picks, merit[worthwhile, picks], left[:, worthwhile, picks]
+    children = np.stack([chosen, totals - chosen], axis=-1).reshape(2, n_models, 2 * n_nodes)
+    return Splits(*np.divmod(best.reshape(n_models, n_nodes), n_bins), gain.reshape(n_models, n_nodes), *children)
 
 
-def boost(
-    histograms: Callable[[Forest, int, np.ndarray], np.ndarray], edges: np.ndarray, size: TreeSize
-) -> tuple[Forest, np.ndarray, np.ndarray]:
-    """Grow the trees of one model per matrix of bin ``edges``, asking for ``histograms`` once per level.
+class BinnedRows:
+    """Training rows as bin numbers, with their residuals and their node in each model's current tree."""
+
+    def __init__(self, features: np.ndarray, labels: np.ndarray, edges: np.ndarray, mean: np.ndarray, size: TreeSize):
+        self.size, self.tree = size, 0
+        bins = np.stack([own.searchsorted(values) for own, values in zip(edges, features)], axis=1)
+        # Row by row, and numbered through all features as a node's histogram lays them out.
+        self.cells = (bins + np.arange(0, edges.size, size.bins)).astype(np.min_scalar_type(edges.size))
+        self.residuals = _on_grid(labels - mean[:, None])
+        self.initial_error = (self.residuals**2).sum(axis=1)
+        if size.row_share < 1:
+            hashes = np.cumprod(np.full(len(features), _HASH_MULTIPLIER)) @ features.view(np.uint32)
+            self.hashes = hashes ^ hashes >> 32
+        self._start_tree()
+
+    def _start_tree(self) -> None:
+        self.node, self.level, self.parents = np.zeros(self.residuals.shape, np.uint8), 0, None
+
+    def _descend(self, growing: Trees, level: int) -> None:
+        models, row_starts = np.arange(len(self.node))[:, None], np.arange(0, self.cells.size, self.cells.shape[1])
+        last_cells = growing.feature * self.size.bins + growing.last_bin
+        for passed in range(self.level, level):
+            split = self.node + (2**passed - 1 + models * last_cells.shape[1])
+            goes_right = self.cells.take(row_starts + growing.feature.take(split)) > last_cells.take(split)
+            self.node = 2 * self.node + goes_right
+        self.level = level
+
+    def _is_sampled(self) -> np.ndarray:
+        """The rows that the current tree sees. A row's values decide, not its place."""
+        multiplier = np.random.default_rng([self.size.seed, self.tree, 1]).integers(2**64, dtype=np.uint64) | 1
+        return self.hashes * multiplier < self.size.row_share * 2.0**64
+
+    def histograms(self, growing: Trees, level: int, wanted: np.ndarray | None = None) -> np.ndarray:
+        """Row counts and residual sums by model, node of a level, feature and bin; 0 for nodes not ``wanted``."""
+        self._descend(growing, level)
+        n_models, n_features = len(self.node), self.cells.shape[1]
+        slots = self.node + (np.arange(n_models)[:, None] << level)
+        counted = np.ones(slots.shape, bool) if wanted is None else wanted.take(slots)
+        if self.size.row_share < 1:
+            counted &= self._is_sampled()
+        totals = np.empty((2, n_models, n_features * self.size.bins << level))
+        for model, rows in enumerate(map(np.flatnonzero, counted)):
+            first_cells = self.node[model].take(rows).astype(np.intp) * (n_features * self.size.bins)
+            cells = (self.cells.take(rows, axis=0) + first_cells[:, None]).ravel()
+            for total, weights in zip(totals[:, model], (None, self.residuals[model].take(rows).repeat(n_features))):
+                total[:] = np.bincount(cells, weights, len(total))
+        return totals.reshape(2, n_models, -1, n_features, self.size.bins)
 
-    Returns the trees, each feature's gain, and the squared error that each model removed.
-    """
-    n_models, n_features, _ = edges.shape
+    def splits(self, growing: Trees, level: int) -> Splits:
+        """The best splits if these are all the rows. Of two siblings only the smaller is counted."""
+        if level == 0:
+            histograms = self.histograms(growing, level)
+        else:
+            parents, rows = self.parents
+            right_is_smaller = rows[:, 1::2] < rows[:, ::2]
+            is_smaller = np.stack([~right_is_smaller, right_is_smaller], axis=-1).reshape(rows.shape)
+            histograms = self.histograms(growing, level, is_smaller)
+            smaller = histograms[:, is_smaller]
+            histograms[:, ~is_smaller] = parents.reshape(smaller.shape) - smaller
+        found = best_splits(histograms, self.size, self.tree)
+        self.parents = histograms, found.rows
+        return found
+
+    def subtract(self, grown: Trees) -> None:
+        """Take finished trees off the residuals."""
+        self._descend(grown, self.size.depth)
+        self.residuals = self.residuals - np.take_along_axis(grown.leaf, self.node, axis=1)
+        self.tree += 1
+        self._start_tree()
+
+    def removed_error(self) -> np.ndarray:
+        """The squared error that each model's trees have removed."""
+        return self.initial_error - (self.residuals**2).sum(axis=1)
+
+
+def boost(rows: TrainingRows, n_models: int, n_features: int, size: TreeSize) -> list[tuple[Trees, np.ndarray, float]]:
+    """Grow several models side by side. Gives each one's trees, gain by feature, and the squared error removed."""
     shape = (n_models, size.trees, 2**size.depth - 1)
-    forest = Forest(np.zeros(shape, np.int16), np.zeros(shape, np.uint8), np.zeros((*shape[:2], 2**size.depth)))
-    gains, removed = np.zeros((n_models, n_features)), np.zeros(n_models)
-    model = np.arange(n_models)[:, None]
+    forest = Trees(np.zeros(shape, np.int32), np.zeros(shape, np.uint8), np.zeros((*shape[:2], 2**size.depth)))
+    gains = np.zeros((n_models, n_features))
     for tree in range(size.trees):
-        current = histograms(forest, tree * size.depth, np.zeros((n_models, 1), np.uint8)).cumsum(axis=-1)
+        growing = forest[:, tree]
         for level in range(size.depth):
-            width = 2**level
-            splits = np.s_[:, tree, width - 1 : 2 * width - 1]
-            feature, last_bin, gain, (rows, sums) = _best_splits(current, size.min_leaf_rows)
-            forest.feature[splits], forest.threshold[splits] = feature, last_bin
-            np.add.at(gains, (model, feature), gain)
-            if level + 1 < size.depth:
-                # Only the smaller child of each node is counted; its sibling is the rest of the parent.
-                smaller = (2 * np.arange(width) + (rows[:, 1::2] < rows[:, ::2])).astype(np.uint8)
-                counted = histograms(forest, tree * size.depth + level + 1, smaller).cumsum(axis=-1)
-                current = np.repeat(current - counted, 2, axis=2)
-                current[:, model, smaller] = counted
-        leaves = forest.leaf[:, tree] = _on_grid(size.rate * sums / np.maximum(rows, 1))
-        removed += (leaves * (2 * sums - leaves * rows)).sum(axis=1)
-    thresholds = edges[model[..., None], forest.feature, forest.threshold]
-    return Forest(forest.feature, thresholds, forest.leaf), gains, removed
-
-
-def model_record(summary: Summary, label: int, trees: Forest, gain: np.ndarray, removed: float) -> dict:
+            found, nodes = rows.splits(growing, level), np.s_[:, 2**level - 1 : 2 * 2**level - 1]
+            growing.feature[nodes], growing.last_bin[nodes] = found.feature, found.last_bin
+            np.add.at(gains, (np.arange(n_models)[:, None], found.feature), found.gain)
+        growing.leaf[:] = _on_grid(size.rate * _leaf_weights(found.rows, found.sums, size))
+        rows.subtract(growing)
+    return [(forest[model], gains[model], removed) for model, removed in enumerate(rows.removed_error())]
+
+
+def _real_nodes(trees: Trees, edges: np.ndarray) -> dict:
+    """One model's trees without the nodes below those that didn't split, numbered through."""
+    n_trees, n_leaves = trees.leaf.shape
+    depth = n_leaves.bit_length() - 1
+    thresholds = np.hstack([edges[trees.feature, trees.last_bin], np.full((n_trees, n_leaves), np.inf)])
+    is_split = np.isfinite(thresholds)
+    is_real = np.hstack([np.ones((n_trees, 1), bool), is_split[:, : n_leaves - 1].repeat(2, axis=1)])
+    numbers = is_real.cumsum(dtype=np.int32).reshape(is_real.shape) - 1
+    leftmost_leaves = np.hstack([trees.leaf[:, :: n_leaves >> level] for level in range(depth + 1)])
+    below = np.zeros((n_trees, n_leaves), np.int32)
+    return {
+        "depth": depth,
+        "roots": numbers[:, 0],
+        "left": np.where(is_split, np.hstack([numbers[:, 1::2], below]), -1)[is_real],
+        "feature": np.hstack([trees.feature, below])[is_real],
+        "value": np.where(is_split, thresholds, leftmost_leaves)[is_real],
+    }
+
+
+def model_record(summary: Summary, label: int, edges: np.ndarray, trees: Trees, gain: np.ndarray, removed: float) -> dict:
     """One model in the layout of the model table."""
     error = summary.squared_error[label]
-    parts = zip(trees.feature.tolist(), trees.threshold.tolist(), trees.leaf.tolist())
     return {
         "base": summary.mean[label],
-        "depth": trees.depth,
-        "trees": [{"feature": feature, "threshold": threshold, "leaf": leaf} for feature, threshold, leaf in parts],
-        "gain": gain.tolist(),
+        **_real_nodes(trees, edges),
+        "gain": gain,
         "label_std": np.sqrt(error / summary.rows),
         "train_rmse": np.sqrt(max(error - removed, 0) / summary.rows),
     }
@@ -218,16 +222,20 @@ class Predictor:
     """A model of the model table, ready to score arrays."""
 
     def __init__(self, record: dict):
-        self.base = record["base"]
-        parts = {"feature": np.int16, "threshold": np.float32, "leaf": float}
-        trees = record["trees"]
-        self.forest = Forest(*[np.array([[tree[name] for tree in trees]], kind) for name, kind in parts.items()])
+        self.base, self.depth, self.value = record["base"], record["depth"], np.array(record["value"])
+        self.roots, left, self.feature = (np.array(record[name], np.intp) for name in ("roots", "left", "feature"))
+        # A leaf leads to itself, so every row can take the same number of steps.
+        self.left = np.where(left < 0, np.arange(len(left)), left)
+        self.threshold = np.where(left < 0, np.inf, self.value).astype(np.float32)
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
-        total = np.full(features.shape[1], self.base)
-        for tree in range(self.forest.leaf.shape[1]):
-            node = np.zeros((1, len(total)), np.uint8)
-            for level in range(self.forest.depth):
-                node = self.forest.descend(features, node, tree, level)
-            total += self.forest.leaf_values(node, tree)[0]
+        rows = np.arange(features.shape[1])
+        total, first_cells = np.full(len(rows), self.base), self.feature * len(rows)
+        step = max(1, _DESCENTS_AT_ONCE // len(rows))
+        for first in range(0, len(self.roots), step):
+            node = self.roots[first : first + step, None]
+            for _ in range(self.depth):
+                node = self.left.take(node) + (features.take(first_cells.take(node) + rows) > self.threshold.take(node))
+            for leaves in self.value.take(node):
+                total += leaves
         return total

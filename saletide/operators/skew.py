@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saletide.session import fits_broadcast, full_width, shuffle_partitions
+from saletide.workspace import materialize
 
 PIECE = "_piece"
 PIECES = "_pieces"
@@ -16,8 +16,6 @@ PIECE_ROWS = "_piece_rows"
 # Smaller groups are never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.saletide.minHotRows"
 MIN_HOT_ROWS = 10_000
-# Bounds what is collected and broadcast. A key beyond these holds under 1/100,000 of the table and stays whole.
-MAX_HOT_KEYS = 100_000
 # Pieces are hashed to tasks, so they are cut well below the limit for the few that meet to do no harm.
 _PIECES_PER_LIMIT = 4
 
@@ -36,14 +34,16 @@ class HotKeys:
     """
 
     keys: tuple[str, ...]
-    groups: pa.Table | None = None
+    groups: DataFrame | None = None
+    are_few: bool = False
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> "HotKeys":
         """Count the rows per key and note the groups above ``max_rows``.
 
         By default the limit is half of an even shuffle partition, so it follows the size of both the table
-        and the cluster. Only the key columns are read.
+        and the cluster. Fewer than two groups per partition can exceed that, and they are broadcast. Any number
+        can exceed a fixed limit, so those are kept as a stored table. Only the key columns are read.
         """
         spark = rows.sparkSession
         sizes = rows.groupBy(key_hash(keys).alias("_hash")).count()
@@ -54,22 +54,26 @@ class HotKeys:
         else:
             limit = F.lit(max_rows)
         hot = sizes.where(F.col("count") > limit).withColumn(PIECE_ROWS, F.ceil(limit / _PIECES_PER_LIMIT))
-        largest = hot.orderBy(F.desc("count"), "_hash").limit(MAX_HOT_KEYS)
-        pieces = F.ceil(F.col("count") / F.col(PIECE_ROWS)).cast("int")
-        return cls(tuple(keys), largest.select("_hash", PIECE_ROWS, pieces.alias(PIECES)).toArrow())
+        hot = hot.select("_hash", PIECE_ROWS, F.ceil(F.col("count") / F.col(PIECE_ROWS)).cast("int").alias(PIECES))
+        if max_rows is None:
+            few = hot.toArrow()
+            return cls(tuple(keys), spark.createDataFrame(few) if few.num_rows else None, are_few=True)
+        stored = materialize(hot)
+        return cls(tuple(keys), None if stored.isEmpty() else stored)
 
     def __bool__(self) -> bool:
-        return self.groups is not None and self.groups.num_rows > 0
+        return self.groups is not None
 
-    @property
-    def hashes(self) -> list[int]:
-        """The ``key_hash`` of each hot group."""
-        return self.groups["_hash"].to_pylist() if self else []
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.withColumn("_hash", key_hash(self.keys)).join(self.hint_small(self.groups), "_hash", how).drop("_hash")
 
-    @property
-    def is_hot(self) -> Column:
-        """Whether a row belongs to a hot group."""
-        return key_hash(self.keys).isin(self.hashes)
+    def hot_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of the hot groups, of which there have to be some."""
+        return self._joined(rows, "left_semi")
+
+    def ordinary_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other groups."""
+        return self._joined(rows, "left_anti") if self else rows
 
     @property
     def partition(self) -> list[str]:
@@ -78,12 +82,11 @@ class HotKeys:
 
     def with_piece_sizes(self, rows: DataFrame) -> DataFrame:
         """Add how many pieces the row's group has and how long each is; null for ordinary groups."""
-        groups = F.broadcast(rows.sparkSession.createDataFrame(self.groups))
-        return rows.withColumn("_hash", key_hash(self.keys)).join(groups, "_hash", "left").drop("_hash")
+        return self._joined(rows, "left")
 
     def hint_small(self, pieces: DataFrame) -> DataFrame:
-        """Mark a table with one row per piece of the hot groups for broadcast, if there are few enough pieces."""
-        return F.broadcast(pieces) if sum(self.groups[PIECES].to_pylist()) <= MAX_HOT_KEYS else pieces
+        """Mark a table with a row per hot group or piece for broadcast, if their number is bounded."""
+        return F.broadcast(pieces) if self.are_few else pieces
 
     def salt(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Deal each hot group's rows over its pieces. A retried task deals them the same way."""

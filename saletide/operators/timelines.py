@@ -88,7 +88,7 @@ class Timelines:
             piece = F.floor((F.col(POSITION) + offset - 1) / F.col(PIECE_ROWS)).cast("int")
             return F.greatest(F.lit(0), F.least(piece, F.col(PIECES) - 1))
 
-        long = hot.with_piece_sizes(with_positions(rows.where(hot.is_hot), order, POSITION, hot.keys))
+        long = hot.with_piece_sizes(with_positions(hot.hot_rows(rows), order, POSITION, hot.keys))
         long = long.withColumn(_HOME, piece_at(0))
         nearby = F.sequence(piece_at(-after), piece_at(before))
         pieces = long.withColumn(PIECE, F.explode(nearby))
@@ -96,7 +96,7 @@ class Timelines:
             distant = F.array_except(F.sequence(F.lit(0), F.col(PIECES) - 1), nearby)
             picked = spread(landmarks(long, Window.partitionBy(*hot.keys, _HOME)))
             pieces = pieces.unionByName(picked.withColumn(PIECE, F.explode(distant)))
-        whole = rows.where(~hot.is_hot).withColumns({_HOME: F.lit(0), PIECE: F.lit(0)})
+        whole = hot.ordinary_rows(rows).withColumns({_HOME: F.lit(0), PIECE: F.lit(0)})
         return cls(whole.unionByName(pieces.drop(PIECES, PIECE_ROWS), allowMissingColumns=True), tuple(order), hot)
 
     @property
@@ -155,5 +155,5 @@ def number_within(rows: DataFrame, hot: HotKeys, order: Sequence[str | Column],
     number = F.row_number().over(Window.partitionBy(*hot.keys).orderBy(*order)).cast("long")
     if not hot:
         return rows.withColumn(name, number)
-    ordinary = rows.where(~hot.is_hot).withColumn(name, number)
-    return ordinary.unionByName(with_positions(rows.where(hot.is_hot), order, name, hot.keys))
+    ordinary = hot.ordinary_rows(rows).withColumn(name, number)
+    return ordinary.unionByName(with_positions(hot.hot_rows(rows), order, name, hot.keys))

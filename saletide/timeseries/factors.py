@@ -7,15 +7,16 @@ arrays; nothing that grows with the number of games leaves the executors.
 
 import math
 from dataclasses import dataclass, replace
+from operator import add
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saletide.functions.dates import week_end
-from saletide.learning.blocks import Blocks
-from saletide.timeseries.per_series import per_series
+from saletide.learning.blocks import as_blocks, matrix
 
 MAX_ITERATIONS = 500
 # A fit has converged when an iteration adds less log-likelihood than this per game and week.
@@ -23,6 +24,9 @@ TOLERANCE = 1e-5
 # Without a floor, two games with equal discounts would let the likelihood grow without bound.
 _NOISE_FLOOR = 0.005
 _TINY = 1e-9
+# The leading directions are sought within a basis that is wider by so many, after so many passes from a random one.
+_SPARE_DIRECTIONS = 13
+_STARTING_PASSES = 3
 
 
 @dataclass(frozen=True)
@@ -67,15 +71,19 @@ class _Evidence:
         return _Evidence(self.products + other.products, self.noise_log_likelihood + other.noise_log_likelihood)
 
 
-def _weigh_games(blocks: Blocks, rule: LoadingRule, basis: np.ndarray | None = None) -> _Evidence:
-    def weigh(_: tuple, block: list[np.ndarray]) -> _Evidence:
-        (z_scores,) = block
+def _weigh_games(blocks: RDD, rule: LoadingRule, basis: np.ndarray) -> _Evidence:
+    def weigh(z_scores: np.ndarray) -> _Evidence:
         noise = rule(z_scores)[1]
         weighted = z_scores / noise
         misfit = len(z_scores) * np.log(2 * math.pi * noise).sum() + (weighted * z_scores).sum()
-        return _Evidence(weighted @ (z_scores.T if basis is None else z_scores.T @ basis), -misfit / 2)
+        return _Evidence(weighted @ (z_scores.T @ basis), -misfit / 2)
 
-    return blocks.total(weigh, 8 * (len(rule.projection) ** 2 if basis is None else basis.size))[()]
+    return blocks.map(weigh).treeReduce(add)
+
+
+def _unweighted_products(blocks: RDD, basis: np.ndarray) -> np.ndarray:
+    """The games' summed z z' times a basis. The weeks-by-weeks matrix itself is never formed."""
+    return blocks.map(lambda z_scores: z_scores @ (z_scores.T @ basis)).treeReduce(add)
 
 
 def _leading(products: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,17 +98,20 @@ def _peaks_up(directions: np.ndarray) -> np.ndarray:
     return directions * np.where(peaks < 0, -1, 1)
 
 
-def _fit_static(blocks: Blocks, n_games: int, n_weeks: int, n_factors: int) -> FactorFit:
+def _fit_static(blocks: RDD, n_games: int, n_weeks: int, squares: float, n_factors: int) -> FactorFit:
     """Alternate between the best loadings for given noise and the noise that those loadings leave.
 
     The start is the best model with one noise variance for all games, and no step lowers the likelihood.
-    After the start, directions are sought within a narrow basis that follows the leading eigenvectors.
+    Directions are sought within a narrow basis that follows the leading eigenvectors by subspace iteration.
     """
     identity = np.eye(n_factors)
-    plain = _weigh_games(blocks, LoadingRule(np.zeros((n_weeks, n_factors)), identity, 1.0)).products
-    values, basis = _leading(plain / n_weeks, n_factors + 13)
-    shared_noise = max((np.trace(plain) / n_weeks - values[:n_factors].sum()) / (n_games - n_factors), _TINY)
-    strengths, directions = values / shared_noise, basis
+    products = np.random.default_rng(0).normal(size=(n_weeks, n_factors + _SPARE_DIRECTIONS))
+    for _ in range(_STARTING_PASSES):
+        basis = np.linalg.qr(products)[0]
+        products = _unweighted_products(blocks, basis)
+    values, rotation = _leading(basis.T @ products / n_weeks, basis.shape[1])
+    shared_noise = max((squares / n_weeks - values[:n_factors].sum()) / (n_games - n_factors), _TINY)
+    strengths, directions = values / shared_noise, basis @ rotation
     fit = None
     for iteration in range(1, MAX_ITERATIONS + 1):
         shrinkage = np.sqrt((1 - 1 / np.maximum(strengths[:n_factors], 1)) / n_weeks)
@@ -117,16 +128,16 @@ def _fit_static(blocks: Blocks, n_games: int, n_weeks: int, n_factors: int) -> F
         directions = basis @ rotation
         improved = np.hstack([directions[:, :n_factors], evidence.products @ rotation])
         basis = np.linalg.qr(improved)[0][:, : basis.shape[1]]
-    return replace(fit, explained_share=_explained_share(fit, plain))
+    return replace(fit, explained_share=_explained_share(fit, blocks, squares))
 
 
-def _explained_share(fit: FactorFit, products: np.ndarray) -> float | None:
-    """The share of the squared z-scores that loadings times scores reconstruct, from the games' summed z z'."""
-    if not products.any():
+def _explained_share(fit: FactorFit, blocks: RDD, squares: float) -> float | None:
+    """The share of the z-scores' summed ``squares`` that loadings times scores reconstruct."""
+    if not squares:
         return None
-    loaded = products @ fit.rule.projection
+    loaded = _unweighted_products(blocks, fit.rule.projection)
     reconstructed = np.trace(fit.rule.projection.T @ loaded @ fit.scores.T @ fit.scores)
-    return float((2 * np.trace(fit.scores.T @ loaded) - reconstructed) / np.trace(products))
+    return float((2 * np.trace(fit.scores.T @ loaded) - reconstructed) / squares)
 
 
 def _has_converged(previous: FactorFit | None, fit: FactorFit) -> bool:
@@ -159,7 +170,7 @@ def _smooth(signal: np.ndarray, precision: np.ndarray, transition: np.ndarray, s
     return means, covariances, (covariances[1:] @ pulls[:-1].mT).sum(axis=0), gain
 
 
-def _fit_dynamic(blocks: Blocks, start: FactorFit) -> FactorFit:
+def _fit_dynamic(blocks: RDD, start: FactorFit) -> FactorFit:
     """Expectation-maximisation from the static fit, which is the special case without memory."""
     n_weeks, n_factors = start.scores.shape
     rule, transition, shocks = start.rule, np.zeros((n_factors, n_factors)), np.eye(n_factors)
@@ -186,25 +197,30 @@ def fit_factors(panel: DataFrame, max_factors: int = 3, dynamic: bool = False) -
 
     The factors of different weeks are independent, or, if ``dynamic``, follow a one-week autoregression.
     """
-    with Blocks.pack(panel.select("z_score")) as blocks:
-        sizes = blocks.total(lambda _, block: np.array([block[0].shape[1], block[0].size]), 16)
-        n_games, n_values = sizes.get((), np.zeros(2, int)).tolist()
-        if n_games < 2:
+    blocks = as_blocks(panel.select("z_score")).flatMap(lambda block: block[1]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes = blocks.map(lambda z_scores: np.array([z_scores.shape[1], z_scores.size, (z_scores**2).sum()]))
+        games, values, squares = sizes.treeAggregate(np.zeros(3), add, add)
+        if games < 2:
             return None
-        fit = _fit_static(blocks, n_games, n_values // n_games, min(max_factors, n_games - 1))
+        fit = _fit_static(blocks, int(games), int(values // games), squares, min(max_factors, int(games) - 1))
         return _fit_dynamic(blocks, fit) if dynamic else fit
+    finally:
+        blocks.unpersist()
 
 
 def factor_loadings(panel: DataFrame, fit: FactorFit | None) -> DataFrame:
     """A row per game and factor: how strongly the game follows it, and the game's own noise variance."""
-    rule = fit.rule if fit else None
 
-    def load(z_scores: np.ndarray) -> list[tuple]:
-        loadings, noise = rule(z_scores) if rule else ((), None)
-        return [(number, loading, noise) for number, loading in enumerate(loadings, start=1)]
+    def load(games: pa.RecordBatch) -> pa.RecordBatch:
+        loadings, noise = fit.rule(matrix(games["z_score"]))
+        factor, game = np.indices(loadings.shape, np.int32).reshape(2, -1)
+        columns = {"factor_no": factor + 1, "loading": loadings.ravel(), "noise_variance": noise[game]}
+        return pa.record_batch({"app_id": games["app_id"].take(game), **columns})
 
-    row_type = "array<struct<factor_no: int, loading: double, noise_variance: double>>"
-    return panel.select("app_id", F.inline(per_series(load, row_type, "z_score")))
+    fitted = panel.select("app_id", "z_score").where(F.lit(fit is not None))
+    schema = "app_id string, factor_no int, loading double, noise_variance double"
+    return fitted.mapInArrow(lambda batches: map(load, batches), schema)
 
 
 def factor_scores(panel: DataFrame, fit: FactorFit | None) -> DataFrame:

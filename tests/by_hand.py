@@ -21,12 +21,11 @@ def predict(saved: dict, label: str, row: dict) -> float:
     """Walk down each tree of a saved model."""
     model = saved["models"][label]
     total = model["base"]
-    for tree in model["trees"]:
-        node = 0
-        while node < len(tree["feature"]):
-            value = np.float32(row[saved["feature_names"][tree["feature"][node]]])
-            node = 2 * node + (2 if value > tree["threshold"][node] else 1)
-        total += tree["leaf"][node - len(tree["feature"])]
+    for node in model["roots"]:
+        while model["left"][node] >= 0:
+            value = np.float32(row[saved["feature_names"][model["feature"][node]]])
+            node = model["left"][node] + (1 if value > model["value"][node] else 0)
+        total += model["value"][node]
     return total
 
 

@@ -28,7 +28,7 @@ def test_one_game_is_forecast_with_the_full_size_models(market_dir, tmp_path):
     result = pd.read_parquet(tmp_path / "result")
     assert sorted(result.sale_number) == [1, 2] and result.start_date.min() > date(2027, 1, 1)
     (models,) = pd.read_parquet(tmp_path / "two_stage_models").models
-    assert {(len(model["trees"]), model["depth"]) for model in models.values()} == {(400, 7)}
+    assert {(len(model["roots"]), model["depth"]) for model in models.values()} == {(400, 7)}
 
 
 @pytest.mark.usefixtures("spark")

@@ -33,11 +33,16 @@ def plain_window():
 
 def test_only_oversized_groups_are_hot(rows):
     hot = HotKeys.find(rows, ["key"])
-    assert {row.key for row in rows.where(hot.is_hot).collect()} == {"hot", None}
+    assert {row.key for row in hot.hot_rows(rows).collect()} == {"hot", None}
     assert not HotKeys.find(rows, ["seq"])
     assert not HotKeys.find(rows.limit(0), ["key"])
 
 
+def test_every_group_above_a_fixed_limit_is_found_however_many_there_are(spark):
+    pairs = spark.range(300_001).withColumn("key", F.floor(F.col("id") / 2))
+    assert HotKeys.find(pairs, ["key"], max_rows=1).ordinary_rows(pairs).collect() == [(300_000, 150_000)]
+
+
 @pytest.mark.parametrize("before", [3, 2 * PIECE_ROWS + 1])
 def test_pieces_see_their_neighbours_and_stay_small(rows, before):
     def features(window):

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from saletide.learning import blocks, per_group, shared
+from saletide.learning.binning import Summary
 from saletide.learning.spec import LABEL_MEAN, ModelSpec, TreeSize, predict
 from saletide.learning.store import StaleModelError, load_models, save_models
-from saletide.learning.trees import Summary
+from saletide.learning.trees import BinnedRows, Predictor, boost, model_record
 
 FEATURES = ("a", "b", "c", "flat")
 SIZES = {"y": TreeSize(trees=5, depth=3, rate=0.5, min_leaf_rows=4), "z": TreeSize(trees=2, depth=1, rate=1.0)}
@@ -83,7 +84,7 @@ def test_fits_across_the_cluster_equal_an_exhaustive_search(rows, expected, monk
 def test_an_oversized_group_gets_the_same_models_from_all_its_rows(rows, expected, configure):
     configure(per_group.MAX_TASK_ROWS_SETTING, 100)
     oversized = per_group.find_oversized(rows, ["key"])
-    assert len(oversized.hashes) == 1
+    assert oversized.groups.count() == 1
     models = per_group.fit_per_group(rows, ["key"], SPEC, oversized)
     assert_predictions(per_group.score_per_group(rows, models, ["key"], SPEC, ["seq"], oversized), expected)
     twice = rows.withColumn("is_training", F.explode(F.lit([True, False])))
@@ -100,20 +101,55 @@ def test_a_constant_label_is_predicted_exactly(rows):
     constant = rows.withColumn("y", F.lit(33.3))
     for (model,) in per_group.fit_per_group(constant, ["key"], SPEC).select("models.y").collect():
         assert (model.base, model.label_std, model.train_rmse, max(model.gain)) == (33.3, 0, 0, 0)
-        assert not any(leaf for tree in model.trees for leaf in tree.leaf)
+        assert model.value == [0] * SIZES["y"].trees
 
 
-def test_too_many_keys_are_refused_for_shared_models(rows):
+def test_many_keys_are_fitted_together_but_not_broadcast(rows):
+    keyed = rows.withColumn("key", F.col("seq") % 70)
+    models = shared.fit_shared(keyed, ["key"], SPEC.resized(TreeSize(trees=1, depth=1, rate=1.0)))
+    assert models.count() == 70
     with pytest.raises(ValueError, match="More than 64 keys"):
-        shared.fit_shared(rows, ["seq"], SPEC)
+        shared.score_shared(keyed, models, ["key"], SPEC, ["seq"])
 
 
-def test_sums_over_many_partitions_are_combined_in_a_tree_and_survive_a_lost_cache(spark):
-    numbers = spark.range(1000, numPartitions=blocks.FAN_IN + 3)
-    with blocks.Blocks.pack(numbers.select((F.col("id") % 2).alias("odd"), F.array("id")), ["odd"]) as packed:
-        assert packed.total(lambda _, block: block[0].sum(), 16) == {(0,): 249_500, (1,): 250_000}
-        packed.table.unpersist(blocking=True)
-        assert packed.total(lambda _, block: block[0].size, 1 << 40) == {(0,): 500, (1,): 500}
+def test_blocks_hold_every_row_under_its_key(spark):
+    numbers = spark.range(1000, numPartitions=3).select((F.col("id") % 2).alias("odd"), F.array("id"))
+    sums = blocks.as_blocks(numbers, ["odd"]).mapValues(lambda block: block[0].sum()).reduceByKey(np.add)
+    assert sums.collectAsMap() == {(0,): 249_500, (1,): 250_000}
+
+
+def fit_arrays(features: np.ndarray, labels: np.ndarray, size: TreeSize) -> dict:
+    features, labels = features.astype(np.float32), labels[None]
+    summary = Summary.of(features, labels)
+    edges = summary.bin_edges(size.bins)
+    (grown,) = boost(BinnedRows(features, labels, edges, summary.mean, size), 1, len(features), size)
+    return model_record(summary, 0, edges, *grown)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_a_rare_value_gets_its_split(seed):
+    chance = np.random.default_rng(seed)
+    flag = chance.permutation(200_000) >= 100
+    model = fit_arrays(np.stack([chance.normal(size=len(flag)), flag]), 50.0 * flag, TreeSize(1, 7, 1.0, bins=16))
+    assert model["train_rmse"] < 1e-3 * model["label_std"]
+    assert list(model["left"]) == [1, -1, -1]
+
+
+def test_penalties_shrink_the_leaves():
+    features, labels = np.array([[0, 0, 0, 1]]), np.array([1.0, 2.0, 3.0, 10.0])
+    model = fit_arrays(features, labels, TreeSize(trees=1, depth=1, rate=0.5, l1=0.1, l2=1.0))
+    assert Predictor(model)(features) == pytest.approx([4 - 0.5 * 5.9 / 4] * 3 + [4 + 0.5 * 5.9 / 2], abs=1e-6)
+
+
+def test_sampled_trees_follow_the_seed_and_not_the_order_of_the_rows():
+    features = np.random.default_rng(3).normal(size=(5, 400)).astype(np.float32)
+    labels, size = np.rint(10 * features[0] * features[1]).astype(float), TreeSize(trees=30, depth=4, rate=0.2)
+    model = fit_arrays(features, labels, size.regularised(1))
+    predicted = Predictor(model)(features)
+    assert model["train_rmse"] == pytest.approx(np.sqrt(np.mean((predicted - labels) ** 2)), rel=1e-5)
+    assert fit_arrays(features, labels, size)["train_rmse"] < model["train_rmse"] < model["label_std"]
+    assert (Predictor(fit_arrays(features[:, ::-1], labels[::-1], size.regularised(1)))(features) == predicted).all()
+    assert (Predictor(fit_arrays(features, labels, size.regularised(2)))(features) != predicted).any()
 
 
 def test_merged_summaries_equal_that_of_the_whole():
@@ -123,9 +159,9 @@ def test_merged_summaries_equal_that_of_the_whole():
     whole = np.sort(np.hstack(parts))
     assert (merged.mean[0], merged.squared_error[0]) == pytest.approx((whole.mean(), whole.var() * whole.size))
     np.testing.assert_array_equal(merged.bin_edges(16), Summary.of(whole, whole).bin_edges(16))
-    # Three standard errors of a rank in a sketch of 1,024 rows.
-    shares_below = whole[0].searchsorted(merged.bin_edges(16)[0]) / whole.size
-    np.testing.assert_allclose(shares_below, np.arange(1, 17) / 16, atol=3 * 0.5 / 32)
+    # The extremes have their own bins, and half of the other 14 are dealt by rows.
+    shares = np.bincount(merged.bin_edges(16)[0].searchsorted(whole[0].astype(np.float32))) / whole.size
+    assert len(shares) == 16 and 0 < shares.min() and shares[[0, -1]].max() < 0.001 and shares.max() < 1 / 7
 
 
 def test_trees_do_not_depend_on_where_the_rows_lie(spark):
@@ -133,7 +169,8 @@ def test_trees_do_not_depend_on_where_the_rows_lie(spark):
     rows = spark.range(9000).withColumns(features).withColumns({"y": F.col("a") * F.col("b"), "z": F.abs("c")})
     in_one_task = per_group.fit_per_group(rows, [], SPEC).first().models
     all_over = shared.fit_shared(rows.repartition(7, "a"), [], SPEC).first().models
-    assert (all_over.y.trees, all_over.z.trees) == (in_one_task.y.trees, in_one_task.z.trees)
+    for part in ("roots", "left", "feature", "value"):
+        assert (all_over.y[part], all_over.z[part]) == (in_one_task.y[part], in_one_task.z[part])
 
 
 def test_saved_models_reload_unchanged_unless_stale(spark, rows, expected, tmp_path):

@@ -161,3 +161,14 @@ def test_the_dynamic_job_reports_one_likelihood_for_all_weeks(spark, market_dir)
     result = sale_patterns.dynamic_sale_factors(spark, market_dir).toPandas()
     assert set(result.week_end) == set(stated(market_dir, "weekly_game_panel")["week_end"].to_pylist())
     assert set(result.factor_no) == {1, 2} and result.log_likelihood.nunique() == 1 and result.notna().all().all()
+
+
+def test_a_far_off_date_costs_memory_in_proportion_to_the_weeks(spark, tmp_path):
+    changes = [
+        change(date(2020, 1, 1) + timedelta(weeks=week), 10 * (week % period == 0), str(period))
+        for period in (2, 4, 8)
+        for week in range(120)
+    ]
+    data_dir = write_market(tmp_path, [*changes, change("9999-12-31", 0, "2")])
+    loadings = sale_patterns.sale_factor_loadings(spark, data_dir).toPandas()
+    assert len(loadings) == 6 and (loadings[loadings.factor_no == 1].loading > 0.5).all()
