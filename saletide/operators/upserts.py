@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from saletide.columns import PRICE_COLUMNS
 from saletide.operators.cleaning import DAY_KEY
 from saletide.operators.ranking import last_per_key
+from saletide.operators.timelines import with_positions
 
 # Of two messages on the same price, the later one in this order wins.
 MESSAGE_ORDER = ("fetched_at", "update_id")
@@ -17,7 +18,7 @@ def has_day_key() -> Column:
 
 
 def initial_prices(history: DataFrame) -> DataFrame:
-    """The last collected row of each key, in the layout that ``upsert_prices`` maintains."""
+    """The last collected row of each key, in the layout that ``resolve_prices`` maintains."""
     return last_per_key(history.where(has_day_key()), DAY_KEY, ["seq"]).select(
         *PRICE_COLUMNS,
         F.lit(None).cast("timestamp").alias("fetched_at"),
@@ -26,18 +27,29 @@ def initial_prices(history: DataFrame) -> DataFrame:
     )
 
 
-def upsert_prices(stored: DataFrame, updates: DataFrame) -> DataFrame:
+def as_changes(updates: DataFrame) -> DataFrame:
+    """The messages that can be merged, in the layout of ``initial_prices``."""
+    return updates.where(has_day_key()).select(*PRICE_COLUMNS, *MESSAGE_ORDER, F.lit("inserted").alias("change_type"))
+
+
+def resolve_prices(rows: DataFrame) -> DataFrame:
     """Let each key's latest message replace its stored row, or become its first.
 
     A row remembers the message that it came from and whether the history had its key, so merging the same
     or an older message again changes nothing.
     """
-    messages = updates.select(*PRICE_COLUMNS, *MESSAGE_ORDER, F.lit("inserted").alias("change_type"))
     values = [name for name in (*PRICE_COLUMNS, *MESSAGE_ORDER) if name not in DAY_KEY]
-    keys = stored.unionByName(messages).groupBy(*DAY_KEY).agg(
+    keys = rows.groupBy(*DAY_KEY).agg(
         F.max_by(F.struct(*values), F.struct(*MESSAGE_ORDER)).alias("_row"),
         F.bool_and(F.col("change_type") == "inserted").alias("_is_new"),
     )
     is_untouched = F.col("_row.update_id").isNull()
     change_type = F.when(F.col("_is_new"), "inserted").when(is_untouched, "kept").otherwise("updated")
-    return keys.select(*DAY_KEY, "_row.*", change_type.alias("change_type")).select(*stored.columns)
+    return keys.select(*DAY_KEY, "_row.*", change_type.alias("change_type")).select(*rows.columns)
+
+
+def append_feed(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """The history followed by each message once, as if ``seq`` went on in the order of their ids."""
+    last = history.agg(F.max("seq")).first()[0] or 0
+    messages = with_positions(updates.distinct(), ["update_id"], "seq")
+    return history.unionByName(messages.select((F.col("seq") + last).alias("seq"), *PRICE_COLUMNS))

@@ -9,7 +9,7 @@ from saletide.operators.reshape import union_labelled
 from saletide.operators.series import with_durations_and_lows
 from saletide.operators.skew import join_lookup
 from saletide.plans.job import Job
-from saletide.sources.stored_table import BY_YEAR, StoredTable
+from saletide.sources.stored_table import StoredTable
 from saletide.workspace import materialize
 
 _CLEANED_ORDER = (*cleaning.DAY_KEY, "seq")
@@ -20,7 +20,7 @@ def clean_basic_history(
 ) -> DataFrame:
     """Write the rows fit for modelling as ``cleaned_history``, in ``parquet`` or ``csv``, and return them."""
     job = Job(spark, data_dir, output_dir)
-    return job.store(job.records, "cleaned_history", file_format, _CLEANED_ORDER)
+    return job.store_history(job.records, "cleaned_history", file_format, _CLEANED_ORDER)
 
 
 def clean_strict_history(
@@ -34,7 +34,7 @@ def clean_strict_history(
     screened = materialize(job.screened_days)
     job.write(cleaning.cleaning_funnel(screened, cleaning.value_rules(job.settings.currency)), "cleaning_funnel", "csv")
     job.write(cleaning.discount_mismatches(screened), "discount_mismatches")
-    return job.store(cleaning.strict_rows(screened), "cleaned_history", file_format, _CLEANED_ORDER)
+    return job.store_history(cleaning.strict_rows(screened), "cleaned_history", file_format, _CLEANED_ORDER)
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +55,10 @@ def merge_price_updates(spark: SparkSession, data_dir: str, output_dir: str | No
     Rows that lack their game, shop name or day go to ``quarantine``.
     """
     job = Job(spark, data_dir, output_dir)
-    table = StoredTable(spark, job.output("stored_history"), BY_YEAR)
+    table = StoredTable(spark, job.output("stored_history"), upserts.resolve_prices)
     if not table.exists():
         table.overwrite(upserts.initial_prices(job.history))
-    table.merge(job.updates.where(upserts.has_day_key()), upserts.upsert_prices)
+    table.merge(upserts.as_changes(job.updates))
     arrived = union_labelled("source", {"price_history": job.history, "price_updates": job.updates})
     job.write(arrived.where(~upserts.has_day_key()), "quarantine")
     return table.read().select(*PRICE_COLUMNS, "change_type")

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saletide.columns import PRICE_COLUMNS
+from saletide.functions.dates import parse_day
 from saletide.operators import collection
 from saletide.operators.games import price_summary
 from saletide.operators.series import with_durations_and_lows
 from saletide.operators.skew import join_lookup, spread
 from saletide.operators.timelines import with_positions
 from saletide.plans.job import Job
+from saletide.sources.csv_table import read_csv_table
 from saletide.sources.price_csv import CSV_NAMES, PriceCsv
 from saletide.sources.sinks import append_new_rows
-from saletide.sources.tables import use_all_cores
+from saletide.sources.tables import LEDGER_SCHEMA, use_all_cores
 from saletide.workspace import materialize
 
 
@@ -77,3 +79,12 @@ def load_price_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
 def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each price export, whether it can be loaded and what becomes of its lines."""
     return PriceCsv.parse(Job(spark, data_dir).csv_lines).report
+
+
+def reload_ledger_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the ledger as ``game_info.csv`` and load it again, typed. Writes any ``malformed_records`` aside."""
+    job = Job(spark, data_dir, output_dir)
+    saved = job.write(job.ledger, "game_info.csv", "csv")
+    loaded = read_csv_table(spark, saved.path, LEDGER_SCHEMA, "row_no")
+    job.write(loaded.malformed, "malformed_records")
+    return loaded.rows.withColumn("release_date", parse_day(F.col("release_date")))

@@ -9,12 +9,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from saletide.functions.records import in_shop
-from saletide.operators import cleaning, daily, feature_tables, games
+from saletide.operators import cleaning, daily, feature_tables, games, upserts
 from saletide.operators.series import series_rows
 from saletide.operators.skew import spread
 from saletide.settings import Settings
 from saletide.sources import tables
 from saletide.sources.files import exists
+from saletide.sources.price_csv import CSV_NAMES
 from saletide.sources.sinks import WrittenTable, write_table
 from saletide.sources.text_lines import read_lines
 from saletide.workspace import materialize, new_folder
@@ -34,10 +35,20 @@ class Job:
         self._data_dir = (posixpath.dirname(data_dir) or ".") if self._history_path else data_dir
         self._output_dir = output_dir
 
+    @cached_property
+    def output_dir(self) -> str:
+        """The folder of the run's outputs; a new one in the shared folder unless it was given."""
+        return self._output_dir or new_folder(self.spark, "output")
+
     def output(self, name: str) -> str:
         """The path of one of the run's outputs."""
-        self._output_dir = self._output_dir or new_folder(self.spark, "output")
-        return f"{self._output_dir}/{name}"
+        return f"{self.output_dir}/{name}"
+
+    def continued_by_feed(self) -> "Job":
+        """The same run over a history that goes on with the feed's messages."""
+        later = Job(self.spark, self._history_path or self._data_dir, self.output_dir, self.settings.as_of)
+        later.history = upserts.append_feed(self.history, self.updates)
+        return later
 
     def write(
         self, rows: DataFrame, name: str, file_format: str = "parquet", sort_by: Sequence[str] = ()
@@ -49,6 +60,13 @@ class Job:
         """Overwrite one of the run's output tables and continue from the stored rows."""
         return self.write(rows, name, file_format, sort_by).read(self.spark)
 
+    def store_history(self, rows: DataFrame, name: str, file_format: str, sort_by: Sequence[str] = ()) -> DataFrame:
+        """``store`` price rows so that they can be the input of another job. As CSV they go to ``NAME.csv``."""
+        if file_format != "csv":
+            return self.store(rows, name, file_format, sort_by)
+        headed, order = rows.withColumnsRenamed(CSV_NAMES), [CSV_NAMES.get(column, column) for column in sort_by]
+        return self.store(headed, f"{name}.csv", file_format, order).toDF(*rows.columns)
+
     def _input(self, name: str) -> str:
         if name == "price_history" and self._history_path:
             return self._history_path

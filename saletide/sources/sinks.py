@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from saletide.functions.dates import report_day
+from saletide.sources.csv_table import CSV_READING
 from saletide.sources.files import exists, list_names
 from saletide.sources.tables import require_columns
 
@@ -20,8 +21,7 @@ _WRITE_OPTIONS = {
     "parquet": {},
     "csv": {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
 }
-# With a null marker that no text contains, a quoted empty field reads back as empty text and a bare one as null.
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "\uffff"}}
+_READ_OPTIONS = {"parquet": {}, "csv": CSV_READING | _CSV_DIALECT}
 
 
 @dataclass(frozen=True)

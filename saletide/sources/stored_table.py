@@ -1,115 +1,102 @@
-"""A Parquet table that takes upserts."""
+"""A Parquet table that takes upserts at the cost of the batch, not of the table."""
 
 import uuid
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from saletide.sources.files import list_names, publish_json, read_json
-from saletide.sources.tables import empty_table
-
-_PART = "part"
-_WRITE_SALTS = 4
-
-# A partition expression for dated rows: a feed of recent days leaves the earlier years alone.
-BY_YEAR = "coalesce(year(record_date), 0)"
-
-
-def hash_buckets(spark: SparkSession, *keys: str) -> str:
-    """A partition expression that deals rows by key over one bucket per core of the cluster."""
-    return f"pmod(xxhash64({', '.join(keys)}), {spark.sparkContext.defaultParallelism})"
+from saletide.sources.files import hadoop_path, list_names, publish_json, read_json
+from saletide.sources.sinks import write_table
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A partitioned table whose updates rewrite only the partitions that they touch.
+    """A log of immutable segments whose rows are resolved into one per key when they are read.
 
-    New partitions are written beside the old ones, and then a small commit file names the current folder
-    of each. A job that stops half way therefore changes nothing, and readers never see half an update.
+    A batch is written as a new segment, and then a small commit file lists the current segments. A job that stops
+    half way therefore changes nothing, and readers never see half an update.
 
-    ``partition_by`` is a SQL expression that gives each row one of a bounded set of integers, never null.
-    It is fixed by the table's first commit.
+    ``resolve`` reduces any rows of the table's layout to one per key. It has to give the same result however they
+    were grouped before. Once ``fan_in`` segments of a like size have gathered they are compacted into one, so a row
+    is rewritten a logarithmic number of times. Segments that this object wrote are removed ``retained_commits``
+    after their compaction; those of earlier runs are left to ``superseded_folders``.
     """
 
     spark: SparkSession
     path: str
-    partition_by: str
+    resolve: Callable[[DataFrame], DataFrame]
+    fan_in: int = 8
+    retained_commits: int = 16
+    _last_listed: dict[str, int] = field(default_factory=dict, init=False, repr=False)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self._latest_commit() is not None
+        return bool(self._latest_commit()["segments"])
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, choose_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``choose_keys`` may narrow them by their key before they are resolved."""
         commit = self._latest_commit()
-        if commit is None:
+        if not commit["segments"]:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        return self._read(commit, list(commit["folders"]))
-
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the partitions into which ``rows`` fall."""
-        commit = self._latest_commit()
-        return self._read(commit, self._parts_of(rows, commit))
+        rows = choose_keys(self._rows(commit, commit["segments"]))
+        return self.resolve(rows) if len(commit["segments"]) > 1 else rows
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        latest = self._latest_commit() or {"version": 0}
-        self._commit(rows, self._blank(rows) | {"version": latest["version"]})
-
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int | None = None
-    ) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(their stored rows, changes)``.
-
-        A table that doesn't exist yet starts empty, with the columns of ``changes``. A streaming batch whose
-        ``batch_id`` has already been committed is ignored, which makes a replay harmless.
-        """
-        commit = self._latest_commit() or self._blank(changes)
+        """Replace the whole table by rows that are one per key already."""
+        self._commit(self._latest_commit() | {"batch_id": -1}, [], rows)
+
+    def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Upsert rows. A streaming batch whose ``batch_id`` has been committed is ignored, so a replay is harmless."""
+        commit = self._latest_commit()
         if batch_id is not None:
             if batch_id <= commit["batch_id"]:
                 return
             commit["batch_id"] = batch_id
-        touched = self._parts_of(changes, commit)
-        merged = combine(self._read(commit, touched), changes)
-        untouched = {part: folder for part, folder in commit["folders"].items() if part not in touched}
-        self._commit(merged, commit | {"folders": untouched})
+        commit = self._commit(commit, commit["segments"], self.resolve(changes))
+        newest_first = [segment["rows"] for segment in reversed(commit["segments"])]
+        # A segment is worth rewriting once those after it hold as many rows.
+        outweighed = [2 * rows <= total for rows, total in zip(newest_first, accumulate(newest_first))]
+        count = max((place + 1 for place, is_due in enumerate(outweighed) if is_due), default=0)
+        if count >= self.fan_in:
+            self._compact(commit, count)
+
+    def compact(self) -> None:
+        """Resolve all segments into one, after which reading takes no shuffle."""
+        commit = self._latest_commit()
+        if len(commit["segments"]) > 1:
+            self._compact(commit, len(commit["segments"]))
 
     def superseded_folders(self) -> list[str]:
         """The folders that no longer hold current rows, for a retention job to remove while no update runs."""
-        current = {folder.split("/")[0] for folder in self._latest_commit()["folders"].values()}
-        data = f"{self.path}/data"
+        current, data = {segment["name"] for segment in self._latest_commit()["segments"]}, f"{self.path}/data"
         return [f"{data}/{name}" for name in list_names(self.spark, data) if name not in current]
 
-    def _blank(self, rows: DataFrame) -> dict:
-        schema = rows.schema.jsonValue()
-        return {"version": 0, "batch_id": -1, "partition_by": self.partition_by, "schema": schema, "folders": {}}
-
-    def _latest_commit(self) -> dict | None:
+    def _latest_commit(self) -> dict:
         names = list_names(self.spark, f"{self.path}/commits")
-        return read_json(self.spark, f"{self.path}/commits/{names[-1]}") if names else None
+        if not names:
+            return {"version": 0, "batch_id": -1, "segments": []}
+        return read_json(self.spark, f"{self.path}/commits/{names[-1]}")
 
-    def _parts_of(self, rows: DataFrame, commit: dict) -> set[str]:
-        if not commit["folders"]:
-            return set()
-        parts = rows.select(F.expr(commit["partition_by"])).distinct().collect()
-        return {f"{_PART}={part}" for (part,) in parts} & set(commit["folders"])
+    def _rows(self, commit: dict, segments: list[dict]) -> DataFrame:
+        folders = [f"{self.path}/data/{segment['name']}" for segment in segments]
+        return self.spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*folders)
 
-    def _read(self, commit: dict, parts: Iterable[str]) -> DataFrame:
-        folders = [f"{self.path}/data/{commit['folders'][part]}" for part in sorted(parts)]
-        schema = StructType.fromJson(commit["schema"])
-        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
+    def _compact(self, commit: dict, count: int) -> None:
+        self._commit(commit, commit["segments"][:-count], self.resolve(self._rows(commit, commit["segments"][-count:])))
 
-    def _commit(self, rows: DataFrame, commit: dict) -> None:
-        version = commit["version"] + 1
+    def _commit(self, previous: dict, kept: list[dict], rows: DataFrame) -> dict:
+        version = previous["version"] + 1
         name = f"{version:010d}-{uuid.uuid4().hex}"
-        # Rebalancing gathers small partitions into few files and splits large ones over as many tasks as they need.
-        placing = {_PART: F.expr(commit["partition_by"]), "_salt": F.pmod(F.hash(*rows.columns), F.lit(_WRITE_SALTS))}
-        placed = rows.withColumns(placing).hint("rebalance", *placing).drop("_salt")
-        placed.write.partitionBy(_PART).parquet(f"{self.path}/data/{name}")
-        parts = [part for part in list_names(self.spark, f"{self.path}/data/{name}") if part.startswith(f"{_PART}=")]
-        folders = commit["folders"] | {part: f"{name}/{part}" for part in parts}
-        content = commit | {"version": version, "folders": folders}
-        publish_json(self.spark, f"{self.path}/commits", f"{version:010d}.json", content)
+        segments = [*kept, {"name": name, "rows": write_table(rows, f"{self.path}/data/{name}").rows}]
+        commit = previous | {"version": version, "schema": rows.schema.jsonValue(), "segments": segments}
+        publish_json(self.spark, f"{self.path}/commits", f"{version:010d}.json", commit)
+        own = self._last_listed
+        own.update({segment["name"]: version for segment in kept if segment["name"] in own} | {name: version})
+        for expired in [written for written, listed in own.items() if version - listed > self.retained_commits]:
+            file_system, location = hadoop_path(self.spark, f"{self.path}/data/{expired}")
+            file_system.delete(location, True)
+            del own[expired]
+        return commit

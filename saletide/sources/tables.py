@@ -11,9 +11,10 @@ from saletide.columns import HISTORY_COLUMNS, PRICE_COLUMNS, PRICE_NUMBERS
 from saletide.functions.csv_fields import field_text, raw_fields
 from saletide.functions.numbers import finite
 from saletide.operators.timelines import with_positions
+from saletide.sources.csv_table import read_csv_table, read_headers
 from saletide.sources.files import exists
-from saletide.sources.price_csv import read_price_csv
-from saletide.sources.text_lines import read_csv_table, read_lines
+from saletide.sources.price_csv import CSV_NAMES, read_price_csv
+from saletide.sources.text_lines import read_lines
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +27,12 @@ LOOKUPS_SCHEMA = (
     "info_status int, info_body string, history_status int, history_body string, prices_status int, "
     "prices_body string"
 )
-LEDGER_FIELDS = (
-    "query_name string, app_id string, game_title string, mature string, early_access string, "
+_SAVED_HISTORY_SCHEMA = (
+    "seq bigint, app_id string, game_title string, date date, price double, regular_price double, "
+    "sales_percentage double, shop_id string, shop_name string, currency string"
+)
+LEDGER_SCHEMA = (
+    "row_no bigint, query_name string, app_id string, game_title string, mature string, early_access string, "
     "release_date string, tags string, history_rows int, latest_prices_rows int, fetch_status string, "
     "error_text string"
 )
@@ -70,10 +75,14 @@ def conform_prices(rows: DataFrame) -> DataFrame:
 def read_price_history(spark: SparkSession, path: str) -> DataFrame:
     """The log of price changes: ``seq`` and the nine price columns, nothing else.
 
-    CSV rows take their ``seq`` from the order of the lines, and a file without a required column is an
-    error. Parquet without ``seq`` is numbered in the order of its values.
+    CSV with a ``seq`` column, as the cleaning jobs write it, reads back unchanged. Other exports take their
+    ``seq`` from the order of the lines, and a file without a required column is an error. Parquet without ``seq``
+    is numbered in the order of its values.
     """
     if _is_csv(path):
+        if all({"seq", *CSV_NAMES.values()} <= set(header) for header in read_headers(spark, path)):
+            saved = read_csv_table(spark, path, _SAVED_HISTORY_SCHEMA, keep_empty_text=True)
+            return saved.rows.withColumnRenamed("date", "record_date").select(*HISTORY_COLUMNS)
         parsed = read_price_csv(spark, path)
         if rejected := parsed.rejected_files.first():
             raise ValueError(f"Missing required columns in {rejected.file_name}: {rejected.missing_columns}")
@@ -89,8 +98,8 @@ def read_price_history(spark: SparkSession, path: str) -> DataFrame:
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The collector's ledger of lookups. Before the first run there is none, which reads as an empty one."""
     if not exists(spark, path):
-        return empty_table(spark, StructType.fromDDL(f"row_no bigint, {LEDGER_FIELDS}"))
-    return read_csv_table(spark, path, LEDGER_FIELDS, "row_no") if _is_csv(path) else spark.read.parquet(path)
+        return empty_table(spark, StructType.fromDDL(LEDGER_SCHEMA))
+    return read_csv_table(spark, path, LEDGER_SCHEMA, "row_no").rows if _is_csv(path) else spark.read.parquet(path)
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:

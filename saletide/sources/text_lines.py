@@ -1,15 +1,11 @@
-"""Text files as numbered lines, and header CSV as a typed table in file order."""
+"""Text files as numbered lines, and CSV in which no record spans lines as fields under each file's header."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType
 
 from saletide.functions.csv_fields import field_text, raw_fields
-from saletide.functions.dates import parse_day
-from saletide.functions.numbers import parse_number
-from saletide.functions.text import normalize_id
 from saletide.operators.skew import HotKeys, join_lookup
 from saletide.operators.timelines import Timelines
 from saletide.workspace import materialize
@@ -66,26 +62,3 @@ def with_fields(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     places = {name: (F.array_position("header", header) - 1).cast("int") for name, header in headers.items()}
     raw = lines.withColumns({name: F.get("fields", place) for name, place in places.items()})
     return raw.withColumns({name: field_text(F.col(name)) for name in headers})
-
-
-def convert(text: Column, data_type: DataType) -> Column:
-    """Read a field as the given type; null if it doesn't fit."""
-    if isinstance(data_type, DateType):
-        return parse_day(text)
-    if isinstance(data_type, DoubleType):
-        return parse_number(text)
-    if isinstance(data_type, IntegralType):
-        return normalize_id(text).try_cast(data_type)
-    return text.try_cast(data_type)
-
-
-def read_csv_table(spark: SparkSession, path: str, schema: str, row_number: str) -> DataFrame:
-    """Header CSV as ``schema``, by column name, led by the line's place in the input as ``row_number``.
-
-    Malformed lines are left out. Absent columns and values that don't fit their type become null.
-    """
-    lines = read_lines(spark, path)
-    sound = split_data_lines(lines, file_headers(lines)).where(F.col("line_fault").isNull())
-    types = {field.name: field.dataType for field in DataType.fromDDL(schema)}
-    values = [convert(F.col(name), data_type).alias(name) for name, data_type in types.items()]
-    return with_fields(sound, {name: name for name in types}).select(F.col("line_id").alias(row_number), *values)

@@ -4,35 +4,42 @@ A late price change can open, close, split or join episodes years back. So the d
 recorded day is stored beside the episodes, and the games that a batch touches are worked out again from that.
 """
 
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from saletide.columns import GAME
 from saletide.operators.cleaning import clean_basic
 from saletide.operators.daily import best_offer, by_game_day, discount_spans, sale_episodes
+from saletide.operators.ranking import last_per_key
 from saletide.settings import Settings
-from saletide.sources.stored_table import StoredTable, hash_buckets
+from saletide.sources.stored_table import StoredTable
 from saletide.streaming.landing import start_batches
 
 _DAY = ("app_id", "is_primary", "record_date")
 
 
-def _deepest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return stored.unionByName(arrived).groupBy(*_DAY).agg(F.max("discount_percentage").alias("discount_percentage"))
+def _deepest(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_DAY).agg(F.max("discount_percentage").alias("discount_percentage"))
+
+
+def _episode_lists(days: DataFrame, version: int) -> DataFrame:
+    """A row for each game of ``days`` with the list of its episodes, which may be empty."""
+    episodes = sale_episodes(discount_spans(days))
+    listed = episodes.select("app_id", F.struct(*episodes.drop("app_id").columns).alias("episode"))
+    games = listed.unionByName(days.select("app_id").distinct(), allowMissingColumns=True).groupBy("app_id")
+    return games.agg(F.lit(version).cast("long").alias("version"), F.collect_list("episode").alias("episodes"))
 
 
-@dataclass(frozen=True)
 class EpisodeStore:
     """The stored episodes in a folder, and the daily discounts that they derive from."""
 
-    spark: SparkSession
-    folder: str
-    settings: Settings = Settings()
-
-    def _table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", hash_buckets(self.spark, "app_id"))
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = Settings()):
+        self.folder, self.settings = folder, settings
+        self.days = StoredTable(spark, f"{folder}/days", _deepest)
+        self.episodes = StoredTable(spark, f"{folder}/episodes", partial(last_per_key, keys=GAME, order=["version"]))
 
     def _discount_days(self, rows: DataFrame) -> DataFrame:
         days = by_game_day(clean_basic(rows, self.settings.currency), self.settings.primary_shop)
@@ -40,21 +47,17 @@ class EpisodeStore:
 
     def seed(self, history: DataFrame) -> None:
         """Store the episodes of the collected history, unless episodes have been stored before."""
-        days, episodes = self._table("days"), self._table("episodes")
-        if not episodes.exists():
-            days.overwrite(self._discount_days(history))
-            episodes.overwrite(sale_episodes(discount_spans(days.read())))
+        if not self.episodes.exists():
+            self.days.overwrite(self._discount_days(history))
+            self.episodes.overwrite(_episode_lists(self.days.read(), version=-1))
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Add price changes and replace the episodes of their games."""
-        days, arrived = self._table("days"), self._discount_days(batch)
-        days.merge(arrived, _deepest, batch_id)
-
-        def replace_games(stored: DataFrame, games: DataFrame) -> DataFrame:
-            current = sale_episodes(discount_spans(days.read_around(games).join(games, "app_id", "left_semi")))
-            return stored.join(games, "app_id", "left_anti").unionByName(current)
-
-        self._table("episodes").merge(arrived.select("app_id").distinct(), replace_games, batch_id)
+        arrived = self._discount_days(batch)
+        self.days.merge(arrived, batch_id)
+        games = arrived.select("app_id").distinct()
+        touched = self.days.read(lambda days: days.join(games, "app_id", "left_semi"))
+        self.episodes.merge(_episode_lists(touched, batch_id), batch_id)
 
     def start(self, history: DataFrame, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Seed the store from the history on the first run, then follow the feed."""
@@ -63,4 +66,4 @@ class EpisodeStore:
 
     def read(self) -> DataFrame:
         """The current episodes."""
-        return self._table("episodes").read()
+        return self.episodes.read().select("app_id", F.inline("episodes"))

@@ -34,17 +34,7 @@ def start_batches(
     stream: DataFrame, store: Callable[[DataFrame, int], None], table_dir: str, every: str | None
 ) -> StreamingQuery:
     """Call ``store`` with each batch and its id. Progress is saved with the table, whose commits record those ids."""
-
-    def store_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # Stateful operators commit only once the batch has been computed, even if the table then skips it.
-            batch.count()
-            store(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return start(stream.writeStream.foreachBatch(store_cached), f"{table_dir}/progress", every)
+    return start(stream.writeStream.foreachBatch(store), f"{table_dir}/progress", every)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

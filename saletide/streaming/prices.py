@@ -4,7 +4,6 @@ Corrections arrive years late, so there is no watermark. Each stored table is it
 merge gives the same result in any order of arrival.
 """
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,101 +26,92 @@ from saletide.operators.ranking import last_per_key
 from saletide.operators.series import series_rows
 from saletide.operators.upserts import MESSAGE_ORDER
 from saletide.settings import CURRENCY
-from saletide.sources.stored_table import BY_YEAR, StoredTable, hash_buckets
+from saletide.sources.stored_table import StoredTable
 from saletide.streaming.landing import start_batches
 
 _RECENCY = ("record_date", *MESSAGE_ORDER)
 
 
-def store_latest_prices(batch: DataFrame, batch_id: int, table: StoredTable) -> None:
-    """Keep each series' newest message and its lowest price."""
-
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*_RECENCY, *PRICE_NUMBERS), F.struct(*_RECENCY))
-        series = stored.unionByName(arrived).groupBy(*SERIES)
-        return series.agg(newest.alias("_row"), F.min("lowest_price").alias("lowest_price")).select(
-            *SERIES, "_row.*", "lowest_price"
-        )
-
-    messages = batch.select(*SERIES, *_RECENCY, *PRICE_NUMBERS, F.col("price").alias("lowest_price"))
-    table.merge(messages, combine, batch_id)
-
-
-def latest_price_table(spark: SparkSession, table_dir: str) -> StoredTable:
-    """The stored table of current prices."""
-    return StoredTable(spark, table_dir, hash_buckets(spark, *SERIES))
+def _newest_per_series(rows: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(*_RECENCY, *PRICE_NUMBERS), F.struct(*_RECENCY))
+    series = rows.groupBy(*SERIES).agg(newest.alias("_row"), F.min("lowest_price").alias("lowest_price"))
+    return series.select(*SERIES, "_row.*", "lowest_price")
 
 
 def start_latest_prices(
     updates: DataFrame, table_dir: str, currency: str = CURRENCY, every: str | None = None
 ) -> StreamingQuery:
-    """Maintain the current price of every game in every shop. A correction of an old day displaces nothing."""
-    table = latest_price_table(updates.sparkSession, table_dir)
-    usable = series_rows(clean_basic(updates, currency))
-    return start_batches(usable, partial(store_latest_prices, table=table), table_dir, every)
+    """Maintain the current and the lowest price of every game in every shop.
+
+    A correction of an old day doesn't displace the current price.
+    """
+    table = StoredTable(updates.sparkSession, table_dir, _newest_per_series)
+    usable = series_rows(clean_basic(updates, currency)).withColumn("lowest_price", F.col("price"))
+    return start_batches(usable, table.merge, table_dir, every)
 
 
 def read_latest_prices(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current prices."""
     is_on_sale = as_flag(is_discounted()).alias("is_on_sale")
-    rows = latest_price_table(spark, table_dir).read()
+    rows = StoredTable(spark, table_dir, _newest_per_series).read()
     return rows.select(*SERIES, "update_id", "record_date", *PRICE_NUMBERS, is_on_sale, "lowest_price")
 
 
-def store_daily_rollup(batch: DataFrame, batch_id: int, table: StoredTable) -> None:
-    """Add messages that have not been seen before to their days' counts and best offers."""
+def _summed_per_day(rows: DataFrame) -> DataFrame:
+    days = rows.groupBy("app_id", "record_date")
+    return days.agg(F.sum("n_updates").alias("n_updates"), *best_offer("discount_percentage"))
 
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        days = stored.unionByName(arrived).groupBy("app_id", "record_date")
-        return days.agg(F.sum("n_updates").alias("n_updates"), *best_offer("discount_percentage"))
 
-    offers = batch.groupBy("app_id", "record_date").agg(F.count("*").alias("n_updates"), *best_offer())
-    table.merge(offers, combine, batch_id)
+def _store_daily_rollup(batch: DataFrame, batch_id: int, days: StoredTable, seen: StoredTable) -> None:
+    """Add the messages that haven't been seen to their days, and only then note them, so that a replay loses none."""
+    unseen = batch.distinct()
+    if seen.exists():
+        # Ids rise with time, so their range lets the scan skip most of the stored ones.
+        in_range = F.col("update_id").between(*map(F.lit, batch.agg(F.min("update_id"), F.max("update_id")).first()))
+        unseen = unseen.join(seen.read(lambda ids: ids.where(in_range)), "update_id", "left_anti")
+    days.merge(unseen.withColumns({"n_updates": F.lit(1), "discount_percentage": F.col("sales_percentage")}), batch_id)
+    seen.merge(unseen.select("update_id"), batch_id)
 
 
 def start_daily_rollup(
     updates: DataFrame, table_dir: str, currency: str = CURRENCY, every: str | None = None
 ) -> StreamingQuery:
-    """Maintain each game's best offer per day. The state store remembers message ids, so each counts once."""
-    table = StoredTable(updates.sparkSession, table_dir, BY_YEAR)
-    unseen = clean_basic(updates, currency).dropDuplicates(["update_id"])
-    return start_batches(unseen, partial(store_daily_rollup, table=table), table_dir, every)
+    """Maintain each game's best offer per day. A stored table of message ids makes each count once, however late."""
+    days = StoredTable(updates.sparkSession, table_dir, _summed_per_day)
+    seen = StoredTable(updates.sparkSession, f"{table_dir}/seen_messages", resolve=lambda ids: ids)
+    store = partial(_store_daily_rollup, days=days, seen=seen)
+    return start_batches(clean_basic(updates, currency), store, table_dir, every)
 
 
 def read_daily_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
     """The daily values."""
-    return StoredTable(spark, table_dir, BY_YEAR).read()
+    return StoredTable(spark, table_dir, _summed_per_day).read()
 
 
-def _latest_per_day(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return last_per_key(stored.unionByName(arrived), DAY_KEY, MESSAGE_ORDER)
+def clean_price_table(spark: SparkSession, table_dir: str) -> StoredTable:
+    """The stored table in which each day's latest message wins."""
+    return StoredTable(spark, table_dir, partial(last_per_key, keys=DAY_KEY, order=MESSAGE_ORDER))
 
 
 def store_clean_prices(batch: DataFrame, batch_id: int, table: StoredTable, currency: str = CURRENCY) -> None:
     """Let each day's latest message insert or replace its price, or remove it if the message is invalid.
 
-    Invalid messages are remembered in a side table, so that an older valid one can't bring the price back.
+    A removed price leaves a tombstone without values, so that an older valid message can't bring it back.
     """
     identified = batch.where(F.col("app_id").isNotNull()).withColumn("app_id", normalize_id(F.col("app_id")))
-    is_valid = first_broken_rule(value_rules(currency)).isNull()
-    withdrawals = replace(table, path=f"{table.path}/withdrawals")
-    withdrawals.merge(identified.where(~is_valid), _latest_per_day, batch_id)
-
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        winners = _latest_per_day(stored.unionByName(withdrawals.read_around(arrived)), arrived)
-        return with_recomputed_discount(winners.where(is_valid))
-
-    table.merge(identified, combine, batch_id)
+    judged = identified.withColumn("stands", first_broken_rule(value_rules(currency)).isNull())
+    values = {name: F.when(F.col("stands"), F.col(name)) for name in PRICE_COLUMNS if name not in DAY_KEY}
+    table.merge(with_recomputed_discount(judged).withColumns(values), batch_id)
 
 
 def start_clean_prices(
     updates: DataFrame, table_dir: str, currency: str = CURRENCY, every: str | None = None
 ) -> StreamingQuery:
     """Maintain a strictly cleaned history in which later messages replace or withdraw a day's price."""
-    table = StoredTable(updates.sparkSession, table_dir, BY_YEAR)
+    table = clean_price_table(updates.sparkSession, table_dir)
     return start_batches(updates, partial(store_clean_prices, table=table, currency=currency), table_dir, every)
 
 
 def read_clean_prices(spark: SparkSession, table_dir: str) -> DataFrame:
     """The prices that stand."""
-    return StoredTable(spark, table_dir, BY_YEAR).read().select("update_id", *PRICE_COLUMNS)
+    return clean_price_table(spark, table_dir).read().where("stands").select("update_id", *PRICE_COLUMNS)

@@ -111,3 +111,8 @@ def test_the_export_is_sorted_and_a_rerun_appends_nothing(spark, sample_dir, tmp
     assert games.game_title.is_monotonic_increasing and games.historical_low.notna().any()
     ledger = pd.read_parquet(tmp_path / "ledger")
     assert ledger.lookup_id.is_unique and ledger.query_name.is_unique and ledger.fetch_status.nunique() > 1
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    lookups = parsed(spark, {"history_body": '[{"time":"2024-01-01","amount":1},{"time":"2024-01-02","amount":2,"amount":3}]'})
+    assert [row.price for row in collection.price_records(lookups).collect()] == [1, 3]

@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from saletide.columns import PRICE_NUMBERS
 from saletide.functions.csv_fields import field_text, raw_fields
-from saletide.plans.cleaning import game_info_dimension
-from saletide.plans.collection import csv_load_report, load_price_csv, pending_catalog_names
+from saletide.plans.cleaning import clean_basic_history, game_info_dimension
+from saletide.plans.collection import csv_load_report, load_price_csv, pending_catalog_names, reload_ledger_csv
 from saletide.plans.daily import sale_episodes
+from saletide.sources.csv_table import read_csv_table
 from saletide.sources.price_csv import CSV_NAMES, read_price_csv
 from saletide.sources.tables import read_price_history
 from saletide.sources.text_lines import read_lines
 from tests.compare import assert_same_table, stated
+from tests.market import AWKWARD_TITLE, change, write_market
 
 HEADER = "app_id,game_title,date,price,regular_price,sales_percentage,shop_id,shop_name,currency"
 
@@ -136,3 +138,31 @@ def test_an_exported_history_gives_the_same_episodes(spark, sample_dir, tmp_path
     exported = pq.read_table(f"{sample_dir}/price_history.parquet").sort_by("seq").drop(["seq"]).to_pandas()
     exported.rename(columns=CSV_NAMES).to_csv(tmp_path / "prices.csv", index=False)
     assert_same_table(sale_episodes(spark, str(tmp_path / "prices.csv")).toArrow(), stated(sample_dir, "sale_episodes"))
+
+
+def test_a_cleaned_csv_cleans_to_itself(spark, tmp_path):
+    changes = [change("2024-01-01", game_title=AWKWARD_TITLE, shop_name="", shop_id=None, price=1e-7), change("2024-01-02")]
+    once = clean_basic_history(spark, write_market(tmp_path, [change(None), *changes]), str(tmp_path / "a"), "csv")
+    twice = clean_basic_history(spark, str(tmp_path / "a/cleaned_history.csv"), str(tmp_path / "b"), "csv")
+    expected = [{"seq": seq, **row} for seq, row in enumerate(changes, start=2)]
+    assert [row.asDict() for row in sorted(once.collect())] == [row.asDict() for row in sorted(twice.collect())] == expected
+
+
+def test_any_text_survives_the_ledgers_round_trip(spark, tmp_path):
+    # These error pages are made up for the test.
+    texts = ["".join(signs) for signs in product(['"', ",", "\n", "\r", "\\", " ", "#", "é😀", "null"], repeat=3)]
+    ledger = pq.read_table(f"{write_market(tmp_path, [])}/game_info.parquet").to_pylist()[0]
+    rows = [ledger | {"row_no": 7 * n, "query_name": text, "error_text": text} for n, text in enumerate(texts)]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "game_info.parquet")
+    once = reload_ledger_csv(spark, str(tmp_path), str(tmp_path / "with space"))
+    twice = reload_ledger_csv(spark, str(tmp_path / "with space"))
+    expected = [row | {"release_date": date(2018, 6, 1)} for row in rows]
+    assert [row.asDict() for row in sorted(once.collect())] == [row.asDict() for row in sorted(twice.collect())] == expected
+
+
+def test_files_are_read_by_their_own_headers_and_malformed_records_set_aside(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('name,n\r\nfirst,1\r\ntoo,many,fields\r\nfew\r\n"",x\r\n', encoding="utf-8-sig")
+    (tmp_path / "b.csv").write_text('other,n,name\n0,2.0,"two\nlines"\n')
+    table = read_csv_table(spark, str(tmp_path), "place bigint, name string, n int, absent date", "place")
+    assert sorted(table.rows.collect()) == [(1, "first", 1, None), (2, None, None, None), (3, "two\nlines", 2, None)]
+    assert sorted(row.record_text.strip() for row in table.malformed.collect()) == ["few", "too,many,fields"]

@@ -1,12 +1,15 @@
 """Streams end where one batch over the whole table ends, whatever the order, batches and restarts."""
 
+from datetime import date, timedelta
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from saletide.operators import upserts
 from saletide.plans.job import Job
-from saletide.sources.stored_table import BY_YEAR, StoredTable
+from saletide.sources.stored_table import StoredTable
 from saletide.streaming import collector, prices
 from saletide.streaming.episodes import EpisodeStore
 from saletide.streaming.landing import landed_lookups, landed_updates
@@ -70,7 +73,7 @@ def batch(spark, *messages: dict):
 
 
 def test_a_withdrawn_price_stays_withdrawn(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), BY_YEAR)
+    table = prices.clean_price_table(spark, str(tmp_path))
     arrivals = [(5, 20.0, 1), (7, -1.0, 0), (6, 10.0, 0), (8, 5.0, 1)]
     for batch_id, (hour, price, standing) in enumerate(arrivals):
         prices.store_clean_prices(batch(spark, message(batch_id, hour, change(None, price=price))), batch_id, table)
@@ -85,27 +88,41 @@ def test_a_first_primary_shop_price_displaces_other_shops_episodes(spark, tmp_pa
     assert store.read().isEmpty()
 
 
-def test_a_stored_table_rewrites_only_touched_partitions_and_survives_a_failure(spark, tmp_path):
-    def append(stored, arrived):
-        return stored.unionByName(arrived)
+def stored_rows(folder) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
+def test_an_upsert_writes_in_proportion_to_its_batch(spark, tmp_path):
+    years = range(2012, 2027)
+    past = [change(date(year, 1, 1) + timedelta(day)) for year in years for day in range(100)]
+    table = StoredTable(spark, str(tmp_path), upserts.resolve_prices)
+    table.overwrite(upserts.initial_prices(spark.createDataFrame(history(past))))
+    table.merge(upserts.as_changes(batch(spark, *[message(year, 0, change(f"{year}-01-01", 50)) for year in years])))
+    assert stored_rows(tmp_path) == 1500 + 15
+    table.compact()
+    assert dict(table.read().groupBy("change_type").count().collect()) == {"kept": 1485, "updated": 15}
+
 
-    def fail(stored, arrived):
-        return append(stored, arrived).withColumn("price", F.raise_error("made-up failure").cast("double"))
+def summed(rows):
+    return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    table = StoredTable(spark, str(tmp_path), BY_YEAR)
-    old, new = (batch(spark, message(year, 0, change(f"{year}-01-01"))) for year in (2020, 2026))
-    table.overwrite(old.union(new))
-    files = set(table.read().inputFiles())
+
+def test_a_stored_table_survives_failures_and_replays_and_compacts_only_its_small_segments(spark, tmp_path):
+    def ones(count):
+        return spark.range(count, numPartitions=1).withColumn("n", F.lit(1).cast("long"))
+
+    StoredTable(spark, str(tmp_path), summed).overwrite(ones(100))
+    table = StoredTable(spark, str(tmp_path), summed, fan_in=3, retained_commits=1)
+    base = set(table.read().inputFiles())
     with pytest.raises(Exception, match="made-up failure"):
-        table.merge(new, fail, batch_id=0)
-    assert set(table.read().inputFiles()) == files
+        table.merge(ones(1).withColumn("n", F.raise_error("made-up failure").cast("long")), batch_id=0)
+    assert set(table.read().inputFiles()) == base
+
+    for batch_id in (0, 0, 1, 2, 3):
+        table.merge(ones(2), batch_id)
+    assert dict(table.read().collect()) == dict.fromkeys(range(100), 1) | {0: 5, 1: 5}
+    assert base < set(table.read().inputFiles()) and stored_rows(tmp_path) == 100 + 2 + 2
 
     for _ in range(2):
-        table.merge(new, append, batch_id=0)
-    assert sorted(row.update_id for row in table.read().collect()) == [2020, 2026, 2026]
-    assert ["part=2020" in name for name in files & set(table.read().inputFiles())] == [True]
-
-    table.overwrite(old)
-    (current,) = table.read().inputFiles()
-    assert len(table.superseded_folders()) >= 2
-    assert not any(folder in current for folder in table.superseded_folders())
+        table.overwrite(ones(1))
+    assert any(folder in file for folder in table.superseded_folders() for file in base)
