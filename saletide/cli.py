@@ -6,13 +6,15 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from saletide.learning.spec import LARGE, MEDIUM, QUICK, SMALL
+from saletide.forecasting.daily_sales import RolloutRules
+from saletide.learning.spec import LARGE, MEDIUM, QUICK, SMALL, TreeSize
 from saletide.plans import (
     bucket_models,
     cleaning,
     collection,
     cross_shop,
     daily,
+    deployment,
     evaluation,
     features,
     game_models,
@@ -21,6 +23,7 @@ from saletide.plans import (
     sale_patterns,
     streams,
 )
+from saletide.plans.families import FAMILIES
 from saletide.session import build_session
 from saletide.sources.sinks import write_table
 
@@ -33,6 +36,7 @@ JOB_MODULES = (
     bucket_models,
     game_models,
     pooled_models,
+    deployment,
     evaluation,
     cross_shop,
     sale_patterns,
@@ -42,23 +46,37 @@ TREE_SIZES = {"full": None, "quick": QUICK, "small": SMALL, "medium": MEDIUM, "l
 
 # How to read each job parameter that the command line offers.
 _OPTIONS = {
-    "app_ids": {"nargs": "+", "required": True, "help": "the games to forecast"},
+    "app_ids": {"nargs": "+", "help": "the games to forecast"},
     "as_of": {"type": date.fromisoformat, "help": "the day to forecast from"},
-    "families": {"nargs": "+", "choices": ("baseline", "two_stage"), "help": "the model families to run"},
+    "families": {"nargs": "+", "choices": FAMILIES, "help": "the model families to run"},
     "file_format": {"choices": ("parquet", "csv"), "help": "the format of the written table"},
+    "labelled_only": {"action": "store_true", "help": "score only the days that a sale is known to follow"},
     "model_dir": {"help": "use the models saved here instead of training"},
     "n_games": {"type": int, "help": "how many games to list"},
     "n_sales": {"type": int, "help": "how many sales to forecast"},
     "n_series": {"type": int, "help": "how many series to list"},
     "n_weeks": {"type": int, "help": "how many weeks to look ahead"},
+    "point_in_time": {"action": "store_true", "help": "let no feature look ahead"},
+    "seed": {"type": int, "help": "the seed of the trees' subsampling"},
     "share": {"type": float, "help": "the share of the history to train on"},
     "size": {"choices": TREE_SIZES, "default": "full", "help": "the size of the trees (default: each family's own)"},
+    "within_days": {"type": int, "help": "count a day as a positive only if a sale starts within so many"},
+}
+# Options that a job takes together, as one parameter.
+_SIZE_OPTIONS = {
+    "regularised": {"action": "store_true", "help": "use leaf penalties, a leaf minimum and subsampling"},
+    "seed": _OPTIONS["seed"],
+}
+_RULES_OPTIONS = {
+    "cooldown_days": {"type": int, "default": RolloutRules.cooldown_days, "help": "the quiet days after each sale"},
+    "search_days": {"type": int, "default": RolloutRules.search_days, "help": "how many days to look ahead"},
 }
 _LANDING_OPTIONS = {
     "landing_dir": {"required": True, "help": "the folder in which files land"},
     "files_per_batch": {"type": int, "default": None, "help": "the most files in one batch"},
     "every": {"default": None, "help": "keep polling at this interval, such as '5 minutes'"},
 }
+_GROUPED_OPTIONS = {"size": _SIZE_OPTIONS, "rules": _RULES_OPTIONS, "landing": _LANDING_OPTIONS}
 
 
 def jobs() -> dict[str, Callable]:
@@ -82,8 +100,12 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--input", required=True, help="the folder of input tables")
         parameters = inspect.signature(job).parameters
         command.add_argument("--output", required="landing" in parameters, help="the folder for all outputs")
-        offered = _LANDING_OPTIONS if "landing" in parameters else {}
-        for option, reading in ({key: _OPTIONS[key] for key in parameters if key in _OPTIONS} | offered).items():
+        offered = {}
+        for key, parameter in parameters.items():
+            if key in _OPTIONS:
+                offered[key] = _OPTIONS[key] | {"required": parameter.default is parameter.empty}
+            offered |= _GROUPED_OPTIONS.get(key, {})
+        for option, reading in offered.items():
             command.add_argument(f"--{option.replace('_', '-')}", **reading)
     return parser
 
@@ -95,11 +117,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """
     options = vars(_parser().parse_args(arguments))
     job, data_dir, output_dir = jobs()[options.pop("job")], options.pop("input"), options.pop("output", None)
+    parameters = inspect.signature(job).parameters
     if "size" in options:
-        options["size"] = TREE_SIZES[options["size"]]
+        size = options["size"] = TREE_SIZES[options["size"]]
+        seed = options.get("seed", TreeSize.seed) if "seed" in parameters else options.pop("seed", TreeSize.seed)
+        if options.pop("regularised", False):
+            options["size"] = lambda own: (size or own).regularised(seed)
+    if "rules" in parameters:
+        options["rules"] = RolloutRules(*[options.pop(name) for name in _RULES_OPTIONS])
     if "landing_dir" in options:
         options["landing"] = streams.Landing(*[options.pop(name) for name in _LANDING_OPTIONS])
-    if "output_dir" in inspect.signature(job).parameters:
+    if "output_dir" in parameters:
         options["output_dir"] = output_dir
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("saletide").setLevel(logging.INFO)

@@ -21,14 +21,14 @@ from saletide.learning.per_group import (
     score_per_group,
 )
 from saletide.learning.shared import score_shared
-from saletide.learning.spec import ModelSpec, TreeSize
+from saletide.learning.spec import ModelSpec, Sizing
 from saletide.operators.buckets import history_buckets
 from saletide.operators.daily import DAILY_LABELS, daily_features, is_labelled, price_spans
 from saletide.operators.feature_tables import RECORD_LABELS, record_features
-from saletide.operators.games import price_summary
+from saletide.operators.games import with_price_summary
 from saletide.operators.metrics import window_metrics
 from saletide.operators.reshape import one_row_each, union_labelled
-from saletide.operators.skew import join_lookup
+from saletide.operators.skew import join_lookup, spread
 from saletide.operators.splits import TRAIN_SHARE, game_cutoffs
 from saletide.settings import Settings
 from saletide.workspace import materialize
@@ -59,7 +59,7 @@ def _baseline_metrics(sides: DataFrame, details: DataFrame, spec: ModelSpec, set
     side_id = F.concat_ws(":", "side", "app_id")
     records = sides.withColumn("app_id", side_id)
     games = details.withColumn("side", F.explode(F.lit([*TRAIN_MODES, _TEST]))).withColumn("app_id", side_id)
-    games = games.drop("side").join(price_summary(records, "app_id"), "app_id", "left")
+    games = with_price_summary(games.drop("side"), records)
     side, game = (F.split("app_id", ":", 2)[part] for part in (0, 1))
     modes = F.when(side == _TEST, F.lit(list(TRAIN_MODES))).otherwise(F.array(side))
     rows = (
@@ -68,7 +68,8 @@ def _baseline_metrics(sides: DataFrame, details: DataFrame, spec: ModelSpec, set
         .withColumns({"is_training": side != _TEST, "app_id": game})
     )
     carry = [*_MODE_AND_GAME, *RECORD_LABELS]
-    scored = fit_and_score_per_group(rows, _MODE_AND_GAME, spec, carry, find_oversized(sides, GAME))
+    stored = materialize(rows.select(*carry, "seq", "is_training", *(spec.features if spec.has_trees else ())))
+    scored = fit_and_score_per_group(stored, _MODE_AND_GAME, spec, carry, find_oversized(stored, GAME))
     metrics = baseline.gap_metrics(scored.withColumns(baseline.finished_predictions()), _MODE_AND_GAME)
     return metrics.withColumns({"days_mae": F.col("gap_mae"), "duration_mae": F.lit(0.0)})
 
@@ -100,7 +101,7 @@ def backtest(
     records: DataFrame,
     details: DataFrame,
     share: float = TRAIN_SHARE,
-    size: TreeSize | None = None,
+    size: Sizing = None,
     settings: Settings = Settings(),
     within_days: int | None = None,
     labelled_only: bool = False,
@@ -115,9 +116,11 @@ def backtest(
     def side(name: str) -> DataFrame:
         return sides.where(F.col("side") == name)
 
+    def days(name: str) -> DataFrame:
+        return daily_features(spread(materialize(price_spans(side(name), settings.primary_shop)), "app_id"))
+
     # The daily grid prefers the primary shop, so both modes have the same daily rows and per-game daily models.
-    training = daily_features(price_spans(side("primary_only"), settings.primary_shop)).where(is_labelled())
-    test = daily_features(price_spans(side(_TEST), settings.primary_shop))
+    training, test = days("primary_only").where(is_labelled()), days(_TEST)
     buckets = union_labelled("train_mode", {mode: history_buckets(side(mode)) for mode in TRAIN_MODES})
     own = _two_stage_scores(training, test, TWO_STAGE.resized(size))
     shared = _bucketed_scores(training, test, buckets, BUCKETED.resized(size))

@@ -52,7 +52,8 @@ def base_forecasts(folds: DataFrame, models: DataFrame, spec: ModelSpec, hot_gam
     """The five base forecasts for the held-out rows of ``date_folds``, given tree ``models`` by fold."""
     game = ["fold_no", "app_id"]
     held_out = folds.where(~F.col("is_training"))
-    scored = score_shared(held_out, models, ["fold_no"], spec, [*game, "seq", *spec.labels, *_SEASON_COLUMNS])
+    carry = [*game, "seq", "record_date", *spec.labels, *_SEASON_COLUMNS]
+    scored = score_shared(held_out, models, ["fold_no"], spec, carry)
     levels = smooth_waits(folds.where("is_training"), game).select(*game, "smoothed_days")
     rows = hot_games.salt(with_naive_forecasts(scored, folds), "seq")
     joined = rows.join(hot_games.replicate(levels), ["fold_no", *hot_games.partition], "left")
@@ -101,3 +102,24 @@ def rank_with_stack(forecasts: DataFrame, stack: Stack) -> DataFrame:
     return board.select(
         "model_name", "n_test", weight.alias("weight"), "mae", "rmse", "r2", "mae_rank", gain.alias("gain_pct")
     )
+
+
+def monthly_drift(forecasts: DataFrame, stack: Stack, max_mae: float = 35.0, min_gain_pct: float = 10.0) -> DataFrame:
+    """Per month of ``base_forecasts``: the errors, whether the trees have drifted, and the model to recommend."""
+    wait, trees = F.col(WAIT), F.col("boosted_trees")
+    models = {"train_mean": F.col("train_mean"), "trees": trees, "ensemble": stack.forecast}
+    months = forecasts.groupBy(F.trunc("record_date", "month").alias("month_start")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg(wait).alias("actual_mean"),
+        F.avg(trees).alias("predicted_mean"),
+        F.stddev_pop(trees).alias("predicted_std"),
+        *[F.avg(F.abs(forecast - wait)).alias(f"{name}_mae") for name, forecast in models.items()],
+    )
+    gain = 100 * (1 - F.try_divide("ensemble_mae", "trees_mae"))
+    return months.withColumns(
+        {
+            "is_drift": F.col("trees_mae") > max_mae,
+            "gain_pct": gain,
+            "recommended_model": F.when(gain > min_gain_pct, "ensemble").otherwise("boosted_trees"),
+        }
+    )

@@ -88,11 +88,14 @@ def discount_spans(days: DataFrame) -> DataFrame:
     return marked.withColumn("episode_no", sales_begun.cast("int"))
 
 
-def price_spans(records: DataFrame, primary_shop: str = PRIMARY_SHOP) -> DataFrame:
-    """``discount_spans`` with the game's first title, and prices carried over the days that lack them."""
-    regular_price = F.coalesce(
-        _latest_known("regular_price"), F.first("regular_price", ignorenulls=True).over(_whole_game())
-    )
+def price_spans(records: DataFrame, primary_shop: str = PRIMARY_SHOP, point_in_time: bool = False) -> DataFrame:
+    """``discount_spans`` with the game's first title, and prices carried over the days that lack them.
+
+    The days before a game's first regular price take that one, unless the spans are to be ``point_in_time``.
+    """
+    regular_price = _latest_known("regular_price")
+    if not point_in_time:
+        regular_price = F.coalesce(regular_price, F.first("regular_price", ignorenulls=True).over(_whole_game()))
     days = by_game_day(records, primary_shop).agg(*best_offer(), F.min_by("game_title", "seq").alias("game_title"))
     return discount_spans(days).withColumns(
         {

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saletide.columns import HISTORY_COLUMNS, SERIES, TIME_ORDER
@@ -14,12 +14,15 @@ from saletide.functions.calendar import (
     calendar_features,
 )
 from saletide.functions.numbers import or_zero
-from saletide.functions.records import in_shop
+from saletide.functions.records import in_shop, is_discounted
+from saletide.functions.text import normalize_id
 from saletide.operators import series
 from saletide.operators.quantiles import column_medians
+from saletide.operators.running_quantiles import running_quantiles
 from saletide.operators.skew import HotKeys
 from saletide.operators.timelines import Timelines
 from saletide.settings import AS_OF, PRIMARY_SHOP
+from saletide.workspace import materialize
 
 RECORD_CALENDAR = (
     "month",
@@ -71,6 +74,8 @@ RECORD_FEATURES = (
     "days_since_first_record",
 )
 RECORD_LABELS = ("next_gap_days", "next_discount")
+# The ledger describes a game as it is today, so its facts have no place among what was known at a record.
+POINT_IN_TIME_FEATURES = tuple(name for name in RECORD_FEATURES if name not in _RECORD_GAME_FACTS)
 
 _SERIES_CALENDAR = ("month", "quarter", "is_holiday_season", *SEASONS)
 SERIES_FEATURES = (
@@ -111,7 +116,9 @@ _POOLED_OPTIONAL = ("days_since_last_sale", *_SALE_HISTORY, *_POOLED_GAME_FACTS)
 
 def _series_facts(records: DataFrame, hot: HotKeys, games: DataFrame) -> DataFrame:
     """Each series' statistics and its game's facts. Joined to each other first, they cost the records one join."""
-    stats = series.series_stats(records, hot).join(games.drop("game_title"), "app_id", "left")
+    listed = games.drop("game_title").withColumnRenamed("app_id", "_listed_id")
+    stats = series.series_stats(records, hot).withColumn("_listed_id", normalize_id(F.col("app_id")))
+    stats = stats.join(listed, "_listed_id", "left").drop("_listed_id")
     return stats.join(series.inter_sale_stats(records), list(SERIES), "left")
 
 
@@ -127,8 +134,9 @@ def _zero_filled(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
 def record_features(records: DataFrame, games: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """66 features per record, labelled with the gap to its series' next record and that record's discount.
 
-    ``games`` holds details with price summaries. Unknown sale history and game facts count as 0. Records
-    with any other value missing are dropped, which includes the first two and the last of every series.
+    ``games`` holds details with price summaries; an id such as ``570.0`` gets those of ``570``. Unknown sale history
+    and game facts count as 0. Records with any other value missing are dropped, which includes the first two and
+    the last of every series.
     """
     records = series.series_rows(records)
     timelines = _priced_timelines(records)
@@ -146,6 +154,35 @@ def record_features(records: DataFrame, games: DataFrame, as_of: date = AS_OF) -
     return _zero_filled(complete, _SALE_HISTORY + _RECORD_GAME_FACTS).select(*HISTORY_COLUMNS, *added, *RECORD_LABELS)
 
 
+def point_in_time_features(records: DataFrame) -> DataFrame:
+    """61 features per record that only its series up to that record decides, and the labels of ``record_features``.
+
+    Unknown sale history counts as 0. Records with any other feature missing are dropped; unlabelled ones stay.
+    """
+    records = series.series_rows(records)
+    timelines = _priced_timelines(records)
+    hot, day = timelines.hot, F.col("record_date")
+    game_start = F.min(F.min(day)).over(Window.partitionBy("app_id")).alias("_game_start")
+    timelines = series.with_last_sale(timelines.with_columns(series.gap_features(timelines.window)), point_in_time=True)
+    recent = timelines.attach(records.groupBy(*SERIES).agg(game_start)).finish().drop("_sale")
+
+    gap = F.when(is_discounted(), F.col("inter_sale_days").cast("double"))
+    sums = {"_n_gaps": gap.isNotNull().cast("double"), "_gaps": gap, "_squared_gaps": gap * gap}
+    described = series.point_in_time_stats(materialize(recent), hot, **sums)
+    n_gaps, gaps, squares = map(F.col, sums)
+    shares = {"price_q25": 0.25, "price_median": 0.5, "price_q75": 0.75}
+    rows = described.join(running_quantiles(records, hot, TIME_ORDER, "price", shares), list(TIME_ORDER)).withColumns(
+        {
+            **calendar_features(day, RECORD_CALENDAR),
+            "days_since_first_record": F.datediff(day, "_game_start"),
+            # Gaps are whole days, so this variance is exact.
+            "std_inter_sale_days": F.sqrt(F.try_divide(n_gaps * squares - gaps * gaps, n_gaps * (n_gaps - 1))),
+        }
+    )
+    known = list(dict.fromkeys(HISTORY_COLUMNS + POINT_IN_TIME_FEATURES))
+    return _zero_filled(rows, _SALE_HISTORY).select(*known, *RECORD_LABELS).dropna(subset=known)
+
+
 def _with_series_features(timelines: Timelines, facts: DataFrame) -> DataFrame:
     described = timelines.attach(facts).finish()
     rows = described.withColumns(

@@ -7,8 +7,9 @@ from saletide.columns import GAME, TIME_ORDER
 from saletide.functions.dates import parse_day
 from saletide.functions.text import normalize_id, parse_flag, tag_count
 from saletide.operators.ranking import first_per_key
-from saletide.operators.skew import PIECE, HotKeys
+from saletide.operators.skew import HotKeys
 from saletide.operators.timelines import number_within
+from saletide.workspace import materialize
 
 
 def game_details(ledger: DataFrame) -> DataFrame:
@@ -88,6 +89,6 @@ def established_titles(
 
 def game_histories(records: DataFrame, games: DataFrame) -> DataFrame:
     """The records of the given games, each game's numbered in time order as ``record_no``."""
-    hot = HotKeys.find(records, GAME)
-    chosen = hot.salt(records, "seq").join(hot.replicate(game_ids(games)), hot.partition, "left_semi").drop(PIECE)
-    return number_within(chosen.select(*records.columns), hot, TIME_ORDER, "record_no")
+    # Against a stored table, Spark broadcasts the games if they are few, and else splits a hot one's records itself.
+    chosen = materialize(records.join(materialize(game_ids(games)), "app_id", "left_semi").select(*records.columns))
+    return number_within(chosen, HotKeys.find(chosen, GAME), TIME_ORDER, "record_no")

@@ -69,12 +69,6 @@ def incomplete_rows(history: DataFrame) -> DataFrame:
     )
 
 
-def incomplete_share(history: DataFrame) -> DataFrame:
-    """One row with the number of incomplete rows and their share of the table."""
-    count = F.count_if(_is_incomplete())
-    return history.agg(count.alias("incomplete_rows"), F.try_divide(count, F.count("*")).alias("share"))
-
-
 def quality_checks(history: DataFrame, max_price: int = MAX_PRICE) -> DataFrame:
     """One row with the price ranges and the number of rows that fail each check."""
     price, regular_price = F.col("price"), F.col("regular_price")

@@ -1,5 +1,6 @@
 """Stacking tables, and forecasts as one row per sale or one row per game."""
 
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -31,8 +32,9 @@ def sales_to_wide(sales: DataFrame, keys: Sequence[str], values: Mapping[str, st
     )
 
 
-def sales_to_long(wide: DataFrame, keys: Sequence[str], values: Mapping[str, str], n_sales: int) -> DataFrame:
-    """Undo ``sales_to_wide``."""
+def sales_to_long(wide: DataFrame, keys: Sequence[str], values: Mapping[str, str]) -> DataFrame:
+    """Undo ``sales_to_wide``, for as many sales as the table has columns for."""
+    n_sales = sum(bool(re.fullmatch(r"sale_\d+_.+", name)) for name in wide.columns) // len(values)
     sales = [
         F.struct(
             F.lit(number).alias("sale_number"),

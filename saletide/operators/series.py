@@ -165,8 +165,11 @@ def gap_features(window: WindowSpec) -> dict[str, Column]:
     }
 
 
-def with_last_sale(timelines: Timelines) -> Timelines:
-    """As-of join of a series with its own sales: the last sale up to the record's day, and those before it."""
+def with_last_sale(timelines: Timelines, point_in_time: bool = False) -> Timelines:
+    """As-of join of a series with its own sales: the last sale up to the record's day, and those before it.
+
+    With ``point_in_time``, a sale of the same day that arrived after the record doesn't count.
+    """
 
     def at_earlier_sale(name: str, steps: int) -> Column:
         return F.expr(f"lag(if(_is_sale, {name}, null), {steps}) IGNORE NULLS").over(timelines.window)
@@ -176,7 +179,8 @@ def with_last_sale(timelines: Timelines) -> Timelines:
         **{f"sale_pct_lag{lag}": at_earlier_sale("sales_percentage", lag) for lag in SALE_LAGS},
     }
     up_to_day = timelines.partition.orderBy("record_date").rangeBetween(Window.unboundedPreceding, 0)
-    latest = F.max(F.when(F.col("_is_sale"), F.struct(*TIME_ORDER, "sales_percentage", *as_a_sale))).over(up_to_day)
+    known = timelines.window.rowsBetween(Window.unboundedPreceding, 0) if point_in_time else up_to_day
+    latest = F.max(F.when(F.col("_is_sale"), F.struct(*TIME_ORDER, "sales_percentage", *as_a_sale))).over(known)
     marked = timelines.with_columns({"_is_sale": is_discounted()}).with_columns(as_a_sale)
     return marked.with_columns({"_sale": latest}).with_columns(
         {
@@ -207,11 +211,11 @@ def next_sale_record_labels(records: DataFrame) -> DataFrame:
     return with_next_sale(series_timelines(records, HotKeys.find(records, SERIES))).finish().drop("_sale")
 
 
-def point_in_time_stats(records: DataFrame) -> DataFrame:
-    """The records with their series' price statistics as known at each, so that later ones change nothing."""
+def point_in_time_stats(records: DataFrame, hot: HotKeys, **sums: Column) -> DataFrame:
+    """The records with their series' price statistics, and further ``sums``, as known at each."""
     price = F.col("price")
     first_price = F.min(F.when(price.isNotNull(), F.struct(*TIME_ORDER, "price")))["price"]
-    timelines = Timelines.of(records, HotKeys.find(records, SERIES), TIME_ORDER)
+    timelines = Timelines.of(records, hot, TIME_ORDER)
     # Sums of distances from the first price combine across pieces, and are exactly 0 while the price is flat.
     moved = price - F.col("_first_price")
     sale_day = F.when(is_discounted(), F.col("record_date"))
@@ -225,12 +229,14 @@ def point_in_time_stats(records: DataFrame) -> DataFrame:
             "_sales": ("sum", as_flag(is_discounted())),
             "_first_sale": ("min", sale_day),
             "_last_sale": ("max", sale_day),
+            **{name: ("sum", value) for name, value in sums.items()},
         }
     )
     mean_move = F.try_divide("_moves", "_prices")
     variance = F.try_divide(F.col("_squares") - F.col("_moves") * mean_move, F.col("_prices") - 1)
     return so_far.select(
         *records.columns,
+        *sums,
         F.col("_low.price").alias("price_min"),
         F.col("_high").alias("price_max"),
         (F.col("_first_price") + mean_move).alias("price_mean"),

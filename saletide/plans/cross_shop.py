@@ -9,7 +9,7 @@ from saletide.workspace import materialize
 
 
 def _members(job: Job) -> DataFrame:
-    return panels.cross_shop_members(panels.shop_panel(job.records))
+    return panels.cross_shop_members(job.records)
 
 
 def _stationary_panel(job: Job) -> DataFrame:

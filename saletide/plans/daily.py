@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saletide.forecasting.daily_sales import game_states
 from saletide.operators import buckets, daily
+from saletide.operators.seasonality import monthly_sales
 from saletide.plans.job import Job
+from saletide.workspace import materialize
 
 
 def daily_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,10 +27,20 @@ def next_sale_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.next_sale_labels(job.price_spans(job.records))
 
 
-def daily_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily features and labels on which the two-stage and the bucket models train."""
+def daily_feature_table(spark: SparkSession, data_dir: str, point_in_time: bool = False) -> DataFrame:
+    """The daily features and labels on which the two-stage and the bucket models train.
+
+    With ``point_in_time``, no feature uses what became known after its day.
+    """
+    job = Job(spark, data_dir)
+    spans = daily.price_spans(job.records, job.settings.primary_shop, point_in_time)
+    return daily.daily_features(spans, point_in_time).drop("span_start")
+
+
+def sale_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which months of the year games go on sale, and how deep and long those sales are."""
     job = Job(spark, data_dir)
-    return daily.daily_features(job.price_spans(job.records)).drop("span_start")
+    return monthly_sales(materialize(job.price_spans(job.records).drop("game_title", "price", "regular_price")))
 
 
 def history_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,8 +61,8 @@ def rolling_sale_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' price statistics as they were known at each of its records."""
-    records = Job(spark, data_dir).series_records
-    return series.point_in_time_stats(records).drop(*records.drop("seq").columns)
+    records, hot = _records_and_hot_series(spark, data_dir)
+    return series.point_in_time_stats(records, hot).drop(*records.drop("seq").columns)
 
 
 def record_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,13 +77,23 @@ def record_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.record_features(job.records)
 
 
+def point_in_time_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write 61 features per record that don't look ahead, and 2 labels, as ``point_in_time_features``.
+
+    The stored rows are returned without their calendar features.
+    """
+    job = Job(spark, data_dir, output_dir)
+    stored = job.store(feature_tables.point_in_time_features(job.records), "point_in_time_features")
+    return stored.drop(*feature_tables.RECORD_CALENDAR)
+
+
 def series_feature_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Write the strictly cleaned history with 29 features per row as ``engineered_history``, and return it."""
     job = Job(spark, data_dir, output_dir)
     features = feature_tables.series_features(job.strict_history, job.game_details)
-    return job.store(features, "engineered_history", file_format)
+    return job.store_history(features, "engineered_history", file_format)
 
 
 def pooled_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from saletide.operators.quantiles import column_counts
 from saletide.operators.reshape import union_labelled
 from saletide.operators.timelines import with_positions
 from saletide.plans.job import Job
+from saletide.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +40,11 @@ def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def incomplete_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows with missing values and the columns concerned. Logs their number and share."""
     history = Job(spark, data_dir).history
-    count, share = profiling.incomplete_share(history).first()
-    log.info("%d rows are incomplete, %.2f%% of the table", count, 100 * (share or 0))
-    return profiling.incomplete_rows(history).select("seq", "app_id", "missing_count", "missing_columns")
+    rows = materialize(profiling.incomplete_rows(history).select("seq", "app_id", "missing_count", "missing_columns"))
+    # Counting Parquet rows reads no column.
+    count = rows.count()
+    log.info("%d rows are incomplete, %.2f%% of the table", count, 100 * count / max(1, history.count()))
+    return rows
 
 
 def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ WITH features AS (
     JOIN {{last_sale_asof}} USING (seq)
     JOIN {{series_price_stats}} USING (app_id, shop_id)
     LEFT JOIN {{inter_sale_stats}} USING (app_id, shop_id)
-    LEFT JOIN {{game_info_dimension}} USING (app_id)
-    LEFT JOIN {{game_price_summary}} USING (app_id)
+    LEFT JOIN {{game_info_dimension}} d ON d.app_id = regexp_replace(r.app_id, '\.0+$', '')
+    LEFT JOIN {{game_price_summary}} s ON s.app_id = d.app_id
 )
 SELECT * FROM features WHERE COLUMNS(*) IS NOT NULL

@@ -50,6 +50,10 @@ def _plausible(records: DataFrame) -> DataFrame:
     return records.where(F.col("sales_percentage").between(-100, 100))
 
 
+def _shop_records(records: DataFrame) -> DataFrame:
+    return _plausible(records).where(F.col("shop_id").isNotNull())
+
+
 def to_weeks(panel: DataFrame, carry: list[str], arrays: list[str]) -> DataFrame:
     """A panel as one row per member and week: the ``carry`` columns, ``week_end`` and an element of each array."""
     weeks = panel.select(*carry, "first_week", F.posexplode(F.arrays_zip(*arrays)).alias("_index", "_week"))
@@ -59,7 +63,7 @@ def to_weeks(panel: DataFrame, carry: list[str], arrays: list[str]) -> DataFrame
 def shop_panel(records: DataFrame) -> DataFrame:
     """Per game and shop: ``n_records`` and mean ``discount`` in each of the game's weeks, discounts carried forward."""
     game = Window.partitionBy("app_id")
-    shops = _observed_weeks(_plausible(records).where(F.col("shop_id").isNotNull()), *SERIES).withColumns(
+    shops = _observed_weeks(_shop_records(records), *SERIES).withColumns(
         {
             "first_week": F.min("own_first_week").over(game),
             "last_week": F.max("own_last_week").over(game),
@@ -77,14 +81,17 @@ def shop_panel(records: DataFrame) -> DataFrame:
     )
 
 
-def cross_shop_members(panel: DataFrame, min_shops: int = 3, min_records: int = 200, members: int = 3) -> DataFrame:
+def cross_shop_members(records: DataFrame, min_shops: int = 3, min_records: int = 200, members: int = 3) -> DataFrame:
     """The ``shop_panel`` rows of the shops whose discounts vary most, in the games with enough shops and records.
 
     If no game has enough, the one with the most records stands in, provided it has two shops.
     """
     is_rich = (F.col("n_shops") >= min_shops) & (F.col("game_records") >= min_records)
     most_records = F.min(F.struct(-F.col("game_records"), "app_id"))["app_id"]
-    any_rich, largest = panel.agg(F.bool_or(is_rich), most_records).first()
+    shops = _shop_records(records).groupBy(*SERIES).count()
+    games = shops.groupBy("app_id").agg(F.count("*").alias("n_shops"), F.sum("count").alias("game_records"))
+    any_rich, largest = games.agg(F.bool_or(is_rich), most_records).first()
+    panel = shop_panel(records)
     eligible = panel.where(is_rich if any_rich else (F.col("app_id") == F.lit(largest)) & (F.col("n_shops") >= 2))
     n_weeks = F.size("discount").cast("long")
     variance = or_zero(F.try_divide(squared_deviations(F.col("discount")), n_weeks - 1))

@@ -7,7 +7,7 @@ from saletide.forecasting.backtest import backtest
 from saletide.learning.spec import LABEL_MEAN, TreeSize
 from saletide.operators.metrics import window_metrics
 from saletide.operators.skew import MIN_HOT_ROWS_SETTING
-from saletide.plans.evaluation import backtest_models, game_date_split
+from saletide.plans.evaluation import backtest_models, game_date_split, point_in_time_backtest, tree_overfit_report
 from saletide.plans.job import Job
 from tests import by_hand
 from tests.compare import stated
@@ -54,3 +54,37 @@ def test_window_scores_of_a_group_that_is_ranked_in_pieces(spark, configure):
     rows = spark.createDataFrame(pd.DataFrame({"game": "1", "score": score, "is_positive": is_positive}))
     metrics = window_metrics(rows, ["game"], F.col("is_positive"), F.col("score"), {}, unbounded=True).first()
     assert metrics[2:] == pytest.approx(by_hand.window_scores(is_positive, score, 0.5))
+
+
+def test_a_deployment_on_one_day_learns_nothing_from_later_records(spark, tmp_path):
+    """Sales are 40 percent off up to the cutoff and 90 after it. The second game's would teach that, had it begun."""
+    rhythm = regular_sales("1", range(2020, 2026), 1)
+    cutoff = rhythm[35]["record_date"]
+    changes = [
+        change(row["record_date"], row["sales_percentage"] and (40 if row["record_date"] <= cutoff else 90), app_id)
+        for app_id, rows in (("1", rhythm), ("2", rhythm[40:]))
+        for row in rows
+    ]
+    size = TreeSize(trees=4, depth=3, rate=0.6, bins=16)
+    results = point_in_time_backtest(spark, write_market(tmp_path, changes), share=0.5, size=size).toPandas()
+    assert set(results.app_id) == {"1"} and set(results.cutoff_date) == {cutoff} and len(results) == 8
+    errors = results.set_index(["model_name", "target"])
+    for family in ("two_stage", "bucketed"):
+        n_train, n_test = (cutoff - rhythm[0]["record_date"]).days - 14, (rhythm[-2]["record_date"] - cutoff).days - 1
+        assert tuple(errors.loc[family, "discount"])[2:] == (n_train, n_test, 50, 50)
+        assert errors.mae[family, "days"] < errors.mean_mae[family, "days"]
+    assert tuple(errors.loc["baseline", "days"])[2:4] == (33, 36)
+
+
+def test_the_overfit_report_scores_both_sides_of_the_last_fold(spark, market_dir, tmp_path):
+    size = TreeSize(trees=6, depth=3, rate=0.5, bins=16)
+    report = tree_overfit_report(spark, market_dir, str(tmp_path), size).toPandas()
+    days = stated(market_dir, "daily_feature_table").to_pandas().dropna(subset="days_to_next_sale")
+    for row in report.itertuples():
+        *_, (earlier, later) = by_hand.folds(days[days.app_id == row.app_id].sort_values("grid_date")[row.target])
+        means = [(side - earlier.mean()).abs().mean() for side in (earlier, later)]
+        assert row[3:7] == pytest.approx((len(earlier), len(later), *means))
+    totals = report.drop(columns="app_id").groupby("target").sum()
+    assert (totals[["plain_train_mae", "regularised_train_mae"]].max(axis=1) < totals.mean_train_mae).all()
+    assert (totals.plain_train_mae != totals.regularised_train_mae).all()
+    assert set(pd.read_parquet(tmp_path / "skipped_games").app_id) == {"steady", "free"}

@@ -6,11 +6,12 @@ import pandas as pd
 import pytest
 
 from saletide.forecasting.ensemble import Stack
-from saletide.learning.spec import TreeSize
+from saletide.learning.spec import QUICK, TreeSize
 from saletide.operators.feature_tables import POOLED_CALENDAR, POOLED_FEATURES, POOLED_LABELS, RECORD_FEATURES
 from saletide.operators.reshape import sales_to_long
-from saletide.plans import evaluation, pooled_models
+from saletide.plans import deployment, evaluation, pooled_models
 from saletide.settings import AS_OF
+from saletide.sources.files import write_json
 from tests import by_hand
 from tests.compare import stated
 
@@ -28,7 +29,7 @@ def test_the_feature_lists_are_complete():
 
 
 def test_held_out_records_are_predicted_better_than_by_the_mean(spark, market_dir, table):
-    result = pooled_models.pooled_holdout_predictions(spark, market_dir).toPandas()
+    result = pooled_models.pooled_holdout_predictions(spark, market_dir, size=QUICK).toPandas()
     n_train = len(table) * 4 // 5
     assert set(result.seq) == set(table.seq.iloc[n_train:])
     for label, name in zip(POOLED_LABELS, ("days", "pct")):
@@ -65,7 +66,7 @@ def test_forecasts_follow_the_models_and_both_exports_agree(spark, market_dir, t
         for form in ("long", "wide")
     )
     values = {"days": "days_from_now", "date": "estimated_date", "pct": "predicted_pct"}
-    unpacked = sales_to_long(wide, ["app_id"], values, 3)
+    unpacked = sales_to_long(wide, ["app_id"], values)
     assert set(unpacked.collect()) == set(long.select(unpacked.columns).collect())
     assert long.count() == len(expected)
 
@@ -86,7 +87,7 @@ def test_both_strategies_are_tested_on_the_same_rows(spark, market_dir, table):
         assert list(rows.mae[rows.is_recommended]) == [rows.mae.min()]
 
 
-def test_the_leaderboard_ranks_the_stack_with_its_inputs(spark, market_dir, tmp_path):
+def test_the_leaderboard_ranks_the_stack_with_its_inputs_and_monitoring_agrees(spark, market_dir, tmp_path):
     result = pooled_models.stacked_ensemble_leaderboard(spark, market_dir, str(tmp_path), size=SIZE)
     board = result.toPandas().set_index("model_name")
     naive = stated(market_dir, "naive_forecast_leaderboard").drop(["mae_rank"]).to_pandas().set_index("model_name")
@@ -98,6 +99,15 @@ def test_the_leaderboard_ranks_the_stack_with_its_inputs(spark, market_dir, tmp_
     assert metadata["weights"] | {"ensemble": metadata["intercept"]} == board.weight.to_dict()
     assert metadata["train_size"] == by_hand.saved_models(tmp_path / "pooled_models")[None]["n_rows"]
 
+    months = deployment.monitor_model_drift(spark, market_dir, model_dir=str(tmp_path)).toPandas()
+    for column, model in (("trees_mae", "boosted_trees"), ("ensemble_mae", "ensemble"), ("train_mean_mae", "train_mean")):
+        assert np.average(months[column], weights=months.n_rows) == pytest.approx(board.mae[model])
+    assert ((months.recommended_model == "ensemble") == (months.ensemble_mae < 0.9 * months.trees_mae)).all()
+    assert (months.is_drift == (months.trees_mae > 35)).all() and months.month_start.is_unique
+    write_json(spark, str(tmp_path / "ensemble.json"), metadata | {"features": ["absent"]})
+    with pytest.raises(ValueError, match="Missing required columns: absent"):
+        deployment.monitor_model_drift(spark, market_dir, model_dir=str(tmp_path))
+
 
 def test_the_stack_is_a_ridge_regression_with_a_free_intercept(spark):
     chance = np.random.default_rng(3)

@@ -18,6 +18,7 @@ SPLITTING_JOBS = [
     "next_sale_record_labels",
     "numeric_summary",
     "persistence_window_metrics",
+    "point_in_time_feature_table",
     "point_in_time_price_stats",
     "record_durations_and_lows",
     "record_feature_table",
