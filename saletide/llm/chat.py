@@ -17,6 +17,7 @@ from itertools import batched, groupby
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from saletide.functions.arrays import bind
 from saletide.operators.skew import spread
@@ -165,6 +166,5 @@ def audit_chats(rendered: DataFrame) -> DataFrame:
         "formatted_chars",
     )
     ship_package(rendered.sparkSession)
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     in_order = spread(parts, "conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-    return in_order.mapInArrow(_digest_batches, schema)
+    return in_order.mapInArrow(_digest_batches, from_arrow_schema(_DIGEST_SCHEMA))

@@ -59,7 +59,7 @@ def entity_of(kind: str, match: Column) -> Column:
 
 
 def stride_to(place: Column, picks: Column, found: Column, gaps: Column) -> list[Column]:
-    """The ``number`` and ``length`` of the match ``picks[place]``, and the ``stride`` from the last pick's end to its own.
+    """The ``number`` and ``length`` of the match ``picks[place]``, and its end's ``stride`` beyond the last pick's.
 
     ``found`` are a pattern's matches, ``gaps`` the texts around them and ``picks`` ascending indices into ``found``.
     A running sum of the strides gives positions in code points, in time that is linear in the text.

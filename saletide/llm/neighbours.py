@@ -1,8 +1,9 @@
-"""Approximate nearest neighbours: multiprobe cross-polytope tables collect candidates, and exact distances rank them."""
+"""Approximate nearest neighbours: multiprobe cross-polytope tables collect candidates for exact reranking."""
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ _log = logging.getLogger(__name__)
 # Squared distances from dot products are off by far less than this share of the vectors' squared lengths.
 _ROUNDING = 1e-12
 _BUCKETS_AT_ONCE = 1 << 20
+_FINDS = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -52,11 +54,13 @@ def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
     return matrix
 
 
-def _with_buckets(rows: DataFrame, hashing: CrossPolytopeHash, probes: int) -> DataFrame:
-    step = max(1, _BUCKETS_AT_ONCE // (hashing.tables * probes))
+def _in_parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch[first : first + rows] for batch in batches for first in range(0, len(batch), rows))
+
 
-    def assign(batches):
-        for part in (batch[first : first + step] for batch in batches for first in range(0, len(batch), step)):
+def _with_buckets(rows: DataFrame, hashing: CrossPolytopeHash, probes: int) -> DataFrame:
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _in_parts(batches, max(1, _BUCKETS_AT_ONCE // (hashing.tables * probes))):
             buckets = hashing.probes(_matrix(part["vector"], hashing.dimension), probes)
             yield part.append_column("buckets", lists(buckets.ravel(), np.full(len(part), buckets[0].size)))
 
@@ -94,6 +98,14 @@ def _rank_tiles(batch: pa.RecordBatch, dimension: int, k: int) -> pa.RecordBatch
     return pa.record_batch({"query_id": query_ids[best], "vec_id": vec_ids[best], "score": scores[best]})
 
 
+def _nearest(finds: DataFrame, k: int) -> DataFrame:
+    """Each query's ``k`` nearest finds. Several tables find the same neighbour, whose finds share a dense rank."""
+    by_distance = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    best = finds.withColumn("rank", F.dense_rank().over(by_distance)).where(F.col("rank") <= k)
+    once = best.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    return once.select("query_id", F.row_number().over(by_distance).alias("rank"), "vec_id", "score")
+
+
 def _search(
     indexed: DataFrame, queries: DataFrame, hashing: CrossPolytopeHash, probes: int, k: int, tile_rows: int
 ) -> DataFrame:
@@ -123,25 +135,39 @@ def _search(
             .select(F.xxhash64("bucket", "column", "row").alias("tile"), "id", "vector", is_query)
         )
         rank_tiles = partial(_rank_tiles, dimension=hashing.dimension, k=k)
-        near = map_groups(tiled, "tile", rank_tiles, "query_id long, vec_id long, score double", order=["is_query"])
-        by_distance = Window.partitionBy("query_id").orderBy("score", "vec_id")
-        # Several tables find the same neighbour, whose finds share a dense rank.
-        best = near.withColumn("rank", F.dense_rank().over(by_distance)).where(F.col("rank") <= k)
-        once = best.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-        return materialize(once.select("query_id", F.row_number().over(by_distance).alias("rank"), "vec_id", "score"))
+        return materialize(_nearest(map_groups(tiled, "tile", rank_tiles, _FINDS, order=["is_query"]), k))
+
+
+def _brute_force(indexed: DataFrame, sample: DataFrame, dimension: int, k: int, tile_rows: int) -> DataFrame:
+    """The true neighbours of a bounded sample of queries, which is sent to every block of the vectors."""
+
+    def as_tile(rows: DataFrame, asks: bool) -> DataFrame:
+        precise = F.col("vector").cast("array<double>")
+        return rows.select(F.lit(0).alias("tile"), "id", precise, F.lit(asks).alias("is_query"))
+
+    asked = as_tile(sample, True).toArrow()
+
+    def rank_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _in_parts(batches, tile_rows):
+            tile = pa.concat_batches([block, *asked.cast(block.schema).to_batches()])
+            yield _rank_tiles(tile, dimension, k)
+
+    ship_package(indexed.sparkSession)
+    return _nearest(as_tile(indexed, False).mapInArrow(rank_blocks, _FINDS), k)
 
 
 def _tuned_probes(
-    truth: DataFrame, indexed: DataFrame, sample: DataFrame, hashing: CrossPolytopeHash, recall: float
+    indexed: DataFrame, sample: DataFrame, hashing: CrossPolytopeHash, k: int, options: IndexOptions
 ) -> int:
     """The probes per table that find enough of the sampled queries' true neighbours, which are ``k`` each at most."""
-    asked = truth.join(sample.toDF("query_id", "query"), "query_id")
-    pairs = indexed.toDF("vec_id", "neighbour").join(F.broadcast(asked), "vec_id").dropDuplicates(["query_id", "vec_id"])
+    truth = materialize(_brute_force(indexed, sample, hashing.dimension, k, options.tile_rows))
+    asked = F.broadcast(truth.join(sample.toDF("query_id", "query"), "query_id"))
+    pairs = indexed.toDF("vec_id", "neighbour").join(asked, "vec_id").dropDuplicates(["query_id", "vec_id"])
     pairs = pairs.select("query", "neighbour").toArrow()
     if not len(pairs):
         return 1
     queries, neighbours = (_matrix(column.combine_chunks(), hashing.dimension) for column in pairs.columns)
-    probes, reached = hashing.probes_for_recall(queries, neighbours, recall)
+    probes, reached = hashing.probes_for_recall(queries, neighbours, options.recall)
     _log.info("Probing %d of %d buckets per table gives a recall of %.3f", probes, 2**hashing.bits, reached)
     return probes
 
@@ -149,11 +175,11 @@ def _tuned_probes(
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 10, options: IndexOptions = IndexOptions()
 ) -> DataFrame:
-    """Each query's ``k`` nearest vectors found: ``query_id``, ``rank`` from 1, ``vec_id`` and the distance as ``score``.
+    """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and the distance as ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. Distances are Euclidean, in double
     precision, and ties go to the smaller id. A query never finds its own id. One whose buckets hold fewer than
-    ``k`` others is searched against all vectors, so it gets fewer only if there are no more.
+    ``k`` others probes ever more of them, so it gets fewer only if there are no more.
 
     Rows take no part if their id is null, or their vector is null, empty or zero or has a null or non-finite
     component. Shorter vectors are filled up with zeros. A repeated row counts once, and of several vectors under
@@ -168,13 +194,13 @@ def nearest_neighbours(
         dimension = indexed.unionByName(asking).agg(F.max(F.size("vector"))).first()[0] or 1
         bits = max(1, (indexed.count() // options.bucket_rows).bit_length() - 1)
         hashing = CrossPolytopeHash(dimension, bits, options.tables, options.seed)
-        search = partial(_search, indexed, k=k, tile_rows=options.tile_rows)
-        search_all = partial(search, hashing=CrossPolytopeHash(dimension, bits=0, tables=1), probes=1)
-
         sample = store(asking.orderBy(F.xxhash64(F.lit(options.seed), "id"), "vector").limit(options.tuning_queries))
-        found = search(asking, hashing, _tuned_probes(search_all(sample), indexed, sample, hashing, options.recall))
-        answered = found.where(F.col("rank") == k).select("query_id")
-        unanswered = store(asking.join(answered.toDF("id"), "id", "left_anti"))
-        if unanswered.isEmpty():
-            return found
-        return found.join(answered, "query_id", "left_semi").unionByName(search_all(unanswered))
+        probes, answers = _tuned_probes(indexed, sample, hashing, k, options), []
+        while True:
+            found = _search(indexed, asking, hashing, probes, k, options.tile_rows)
+            answered = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+            asking = store(asking.join(answered, "id", "left_anti"))
+            if probes >= 2**bits or asking.isEmpty():
+                return reduce(DataFrame.unionByName, answers, found)
+            answers.append(found.join(answered.toDF("query_id"), "query_id", "left_semi"))
+            probes *= 8

@@ -108,7 +108,8 @@ def _shared_pieces(texts: DataFrame, length: int, reach: int) -> DataFrame:
         pieces = store(map_texts(texts, partial(_cut_pieces, length=length, reach=reach), schema))
         visits = pieces.groupBy("bucket").agg(F.sum(1 + F.col("periodic").cast("int")).alias("visits"))
         shared = pieces.join(store(visits.where(F.col("visits") > 1)), "bucket", "left_semi")
-        return materialize(shared.groupBy(KEY).agg(F.collect_set(F.struct("start", "suffixes", "bucket")).alias("pieces")))
+        listed = F.collect_set(F.struct("start", "suffixes", "bucket"))
+        return materialize(shared.groupBy(KEY).agg(listed.alias("pieces")))
 
 
 def _repeated_runs(texts: DataFrame, length: int, reaches: list[int], max_suffixes: int) -> DataFrame:
@@ -132,7 +133,8 @@ def _repeated_runs(texts: DataFrame, length: int, reaches: list[int], max_suffix
             crowded = store(pieces.join(oversized, "bucket", "left_semi").select(KEY, "text"))
             runs = runs.unionByName(_repeated_runs(crowded, length, finer, max_suffixes))
 
-        placed = uses.select(KEY, "piece", F.col("start").alias("offset")).join(runs.withColumnRenamed(KEY, "piece"), "piece")
+        offsets = uses.select(KEY, "piece", F.col("start").alias("offset"))
+        placed = offsets.join(runs.withColumnRenamed(KEY, "piece"), "piece")
         return materialize(placed.select(KEY, (F.col("offset") + F.col("start")).alias("start"), "suffixes"))
 
 

@@ -58,8 +58,8 @@ def _mentions_of(identifier: Identifier, context_terms: int) -> Column:
     """A text's valid matches of one kind, each with its entity and the terms around it."""
     text = F.col("text")
 
-    def describe(found: Column, picks: Column, gaps: Column) -> Column:
-        def mention(number: Column, place: Column) -> Column:
+    def describe(found: Column, picks: Column) -> Column:
+        def mention(gaps: Column, number: Column, place: Column) -> Column:
             sides = (F.reverse(matches(gaps[number], TERM)), matches(gaps[number + 1], TERM))
             return F.struct(
                 F.lit(identifier.kind).alias("kind"),
@@ -68,12 +68,12 @@ def _mentions_of(identifier: Identifier, context_terms: int) -> Column:
                 _term_ids(F.concat(*[F.slice(side, 1, context_terms) for side in sides])).alias("context"),
             )
 
-        return F.transform(picks, mention)
+        around = F.split(text, identifier.pattern)
+        return bind(around, lambda gaps: F.transform(picks, lambda number, place: mention(gaps, number, place)))
 
     def validate(found: Column) -> Column:
         valid = F.array_compact(F.transform(found, lambda match, number: F.when(identifier.is_valid(match), number)))
-        around = F.split(text, identifier.pattern)
-        return bind(valid, lambda picks: F.when(F.size(picks) > 0, bind(around, lambda gaps: describe(found, picks, gaps))))
+        return bind(valid, lambda picks: F.when(F.size(picks) > 0, describe(found, picks)))
 
     return bind(matches(text, identifier.pattern), validate)
 
@@ -90,7 +90,9 @@ def _disclosing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosureP
     with temporary_tables() as store:
         nearby = mentions.select("entity", "kind", KEY, "copies", F.explode("context").alias("term")).distinct()
         per_text = nearby.groupBy("entity", "kind", "term", f"{KEY}.version").agg(F.sum("copies").alias("copies"))
-        together = per_text.groupBy("entity", "kind", "term").agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
+        together = per_text.groupBy("entity", "kind", "term").agg(
+            F.sum("copies").alias("n_both"), F.count("*").alias("n_texts")
+        )
         pairs = store(together.where(F.col("n_texts") >= policy.min_texts))
         mentioning = mentions.select("entity", KEY, "copies").distinct()
         entities = store(mentioning.groupBy("entity").agg(F.sum("copies").alias("n_entity")))
@@ -115,7 +117,8 @@ def _term_uses(texts: DataFrame, disclosing: DataFrame, max_broadcast_rows: int)
     """A row per use of a disclosing term anywhere in the corpus, described like a mention."""
     numbered = texts.select(KEY, matches(F.col("text"), TERM).alias("terms"))
     uses = numbered.select(KEY, F.posexplode_outer("terms").alias("number", "term"))
-    hits = uses.withColumn("term", _term_id(F.col("term"))).join(broadcast_if_few(disclosing, max_broadcast_rows), "term")
+    wanted = broadcast_if_few(disclosing, max_broadcast_rows)
+    hits = uses.withColumn("term", _term_id(F.col("term"))).join(wanted, "term")
     picked = hits.groupBy(KEY).agg(F.array_sort(F.collect_set(F.struct("number", "replacement"))).alias("hits"))
     cut_up = texts.join(materialize(picked).hint("shuffle_hash"), KEY).select(
         KEY,
@@ -138,12 +141,13 @@ def _spans(found: DataFrame) -> DataFrame:
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     placed = found.repartition(KEY).withColumns({"end": end, "rank": rank})
     earlier = Window.partitionBy(KEY).orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    span = F.struct("start", "rank", "end", "kind", "covered", "replacement")
     return (
         placed.withColumn("start", F.col("end") - F.col("length"))
         .withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
         .where((F.col("kind") != TERM_KIND) | (F.col("end") > F.col("covered")))
         .groupBy(KEY)
-        .agg(F.array_sort(F.collect_list(F.struct("start", "rank", "end", "kind", "covered", "replacement"))).alias("spans"))
+        .agg(F.array_sort(F.collect_list(span)).alias("spans"))
     )
 
 
@@ -152,15 +156,18 @@ def _rewritten(spans: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
             return F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
 
-        visible = F.filter(spans, lambda span: span["end"] > span["covered"])
-        pieces = F.transform(visible, lambda span: F.concat(between(span["covered"], span["start"]), span["replacement"]))
+        def up_to_end(span: Column) -> Column:
+            return F.concat(between(span["covered"], span["start"]), span["replacement"])
+
+        pieces = F.transform(F.filter(spans, lambda span: span["end"] > span["covered"]), up_to_end)
         return F.concat(F.array_join(pieces, ""), between(F.array_max(spans["end"]), F.size(characters)))
 
     return bind(F.split("text", ""), rewrite)
 
 
 def _by_kind(spans: Column) -> Column:
-    ranked = F.transform(spans, lambda span: F.struct(*[span[name].alias(name) for name in ("rank", "kind", "start", "end")]))
+    fields = ("rank", "kind", "start", "end")
+    ranked = F.transform(spans, lambda span: F.struct(*[span[name].alias(name) for name in fields]))
     return F.transform(F.array_sort(ranked), lambda span: span.dropFields("rank"))
 
 

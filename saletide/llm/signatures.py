@@ -147,7 +147,8 @@ def confirm_links(batch: pa.RecordBatch, rule: Similarity) -> pa.RecordBatch:
 
     def root(label: int) -> int:
         while label in parent:
-            parent[label] = label = parent.get(parent[label], parent[label])
+            parent[label] = parent.get(parent[label], parent[label])
+            label = parent[label]
         return label
 
     for node, partners in zip(nodes, batch["partners"].to_pylist()):

@@ -73,7 +73,7 @@ Voter = Lexicon | Pattern
 
 # Common abusive words by theme and language, and the forms that abuse tends to take.
 GENERAL_VOTERS: tuple[Voter, ...] = (
-    Lexicon("stupidity", "idiot idiots idiotic moron morons moronic stupid imbecile cretin dumb dumbass brainless".split()),
+    Lexicon("stupidity", "idiot idiots idiotic moron morons moronic stupid imbecile cretin dumb dumbass".split()),
     Lexicon("contempt", "loser losers pathetic worthless clown clowns jerk coward lowlife freak creep".split()),
     Lexicon("disgust", "disgusting scum scumbag trash filth vile vermin repulsive revolting".split()),
     Lexicon("profanity", "fuck fuck* shit shitty bullshit asshole assholes bitch bitches bastard bastards".split()),

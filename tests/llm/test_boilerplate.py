@@ -22,7 +22,8 @@ def test_odd_rows_have_defined_results(spark):
     clashing = {name: F.lit("extra") for name in ("key", "site", "line", "lines", "number", "n_lines")}
     cleaned = drop_boilerplate(documents(spark, rows).withColumns(clashing), max_ratio=0.3).collect()
     expected = [(1, None, 0), (2, "", 0), (3, "", 1), (4, "\nown\nown\nown\n", 7), (None, "nameless", 2)]
-    expected += [(5, long_text.replace("Menu\n", ""), 60_000), (6, "first", 2), (6, "second", 2), *[(7, "twice", 2)] * 2]
+    expected += [(5, long_text.replace("Menu\n", ""), 60_000), (6, "first", 2), (6, "second", 2)]
+    expected += [(7, "twice", 2)] * 2
     assert sorted(((row.doc_id, row.text, row.n_lines) for row in cleaned), key=str) == sorted(expected, key=str)
     assert {(row.key, row.site, row.line) for row in cleaned} == {("extra",) * 3}
 

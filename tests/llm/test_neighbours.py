@@ -60,3 +60,10 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_an_empty_table_has_no_neighbours(spark):
     assert nearest_neighbours(table(spark, [], VECTORS), table(spark, [], VECTORS)).collect() == []
+
+
+def test_a_query_in_empty_space_probes_until_it_has_its_neighbours(spark):
+    crowd = np.array([1.0, 0, 0, 0]) + np.random.default_rng(2).normal(0, 0.01, (200, 4))
+    rows = table(spark, enumerate([*crowd.tolist(), [-1.0, 0, 0, 0]]), VECTORS)
+    found = answers(nearest_neighbours(rows, rows, options=IndexOptions(bucket_rows=16)))
+    assert [len(found[query]) for query in range(201)] == [10] * 201

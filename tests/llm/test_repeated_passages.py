@@ -59,8 +59,8 @@ def test_odd_rows_have_defined_results(spark):
     rng = random.Random(1)
     just_enough, too_short, split, twice = ("".join(rng.choices("abcdef", k=size)) for size in (400, 399, 500, 450))
     texts = [None, "", "x" * 400, "y" * 401, "uv" * 201, "z" * 50_000, prose(rng, 15) * 5, f"{twice}-{twice}"]
-    texts += [f"é{just_enough}é", f"©{just_enough}è", f"1{too_short}2", f"3{too_short}4", split[:250], split[250:], split]
-    texts += [f"{prose(rng, 40_000)} {just_enough}"]
+    texts += [f"é{just_enough}é", f"©{just_enough}è", f"1{too_short}2", f"3{too_short}4"]
+    texts += [split[:250], split[250:], split, f"{prose(rng, 40_000)} {just_enough}"]
     rows = [*enumerate(texts), (None, twice), (0, prose(rng, 100)), *[(99, prose(rng, 100))] * 2]
     clashing = {name: F.lit("extra") for name in ("key", "start", "bucket", "piece", "kept_bytes")}
     assert_same_removal(documents(spark, rows).coalesce(1).withColumns(clashing), [row[1] for row in rows], 400)

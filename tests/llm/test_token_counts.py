@@ -24,7 +24,8 @@ def whole_text_counts(path, texts):
 @pytest.mark.parametrize("name", ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_counts_equal_those_of_whole_texts(spark, name):
     rng = random.Random(0)
-    pieces = [*"    \n\t\r▁ 　​\x85\x00.'é語😀1", "the", "ing", "'s", "<s>", "</s>", "<|endoftext|>"]
+    pieces = [*"    \n\t\r▁\u00a0\u3000\u200b\x85\x00.'é語😀1"]
+    pieces += ["the", "ing", "'s", "<s>", "</s>", "<|endoftext|>"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 30))) for _ in range(3000)]
     texts += [prose(rng, 30_000), "語" * 5000, " " * 1000]
     counted = count_tokens(documents(spark, enumerate(texts)), tokenizer_path(name), batch_bytes=4000)
