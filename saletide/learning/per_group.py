@@ -110,7 +110,7 @@ def score_per_group(
 
 
 def _fit_and_score_spread(
-    rows: DataFrame, keys: Sequence[str], spec: ModelSpec, carry: Sequence[str], oversized: HotKeys, every_row: bool = False
+    rows: DataFrame, keys: Sequence[str], spec: ModelSpec, carry: Sequence[str], oversized: HotKeys, every_row: bool
 ) -> DataFrame:
     """``fit_and_score_per_group`` without gathering any group in a task."""
     is_training = F.col("is_training")
@@ -191,4 +191,4 @@ def cross_validate_per_group(
     if not oversized:
         return validated
     large = materialize(folds(oversized.hot_rows(rows)))
-    return validated.unionByName(_fit_and_score_spread(large, fold, fold_spec, carry, oversized))
+    return validated.unionByName(_fit_and_score_spread(large, fold, fold_spec, carry, oversized, every_row=False))

@@ -44,7 +44,7 @@ class _ClusterRows:
         self.own_checkpoints: list[str] = []
 
     def _reduce(self, pairs: RDD, groups_per_key: int = 1) -> RDD:
-        return pairs.reduceByKey(add, min(len(self.models) * groups_per_key, self.spark.sparkContext.defaultParallelism))
+        return pairs.reduceByKey(add, min(len(self.models) * groups_per_key, pairs.context.defaultParallelism))
 
     def _release(self, checkpoints_kept: int) -> None:
         while self.outdated:

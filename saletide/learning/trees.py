@@ -206,7 +206,9 @@ def _real_nodes(trees: Trees, edges: np.ndarray) -> dict:
     }
 
 
-def model_record(summary: Summary, label: int, edges: np.ndarray, trees: Trees, gain: np.ndarray, removed: float) -> dict:
+def model_record(
+    summary: Summary, label: int, edges: np.ndarray, trees: Trees, gain: np.ndarray, removed: float
+) -> dict:
     """One model in the layout of the model table."""
     error = summary.squared_error[label]
     return {

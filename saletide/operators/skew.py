@@ -65,7 +65,8 @@ class HotKeys:
         return self.groups is not None
 
     def _joined(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.withColumn("_hash", key_hash(self.keys)).join(self.hint_small(self.groups), "_hash", how).drop("_hash")
+        hashed = rows.withColumn("_hash", key_hash(self.keys))
+        return hashed.join(self.hint_small(self.groups), "_hash", how).drop("_hash")
 
     def hot_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of the hot groups, of which there have to be some."""

@@ -20,7 +20,7 @@ from saletide.workspace import materialize
 log = logging.getLogger(__name__)
 
 # With a null marker that no text contains, a quoted empty field reads as empty text and a bare one as null.
-CSV_READING = {"header": True, "escape": '"', "multiLine": True, "nullValue": "￿"}
+CSV_READING = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\uffff"}
 
 
 @dataclass(frozen=True)

@@ -114,5 +114,6 @@ def test_the_export_is_sorted_and_a_rerun_appends_nothing(spark, sample_dir, tmp
 
 
 def test_the_last_value_of_a_repeated_key_counts(spark):
-    lookups = parsed(spark, {"history_body": '[{"time":"2024-01-01","amount":1},{"time":"2024-01-02","amount":2,"amount":3}]'})
+    body = '[{"time":"2024-01-01","amount":1},{"time":"2024-01-02","amount":2,"amount":3}]'
+    lookups = parsed(spark, {"history_body": body})
     assert [row.price for row in collection.price_records(lookups).collect()] == [1, 3]

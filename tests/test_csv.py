@@ -141,11 +141,13 @@ def test_an_exported_history_gives_the_same_episodes(spark, sample_dir, tmp_path
 
 
 def test_a_cleaned_csv_cleans_to_itself(spark, tmp_path):
-    changes = [change("2024-01-01", game_title=AWKWARD_TITLE, shop_name="", shop_id=None, price=1e-7), change("2024-01-02")]
+    awkward = change("2024-01-01", game_title=AWKWARD_TITLE, shop_name="", shop_id=None, price=1e-7)
+    changes = [awkward, change("2024-01-02")]
     once = clean_basic_history(spark, write_market(tmp_path, [change(None), *changes]), str(tmp_path / "a"), "csv")
     twice = clean_basic_history(spark, str(tmp_path / "a/cleaned_history.csv"), str(tmp_path / "b"), "csv")
     expected = [{"seq": seq, **row} for seq, row in enumerate(changes, start=2)]
-    assert [row.asDict() for row in sorted(once.collect())] == [row.asDict() for row in sorted(twice.collect())] == expected
+    for result in (once, twice):
+        assert [row.asDict() for row in sorted(result.collect())] == expected
 
 
 def test_any_text_survives_the_ledgers_round_trip(spark, tmp_path):
@@ -157,7 +159,8 @@ def test_any_text_survives_the_ledgers_round_trip(spark, tmp_path):
     once = reload_ledger_csv(spark, str(tmp_path), str(tmp_path / "with space"))
     twice = reload_ledger_csv(spark, str(tmp_path / "with space"))
     expected = [row | {"release_date": date(2018, 6, 1)} for row in rows]
-    assert [row.asDict() for row in sorted(once.collect())] == [row.asDict() for row in sorted(twice.collect())] == expected
+    for result in (once, twice):
+        assert [row.asDict() for row in sorted(result.collect())] == expected
 
 
 def test_files_are_read_by_their_own_headers_and_malformed_records_set_aside(spark, tmp_path):

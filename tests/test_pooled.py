@@ -100,8 +100,8 @@ def test_the_leaderboard_ranks_the_stack_with_its_inputs_and_monitoring_agrees(s
     assert metadata["train_size"] == by_hand.saved_models(tmp_path / "pooled_models")[None]["n_rows"]
 
     months = deployment.monitor_model_drift(spark, market_dir, model_dir=str(tmp_path)).toPandas()
-    for column, model in (("trees_mae", "boosted_trees"), ("ensemble_mae", "ensemble"), ("train_mean_mae", "train_mean")):
-        assert np.average(months[column], weights=months.n_rows) == pytest.approx(board.mae[model])
+    for name, model in (("trees", "boosted_trees"), ("ensemble", "ensemble"), ("train_mean", "train_mean")):
+        assert np.average(months[f"{name}_mae"], weights=months.n_rows) == pytest.approx(board.mae[model])
     assert ((months.recommended_model == "ensemble") == (months.ensemble_mae < 0.9 * months.trees_mae)).all()
     assert (months.is_drift == (months.trees_mae > 35)).all() and months.month_start.is_unique
     write_json(spark, str(tmp_path / "ensemble.json"), metadata | {"features": ["absent"]})

@@ -10,7 +10,8 @@ from tests.market import change, write_market
 
 # Prices 20, 10, 20, 15, 5 and 20, with gaps of 10, 4, 2, 0 and 14 days. The ledger lists the game as "1.0" too.
 SERIES = [
-    change(f"2024-01-{day:02}", discount, "1.0") for day, discount in ((1, 0), (11, 50), (15, 0), (17, 25), (17, 75), (31, 0))
+    change(f"2024-01-{day:02}", discount, "1.0")
+    for day, discount in ((1, 0), (11, 50), (15, 0), (17, 25), (17, 75), (31, 0))
 ]
 
 
@@ -53,7 +54,8 @@ def test_point_in_time_features_know_only_the_past(spark, data_dir, tmp_path):
     rows = by_seq(features.point_in_time_feature_table(spark, data_dir))
     assert set(rows) == {3, 4, 5, 6}
     assert_has(rows[3], price_min=10, price_q25=15, price_median=20, days_since_historical_low=4, inter_sale_days=0)
-    assert_has(rows[4], price_q25=13.75, last_sale_pct=25, sale_pct_lag1=50, avg_inter_sale_days=6, std_inter_sale_days=0)
+    assert_has(rows[4], price_q25=13.75, last_sale_pct=25, sale_pct_lag1=50, avg_inter_sale_days=6)
+    assert_has(rows[4], std_inter_sale_days=0, price_min=10, price_position=5 / 10.01)
     assert_has(rows[6], price_std=stdev([20, 10, 20, 15, 5, 20]), std_inter_sale_days=18**0.5, next_gap_days=None)
     later = [change("2024-02-01", 95, "1.0"), change("2024-03-01", 0, "1.0", regular_price=60.0)]
     longer = by_seq(features.point_in_time_feature_table(spark, write_market(tmp_path, SERIES + later)))
