@@ -48,7 +48,7 @@ class Similarity:
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's sorted, distinct shingle hashes."""
     vocabulary, codes, owners = split_words(pc.ascii_lower(texts))
-    spellings = vocabulary.cast(pa.large_binary()).to_pylist()
+    spellings = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     # Zeros after each text fill up the single shingle of one that has too few words.
     padded = np.zeros(len(codes) + width * len(texts), np.uint64)
