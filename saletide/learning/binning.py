@@ -39,16 +39,20 @@ class ValueCounts:
         return ValueCounts.of(tops, counts, max(self.dropped_bits, other.dropped_bits))
 
     def edges(self, n_bins: int) -> np.ndarray:
-        """The upper edges of all bins but the last. Every value has its own bin if there are enough.
+        """The edges between bins, each halfway between two values. Every value has its own bin if there are enough.
 
-        Otherwise the lowest and the highest have, and the other bins are dealt half by rows and half by values,
-        so that one frequent value doesn't use them up.
+        Otherwise the bins take equally many rows, where a frequent value counts as one binful so that it doesn't
+        use them up. Two further edges set the lowest and the highest value apart.
         """
-        if len(self.tops) <= n_bins:
-            return self.tops[:-1]
-        reached = np.cumsum(self.counts / self.counts.sum() + 1 / len(self.tops)) / 2
-        between = reached[:-2].searchsorted(np.arange(1, n_bins - 2) / (n_bins - 2))
-        return self.tops[sorted({0, *between.tolist(), len(self.tops) - 2})]
+        below = np.arange(len(self.tops) - 1)
+        if len(self.tops) > n_bins:
+            bins_left = np.arange(n_bins, 0, -1)
+            binful = (np.sort(self.counts).cumsum()[::-1][:n_bins] / bins_left).min()
+            filled = np.minimum(self.counts[:-2], binful).cumsum().searchsorted(bins_left[1:] * binful * (1 - 1e-9))
+            below = np.array(sorted({0, *filled.tolist(), below[-1]}))
+        lower, upper = self.tops[below], self.tops[below + 1]
+        halfway = lower / 2 + upper / 2
+        return np.where(halfway < upper, halfway, lower)
 
 
 @dataclass(frozen=True)
@@ -78,7 +82,7 @@ class Summary:
 
     def bin_edges(self, n_bins: int) -> np.ndarray:
         """Each feature's upper bin edges; infinite for its last bin and for those that it doesn't need."""
-        edges = np.full((len(self.features), n_bins), np.inf, np.float32)
+        edges = np.full((len(self.features), n_bins + 2), np.inf, np.float32)
         for row, values in zip(edges, self.features):
             own = values.edges(n_bins)
             row[: len(own)] = own

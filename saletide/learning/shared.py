@@ -21,7 +21,7 @@ from saletide.learning.binning import Summary
 from saletide.learning.blocks import as_blocks, matrix, rows_by_key
 from saletide.learning.means import fit_means, mean_predictions
 from saletide.learning.spec import ModelSpec, TreeSize
-from saletide.learning.trees import BinnedRows, Predictor, Splits, Trees, best_splits, boost, model_record
+from saletide.learning.trees import BinnedRows, Predictor, Splits, Trees, best_splits, boost, cell_offsets, model_record
 from saletide.sources.files import hadoop_path
 from saletide.workspace import shared_folder, ship_package
 
@@ -36,9 +36,10 @@ _NODES_PER_REDUCER = 8
 class _ClusterRows:
     """``TrainingRows`` in cached blocks all over the cluster. Its models run through keys, then labels."""
 
-    def __init__(self, spark: SparkSession, blocks: RDD, keys: Sequence[tuple], n_labels: int, size: TreeSize):
+    def __init__(self, spark: SparkSession, blocks: RDD, edges: dict[tuple, np.ndarray], n_labels: int, size: TreeSize):
         self.spark, self.size, self.tree = spark, size, 0
-        self.models = {key: slice(index * n_labels, (index + 1) * n_labels) for index, key in enumerate(keys)}
+        self.models = {key: slice(index * n_labels, (index + 1) * n_labels) for index, key in enumerate(edges)}
+        self.offsets = {key: cell_offsets(own) for key, own in edges.items()}
         self.blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self.outdated: list[RDD] = []
         self.own_checkpoints: list[str] = []
@@ -54,21 +55,24 @@ class _ClusterRows:
             file_system.delete(location, True)
 
     def splits(self, growing: Trees, level: int) -> Splits:
-        models, size, tree, firsts = self.models, self.size, self.tree, range(0, 2**level, _NODES_PER_REDUCER)
+        models, offsets, size, tree = self.models, self.offsets, self.size, self.tree
+        firsts = range(0, 2**level, _NODES_PER_REDUCER)
 
-        def histograms(block: tuple[tuple, BinnedRows]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
-            own = models[block[0]]
-            counted = block[1].histograms(growing[own], level)
-            return (((own.start, first), counted[:, :, first : first + _NODES_PER_REDUCER]) for first in firsts)
+        def histograms(block: tuple[tuple, BinnedRows]) -> Iterator[tuple[tuple, np.ndarray]]:
+            key, rows = block
+            counted = rows.histograms(growing[models[key]], level)
+            return (((key, first), counted[:, :, first : first + _NODES_PER_REDUCER]) for first in firsts)
 
-        totals = self._reduce(self.blocks.flatMap(histograms), len(firsts))
-        by_key = defaultdict(list)
-        for (model, _), found in sorted(totals.mapValues(lambda total: best_splits(total, size, tree)).collect()):
-            by_key[model].append(found)
+        def choose(total: tuple[tuple, np.ndarray]) -> tuple[tuple, Splits]:
+            (key, first), counted = total
+            return (key, first), best_splits(counted, offsets[key], size, tree)
+
+        found = self._reduce(self.blocks.flatMap(histograms), len(firsts)).map(choose).collectAsMap()
         if level == 0 and self.blocks.isCheckpointed():
             self.own_checkpoints.append(self.blocks.getCheckpointFile())
         self._release(checkpoints_kept=1)
-        return Splits(*[np.block([[part[field] for part in parts] for parts in by_key.values()]) for field in range(5)])
+        grids = ([[getattr(found[key, first], name) for first in firsts] for key in models] for name in Splits._fields)
+        return Splits(*map(np.block, grids))
 
     def subtract(self, grown: Trees) -> None:
         models = self.models
@@ -100,17 +104,16 @@ def _boost_labels(
     """Fit the labels that share a size. Yields key, label and model."""
     labels = spec.labels_by_size[size]
     starts = summaries.mapValues(lambda own: (replace(own, features=[]), own.bin_edges(size.bins))).collectAsMap()
+    moments, edges = ({key: start[part] for key, start in starts.items()} for part in (0, 1))
 
     def bin_rows(block: tuple[tuple, list[np.ndarray]]) -> tuple[tuple, BinnedRows]:
         key, (features, targets) = block
-        summary, edges = starts[key]
-        return key, BinnedRows(features, targets[labels], edges, summary.mean[labels], size)
+        return key, BinnedRows(features, targets[labels], edges[key], moments[key].mean[labels], size)
 
     models = [(key, label) for key in starts for label in labels]
-    with closing(_ClusterRows(spark, blocks.map(bin_rows), list(starts), len(labels), size)) as rows:
+    with closing(_ClusterRows(spark, blocks.map(bin_rows), edges, len(labels), size)) as rows:
         for (key, label), grown in zip(models, boost(rows, len(models), len(spec.features), size)):
-            summary, edges = starts[key]
-            yield key, spec.labels[label], model_record(summary, label, edges, *grown)
+            yield key, spec.labels[label], model_record(moments[key], label, edges[key], *grown)
 
 
 def fit_shared(rows: DataFrame, keys: Sequence[str], spec: ModelSpec) -> DataFrame:

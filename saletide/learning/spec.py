@@ -36,8 +36,8 @@ class TreeSize:
     seed: int = 42
 
     def __post_init__(self):
-        if self.trees < 0 or not 1 <= self.depth <= 8 or not 0 < self.rate <= 1 or not 4 <= self.bins <= 256:
-            raise ValueError(f"Need trees >= 0, depth in 1..8, rate in (0, 1] and bins in 4..256: {self}")
+        if self.trees < 0 or not 1 <= self.depth <= 8 or not 0 < self.rate <= 1 or not 2 <= self.bins <= 254:
+            raise ValueError(f"Need trees >= 0, depth in 1..8, rate in (0, 1] and bins in 2..254: {self}")
         if min(self.l1, self.l2, self.min_leaf_rows - 1) < 0 or not (0 < self.row_share <= 1 >= self.feature_share > 0):
             raise ValueError(f"Need penalties >= 0, at least a row per leaf and shares in (0, 1]: {self}")
 

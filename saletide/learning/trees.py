@@ -62,14 +62,21 @@ def _leaf_weights(rows: np.ndarray, sums: np.ndarray, size: TreeSize) -> np.ndar
     return (sums - sums.clip(-size.l1, size.l1)) / np.maximum(rows + size.l2, 1)
 
 
-def best_splits(histograms: np.ndarray, size: TreeSize, tree: int) -> Splits:
-    """Choose from counts and residual sums by model, node, feature and bin."""
-    _, n_models, n_nodes, n_features, n_bins = histograms.shape
-    nodes = histograms.reshape(2, -1, n_features, n_bins)
-    totals = nodes[:, :, 0].sum(axis=-1)
+def cell_offsets(edges: np.ndarray) -> np.ndarray:
+    """A histogram has a cell for each bin that a feature uses. These are each feature's first, and their number."""
+    return np.append(0, ((edges < np.inf).sum(axis=1) + 1).cumsum())
+
+
+def best_splits(histograms: np.ndarray, offsets: np.ndarray, size: TreeSize, tree: int) -> Splits:
+    """Choose from counts and residual sums by model, node and cell."""
+    (_, n_models, n_nodes, n_cells), n_features = histograms.shape, len(offsets) - 1
+    nodes, cell_feature = histograms.reshape(2, -1, n_cells), np.arange(n_features).repeat(offsets[1:] - offsets[:-1])
+    totals = nodes[..., : offsets[1]].sum(axis=-1)
     divisible = np.flatnonzero(totals[0] >= 2 * size.min_leaf_rows)
-    total = totals[:, divisible, None]
-    left = nodes[:, divisible].cumsum(axis=-1).reshape(2, len(divisible), n_features * n_bins)
+    total, left = totals[:, divisible, None], nodes.take(divisible, axis=1)
+    # Every feature's cells add up to the total, so this restarts the running sums at each feature.
+    left[..., offsets[1:-1]] -= total
+    left.cumsum(axis=-1, out=left)
     right_rows = total[0] - left[0]
     if size.l1 or size.l2:
         left_merit, right_merit, unsplit = (
@@ -84,26 +91,26 @@ def best_splits(histograms: np.ndarray, size: TreeSize, tree: int) -> Splits:
     merit *= np.minimum(left[0], right_rows) >= size.min_leaf_rows
     if size.feature_share < 1:
         places = np.random.default_rng([size.seed, tree]).permutation(n_features)
-        merit *= np.repeat(places < max(1, round(size.feature_share * n_features)), n_bins)
+        merit *= places[cell_feature] < max(1, round(size.feature_share * n_features))
 
     # A node that isn't worth splitting sends all its rows left of the first feature's last bin.
-    best, gain, chosen = np.full(totals.shape[1], n_bins - 1), np.zeros(totals.shape[1]), totals.copy()
+    best, gain, chosen = np.full(totals.shape[1], offsets[1] - 1), np.zeros(totals.shape[1]), totals.copy()
     picks = merit.argmax(axis=1)
     worthwhile = np.flatnonzero(merit[np.arange(len(picks)), picks] > _MIN_GAIN)
     split, picks = divisible[worthwhile], picks[worthwhile]
     best[split], gain[split], chosen[:, split] = picks, merit[worthwhile, picks], left[:, worthwhile, picks]
     children = np.stack([chosen, totals - chosen], axis=-1).reshape(2, n_models, 2 * n_nodes)
-    return Splits(*np.divmod(best.reshape(n_models, n_nodes), n_bins), gain.reshape(n_models, n_nodes), *children)
+    best = best.reshape(n_models, n_nodes)
+    return Splits(cell_feature[best], best - offsets[cell_feature[best]], gain.reshape(best.shape), *children)
 
 
 class BinnedRows:
     """Training rows as bin numbers, with their residuals and their node in each model's current tree."""
 
     def __init__(self, features: np.ndarray, labels: np.ndarray, edges: np.ndarray, mean: np.ndarray, size: TreeSize):
-        self.size, self.tree = size, 0
+        self.size, self.tree, self.offsets = size, 0, cell_offsets(edges)
         bins = np.stack([own.searchsorted(values) for own, values in zip(edges, features)], axis=1)
-        # Row by row, and numbered through all features as a node's histogram lays them out.
-        self.cells = (bins + np.arange(0, edges.size, size.bins)).astype(np.min_scalar_type(edges.size))
+        self.cells = (bins + self.offsets[:-1]).astype(np.min_scalar_type(self.offsets[-1]))
         self.residuals = _on_grid(labels - mean[:, None])
         self.initial_error = (self.residuals**2).sum(axis=1)
         if size.row_share < 1:
@@ -116,7 +123,7 @@ class BinnedRows:
 
     def _descend(self, growing: Trees, level: int) -> None:
         models, row_starts = np.arange(len(self.node))[:, None], np.arange(0, self.cells.size, self.cells.shape[1])
-        last_cells = growing.feature * self.size.bins + growing.last_bin
+        last_cells = self.offsets[growing.feature] + growing.last_bin
         for passed in range(self.level, level):
             split = self.node + (2**passed - 1 + models * last_cells.shape[1])
             goes_right = self.cells.take(row_starts + growing.feature.take(split)) > last_cells.take(split)
@@ -129,20 +136,20 @@ class BinnedRows:
         return self.hashes * multiplier < self.size.row_share * 2.0**64
 
     def histograms(self, growing: Trees, level: int, wanted: np.ndarray | None = None) -> np.ndarray:
-        """Row counts and residual sums by model, node of a level, feature and bin; 0 for nodes not ``wanted``."""
+        """Row counts and residual sums by model, node of a level and cell; 0 for nodes not ``wanted``."""
         self._descend(growing, level)
         n_models, n_features = len(self.node), self.cells.shape[1]
         slots = self.node + (np.arange(n_models)[:, None] << level)
         counted = np.ones(slots.shape, bool) if wanted is None else wanted.take(slots)
         if self.size.row_share < 1:
             counted &= self._is_sampled()
-        totals = np.empty((2, n_models, n_features * self.size.bins << level))
+        totals = np.empty((2, n_models, self.offsets[-1] << level))
         for model, rows in enumerate(map(np.flatnonzero, counted)):
-            first_cells = self.node[model].take(rows).astype(np.intp) * (n_features * self.size.bins)
+            first_cells = self.node[model].take(rows).astype(np.intp) * self.offsets[-1]
             cells = (self.cells.take(rows, axis=0) + first_cells[:, None]).ravel()
             for total, weights in zip(totals[:, model], (None, self.residuals[model].take(rows).repeat(n_features))):
                 total[:] = np.bincount(cells, weights, len(total))
-        return totals.reshape(2, n_models, -1, n_features, self.size.bins)
+        return totals.reshape(2, n_models, -1, self.offsets[-1])
 
     def splits(self, growing: Trees, level: int) -> Splits:
         """The best splits if these are all the rows. Of two siblings only the smaller is counted."""
@@ -155,7 +162,7 @@ class BinnedRows:
             histograms = self.histograms(growing, level, is_smaller)
             smaller = histograms[:, is_smaller]
             histograms[:, ~is_smaller] = parents.reshape(smaller.shape) - smaller
-        found = best_splits(histograms, self.size, self.tree)
+        found = best_splits(histograms, self.offsets, self.size, self.tree)
         self.parents = histograms, found.rows
         return found
 

@@ -27,6 +27,7 @@ _TINY = 1e-9
 # The leading directions are sought within a basis that is wider by so many, after so many passes from a random one.
 _SPARE_DIRECTIONS = 13
 _STARTING_PASSES = 3
+_FAN_IN = 64
 
 
 @dataclass(frozen=True)
@@ -71,6 +72,11 @@ class _Evidence:
         return _Evidence(self.products + other.products, self.noise_log_likelihood + other.noise_log_likelihood)
 
 
+def _total(sums: RDD):
+    """Add up in a tree that is just deep enough for no process to receive more than ``_FAN_IN`` sums."""
+    return sums.treeReduce(add, depth=max(1, math.ceil(math.log(sums.getNumPartitions(), _FAN_IN))))
+
+
 def _weigh_games(blocks: RDD, rule: LoadingRule, basis: np.ndarray) -> _Evidence:
     def weigh(z_scores: np.ndarray) -> _Evidence:
         noise = rule(z_scores)[1]
@@ -78,12 +84,12 @@ def _weigh_games(blocks: RDD, rule: LoadingRule, basis: np.ndarray) -> _Evidence
         misfit = len(z_scores) * np.log(2 * math.pi * noise).sum() + (weighted * z_scores).sum()
         return _Evidence(weighted @ (z_scores.T @ basis), -misfit / 2)
 
-    return blocks.map(weigh).treeReduce(add)
+    return _total(blocks.map(weigh))
 
 
 def _unweighted_products(blocks: RDD, basis: np.ndarray) -> np.ndarray:
     """The games' summed z z' times a basis. The weeks-by-weeks matrix itself is never formed."""
-    return blocks.map(lambda z_scores: z_scores @ (z_scores.T @ basis)).treeReduce(add)
+    return _total(blocks.map(lambda z_scores: z_scores @ (z_scores.T @ basis)))
 
 
 def _leading(products: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -200,7 +206,7 @@ def fit_factors(panel: DataFrame, max_factors: int = 3, dynamic: bool = False) -
     blocks = as_blocks(panel.select("z_score")).flatMap(lambda block: block[1]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sizes = blocks.map(lambda z_scores: np.array([z_scores.shape[1], z_scores.size, (z_scores**2).sum()]))
-        games, values, squares = sizes.treeAggregate(np.zeros(3), add, add)
+        games, values, squares = sizes.fold(np.zeros(3), add)
         if games < 2:
             return None
         fit = _fit_static(blocks, int(games), int(values // games), squares, min(max_factors, int(games) - 1))

@@ -159,9 +159,9 @@ def test_merged_summaries_equal_that_of_the_whole():
     whole = np.sort(np.hstack(parts))
     assert (merged.mean[0], merged.squared_error[0]) == pytest.approx((whole.mean(), whole.var() * whole.size))
     np.testing.assert_array_equal(merged.bin_edges(16), Summary.of(whole, whole).bin_edges(16))
-    # The extremes have their own bins, and half of the other 14 are dealt by rows.
-    shares = np.bincount(merged.bin_edges(16)[0].searchsorted(whole[0].astype(np.float32))) / whole.size
-    assert len(shares) == 16 and 0 < shares.min() and shares[[0, -1]].max() < 0.001 and shares.max() < 1 / 7
+    shares_below = whole[0].searchsorted(merged.bin_edges(16)[0]) / whole.size
+    np.testing.assert_allclose(shares_below, [*np.arange(17) / 16, 1], atol=0.005)
+    assert 0 < shares_below[0] and shares_below[-2] < 1
 
 
 def test_trees_do_not_depend_on_where_the_rows_lie(spark):
