@@ -35,14 +35,14 @@ class DisclosurePolicy:
     """From which disclosure on a term is generalised or removed, and what counts as evidence.
 
     A term co-occurs with an entity if it is among the ``context_terms`` nearest on either side, with no other
-    match of the entity's pattern between. That has to happen in ``min_texts`` different texts: on the evidence of
-    one text and its copies, every rare word would seem to reveal its neighbour.
+    match of the entity's pattern between. Most identifiers occur once, and a name that is found only beside one
+    is as telling as the identifier. So one text is evidence enough, unless ``min_texts`` asks for more different ones.
     """
 
     generalise_from: float = 0.95
     remove_from: float = 0.99
     context_terms: int = 5
-    min_texts: int = 2
+    min_texts: int = 1
     max_broadcast_rows: int = MAX_BROADCAST_ROWS
 
 

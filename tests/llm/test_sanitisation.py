@@ -53,7 +53,7 @@ def test_terms_are_removed_or_generalised_by_how_much_they_reveal(spark, configu
     texts += ["😀 The Baker is in", *["lonely word q@example.org"] * 3]
     texts += [f"ask the {prose(rng, 3)} now" for _ in range(91)]
     # The baker reveals 1 + log(4/5) / log(100/4) = 0.93 of the address, and Zorblat all of it.
-    policy = DisclosurePolicy(generalise_from=0.9, max_broadcast_rows=max_broadcast_rows)
+    policy = DisclosurePolicy(generalise_from=0.9, min_texts=2, max_broadcast_rows=max_broadcast_rows)
     result = by_id(sanitise(documents(spark, enumerate(texts)), policy), "sanitised", "spans")
     assert result[0][0] == "0: ask the [EMAIL-RELATED]  at [EMAIL] now"
     assert [tuple(span) for span in result[0][1]] == [("email", 28, 41), ("term", 11, 16), ("term", 17, 24)]
@@ -63,13 +63,14 @@ def test_terms_are_removed_or_generalised_by_how_much_they_reveal(spark, configu
 
 
 def test_odd_rows_have_defined_results(spark):
-    runs = "a" * 300_000 + " " + "1" * 300_000 + " @ "
+    runs = "a" * 300_000 + " " + "1" * 300_000 + " @ " + "nothing " * 5
     cases = [
         (1, None, None),
         (2, "", ""),
         (None, "at 10.0.0.1", "at [IP]"),
         (3, "+4222222222222 é", "[PHONE] é"),
         (3, "nothing", "nothing"),
+        (6, "Quenby <q@r.st>: nothing", " <[EMAIL]>: nothing"),
         (5, runs + "a@b.cd " * 20_000, runs + "[EMAIL] " * 20_000),
         *[(4, "to a@b.cd, a@b.cd", "to [EMAIL], [EMAIL]")] * 2,
     ]
