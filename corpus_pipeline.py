@@ -14,7 +14,7 @@ from saletide.llm.jobs import read_table, training_labels
 from saletide.llm.mixing import mix_sources
 from saletide.llm.near_duplicates import drop_near_duplicates
 from saletide.llm.toxicity import score_toxicity, train_toxicity
-from saletide.workspace import materialize
+from saletide.workspace import materialize, temporary_tables
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -67,6 +67,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = [stage for _, stage in STAGES]
+    with temporary_tables() as store:
+        for stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
