@@ -75,9 +75,12 @@ def fit_per_group(
 
 
 def fit_few_groups(rows: DataFrame, keys: Sequence[str], spec: ModelSpec) -> DataFrame:
-    """The model table for a few groups of any size, such as buckets, or for all rows if there are no keys."""
-    oversized = find_oversized(rows, keys) if spec.has_trees else NONE_OVERSIZED
-    return materialize(fit_per_group(rows, keys, spec, oversized))
+    """The model table for a few groups of any size, such as buckets, or for all rows if there are no keys.
+
+    If one group needs the whole cluster, the others come along in the same passes.
+    """
+    fit = fit_shared if spec.has_trees and find_oversized(rows, keys) else fit_per_group
+    return materialize(fit(rows, keys, spec))
 
 
 def score_per_group(

@@ -105,7 +105,10 @@ def best_splits(histograms: np.ndarray, offsets: np.ndarray, size: TreeSize, tre
 
 
 class BinnedRows:
-    """Training rows as bin numbers, with their residuals and their node in each model's current tree."""
+    """Training rows as bin numbers, with their residuals and their place in each model's current tree.
+
+    That place is a ``slot``: the nodes of the level that the rows have reached are numbered through all models.
+    """
 
     def __init__(self, features: np.ndarray, labels: np.ndarray, edges: np.ndarray, mean: np.ndarray, size: TreeSize):
         self.size, self.tree, self.offsets = size, 0, cell_offsets(edges)
@@ -119,15 +122,17 @@ class BinnedRows:
         self._start_tree()
 
     def _start_tree(self) -> None:
-        self.node, self.level, self.parents = np.zeros(self.residuals.shape, np.uint8), 0, None
+        self.slot, self.level, self.parents = np.arange(len(self.residuals))[:, None], 0, None
 
     def _descend(self, growing: Trees, level: int) -> None:
-        models, row_starts = np.arange(len(self.node))[:, None], np.arange(0, self.cells.size, self.cells.shape[1])
-        last_cells = self.offsets[growing.feature] + growing.last_bin
+        """Move every row down to a level, at one comparison per level and model."""
+        row_starts = np.arange(0, self.cells.size, self.cells.shape[1])
         for passed in range(self.level, level):
-            split = self.node + (2**passed - 1 + models * last_cells.shape[1])
-            goes_right = self.cells.take(row_starts + growing.feature.take(split)) > last_cells.take(split)
-            self.node = 2 * self.node + goes_right
+            nodes = np.s_[:, 2**passed - 1 : 2 * 2**passed - 1]
+            feature = growing.feature[nodes].astype(np.intp)
+            last_cells = (self.offsets[feature] + growing.last_bin[nodes]).astype(self.cells.dtype)
+            goes_right = self.cells.take(row_starts + feature.take(self.slot)) > last_cells.take(self.slot)
+            self.slot = 2 * self.slot + goes_right
         self.level = level
 
     def _is_sampled(self) -> np.ndarray:
@@ -138,18 +143,24 @@ class BinnedRows:
     def histograms(self, growing: Trees, level: int, wanted: np.ndarray | None = None) -> np.ndarray:
         """Row counts and residual sums by model, node of a level and cell; 0 for nodes not ``wanted``."""
         self._descend(growing, level)
-        n_models, n_features = len(self.node), self.cells.shape[1]
-        slots = self.node + (np.arange(n_models)[:, None] << level)
+        n_models, n_features, n_cells = len(self.residuals), self.cells.shape[1], self.offsets[-1]
+        totals = np.empty((2, n_models, 2**level, n_cells))
+        if level == 0 and self.size.row_share == 1:
+            # All rows are at the root, so none has to be picked out and all models count alike.
+            cells = self.cells.ravel().astype(np.intp)
+            totals[0] = np.bincount(cells, minlength=n_cells)
+            totals[1, :, 0] = [np.bincount(cells, own.repeat(n_features), n_cells) for own in self.residuals]
+            return totals
+        slots = np.broadcast_to(self.slot, self.residuals.shape)
         counted = np.ones(slots.shape, bool) if wanted is None else wanted.take(slots)
         if self.size.row_share < 1:
             counted &= self._is_sampled()
-        totals = np.empty((2, n_models, self.offsets[-1] << level))
         for model, rows in enumerate(map(np.flatnonzero, counted)):
-            first_cells = self.node[model].take(rows).astype(np.intp) * self.offsets[-1]
-            cells = (self.cells.take(rows, axis=0) + first_cells[:, None]).ravel()
+            first_cells = (slots[model].take(rows) - (model << level)) * n_cells
+            cells = first_cells.repeat(n_features) + self.cells.take(rows, axis=0).ravel()
             for total, weights in zip(totals[:, model], (None, self.residuals[model].take(rows).repeat(n_features))):
-                total[:] = np.bincount(cells, weights, len(total))
-        return totals.reshape(2, n_models, -1, self.offsets[-1])
+                total[:] = np.bincount(cells, weights, total.size).reshape(total.shape)
+        return totals
 
     def splits(self, growing: Trees, level: int) -> Splits:
         """The best splits if these are all the rows. Of two siblings only the smaller is counted."""
@@ -169,7 +180,7 @@ class BinnedRows:
     def subtract(self, grown: Trees) -> None:
         """Take finished trees off the residuals."""
         self._descend(grown, self.size.depth)
-        self.residuals = self.residuals - np.take_along_axis(grown.leaf, self.node, axis=1)
+        self.residuals = self.residuals - grown.leaf.take(self.slot)
         self.tree += 1
         self._start_tree()
 
