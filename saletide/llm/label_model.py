@@ -5,8 +5,9 @@ from dataclasses import dataclass
 import numpy as np
 
 _ITERATIONS = 30
-# Pseudo-counts of (silent, fires) on (clean, toxic) texts: voters are presumed to be right more often than not.
-_PRESUMED = np.array([[0.999, 0.001], [0.8, 0.2]])
+# Pseudo-counts of (silent, fires) on (clean, toxic) texts. Voters are written to stay silent on clean texts, and it
+# takes more than a small corpus without labels to show that one doesn't.
+_PRESUMED = np.array([[1000, 0.001], [0.8, 0.2]])
 
 
 def _pair_counts(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -29,10 +30,29 @@ def _strongest_tree(pairs: np.ndarray) -> np.ndarray:
     return parents
 
 
+def _common_odds_ratios(tables: np.ndarray) -> np.ndarray:
+    """Mantel and Haenszel's estimate over both classes, from weights by class, voter and two votes. It starts at 1."""
+    totals = tables.sum(axis=(2, 3)) + 1
+    agreeing, differing = ((tables[:, :, 0, vote] * tables[:, :, 1, 1 - vote] / totals).sum(axis=0) for vote in (0, 1))
+    return (agreeing + 0.01) / (differing + 0.01)
+
+
+def _given_parent(own: np.ndarray, parent: np.ndarray, odds_ratios: np.ndarray) -> np.ndarray:
+    """The chance of each vote after each vote of the parent, for two firing rates and their odds ratio."""
+    excess = odds_ratios - 1
+    root = np.sqrt(1 + 2 * excess * (own + parent - 2 * own * parent) + (excess * (own - parent)) ** 2)
+    both = 2 * odds_ratios * own * parent / (1 + (own + parent) * excess + root)
+    fires = np.stack(((own - both) / (1 - parent), both / parent), axis=-1).clip(1e-12, 1 - 1e-12)
+    return np.stack((1 - fires, fires), axis=-1)
+
+
 @dataclass(frozen=True)
 class LabelModel:
     """Given the class, each voter depends on one other, so that voters which echo each other count as one.
 
+    A dependence is equally strong in both classes. Otherwise the fit could explain away voters that agree because
+    a text is toxic, as voters that happen to echo each other on clean texts.
+
     ``log_chances`` is indexed by class, voter, its parent's vote and its own vote; the root's parent is -1 and
     always silent. ``precision`` and ``recall`` are each voter's estimated accuracies.
     """
@@ -48,11 +68,9 @@ class LabelModel:
         weights, voters = np.stack((1 - toxic, toxic)) * counts, np.arange(votes.shape[1])
         pairs = _pair_counts(votes, weights)
         parents, own = _strongest_tree(pairs), pairs[:, :, :, 0].sum(axis=3)
-        given_parent = pairs.transpose(0, 1, 3, 2, 4)[:, parents, voters]
-        given_parent[:, 0] = own[:, 0, None]
-        # Where a parent's vote was hardly seen, the voter's own rate in the class fills in.
-        rates = (own + _PRESUMED[:, None]) / (own.sum(axis=2, keepdims=True) + 1)
-        chances = (given_parent + rates[:, :, None]) / (given_parent.sum(axis=3, keepdims=True) + 1)
+        rates = (own + _PRESUMED[:, None]) / (own + _PRESUMED[:, None]).sum(axis=2, keepdims=True)
+        odds_ratios = np.where(parents < 0, 1, _common_odds_ratios(pairs.transpose(0, 1, 3, 2, 4)[:, parents, voters]))
+        chances = _given_parent(rates[:, :, 1], rates[:, parents, 1], odds_ratios)
         n_clean, n_toxic = weights.sum(axis=1) + (0.9, 0.1)
         fired = own[:, :, 1] + _PRESUMED[:, 1:]
         return cls(np.log(n_toxic / n_clean), parents, np.log(chances), fired[1] / fired.sum(axis=0), rates[1, :, 1])
