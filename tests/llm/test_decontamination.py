@@ -34,7 +34,7 @@ def test_overlaps_equal_those_found_by_brute_force(spark, configure, max_broadca
     docs, benchmark = documents(spark, enumerate(texts)), table(spark, items, ITEMS)
     flagged = flag_contamination(docs, benchmark, max_broadcast_rows=max_broadcast_rows)
     expected = {n: overlaps_by_brute_force(text, items) for n, text in enumerate(texts)}
-    assert 90 < sum(verdict[0] for verdict in expected.values()) < 200
+    assert 90 < sum(outcome[0] for outcome in expected.values()) < 200
     assert by_id(flagged, "contaminated", "item_ids", "overlap_tokens") == expected
 
 
