@@ -164,11 +164,12 @@ def test_merged_summaries_equal_that_of_the_whole():
     assert 0 < shares_below[0] and shares_below[-2] < 1
 
 
-def test_trees_do_not_depend_on_where_the_rows_lie(spark):
+@pytest.mark.parametrize("spec", [SPEC, SPEC.resized(TreeSize(trees=2, depth=5, rate=0.5).regularised())])
+def test_trees_do_not_depend_on_where_the_rows_lie(spark, spec):
     features = {name: F.sin(F.col("id") * (index + 1.5)) for index, name in enumerate(FEATURES)}
     rows = spark.range(9000).withColumns(features).withColumns({"y": F.col("a") * F.col("b"), "z": F.abs("c")})
-    in_one_task = per_group.fit_per_group(rows, [], SPEC).first().models
-    all_over = shared.fit_shared(rows.repartition(7, "a"), [], SPEC).first().models
+    in_one_task = per_group.fit_per_group(rows, [], spec).first().models
+    all_over = shared.fit_shared(rows.repartition(7, "a"), [], spec).first().models
     for part in ("roots", "left", "feature", "value"):
         assert (all_over.y[part], all_over.z[part]) == (in_one_task.y[part], in_one_task.z[part])
 
