@@ -7,18 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saletide.functions.arrays import bind
-from saletide.llm.documents import (
-    KEY,
-    MAX_BROADCAST_ROWS,
-    broadcast_if_few,
-    matches,
-    row_key,
-    whole_text,
-    with_findings,
-)
+from saletide.llm.documents import KEY, matches, row_key, whole_text, with_findings
+from saletide.llm.sieve import sift
 from saletide.workspace import materialize
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
+# So many seeds make a hash table of under 100 MB.
+MAX_BROADCAST_ROWS = 300_000
 
 
 def _read_positions(mask: str) -> list[int]:
@@ -107,12 +102,16 @@ def flag_contamination(
     With an empty benchmark all documents are clean; an empty corpus gives an empty result.
 
     Up to ``max_broadcast_rows`` benchmark seeds are broadcast, and then only verified overlaps leave the scan.
-    More are joined by shuffle, with the same result.
+    More are joined by shuffle, with the same result, behind a sieve that lets little more than the hits through.
     """
     item_seeds = _seeds(benchmark, F.col("item_id"), rule).where(F.col("seed").isNotNull())
     width = F.least("length", F.lit(rule.window)).alias("width")
     wanted = materialize(item_seeds.select("item_id", "seed", F.col("around").alias("item_around"), width).distinct())
-    hits = _seeds(docs, row_key().alias(KEY), rule).join(broadcast_if_few(wanted, max_broadcast_rows), "seed")
+    seeds = _seeds(docs, row_key().alias(KEY), rule)
+    if wanted.count() <= max_broadcast_rows:
+        hits = seeds.join(F.broadcast(wanted), "seed")
+    else:
+        hits = sift(seeds, wanted, "seed").join(wanted, "seed")
     first = F.col("position") - rule.margin + F.col("start")
     covered = F.transform("windows", lambda window: F.sequence(window["first"], window["first"] + window["width"] - 1))
     overlaps = (

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 KEY = "key"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
-# So many short rows make a hash table of under 100 MB.
-MAX_BROADCAST_ROWS = 300_000
 
 
 def whole_text() -> Column:
@@ -28,11 +26,6 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def broadcast_if_few(stored: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a stored table of short rows for broadcast if it has at most ``max_rows``; else it is joined by shuffle."""
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
-
-
 def spare_name() -> str:
     """A column name that no input has."""
     return f"_{uuid.uuid4().hex}"

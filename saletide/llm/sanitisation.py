@@ -13,15 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saletide.functions.arrays import bind
-from saletide.llm.documents import (
-    KEY,
-    MAX_BROADCAST_ROWS,
-    broadcast_if_few,
-    matches,
-    row_key,
-    whole_text,
-    with_findings,
-)
+from saletide.llm.documents import KEY, matches, row_key, whole_text, with_findings
+from saletide.llm.sieve import SIEVE_SLOTS, sift
 from saletide.llm.identifiers import IDENTIFIERS, TELLTALE, Identifier, entity_of, stride_to
 from saletide.workspace import materialize, temporary_tables
 
@@ -37,13 +30,15 @@ class DisclosurePolicy:
     A term co-occurs with an entity if it is among the ``context_terms`` nearest on either side, with no other
     match of the entity's pattern between. Most identifiers occur once, and a name that is found only beside one
     is as telling as the identifier. So one text is evidence enough, unless ``min_texts`` asks for more different ones.
+
+    The corpus's words pass a sieve of the terms in question before any shuffle. ``sieve_slots`` changes no result.
     """
 
     generalise_from: float = 0.95
     remove_from: float = 0.99
     context_terms: int = 5
     min_texts: int = 1
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    sieve_slots: int = SIEVE_SLOTS
 
 
 def _term_id(term: Column) -> Column:
@@ -98,9 +93,7 @@ def _disclosing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosureP
         entities = store(mentioning.groupBy("entity").agg(F.sum("copies").alias("n_entity")))
 
         uses = texts.select(F.explode(_term_ids(matches(F.col("text"), TERM))).alias("term"))
-        if pairs.count() <= policy.max_broadcast_rows:
-            uses = uses.join(F.broadcast(pairs.select("term")), "term", "left_semi")
-        terms = store(uses.groupBy("term").agg(F.count("*").alias("n_term")))
+        terms = store(sift(uses, pairs, "term", policy.sieve_slots).groupBy("term").agg(F.count("*").alias("n_term")))
 
         # One more document than there are leaves some information in an entity that all of them mention.
         information = F.log((texts.count() + 1) / F.col("n_entity"))
@@ -113,12 +106,12 @@ def _disclosing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosureP
         return materialize(revealing.groupBy("term").agg(replacement.alias("replacement")))
 
 
-def _term_uses(texts: DataFrame, disclosing: DataFrame, max_broadcast_rows: int) -> DataFrame:
+def _term_uses(texts: DataFrame, disclosing: DataFrame, sieve_slots: int) -> DataFrame:
     """A row per use of a disclosing term anywhere in the corpus, described like a mention."""
     numbered = texts.select(KEY, matches(F.col("text"), TERM).alias("terms"))
     uses = numbered.select(KEY, F.posexplode_outer("terms").alias("number", "term"))
-    wanted = broadcast_if_few(disclosing, max_broadcast_rows)
-    hits = uses.withColumn("term", _term_id(F.col("term"))).join(wanted, "term")
+    hashed = uses.withColumn("term", _term_id(F.col("term")))
+    hits = sift(hashed, disclosing, "term", sieve_slots).join(disclosing, "term")
     picked = hits.groupBy(KEY).agg(F.array_sort(F.collect_set(F.struct("number", "replacement"))).alias("hits"))
     cut_up = texts.join(materialize(picked).hint("shuffle_hash"), KEY).select(
         KEY,
@@ -184,7 +177,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     texts = docs.select(row_key().alias(KEY), whole_text().alias("text"))
     with temporary_tables() as store:
         mentions = store(_mentions(texts, policy.context_terms))
-        terms = _term_uses(texts, _disclosing_terms(texts, mentions, policy), policy.max_broadcast_rows)
+        terms = _term_uses(texts, _disclosing_terms(texts, mentions, policy), policy.sieve_slots)
         masked = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
         spans = materialize(_spans(masked.select(terms.columns).unionByName(terms)))
     return with_findings(

@@ -45,15 +45,15 @@ def test_identifiers_equal_those_of_the_plain_patterns(spark):
     assert identifiers == dict(enumerate(map(plain_spans, texts)))
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
-def test_terms_are_removed_or_generalised_by_how_much_they_reveal(spark, configure, max_broadcast_rows):
+@pytest.mark.parametrize("sieve_slots", [1, 1000])
+def test_terms_are_removed_or_generalised_by_how_much_they_reveal(spark, configure, sieve_slots):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     rng = random.Random(1)
     texts = [f"{n}: ask the baker Zorblat at z@example.org now" for n in range(4)]
     texts += ["😀 The Baker is in", *["lonely word q@example.org"] * 3]
     texts += [f"ask the {prose(rng, 3)} now" for _ in range(91)]
     # The baker reveals 1 + log(4/5) / log(100/4) = 0.93 of the address, and Zorblat all of it.
-    policy = DisclosurePolicy(generalise_from=0.9, min_texts=2, max_broadcast_rows=max_broadcast_rows)
+    policy = DisclosurePolicy(generalise_from=0.9, min_texts=2, sieve_slots=sieve_slots)
     result = by_id(sanitise(documents(spark, enumerate(texts)), policy), "sanitised", "spans")
     assert result[0][0] == "0: ask the [EMAIL-RELATED]  at [EMAIL] now"
     assert [tuple(span) for span in result[0][1]] == [("email", 28, 41), ("term", 11, 16), ("term", 17, 24)]
