@@ -95,10 +95,14 @@ def _disclosing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosureP
         uses = texts.select(F.explode(_term_ids(matches(F.col("text"), TERM))).alias("term"))
         terms = store(sift(uses, pairs, "term", policy.sieve_slots).groupBy("term").agg(F.count("*").alias("n_term")))
 
+        # Of the entities that a term meets equally often, it reveals most of the rarest. That leaves a word like
+        # "the", which stands beside most entities, a few rows in the join on terms.
+        alike = pairs.join(entities, "entity").groupBy("term", "kind", "n_both")
+        rarest = alike.agg(F.min("n_entity").alias("n_entity"))
         # One more document than there are leaves some information in an entity that all of them mention.
         information = F.log((texts.count() + 1) / F.col("n_entity"))
         disclosure = (F.log(F.col("n_both") / F.col("n_term")) + information) / information
-        scored = pairs.join(entities, "entity").join(terms, "term").withColumn("disclosure", disclosure)
+        scored = rarest.join(terms, "term").withColumn("disclosure", disclosure)
         worst = F.max(F.struct("disclosure", "kind"))
         general = F.format_string("[%s-RELATED]", F.upper(worst["kind"]))
         replacement = F.when(worst["disclosure"] >= policy.remove_from, "").otherwise(general)
