@@ -102,21 +102,25 @@ def fit_sale_processes(records: DataFrame, min_events: int = 10) -> DataFrame:
 
 
 def intensity_curves(fits: DataFrame, points: int = 500) -> DataFrame:
-    """Each fitted series' rate at evenly spaced times over its window. Only earlier sales count."""
+    """Each fitted series' rate at evenly spaced times over its window. Only earlier sales count.
 
-    def excitation(days: np.ndarray, window: int, beta: float) -> np.ndarray:
-        times = float(window) * np.arange(1, points) / (points - 1)
-        latest_sale = np.searchsorted(days, times) - 1
-        return np.append(0.0, np.exp(_log_weights(days, beta)[latest_sale] - beta * times))
-
-    curve = per_series(excitation, "array<double>", "days", "window_days", "beta")
-    traced = fits.select(*SERIES, "window_days", "mu", "alpha", "beta", F.posexplode(curve).alias("point_no", "_sum"))
-    return traced.select(
-        *SERIES,
-        "point_no",
-        (F.col("window_days").cast("double") * F.col("point_no") / (points - 1)).alias("t_days"),
-        "mu",
-        "alpha",
-        "beta",
-        (F.col("mu") + F.col("alpha") * F.col("_sum")).alias("intensity"),
+    Between two sales the excitation only fades, so it is summed once for each such stretch that holds a point.
+    """
+    passed, window, beta = F.col("_passed"), F.col("window_days"), F.col("beta")
+
+    def last_point_by(day: Column) -> Column:
+        return F.call_function("div", day.cast("long") * (points - 1), window).cast("int")
+
+    latest = F.get("days", passed - 1)
+    first, last = F.coalesce(last_point_by(latest) + 1, F.lit(0)), last_point_by(F.col("_until"))
+    excitation = array_sum(F.transform(F.slice("days", 1, passed), lambda day: F.exp(beta * (day - latest))))
+    stretches = fits.select("*", F.posexplode(F.array_append("days", window)).alias("_passed", "_until"))
+    traced = (
+        stretches.where(first <= last)
+        .withColumns({"_since": F.coalesce(latest, F.lit(0)), "_sum": excitation, "_first": first, "_last": last})
+        .withColumn("point_no", F.explode(F.sequence("_first", "_last")))
+        .withColumn("t_days", window.cast("double") * F.col("point_no") / (points - 1))
     )
+    faded = F.col("_sum") * F.exp(beta * (F.col("_since") - F.col("t_days")))
+    intensity = F.col("mu") + F.col("alpha") * faded
+    return traced.select(*SERIES, "point_no", "t_days", "mu", "alpha", "beta", intensity.alias("intensity"))
