@@ -1,11 +1,13 @@
 import random
 import re
+from collections import Counter
+from math import log
 
 import pytest
 from pyspark.sql import functions as F
 
 from saletide.llm.sanitisation import DisclosurePolicy, sanitise
-from tests.llm.corpora import by_id, documents, prose
+from tests.llm.corpora import by_id, documents, prose, words
 
 # All names, addresses and numbers in this module are made up for the tests.
 
@@ -62,6 +64,32 @@ def test_terms_are_removed_or_generalised_by_how_much_they_reveal(spark, configu
     assert all(result[n] == (texts[n], []) for n in range(8, 99))
 
 
+def worst_disclosures(texts):
+    """By brute force, for lists of words of which at most one is an address."""
+    occurs, together, worst = Counter(word for text in texts for word in set(text)), Counter(), {}
+    for text in texts:
+        for at in (at for at, word in enumerate(text) if "@" in word):
+            together.update((text[at], term) for term in set(text[max(0, at - 5) : at + 6]) - {text[at]})
+    for (address, term), n_both in together.items():
+        disclosure = 1 + log(n_both / occurs[term]) / log((len(texts) + 1) / occurs[address])
+        worst[term] = max(disclosure, worst.get(term, disclosure))
+    return worst
+
+
+def test_disclosures_equal_those_found_by_brute_force(spark):
+    rng = random.Random(2)
+    vocabulary, frequencies = ["the", *words(rng, 999)], [1 / rank for rank in range(1, 1001)]
+    texts = [rng.choices(vocabulary, frequencies, k=14) for _ in range(400)]
+    for text in texts[:250]:
+        text.insert(rng.randint(0, 14), f"a{rng.choices(range(80), frequencies[:80])[0]}@b.cd")
+    worst = worst_disclosures(texts)
+    replaced = {term: "" if share >= 0.85 else "[EMAIL-RELATED]" for term, share in worst.items() if share >= 0.6}
+    assert min(Counter(replaced.values()).values()) > 50 and "the" not in replaced
+    expected = [" ".join("[EMAIL]" if "@" in word else replaced.get(word, word) for word in text) for text in texts]
+    result = sanitise(documents(spark, enumerate(map(" ".join, texts))), DisclosurePolicy(0.6, 0.85))
+    assert by_id(result, "sanitised") == dict(enumerate(expected))
+
+
 def test_odd_rows_have_defined_results(spark):
     runs = "a" * 300_000 + " " + "1" * 300_000 + " @ " + "nothing " * 5
     cases = [
