@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,19 +50,33 @@ def _placement(docs: DataFrame, seed: int) -> Column:
     )
 
 
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+def _size_before(group: Sequence[str], order: Sequence[str]) -> Column:
+    earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("size").over(earlier) - F.col("size")
+
+
+def _ranked(sources: DataFrame) -> DataFrame:
+    """Add each source's ``rank`` from 0. Sources are sorted in ranges, and only a count per range is gathered."""
+    in_ranges = materialize(sources.repartitionByRange("source").withColumn("range", F.spark_partition_id()))
+    counts = dict(in_ranges.groupBy("range").count().collect())
+    offsets = accumulate((counts.get(number, 0) for number in range(max(counts, default=0))), initial=0)
+    in_range = F.row_number().over(Window.partitionBy("range").orderBy("source")) - 1
+    return in_ranges.withColumn("rank", F.lit(list(offsets))[F.col("range")] + in_range).drop("range")
+
+
+def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
         pairs = [("1" if source is None else f"0{source}", float(weight)) for source, weight in weights.items()]
         by_source = F.create_map(*[F.lit(value) for pair in pairs for value in pair])
-        return F.coalesce(F.try_element_at(by_source, F.col("source")), F.lit(0.0))
-    rank = F.row_number().over(Window.orderBy("source")) - 1
-    return F.lit([float(weight) for weight in weights])[rank % len(weights)]
+        return sources.withColumn("weight", F.coalesce(F.try_element_at(by_source, F.col("source")), F.lit(0.0)))
+    dealt = F.lit([float(weight) for weight in weights])[(F.col("rank") % len(weights)).cast("int")]
+    return _ranked(sources).withColumn("weight", dealt)
 
 
 def _targets(range_sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's size and target. The words per unit of weight rise until no further source hits its limit."""
     sizes = range_sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = materialize(sizes.withColumn("weight", _weight(recipe.weights)))
+    sources = materialize(_weighted(sizes, recipe.weights))
     limit = F.col("source_size") * float(recipe.max_epochs)
     level = 0.0
     while True:
@@ -73,11 +88,6 @@ def _targets(range_sizes: DataFrame, recipe: Recipe) -> DataFrame:
         level = raised
 
 
-def _size_before(group: Sequence[str], order: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("size").over(earlier) - F.col("size")
-
-
 def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Add ``size`` in words, the ``source_size`` and ``target`` of the document's source, and the words ``taken``.
 

@@ -24,6 +24,13 @@ def test_targets_stop_at_three_epochs_and_budgets_are_met_exactly(corpus):
     assert all(row.taken <= 3 * row.size for row in plan)
 
 
+def test_weights_are_dealt_in_order_to_sources_that_fill_many_ranges(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sources = [*sorted(f"host{n}" for n in range(299)), None]
+    docs = documents(spark, [(n, "word " * 8, source) for n, source in enumerate(sources)])
+    assert by_id(plan_mix(docs.repartition(5)), "taken") == {n: (15, 6, 3)[n % 3] for n in range(300)}
+
+
 def test_the_cut_follows_one_random_order_however_the_work_is_divided(corpus, configure):
     recipe = Recipe({"é": 1}, share=4005 / 6000 + 0.2)
     order = corpus.where("source = 'é'").orderBy(F.xxhash64(F.lit(recipe.seed), "doc_id", "text")).collect()
