@@ -11,12 +11,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saletide.llm.batches import lists, map_texts, ranges, run_starts, text_slices
+from saletide.llm.batches import lists, map_texts, text_slices
 from saletide.llm.documents import whole_text
 from saletide.llm.label_model import LabelModel, sigmoid
+from saletide.llm.sieve import sift
 from saletide.llm.voters import GENERAL_VOTERS, STEM_MARK, Lexicon, Terms, Voter
 from saletide.workspace import ship_package, temporary_tables
 
@@ -38,12 +39,11 @@ class TrainingBounds:
     """What training may gather in one place, whatever the size of the corpus.
 
     At most ``labelled_rows`` labels are used, and the classifier learns from at most ``training_rows`` texts with
-    their posteriors; both are chosen by hash. Lexicons and the classifier draw on at most ``terms`` terms.
+    their posteriors; both are chosen by hash. The terms that these texts nominate are all kept.
     """
 
     labelled_rows: int = 200_000
     training_rows: int = 50_000
-    terms: int = 2_000
 
 
 @dataclass(frozen=True)
@@ -76,11 +76,12 @@ def _votes(batch: Terms, voters: Sequence[Voter]) -> np.ndarray:
     return np.stack([voter.fires(batch) for voter in voters], axis=1)
 
 
-def _telling_terms(texts: DataFrame, limit: int) -> list[str]:
-    """The terms that best explain which texts are ``toxic``, a probability.
+def _telling_terms(texts: DataFrame) -> list[str]:
+    """The terms that best explain which of some distinct texts are ``toxic``, a probability.
 
     Terms are ranked by a lower confidence bound on the toxic share of their texts. Each toxic text then nominates
-    only its best words and stems, so the innocent words of a much-copied toxic text don't come along.
+    its best words and stems from all that pass. So the innocent words of a toxic text with many near copies don't
+    all come along, and take no place from the abuse in texts that lack them.
     """
 
     def tally(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -89,32 +90,34 @@ def _telling_terms(texts: DataFrame, limit: int) -> list[str]:
         toxic = np.bincount(terms, rows["toxic"].to_numpy()[owners]).astype(float)
         return pa.record_batch({"term": batch.vocabulary, "n": np.bincount(terms), "toxic": toxic})
 
-    def nominate(rows: pa.RecordBatch) -> pa.RecordBatch:
-        batch, nominated = Terms(rows["text"]), []
-        for ranked in _words_and_stems(candidates):
-            owners, terms, _ = batch.counts(ranked)
-            firsts = run_starts(owners)
-            best = ranges(firsts, np.minimum(np.diff(firsts, append=len(owners)), _NOMINATIONS))
-            nominated += [ranked[term] for term in np.unique(terms[best])]
-        return pa.record_batch({"term": pa.array(nominated, pa.string())})
+    def list_terms(rows: pa.RecordBatch) -> pa.RecordBatch:
+        batch = Terms(rows["text"])
+        owners, terms, _ = batch.counts(batch.vocabulary)
+        return pa.record_batch({"owner": rows["owner"].take(owners), "term": batch.vocabulary.take(terms)})
 
     tallies = map_texts(texts, tally, "term string, n long, toxic double").where(F.col("term") != "").groupBy("term")
     totals = tallies.agg(F.sum("n").alias("n"), F.round(F.sum("toxic"), 6).alias("toxic"))
     n, toxic = F.col("n"), F.col("toxic")
     # Wilson's bound, two standard deviations down.
     bounded = totals.withColumn("bound", (toxic + 2 - 2 * F.sqrt(toxic * (n - toxic) / n + 1)) / (n + 4))
-    ranking = bounded.where(F.col("bound") > 0.4).orderBy(F.desc("bound"), "term").limit(limit)
-    candidates = [row.term for row in ranking.collect()]
-    nominations = map_texts(texts.where(toxic > 0.5), nominate, "term string")
-    return sorted(row.term for row in nominations.distinct().collect())
+    toxic_texts = texts.where(toxic > 0.5).select("text", F.xxhash64("text").alias("owner"))
+    uses = map_texts(toxic_texts, list_terms, "owner long, term string").withColumn("hash", F.xxhash64("term"))
+    best_first = Window.partitionBy("owner", F.col("term").endswith(STEM_MARK)).orderBy(F.desc("bound"), "term")
+    with temporary_tables() as store:
+        candidates = store(bounded.where(F.col("bound") > 0.4).withColumn("hash", F.xxhash64("term")))
+        offered = sift(uses, candidates, "hash").join(candidates.select("term", "bound"), "term")
+        placed = offered.withColumn("place", F.row_number().over(best_first))
+        nominations = placed.where(F.col("place") <= _NOMINATIONS).select("term")
+        return sorted(row.term for row in nominations.distinct().collect())
 
 
 def _words_and_stems(terms: Sequence[str]) -> list[list[str]]:
     return [[term for term in terms if term.endswith(STEM_MARK) == is_stem] for is_stem in (False, True)]
 
 
-def _induced_voters(labelled: DataFrame, limit: int) -> list[Lexicon]:
-    terms = _telling_terms(labelled, limit)
+def _induced_voters(labelled: DataFrame) -> list[Lexicon]:
+    with temporary_tables() as store:
+        terms = _telling_terms(store(labelled.groupBy("text").agg(F.avg("toxic").alias("toxic"))))
     return [
         Lexicon(f"{strictness}_corpus_{name}", lexicon, min_hits, max(min_share, floor))
         for name, lexicon, floor in zip(("words", "stems"), _words_and_stems(terms), (0.0, _STEM_SHARE))
@@ -128,9 +131,11 @@ def _fit_label_model(texts: DataFrame, voters: Sequence[Voter]) -> LabelModel:
     bits = 1 << np.arange(len(voters))
 
     def vote(rows: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch({"pattern": _votes(Terms(rows["text"]), voters) @ bits, "toxic": rows["toxic"]})
+        return rows.drop_columns("text").append_column("pattern", pa.array(_votes(Terms(rows["text"]), voters) @ bits))
 
-    patterns = map_texts(texts, vote, "pattern long, toxic double").groupBy("pattern", "toxic").count().toArrow()
+    hashed = texts.select("text", F.xxhash64("text").alias("owner"), "toxic")
+    voted = map_texts(hashed, vote, "owner long, toxic double, pattern long").distinct()
+    patterns = voted.groupBy("pattern", "toxic").count().toArrow()
     patterns = patterns.sort_by([("pattern", "ascending"), ("toxic", "ascending")])
     pattern, known, count = (column.to_numpy() for column in patterns.columns)
     model = LabelModel.fit(pattern[:, None] & bits > 0, count, known)
@@ -161,7 +166,7 @@ def _fit_classifier(
     texts: DataFrame, voters: Sequence[Voter], label_model: LabelModel, bounds: TrainingBounds
 ) -> ToxicityModel:
     drawn = texts.select("text", F.xxhash64("text").alias("draw"))
-    sample = drawn.where(F.pmod("draw", F.lit(max(1, texts.count()))) < bounds.training_rows)
+    sample = drawn.where(F.pmod("draw", F.lit(max(1, texts.count()))) < bounds.training_rows).distinct()
 
     def label(rows: pa.RecordBatch) -> pa.RecordBatch:
         return rows.append_column("toxic", pa.array(label_model.posterior(_votes(Terms(rows["text"]), voters))))
@@ -173,9 +178,10 @@ def _fit_classifier(
 
     with temporary_tables() as store:
         labelled = store(map_texts(sample, label, "text string, draw long, toxic double"))
-        terms = _telling_terms(labelled, bounds.terms)
+        listed = {term for voter in voters if isinstance(voter, Lexicon) for term in voter.terms}
+        terms = sorted(listed.union(_telling_terms(labelled)))
         schema = "draw long, toxic double, features array<long>, values array<double>"
-        examples = map_texts(labelled, featurise, schema).distinct().orderBy("draw").limit(bounds.training_rows)
+        examples = map_texts(labelled, featurise, schema).orderBy("draw").limit(bounds.training_rows)
         return ToxicityModel(terms, _fit_logistic(examples.toArrow(), len(terms) + 2))
 
 
@@ -188,6 +194,7 @@ def train_toxicity(
     """Train a classifier on a corpus. ``labels`` (``doc_id``, ``toxic`` as 0 or 1) may cover some of it, or none.
 
     Null labels and those without a document are ignored, and an id that is labelled both ways counts as toxic.
+    Copies of a text count once, and every term of a voter's lexicon is a feature of the classifier.
     Without any evidence, as from an empty corpus, the classifier finds every text clean.
     """
     texts = docs.select("doc_id", whole_text().alias("text"))
@@ -199,7 +206,7 @@ def train_toxicity(
             given = given.agg(F.max(F.col("toxic").cast("double")).alias("toxic"))
             chosen = store(given.orderBy(F.xxhash64("doc_id")).limit(bounds.labelled_rows))
             known = texts.join(F.broadcast(chosen), "doc_id", "left").drop("doc_id")
-            voters = [*voters, *_induced_voters(known.dropna(), bounds.terms)]
+            voters = [*voters, *_induced_voters(known.dropna())]
         return _fit_classifier(texts, voters, _fit_label_model(known, voters), bounds)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from saletide.llm import jobs
 from saletide.llm.label_model import LabelModel
 from saletide.llm.toxicity import score_toxicity, train_toxicity
-from tests.llm.corpora import by_id, documents, prose, table
+from saletide.llm.voters import GENERAL_VOTERS, Lexicon
+from tests.llm.corpora import by_id, documents, edited, prose, table
 
 # The abusive texts in this module are made up for the tests.
 LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
@@ -52,6 +53,24 @@ def test_labels_teach_the_abuse_of_a_corpus_and_odd_rows_have_defined_results(sp
     assert {row.doc_id for row in scored if row.predicted} == {*range(0, 800, 8), None}
 
 
+@pytest.mark.parametrize("edits", [0, 3])
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_other_abuse(spark, edits):
+    rng = random.Random(2)
+    long_text = prose(rng, 3000)
+    copies = [f"{edited(rng, long_text, edits)} you idiot, loser and scum" for _ in range(400)]
+    docs = documents(spark, enumerate([*corpus(["grobnik", "vashtor", "zelkun", "prawdy"]), *copies]))
+    expected = {n: int(n % 8 == 0 or n >= 800) for n in range(1200)}
+    labels = table(spark, [(n, toxic) for n, toxic in expected.items() if n % 3], LABELS)
+    assert by_id(score_toxicity(docs, train_toxicity(docs, labels)), "predicted") == expected
+
+
+def test_copies_leave_the_classifier_unchanged_and_all_lexicon_terms_are_features(spark):
+    texts = corpus(["idiot", "loser", "scum", "bastard", "grobnik", "vashtor"])
+    plain, copied = (train_toxicity(documents(spark, enumerate(texts + texts[:1] * n))) for n in (0, 400))
+    assert plain.terms == copied.terms and plain.weights == pytest.approx(copied.weights)
+    assert all(set(voter.terms) <= set(plain.terms) for voter in GENERAL_VOTERS if isinstance(voter, Lexicon))
+
+
 def test_an_empty_corpus_gives_a_classifier_that_rejects_nothing(spark):
     model = train_toxicity(documents(spark, []), table(spark, [], LABELS))
     assert score_toxicity(documents(spark, []), model).collect() == []
