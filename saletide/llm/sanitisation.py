@@ -27,9 +27,11 @@ KINDS = (*(identifier.kind for identifier in IDENTIFIERS), TERM_KIND)
 class DisclosurePolicy:
     """From which disclosure on a term is generalised or removed, and what counts as evidence.
 
-    A term co-occurs with an entity if it is among the ``context_terms`` nearest on either side, with no other
-    match of the entity's pattern between. Most identifiers occur once, and a name that is found only beside one
-    is as telling as the identifier. So one text is evidence enough, unless ``min_texts`` asks for more different ones.
+    A term co-occurs with an entity in every document that holds both, however far apart. Most identifiers occur
+    once, and a name that is found only beside one is as telling as the identifier. So one text is evidence enough,
+    unless ``min_texts`` asks for more different ones. Counts from one text can't tell a name from its other rare
+    words, though. If the two meet in no other text, the term has to be among the ``context_terms`` nearest on either
+    side, with no other valid identifier of that kind between.
 
     The corpus's words pass a sieve of the terms in question before any shuffle. ``sieve_slots`` changes no result.
     """
@@ -49,13 +51,20 @@ def _term_ids(terms: Column) -> Column:
     return F.array_distinct(F.transform(terms, _term_id))
 
 
+def _terms_between(gaps: Column, first: Column, last: Column) -> Column:
+    """The terms in the gaps from one numbered match to a later one."""
+    return matches(F.array_join(F.slice(gaps, first + 2, last - first), " "), TERM)
+
+
 def _mentions_of(identifier: Identifier, context_terms: int) -> Column:
     """A text's valid matches of one kind, each with its entity and the terms around it."""
     text = F.col("text")
 
     def describe(found: Column, picks: Column) -> Column:
         def mention(gaps: Column, number: Column, place: Column) -> Column:
-            sides = (F.reverse(matches(gaps[number], TERM)), matches(gaps[number + 1], TERM))
+            previous = F.coalesce(F.get(picks, place - 1), F.lit(-1))
+            following = F.coalesce(F.get(picks, place + 1), F.size(found))
+            sides = (F.reverse(_terms_between(gaps, previous, number)), _terms_between(gaps, number, following))
             return F.struct(
                 F.lit(identifier.kind).alias("kind"),
                 *stride_to(place, picks, found, gaps),
@@ -80,28 +89,65 @@ def _mentions(texts: DataFrame, context_terms: int) -> DataFrame:
     return found.groupBy(found.columns).agg(F.count("*").alias("copies"))
 
 
+def _disclosure(n_both: Column, n_entity: Column, n_documents: int) -> Column:
+    # One more document than there are leaves some information in an entity that all of them mention.
+    information = F.log((n_documents + 1) / n_entity)
+    return (F.log(n_both / F.col("n_term")) + information) / information
+
+
+def _per_text(mentions: DataFrame, *columns: str) -> DataFrame:
+    """The number of ``copies`` of each text's ``version``, once for each value that it has in some columns."""
+    per_row = mentions.select(*columns, KEY, "copies").distinct()
+    return per_row.groupBy(*columns, f"{KEY}.version").agg(F.sum("copies").alias("copies"))
+
+
+def _together(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy("entity", "kind", "term").agg(
+        F.sum("copies").alias("n_both"), F.count("*").alias("n_texts")
+    )
+
+
 def _disclosing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """The terms that reveal too much of some entity, and the ``replacement`` of each."""
+    n_documents, slots, n_texts = texts.count(), policy.sieve_slots, F.col("n_texts")
+    all_terms = _term_ids(matches(F.col("text"), TERM))
+
+    def could_reveal(n_entity: Column) -> Column:
+        """Whether a term is rare enough to reach the threshold if it is in all of an entity's documents."""
+        return _disclosure(n_entity, n_entity, n_documents) >= policy.generalise_from
+
     with temporary_tables() as store:
-        nearby = mentions.select("entity", "kind", KEY, "copies", F.explode("context").alias("term")).distinct()
-        per_text = nearby.groupBy("entity", "kind", "term", f"{KEY}.version").agg(F.sum("copies").alias("copies"))
-        together = per_text.groupBy("entity", "kind", "term").agg(
-            F.sum("copies").alias("n_both"), F.count("*").alias("n_texts")
-        )
-        pairs = store(together.where(F.col("n_texts") >= policy.min_texts))
-        mentioning = mentions.select("entity", KEY, "copies").distinct()
-        entities = store(mentioning.groupBy("entity").agg(F.sum("copies").alias("n_entity")))
-
-        uses = texts.select(F.explode(_term_ids(matches(F.col("text"), TERM))).alias("term"))
-        terms = store(sift(uses, pairs, "term", policy.sieve_slots).groupBy("term").agg(F.count("*").alias("n_term")))
+        nearby = _per_text(mentions.withColumn("term", F.explode("context")), "entity", "kind", "term")
+        # A pair that also meets in other texts is counted in full below, and the higher count decides.
+        met_once = store(_together(nearby).where(n_texts.between(policy.min_texts, 1)))
+        mentioning = store(_per_text(mentions, "entity", "kind"))
+        totals = F.sum("copies").alias("n_entity"), F.count("*").alias("n_texts"), F.bit_xor("version").alias("texts")
+        entities = store(mentioning.groupBy("entity", "kind").agg(*totals))
+
+        # Entities of a kind that are in the very same texts, as those of a directory are, need only one count.
+        sharing = entities.where(n_texts > 1).groupBy("kind", "texts", "n_entity")
+        recurring = sharing.agg(F.min("entity").alias("entity")).select("entity", "n_entity")
+        holders = store(mentioning.join(recurring, "entity"))
+        holding = sift(texts.select(f"{KEY}.version", "text"), holders, "version", slots)
+        vocabularies = store(holding.select("version", all_terms.alias("terms")).dropDuplicates(["version"]))
+        held = vocabularies.select("version", F.explode("terms").alias("term"))
+
+        wanted = met_once.select("term").union(held.select("term"))
+        uses = sift(texts.select(F.explode(all_terms).alias("term")), wanted, "term", slots)
+        terms = store(uses.groupBy("term").agg(F.count("*").alias("n_term")))
+
+        # A term that is too frequent to reveal the most frequent entity is too frequent for all others.
+        most_frequent = holders.agg(F.max("n_entity")).first()[0] or 1
+        rare = terms.where(F.when(F.col("n_term") > 1, could_reveal(F.lit(most_frequent))))
+        rare_held = store(sift(held, rare, "term", slots).join(rare, "term"))
+        meetings = rare_held.join(holders, "version").where(could_reveal(F.col("n_entity")))
+        pairs = met_once.unionByName(store(_together(meetings).where(n_texts >= max(2, policy.min_texts))))
 
         # Of the entities that a term meets equally often, it reveals most of the rarest. That leaves a word like
         # "the", which stands beside most entities, a few rows in the join on terms.
-        alike = pairs.join(entities, "entity").groupBy("term", "kind", "n_both")
+        alike = pairs.join(entities.select("entity", "n_entity"), "entity").groupBy("term", "kind", "n_both")
         rarest = alike.agg(F.min("n_entity").alias("n_entity"))
-        # One more document than there are leaves some information in an entity that all of them mention.
-        information = F.log((texts.count() + 1) / F.col("n_entity"))
-        disclosure = (F.log(F.col("n_both") / F.col("n_term")) + information) / information
+        disclosure = _disclosure(F.col("n_both"), F.col("n_entity"), n_documents)
         scored = rarest.join(terms, "term").withColumn("disclosure", disclosure)
         worst = F.max(F.struct("disclosure", "kind"))
         general = F.format_string("[%s-RELATED]", F.upper(worst["kind"]))

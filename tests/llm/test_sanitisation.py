@@ -1,6 +1,6 @@
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from math import log
 
 import pytest
@@ -67,10 +67,16 @@ def test_terms_are_removed_or_generalised_by_how_much_they_reveal(spark, configu
 def worst_disclosures(texts):
     """By brute force, for lists of words of which at most one is an address."""
     occurs, together, worst = Counter(word for text in texts for word in set(text)), Counter(), {}
+    near, evidence = set(), defaultdict(set)
     for text in texts:
         for at in (at for at, word in enumerate(text) if "@" in word):
-            together.update((text[at], term) for term in set(text[max(0, at - 5) : at + 6]) - {text[at]})
+            near.update((text[at], term) for term in text[max(0, at - 5) : at + 6])
+            for term in set(text) - {text[at]}:
+                together[text[at], term] += 1
+                evidence[text[at], term].add(tuple(text))
     for (address, term), n_both in together.items():
+        if len(evidence[address, term]) == 1 and (address, term) not in near:
+            continue
         disclosure = 1 + log(n_both / occurs[term]) / log((len(texts) + 1) / occurs[address])
         worst[term] = max(disclosure, worst.get(term, disclosure))
     return worst
@@ -90,6 +96,21 @@ def test_disclosures_equal_those_found_by_brute_force(spark):
     assert by_id(result, "sanitised") == dict(enumerate(expected))
 
 
+def test_a_name_that_recurs_with_an_address_is_removed_however_far_from_it(spark):
+    filler = "one two three four five six seven"
+    texts = [f"Zorblat {n} {filler} z@b.cd y@b.cd" for n in range(10)]
+    texts += [f"{n} {filler} Quenby q@b.cd" if n % 2 else f"Quenby {n} {filler} q@b.cd" for n in range(10)]
+    texts += [texts[0], texts[10], *[filler] * 200]
+    expected = [re.sub("Zorblat|Quenby", "", re.sub(r".@b\.cd", "[EMAIL]", text)) for text in texts]
+    assert by_id(sanitise(documents(spark, enumerate(texts))), "sanitised") == dict(enumerate(expected))
+
+
+def test_other_numbers_do_not_hide_the_terms_beside_a_card(spark):
+    texts = ["Zorblat, 42, pays 4111 1111 1111 1111 until 12/30, Quenby", *["pays until"] * 50]
+    result = by_id(sanitise(documents(spark, enumerate(texts))), "sanitised")
+    assert result[0] == ", 42, pays [CARD] until 12/30, "
+
+
 def test_odd_rows_have_defined_results(spark):
     runs = "a" * 300_000 + " " + "1" * 300_000 + " @ " + "nothing " * 5
     cases = [
