@@ -1,7 +1,10 @@
 """Benchmark decontamination by spaced seeds: find overlaps that survive the substitution of a few words."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +29,8 @@ class OverlapRule:
 
     A mask hashes the tokens under its ``#`` and ignores those under its ``.``. The masks have to be lossless:
     wherever the substitutions fall, some mask fits into the window without reading one. So no overlap is missed.
+
+    A shorter item is a window of its own, with the same share of substitutions, rounded down, and its own mask.
     """
 
     window: int = 13
@@ -42,44 +47,54 @@ class OverlapRule:
             if not any(read.isdisjoint(replaced) for read in placements):
                 raise ValueError(f"The masks miss overlaps with substitutions at {replaced}")
 
-    @property
-    def margin(self) -> int:
-        """How far before a seed a window that holds it can begin."""
-        return self.window - min(map(len, self.masks))
+    def masks_for(self, width: int) -> tuple[str, ...]:
+        """Lossless masks for windows of ``width`` tokens."""
+        if width == self.window:
+            return self.masks
+        # Of one more equal pieces than there are substitutions, one stays unchanged.
+        return ("#" * (width // (width * self.substitutions // self.window + 1)),)
+
+    def margin(self, widths: Sequence[int]) -> int:
+        """How far before a seed a window of one of these widths that holds it can begin."""
+        return max(width - len(mask) for width in widths for mask in self.masks_for(width))
+
+
+def _tokens() -> Column:
+    return matches(F.lower(whole_text()), TOKEN)
 
 
-def _seeds(texts: DataFrame, owner: Column, rule: OverlapRule) -> DataFrame:
+def _seeds(texts: DataFrame, owner: Column, masks: Sequence[str], margin: int, window: int) -> DataFrame:
     """A row per token position and mask: the seed's hash and the tokens around it, null beyond the text."""
     nothing = F.lit(None).cast("long")
-    hashed = F.transform(matches(F.lower(whole_text()), TOKEN), lambda token: F.xxhash64(token))
-    padded = F.concat(F.array_repeat(nothing, rule.margin), hashed, F.array_repeat(nothing, rule.window))
+    hashed = F.transform(_tokens(), lambda token: F.xxhash64(token))
+    padded = F.concat(F.array_repeat(nothing, margin), hashed, F.array_repeat(nothing, window))
     tokens, position = F.col("tokens"), F.col("position")
-    length = F.size(tokens) - rule.margin - rule.window
+    length = F.size(tokens) - margin - window
 
-    def seed(number: int, mask: str) -> Column:
-        read = [tokens[position + (rule.margin + offset)] for offset in _read_positions(mask)]
-        return F.when(position + len(mask) <= length, F.xxhash64(F.lit(number), *read))
+    def seed(mask: str) -> Column:
+        read = [tokens[position + (margin + offset)] for offset in _read_positions(mask)]
+        return F.when(position + len(mask) <= length, F.xxhash64(F.lit(crc32(mask.encode())), *read))
 
     return (
         texts.select(owner, padded.alias("tokens"))
         .withColumn("position", F.explode(F.sequence(F.lit(0), length)))
-        .withColumn("seed", F.explode(F.array(*[seed(*numbered) for numbered in enumerate(rule.masks)])))
-        .withColumns({"around": F.slice(tokens, position + 1, rule.margin + rule.window), "length": length})
+        .withColumn("seed", F.explode(F.array(*map(seed, masks))))
+        .withColumns({"around": F.slice(tokens, position + 1, margin + window), "length": length})
         .drop("tokens")
     )
 
 
-def _verified_starts(rule: OverlapRule) -> Column:
+def _verified_starts(rule: OverlapRule, margin: int) -> Column:
     """Where, among the tokens around a hit, windows begin that differ from the item's by few enough tokens."""
 
     def cost(own: Column, wanted: Column) -> Column:
         return F.coalesce((own != wanted).cast("int"), F.lit(rule.window))
 
-    allowed = F.when(F.col("width") == rule.window, rule.substitutions).otherwise(0)
+    allowed = F.floor(F.col("width") * rule.substitutions / rule.window)
     return bind(
         F.zip_with("around", "item_around", cost),
         lambda costs: F.filter(
-            F.sequence(F.lit(0), F.lit(rule.margin)),
+            F.sequence(F.lit(0), F.lit(margin)),
             lambda start: F.reduce(F.slice(costs, start + 1, "width"), F.lit(0), lambda a, b: a + b) <= allowed,
         ),
     )
@@ -94,8 +109,9 @@ def flag_contamination(
     """Add ``contaminated``, the overlapping ``item_ids`` and the number of ``overlap_tokens``.
 
     ``benchmark`` has ``item_id`` and ``text``. Tokens are lower-cased runs of letters and digits, so case,
-    punctuation and line breaks hide nothing. An item shorter than the window has to occur whole and unchanged;
-    one shorter than every mask can't be told from chance and is ignored.
+    punctuation and line breaks hide nothing. An item shorter than the window has to occur whole: by default with
+    at most one token replaced if it has 7 to 12, and unchanged if it has fewer. No item is too short to be found,
+    so one that is an everyday word or phrase flags every document that uses it.
 
     Null and empty texts are clean, and such items match nothing. A null ``item_id`` contaminates without being
     listed. Rows with a null or repeated ``doc_id`` are judged by their own text, and repeated items count once.
@@ -104,18 +120,26 @@ def flag_contamination(
     Up to ``max_broadcast_rows`` benchmark seeds are broadcast, and then only verified overlaps leave the scan.
     More are joined by shuffle, with the same result, behind a sieve that lets little more than the hits through.
     """
-    item_seeds = _seeds(benchmark, F.col("item_id"), rule).where(F.col("seed").isNotNull())
-    width = F.least("length", F.lit(rule.window)).alias("width")
-    wanted = materialize(item_seeds.select("item_id", "seed", F.col("around").alias("item_around"), width).distinct())
-    seeds = _seeds(docs, row_key().alias(KEY), rule)
+    width = F.least(F.size(_tokens()), F.lit(rule.window))
+    items = materialize(benchmark.select("item_id", whole_text().alias("text"), width.alias("width")))
+    widths = sorted({row.width for row in items.select("width").distinct().collect()} - {0}) or [rule.window]
+    masks, margin = sorted({mask for own in widths for mask in rule.masks_for(own)}), rule.margin(widths)
+
+    def item_seeds(own: int) -> DataFrame:
+        found = _seeds(items.where(F.col("width") == own), F.col("item_id"), rule.masks_for(own), margin, rule.window)
+        return found.select("item_id", "seed", F.col("around").alias("item_around"), F.lit(own).alias("width"))
+
+    every_seed = reduce(lambda a, b: a.union(b), map(item_seeds, widths))
+    wanted = materialize(every_seed.where(F.col("seed").isNotNull()).distinct())
+    seeds = _seeds(docs, row_key().alias(KEY), masks, margin, rule.window)
     if wanted.count() <= max_broadcast_rows:
         hits = seeds.join(F.broadcast(wanted), "seed")
     else:
         hits = sift(seeds, wanted, "seed").join(wanted, "seed")
-    first = F.col("position") - rule.margin + F.col("start")
+    first = F.col("position") - margin + F.col("start")
     covered = F.transform("windows", lambda window: F.sequence(window["first"], window["first"] + window["width"] - 1))
     overlaps = (
-        hits.withColumn("start", F.explode(_verified_starts(rule)))
+        hits.withColumn("start", F.explode(_verified_starts(rule, margin)))
         .groupBy(KEY)
         .agg(
             F.array_sort(F.collect_set("item_id")).alias("item_ids"),

@@ -15,11 +15,13 @@ def overlaps_by_brute_force(text, items):
     tokens, found, covered = text.split(), set(), set()
     for item_id, item in items:
         wanted = item.split()
-        for shift in range(len(wanted) - 12):
-            for start in range(len(tokens) - 12):
-                if sum(a != b for a, b in zip(tokens[start : start + 13], wanted[shift:])) <= 2:
+        width = min(len(wanted), 13)
+        allowed = 2 if width == 13 else 1 if width >= 7 else 0
+        for shift in range(len(wanted) - width + 1):
+            for start in range(len(tokens) - width + 1):
+                if sum(a != b for a, b in zip(tokens[start : start + width], wanted[shift:])) <= allowed:
                     found.add(item_id)
-                    covered.update(range(start, start + 13))
+                    covered.update(range(start, start + width))
     return bool(found), sorted(found), len(covered)
 
 
@@ -38,6 +40,22 @@ def test_overlaps_equal_those_found_by_brute_force(spark, configure, max_broadca
     assert by_id(flagged, "contaminated", "item_ids", "overlap_tokens") == expected
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, 10_000])
+def test_short_items_are_found_with_their_share_of_substitutions(spark, max_broadcast_rows):
+    rng = random.Random(2)
+    items = [(length, prose(rng, length)) for length in range(1, 15)]
+    texts = [
+        "before " * rng.randint(0, 2) + " ".join("x" if n in replaced else word for n, word in enumerate(item.split()))
+        for length, item in items
+        for count in range(3)
+        for replaced in combinations(range(length), count)
+    ]
+    docs, benchmark = documents(spark, enumerate(texts)), table(spark, items, ITEMS)
+    flagged = flag_contamination(docs, benchmark, max_broadcast_rows=max_broadcast_rows)
+    expected = {n: overlaps_by_brute_force(text, items) for n, text in enumerate(texts)}
+    assert by_id(flagged, "contaminated", "item_ids", "overlap_tokens") == expected
+
+
 def test_odd_rows_have_defined_results(spark):
     rng = random.Random(1)
     item, short, nameless = words(rng, 15), words(rng, 8), prose(rng, 13)
@@ -46,9 +64,10 @@ def test_odd_rows_have_defined_results(spark):
         (1, None, False, []),
         (2, "", False, []),
         (3, ",\n".join(item).upper(), True, [1]),
-        (3, "too short", False, []),
+        (3, "too short", True, [3]),
         (None, " ".join(["see", *short]), True, [2]),
-        (5, " ".join([*short[:-1], "changed"]), False, []),
+        (5, " ".join([*short[:-1], "changed"]), True, [2]),
+        (5, " ".join([*short[:-2], "changed", "twice"]), False, []),
         (6, f"{prose(rng, 100_000)} {' '.join(item)}", True, [1]),
         *[(7, nameless, True, [])] * 2,
     ]
