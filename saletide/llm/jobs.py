@@ -1,14 +1,18 @@
 """The corpus operators as jobs over a data folder, each with its production parameters."""
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saletide.llm.boilerplate import MAX_RATIO, MIN_PAGES, drop_boilerplate
+from saletide.llm.byte_pairs import BytePairModel, decode_tokens, encode_texts
 from saletide.llm.decontamination import flag_contamination
 from saletide.llm.documents import whole_text
 from saletide.llm.identifiers import IDENTIFIERS
+from saletide.llm.lexical_search import rank_documents
 from saletide.llm.mixing import plan_mix
 from saletide.llm.near_duplicates import group_near_duplicates
 from saletide.llm.neighbours import nearest_neighbours
@@ -18,6 +22,7 @@ from saletide.llm.token_counts import count_tokens
 from saletide.llm.toxicity import score_toxicity, train_toxicity
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 4096
 QUERY_EVERY = 100
 
@@ -41,6 +46,31 @@ FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id, source, documents.text
 """
 
+BEST_DOCUMENTS_PER_ITEM_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, text FROM (SELECT DISTINCT item_id, text FROM benchmark)
+    UNION ALL SELECT false, doc_id, text FROM documents
+), occurrences AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM occurrences WHERE NOT is_item GROUP BY id, term
+), totals AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 8 * (100 - 75 + 75 * n * n_documents // n_terms))))::BIGINT AS score
+    FROM occurrences JOIN postings USING (term), totals WHERE is_item GROUP BY id, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of a data folder's Parquet tables."""
@@ -66,6 +96,28 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document, decode it again, and give digests of both. The folder defaults to TOKENIZER_DIR."""
+
+    @F.arrow_udf("string")
+    def digest(id_lists: pa.Array) -> pa.Array:
+        packed = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
+        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+
+    model = BytePairModel.from_rank_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    return decode_tokens(encode_texts(read_table(spark, data_dir, "documents"), model), model).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        digest("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def best_documents_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all documents with each benchmark item, and list the ten that score highest."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), "item_id")
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that are linked as near-duplicates, and mark the one of each group that stays."""
     grouped = group_near_duplicates(read_table(spark, data_dir, "documents"))
