@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from saletide.functions.arrays import bind
-from saletide.operators.skew import spread
+from saletide.llm.documents import whole_text
+from saletide.operators.skew import HotKeys, spread
+from saletide.operators.timelines import number_within
 from saletide.workspace import ship_package
 
 KINDS = ("start", "edit", "regenerate", "delete", "delta")
@@ -51,6 +53,18 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
+def number_turns(turns: DataFrame) -> DataFrame:
+    """Give finished turns (``conv_id``, ``turn``, ``role``, ``text``) the ``message`` positions of a log, from 1.
+
+    Every row is a message. They are ordered by ``turn``, which may be any number or time, then by role and text.
+    Null turns and roles come last, a null text is empty, and other columns are left out. A huge conversation is
+    numbered across the cluster, even if all its rows have the same turn.
+    """
+    rows = turns.select("conv_id", "turn", "role", whole_text().alias("text"))
+    order = [F.asc_nulls_last("turn"), F.asc_nulls_last("role"), "text"]
+    return number_within(rows, HotKeys.find(rows, ["conv_id"]), order, "message")
+
+
 def fold_events(events: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
     """The final state of every message: ``conv_id``, ``part``, ``message``, ``role`` and ``text``.
 

@@ -4,7 +4,8 @@ import random
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from saletide.llm.chat import audit_chats, fold_events, format_chats, masked_text, parse_turns
+from saletide.llm.chat import KINDS, audit_chats, fold_events, format_chats, masked_text, number_turns, parse_turns
+from saletide.operators.skew import MIN_HOT_ROWS_SETTING
 from tests.llm.corpora import table
 
 # All chat turns in this module are made up for the tests.
@@ -89,3 +90,33 @@ def test_an_empty_log_has_no_chats(spark):
 def test_formatting_shuffles_once(spark):
     plan = format_chats(table(spark, started([("user", "a")]), EVENTS))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_turns_are_numbered_in_order_however_large_tied_or_many(spark, configure):
+    configure(MIN_HOT_ROWS_SETTING, 50)
+    nanoseconds = 1_800_000_000_000_000_000
+    conversations = {
+        1: [(nanoseconds + n, "user", "hi") for n in range(3)],
+        2: [(-(2**63), "user", None), *[(0, "user", text) for text in "aabcde"], (0, None, ""), (None, "user", "z")],
+        None: [(7, "user", f"{n:03}") for n in range(600)],
+    }
+    rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in reversed(turns)]
+    numbered = number_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert {(row.conv_id, row.message): row[1:4] for row in numbered.collect()} == {
+        (conv_id, number): (turn, role, text or "")
+        for conv_id, turns in conversations.items()
+        for number, (turn, role, text) in enumerate(turns, 1)
+    }
+
+
+def test_random_logs_fold_as_when_replayed_one_event_at_a_time(spark):
+    rng = random.Random(3)
+    kinds = [*KINDS, "delta", "delta"]
+    log = [(rng.randrange(40), n, rng.randrange(9), rng.choice(kinds), "user", f"{n} ") for n in range(2000)]
+    texts = {}
+    for conv_id, _, message, kind, _, text in log:
+        before = texts.get((conv_id, message), "")
+        appended = None if before is None else before + text
+        texts[conv_id, message] = {"delete": None, "delta": appended}.get(kind, text)
+    folded = fold_events(table(spark, rng.sample(log + log[::3], k=2667), EVENTS), messages_per_part=4).collect()
+    assert {(row.conv_id, row.message): row.text for row in folded} == {key: own for key, own in texts.items() if own}
