@@ -16,6 +16,9 @@ from saletide.llm.near_duplicates import drop_near_duplicates
 from saletide.llm.toxicity import score_toxicity, train_toxicity
 from saletide.workspace import materialize, temporary_tables
 
+# A document that shares more of its text than this with others of its source is taken for a copy of them.
+MAX_BOILERPLATE_SHARE = 0.5
+
 
 def _packed(docs: DataFrame) -> DataFrame:
     """What the operators read, beside the whole row, which the columns that they add can't overwrite."""
@@ -34,8 +37,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, without the lines that are boilerplate in its source."""
-    cleaned = drop_boilerplate(_packed(docs))
+    """Keep every document, without the lines that are boilerplate in its source.
+
+    All lines of a much-copied document look like boilerplate. Copies stay whole, so that the next stage can keep one.
+    """
+    cleaned = drop_boilerplate(_packed(docs), max_loss=MAX_BOILERPLATE_SHARE)
     return _recounted(cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*"))
 
 
@@ -51,7 +57,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and cut the sources to their target weights: a row per document and epoch."""
+    """Repeat and cut the sources to their target weights: a row per document and epoch.
+
+    It adds ``size`` and ``epoch``, in place of any input columns with those names. All other columns pass through.
+    """
     return _recounted(mix_sources(docs))
 
 

@@ -42,12 +42,18 @@ def _without(dropped: Column) -> Column:
 
 
 def drop_boilerplate(
-    pages: DataFrame, host: Column | str = "source", max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
+    pages: DataFrame,
+    host: Column | str = "source",
+    max_ratio: float = MAX_RATIO,
+    min_pages: int = MIN_PAGES,
+    max_loss: float = 1.0,
 ) -> DataFrame:
     """Remove from ``text`` every line that more than ``max_ratio`` of its host's pages contain.
 
     Adds ``n_lines`` and ``n_dropped``. ``host`` is a column or an expression, such as the host part of a URL.
-    A line also has to be on ``min_pages`` pages, or a small site would lose all its text.
+    A line also has to be on ``min_pages`` pages, or a small site would lose all its text. A page that would
+    lose more than the share ``max_loss`` of its bytes stays unchanged, as a copy of others rather than a page in
+    their frame.
 
     Lines end at line feeds and are compared without surrounding white space. Blank lines stay, and so does a
     line exactly at the ratio. A page counts once however often it repeats a line, and a repeated row counts as
@@ -67,13 +73,17 @@ def drop_boilerplate(
         .groupBy(KEY)
         .agg(F.collect_set("number").alias("numbers"))
     )
-    return with_findings(
-        pages,
-        materialize(dropped),
-        lambda found: {
-            "text": F.when(found.isNull(), F.col("text")).otherwise(_without(found["numbers"])),
+
+    def derive(found: Column) -> dict[str, Column]:
+        def unless_excessive(rest: Column) -> Column:
+            return F.when(F.octet_length(rest) >= (1 - max_loss) * F.octet_length("text"), rest)
+
+        cleaned = F.when(found.isNotNull(), bind(_without(found["numbers"]), unless_excessive))
+        is_cleaned = found.isNotNull() if max_loss >= 1 else cleaned.isNotNull()
+        return {
+            "text": F.coalesce(cleaned, F.col("text")),
             "n_lines": F.when(whole_text() == "", 0).otherwise(F.size(_lines())).cast("long"),
-            "n_dropped": F.coalesce(F.array_size(found["numbers"]), F.lit(0)).cast("long"),
-        },
-        key,
-    )
+            "n_dropped": F.when(is_cleaned, F.size(found["numbers"])).otherwise(0).cast("long"),
+        }
+
+    return with_findings(pages, materialize(dropped), derive, key)

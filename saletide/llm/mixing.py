@@ -11,6 +11,7 @@ from saletide.llm.documents import WORD, spare_name, whole_text
 from saletide.session import shuffle_partitions
 from saletide.workspace import materialize
 
+_PLAN_FIELDS = ("size", "source_size", "target", "taken")
 _RANGES_PER_PARTITION = 16
 _WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
@@ -88,6 +89,22 @@ def _targets(range_sizes: DataFrame, recipe: Recipe) -> DataFrame:
         level = raised
 
 
+def _planned(docs: DataFrame, recipe: Recipe, plan: str) -> DataFrame:
+    """The documents with a struct of the ``_PLAN_FIELDS`` in the column ``plan``."""
+    placed = docs.select(F.struct("*").alias("doc"), _placement(docs, recipe.seed).alias("place"))
+    placed = placed.select("doc", "place.*")
+    range_sizes = materialize(placed.groupBy("source", "range").agg(F.sum("size").alias("size")))
+    offsets = range_sizes.select("source", "range", _size_before(["source"], ["range"]).alias("offset"))
+    ranges = materialize(offsets.join(_targets(range_sizes, recipe), "source"))
+
+    before = F.col("offset") + _size_before(["source", "range"], ["key", "size"])
+    budget, epoch_size = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
+    in_last_epoch = F.least(F.col("size"), F.greatest(budget % epoch_size - before, F.lit(0)))
+    taken = F.call_function("div", budget, epoch_size) * F.col("size") + in_last_epoch
+    planned = placed.join(ranges, ["source", "range"]).withColumn("taken", taken)
+    return planned.select("doc.*", F.struct(*_PLAN_FIELDS).alias(plan))
+
+
 def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Add ``size`` in words, the ``source_size`` and ``target`` of the document's source, and the words ``taken``.
 
@@ -100,32 +117,21 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     Prefix sums are taken within ranges of the random key and offset by the sizes of earlier ranges, so that a
     source of any size is spread over all tasks. The documents are shuffled once.
     """
-    placed = docs.select(F.struct("*").alias("doc"), _placement(docs, recipe.seed).alias("place"))
-    placed = placed.select("doc", "place.*")
-    range_sizes = materialize(placed.groupBy("source", "range").agg(F.sum("size").alias("size")))
-    offsets = range_sizes.select("source", "range", _size_before(["source"], ["range"]).alias("offset"))
-    ranges = materialize(offsets.join(_targets(range_sizes, recipe), "source"))
-
-    before = F.col("offset") + _size_before(["source", "range"], ["key", "size"])
-    budget, epoch_size = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
-    in_last_epoch = F.least(F.col("size"), F.greatest(budget % epoch_size - before, F.lit(0)))
-    taken = F.call_function("div", budget, epoch_size) * F.col("size") + in_last_epoch
     plan = spare_name()
-    planned = placed.join(ranges, ["source", "range"]).withColumn("taken", taken)
-    added = ("size", "source_size", "target", "taken")
-    unpacked = planned.select("doc.*", F.struct(*added).alias(plan))
-    return unpacked.withColumns({name: F.col(plan)[name] for name in added}).drop(plan)
+    return _planned(docs, recipe, plan).withColumns({name: F.col(plan)[name] for name in _PLAN_FIELDS}).drop(plan)
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix that ``plan_mix`` plans: a row per document and ``epoch`` (from 0), with its ``size`` in words.
 
     Documents of which nothing is taken are left out. At most one row per source has its text cut, after a word.
+    ``size`` and ``epoch`` replace input columns of those names, and all others pass through.
     """
-    size, taken = F.col("size"), F.col("taken")
-    last_epoch = F.call_function("div", taken - 1, F.greatest(size, F.lit(1))).cast("int")
-    copies = plan_mix(docs, recipe).where(taken > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+    plan = spare_name()
+    size, taken = F.col(plan)["size"], F.col(plan)["taken"]
+    epochs = F.sequence(F.lit(0), F.call_function("div", taken - 1, F.greatest(size, F.lit(1))).cast("int"))
+    copies = _planned(docs, recipe, plan).where(taken > 0).withColumn("epoch", F.explode(epochs))
     words = F.least(size, taken - F.col("epoch") * size)
     first_words = F.array_join(F.slice(F.split("text", _WORD_END), 1, words.cast("int")), "")
     cut = copies.withColumns({"text": F.when(words < size, first_words).otherwise(F.col("text")), "size": words})
-    return cut.drop("source_size", "target", "taken")
+    return cut.drop(plan)

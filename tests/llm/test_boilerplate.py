@@ -1,3 +1,7 @@
+import random
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from saletide.llm import jobs
@@ -42,3 +46,20 @@ def test_the_job_matches_its_sql(spark, corpus_dir):
     result = jobs.texts_without_boilerplate(spark, corpus_dir).toArrow()
     assert sum(result["n_dropped"].to_pylist()) > 0
     assert_same_table(result, query(corpus_dir, jobs.TEXTS_WITHOUT_BOILERPLATE_SQL))
+
+
+@pytest.mark.parametrize("max_loss", [1.0, 0.5])
+def test_random_sites_are_cleaned_as_by_brute_force(spark, max_loss):
+    rng = random.Random(0)
+    lines = [f"line {n}" for n in range(60)]
+    pages = [(rng.choices(lines, [1 / n for n in range(1, 61)], k=5), rng.choice("aaab")) for _ in range(300)]
+    totals, counts = Counter(site for _, site in pages), Counter((site, n) for own, site in pages for n in set(own))
+
+    def expected(own: list[str], site: str) -> tuple:
+        kept = [line for line in own if counts[site, line] / totals[site] <= 0.15]
+        kept = kept if len("\n".join(kept)) >= (1 - max_loss) * len("\n".join(own)) else own
+        return "\n".join(kept), len(own) - len(kept)
+
+    docs = documents(spark, [(n, "\n".join(own), site) for n, (own, site) in enumerate(pages)])
+    cleaned = by_id(drop_boilerplate(docs, max_ratio=0.15, max_loss=max_loss), "text", "n_dropped")
+    assert cleaned == {n: expected(*page) for n, page in enumerate(pages)}

@@ -65,3 +65,16 @@ def test_odd_rows_have_defined_results(spark):
 def test_tables_without_words_give_an_empty_mix(spark):
     assert plan_mix(documents(spark, [])).collect() == []
     assert mix_sources(documents(spark, [(1, None), (2, "")])).collect() == []
+
+
+def test_targets_equal_those_of_resharing_the_excess_step_by_step(spark):
+    rng = random.Random(4)
+    sizes = {f"s{n:02}": rng.choice([1, 5, 30, 60, 400]) for n in range(40)}
+    weights, targets, excess = dict(zip(sizes, [5, 2, 1] * 14)), dict.fromkeys(sizes, 0.0), sum(sizes.values())
+    while excess > 1e-9:
+        unfilled = {source: weight for source, weight in weights.items() if targets[source] < 3 * sizes[source]}
+        for source, weight in unfilled.items():
+            targets[source] = min(targets[source] + excess * weight / sum(unfilled.values()), 3 * sizes[source])
+        excess = sum(sizes.values()) - sum(targets.values())
+    docs = documents(spark, [(n, "word " * size, source) for n, (source, size) in enumerate(sizes.items())])
+    assert {row.source: row.target for row in plan_mix(docs).collect()} == pytest.approx(targets)

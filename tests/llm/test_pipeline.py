@@ -8,7 +8,7 @@ from saletide.workspace import materialize
 from tests.llm.corpora import DOCUMENTS, edited, prose
 
 # Extra columns that bear the names of those which the operators add or use.
-CLASHING = ("score", "predicted", "n_lines", "kept", "contaminated", "row", "key")
+CLASHING = ("score", "predicted", "n_lines", "kept", "contaminated", "row", "key", "source_size", "target", "taken")
 SCHEMA = pa.schema([*DOCUMENTS, ("n_chars", pa.int64()), *[(name, pa.string()) for name in CLASHING]])
 
 
@@ -49,3 +49,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], "an item")).collect() == []
+
+
+def test_one_of_each_group_of_copies_reaches_the_mix_whole_with_its_own_columns(spark, tmp_path):
+    rng = random.Random(1)
+    exact, near = ("\n".join(prose(rng, 30) for _ in range(8)) for _ in range(2))
+    rows = [(n, f"Cookie notice\n{prose(rng, 60)}", "a") for n in range(200)]
+    rows += [(300 + n, exact, "a") for n in range(3)] + [(400 + n, edited(rng, near, 1), "a") for n in range(50)]
+    mixed = corpus_pipeline.run(spark, write_corpus(tmp_path, rows, "an item")).collect()
+    assert {row.doc_id: row.text for row in mixed if row.doc_id >= 300} == {300: exact, 400: rows[203][1]}
+    assert len(mixed) == 202 and not any("Cookie" in row.text for row in mixed)
+    assert {row[name] for row in mixed for name in CLASHING} == {"extra"}
