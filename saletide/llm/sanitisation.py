@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from saletide.functions.arrays import bind
 from saletide.llm.documents import KEY, matches, row_key, whole_text, with_findings
-from saletide.llm.sieve import SIEVE_SLOTS, sift
 from saletide.llm.identifiers import IDENTIFIERS, TELLTALE, Identifier, entity_of, stride_to
+from saletide.llm.sieve import SIEVE_SLOTS, sift
+from saletide.session import shuffle_partitions
 from saletide.workspace import materialize, temporary_tables
 
 TERM = r"[\p{L}\p{M}]{3,}"
 TERM_KIND = "term"
 KINDS = (*(identifier.kind for identifier in IDENTIFIERS), TERM_KIND)
+ENTITIES_PER_BLOCK = 64
 
 
 @dataclass(frozen=True)
@@ -31,14 +33,15 @@ class DisclosurePolicy:
     once, and a name that is found only beside one is as telling as the identifier. So one text is evidence enough,
     unless ``min_texts`` asks for more different ones. Counts from one text can't tell a name from its other rare
     words, though. If the two meet in no other text, the term has to be among the ``context_terms`` nearest on either
-    side, with no other valid identifier of that kind between.
+    side, with no other valid identifier of that kind between. With ``context_terms=None`` the whole text counts
+    there too, which misses no name but also masks every other word that only this text uses.
 
     The corpus's words pass a sieve of the terms in question before any shuffle. ``sieve_slots`` changes no result.
     """
 
     generalise_from: float = 0.95
     remove_from: float = 0.99
-    context_terms: int = 5
+    context_terms: int | None = 5
     min_texts: int = 1
     sieve_slots: int = SIEVE_SLOTS
 
@@ -107,10 +110,25 @@ def _together(meetings: DataFrame) -> DataFrame:
     )
 
 
+def meet_in_blocks(terms: DataFrame, entities: DataFrame) -> DataFrame:
+    """Pair the terms and the entities of each text ``version``. One with many entities, as a directory, is split.
+
+    The pairs far outnumber the rows, so the join is spread over all tasks however small its inputs are.
+    """
+    n_blocks, block, width = F.col("n_blocks"), ["version", "block"], shuffle_partitions(terms.sparkSession)
+    sizes = materialize(entities.groupBy("version").agg(F.ceil(F.count("*") / ENTITIES_PER_BLOCK).alias("n_blocks")))
+    dealt = entities.join(sizes, "version").withColumn("block", F.pmod(F.xxhash64("entity"), n_blocks))
+    copied = terms.join(sizes, "version").withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    copied, dealt = (side.drop("n_blocks").repartition(width, *block) for side in (copied, dealt))
+    return copied.join(dealt.hint("shuffle_hash"), block).drop("block")
+
+
 def _disclosing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """The terms that reveal too much of some entity, and the ``replacement`` of each."""
     n_documents, slots, n_texts = texts.count(), policy.sieve_slots, F.col("n_texts")
     all_terms = _term_ids(matches(F.col("text"), TERM))
+    # From so many common texts on, a term and an entity are counted however far apart they stand.
+    enough_texts = max(policy.min_texts, 1 if policy.context_terms is None else 2)
 
     def could_reveal(n_entity: Column) -> Column:
         """Whether a term is rare enough to reach the threshold if it is in all of an entity's documents."""
@@ -125,7 +143,7 @@ def _disclosing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosureP
         entities = store(mentioning.groupBy("entity", "kind").agg(*totals))
 
         # Entities of a kind that are in the very same texts, as those of a directory are, need only one count.
-        sharing = entities.where(n_texts > 1).groupBy("kind", "texts", "n_entity")
+        sharing = entities.where(n_texts >= enough_texts).groupBy("kind", "texts", "n_entity")
         recurring = sharing.agg(F.min("entity").alias("entity")).select("entity", "n_entity")
         holders = store(mentioning.join(recurring, "entity"))
         holding = sift(texts.select(f"{KEY}.version", "text"), holders, "version", slots)
@@ -138,10 +156,10 @@ def _disclosing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosureP
 
         # A term that is too frequent to reveal the most frequent entity is too frequent for all others.
         most_frequent = holders.agg(F.max("n_entity")).first()[0] or 1
-        rare = terms.where(F.when(F.col("n_term") > 1, could_reveal(F.lit(most_frequent))))
+        rare = terms.where(F.when(F.col("n_term") >= enough_texts, could_reveal(F.lit(most_frequent))))
         rare_held = store(sift(held, rare, "term", slots).join(rare, "term"))
-        meetings = rare_held.join(holders, "version").where(could_reveal(F.col("n_entity")))
-        pairs = met_once.unionByName(store(_together(meetings).where(n_texts >= max(2, policy.min_texts))))
+        meetings = meet_in_blocks(rare_held, holders).where(could_reveal(F.col("n_entity")))
+        pairs = met_once.unionByName(store(_together(meetings).where(n_texts >= enough_texts)))
 
         # Of the entities that a term meets equally often, it reveals most of the rarest. That leaves a word like
         # "the", which stands beside most entities, a few rows in the join on terms.
@@ -226,7 +244,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     """
     texts = docs.select(row_key().alias(KEY), whole_text().alias("text"))
     with temporary_tables() as store:
-        mentions = store(_mentions(texts, policy.context_terms))
+        mentions = store(_mentions(texts, policy.context_terms or 0))
         terms = _term_uses(texts, _disclosing_terms(texts, mentions, policy), policy.sieve_slots)
         masked = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
         spans = materialize(_spans(masked.select(terms.columns).unionByName(terms)))

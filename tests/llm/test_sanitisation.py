@@ -6,7 +6,8 @@ from math import log
 import pytest
 from pyspark.sql import functions as F
 
-from saletide.llm.sanitisation import DisclosurePolicy, sanitise
+from saletide.llm.sanitisation import DisclosurePolicy, meet_in_blocks, sanitise
+from saletide.workspace import materialize
 from tests.llm.corpora import by_id, documents, prose, words
 
 # All names, addresses and numbers in this module are made up for the tests.
@@ -130,3 +131,18 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert sanitise(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize(("context_terms", "name"), [(5, "Zorblat"), (None, "")])
+def test_a_distant_name_in_a_single_text_is_removed_if_whole_texts_count(spark, context_terms, name):
+    filler = "one two three four five six seven"
+    docs = documents(spark, enumerate([f"Zorblat {filler} z@b.cd {filler} y@b.cd", *[filler] * 200]))
+    result = by_id(sanitise(docs, DisclosurePolicy(context_terms=context_terms)), "sanitised")
+    assert result == {0: f"{name} {filler} [EMAIL] {filler} [EMAIL]"} | dict.fromkeys(range(1, 201), filler)
+
+
+def test_the_pairs_of_a_directory_page_are_spread_over_the_tasks(spark):
+    page = materialize(spark.range(2000).select(F.lit(1).alias("version"), "id"))
+    terms, entities = page.toDF("version", "term"), page.toDF("version", "entity")
+    per_task = meet_in_blocks(terms, entities).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert per_task.sum() == 2000**2 and per_task.max() < per_task.sum() / 3
