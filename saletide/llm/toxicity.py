@@ -166,7 +166,8 @@ def _fit_classifier(
     texts: DataFrame, voters: Sequence[Voter], label_model: LabelModel, bounds: TrainingBounds
 ) -> ToxicityModel:
     drawn = texts.select("text", F.xxhash64("text").alias("draw"))
-    sample = drawn.where(F.pmod("draw", F.lit(max(1, texts.count()))) < bounds.training_rows).distinct()
+    n_distinct = drawn.select("draw").distinct().count()
+    sample = drawn.where(F.pmod("draw", F.lit(max(1, n_distinct))) < bounds.training_rows).distinct()
 
     def label(rows: pa.RecordBatch) -> pa.RecordBatch:
         return rows.append_column("toxic", pa.array(label_model.posterior(_votes(Terms(rows["text"]), voters))))

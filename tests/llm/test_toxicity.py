@@ -1,13 +1,14 @@
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from saletide.llm import jobs
-from saletide.llm.label_model import LabelModel
-from saletide.llm.toxicity import score_toxicity, train_toxicity
+from saletide.llm import jobs, toxicity
+from saletide.llm.label_model import LabelModel, sigmoid
+from saletide.llm.toxicity import TrainingBounds, score_toxicity, train_toxicity
 from saletide.llm.voters import GENERAL_VOTERS, Lexicon
 from tests.llm.corpora import by_id, documents, edited, prose, table
 
@@ -81,3 +82,33 @@ def test_the_job_is_accurate_on_held_out_labels(spark, corpus_dir):
     judged = jobs.toxicity_scores(spark, corpus_dir).where("held_out")
     judged = judged.join(jobs.read_table(spark, corpus_dir, "labels"), "doc_id").toPandas()
     assert (judged.predicted == judged.toxic).mean() > 0.92 > (judged.toxic == 0).mean()
+    caught = (judged.predicted * judged.toxic).sum()
+    assert caught / judged.predicted.sum() >= 0.9 and caught / judged.toxic.sum() >= 0.6
+
+
+def test_the_posterior_is_bayes_rule_on_the_process_that_cast_the_votes():
+    patterns = np.array(list(product([False, True], repeat=5)))
+    rates = np.array([[0.02, 0.05, 0.01, 0.03, 0.04], [0.8, 0.7, 0.6, 0.5, 0.9]])
+    clean, toxic = np.where(patterns, rates[:, None], 1 - rates[:, None]).prod(axis=2) * [[0.8], [0.2]]
+    model = LabelModel.fit(np.vstack([patterns] * 2), 1e9 * np.append(clean, toxic), np.repeat([0.0, 1.0], 32))
+    assert model.posterior(patterns) == pytest.approx(toxic / (clean + toxic), abs=1e-4)
+
+
+def test_the_classifier_reaches_the_optimum_that_newtons_method_finds():
+    rng = np.random.default_rng(1)
+    design = rng.random((300, 6)) * (rng.random((300, 6)) < 0.5)
+    design[:, -2] = 1
+    targets, presumed = sigmoid(design @ rng.normal(0, 2, 6)), np.array([0, 0, 0, 0, -3.0, 0])
+    weights, penalty = np.zeros(6), toxicity._PENALTY * np.eye(6)
+    for _ in range(30):
+        chances = sigmoid(design @ weights)
+        slope = design.T @ (chances - targets) + penalty @ (weights - presumed)
+        weights -= np.linalg.solve(design.T * chances * (1 - chances) @ design + penalty, slope)
+    examples = pa.table({"toxic": targets, "features": [list(range(6))] * 300, "values": design.tolist()})
+    assert toxicity._fit_logistic(examples, 6) == pytest.approx(weights, abs=0.01)
+
+
+def test_copies_do_not_shrink_the_training_sample(spark):
+    texts, bounds = corpus(["idiot", "loser", "scum", "grobnik"]), TrainingBounds(training_rows=400)
+    plain, copied = (train_toxicity(documents(spark, enumerate(texts * n)), bounds=bounds) for n in (1, 10))
+    assert plain.terms == copied.terms and plain.weights == pytest.approx(copied.weights)
