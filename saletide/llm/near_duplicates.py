@@ -7,7 +7,8 @@ documents share, are skipped and merely looked up for the pairs that the prefixe
 
 A list is never expanded into its pairs. Its members first meet its most central one, which connects a group of
 near copies in linear work. What that leaves unconnected is then compared in tiles of a bounded size, so no
-candidate is left out.
+candidate is left out. Pages that share a template but differ too much to be linked are exempt from that: by
+counting the shingles that no other component has, they are proved to stay apart without being compared.
 """
 
 from collections.abc import Callable
@@ -26,6 +27,8 @@ from saletide.workspace import materialize, temporary_tables
 BLOCK_DOCUMENTS = 256
 # A document counts as one more of a block for every so many shingles, which bounds the sets that a tile holds.
 _SHINGLES_PER_PLACE = 4096
+# Stands in a list for all its aloof documents together, as no node has this number.
+_ALOOF = -1
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -73,27 +76,64 @@ def _head_candidates(followers: DataFrame, entries: DataFrame, rule: Similarity)
     )
 
 
+def _layouts(followers: DataFrame, block_documents: int) -> DataFrame:
+    """The lists that need tiles, with their ``largest`` part and the numbers of blocks ``inside`` and ``outside`` it.
+
+    A part is a set of documents that needn't meet each other: a component, or all that are ``aloof``.
+    """
+    belongs_to = F.when(F.col("aloof"), F.array("component", F.lit(_ALOOF))).otherwise(F.array("component"))
+    in_parts = followers.withColumn("part", F.explode(belongs_to))
+    parts = in_parts.groupBy("posting", "part").agg(F.sum("places").alias("n"))
+    total = F.sum(F.when(F.col("part") != _ALOOF, F.col("n")))
+    layouts = parts.groupBy("posting").agg(
+        F.max(F.struct("n", "part"))["part"].alias("largest"),
+        F.ceil((total - F.max("n")) / block_documents).alias("outside"),
+        F.ceil(F.max("n") / block_documents).alias("inside"),
+    )
+    return layouts.where(F.col("outside") > 0)
+
+
+def _aloof(members: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+    """The nodes among ``members`` of which no two in different components can be linked.
+
+    Call a shingle private if no member of another component has it. Two documents have at most the other shingles of
+    either in common, and their union also holds the private ones of both. So the one of a linked pair that has fewer
+    private shingles would still reach the threshold with that number added to its own size. An aloof one doesn't.
+    """
+    compared = sets.join(members.hint("shuffle_hash"), "node").withColumnRenamed("shingles", "text")
+    uses = map_texts(compared, signatures.list_shingles, "node long, component long, shingle long")
+    with temporary_tables() as store:
+        holders = uses.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("several"))
+        marked = uses.join(store(holders.where("several")), "shingle", "left")
+        size, shared = F.count("*"), F.count("several")
+        judged = marked.groupBy("node").agg((100 * shared < rule.percent * (2 * size - shared)).alias("aloof"))
+        return materialize(judged.where("aloof"))
+
+
 def _remaining_candidates(
-    followers: DataFrame, entries: DataFrame, rule: Similarity, block_documents: int, store: Store
+    followers: DataFrame, entries: DataFrame, sets: DataFrame, rule: Similarity, block_documents: int, store: Store
 ) -> DataFrame:
-    """Tiles with the candidates that lie in different components.
+    """Tiles with the candidates that lie in different components, but for pairs of aloof documents.
 
-    A list is cut into blocks: first those of the documents outside its largest component, then those inside.
+    A list is cut into blocks: first those of the documents outside its largest part, then those inside.
     Each outside block meets itself and every later one, while the inside blocks never meet each other.
     """
-    parts = followers.groupBy("posting", "component").agg(F.sum("places").alias("places"))
-    outside_blocks = F.ceil((F.sum("places") - F.max("places")) / block_documents)
-    layouts = parts.groupBy("posting").agg(
-        F.max(F.struct("places", "component"))["component"].alias("largest"),
-        outside_blocks.alias("outside"),
-        F.ceil(F.max("places") / block_documents).alias("inside"),
-    )
-    is_inside, dealt = F.col("component") == F.col("largest"), F.xxhash64("node")
+    unjudged = followers.withColumn("aloof", F.lit(False))
+    layouts = store(_layouts(unjudged, block_documents))
+    crowded = layouts.where(F.col("outside") > 1)
+    if crowded.isEmpty():
+        followers = unjudged
+    else:
+        members = store(followers.join(crowded, "posting", "left_semi").select("node", "component").distinct())
+        followers = store(followers.join(_aloof(members, sets, rule), "node", "left").fillna({"aloof": False}))
+        layouts = store(_layouts(followers, block_documents))
+    largest, dealt = F.col("largest"), F.xxhash64("node")
+    is_inside = F.when(largest == _ALOOF, F.col("aloof")).otherwise(F.col("component") == largest)
     own = F.when(is_inside, F.col("outside") + F.pmod(dealt, "inside")).otherwise(F.pmod(dealt, "outside"))
     last_met = F.col("outside") + F.when(is_inside, 0).otherwise(F.col("inside")) - 1
     met = F.col("met")
     tiled = (
-        followers.join(store(layouts.where(F.col("outside") > 0)), "posting")
+        followers.join(layouts, "posting")
         .join(entries.select("node", "keys"), "node")
         .withColumn("met", F.explode(F.sequence(F.lit(0), last_met)))
         .select(
@@ -102,6 +142,7 @@ def _remaining_candidates(
             "posting",
             "node",
             "component",
+            "aloof",
             "keys",
         )
     )
@@ -134,7 +175,8 @@ def _classes(docs: DataFrame, rule: Similarity, block_documents: int) -> DataFra
 
         stars = _connect(store(_head_candidates(followers, entries, rule)), sets, rule)
         labelled = store(relabel(followers.withColumn("component", F.col("node")), "component", stars))
-        merged = _connect(store(_remaining_candidates(labelled, entries, rule, block_documents, store)), sets, rule)
+        remaining = store(_remaining_candidates(labelled, entries, sets, rule, block_documents, store))
+        merged = _connect(remaining, sets, rule)
 
         grouped = store(relabel(relabel(members, "node", stars), "node", merged))
         smallest = store(grouped.groupBy("node").agg(F.min(f"{KEY}.doc_id").alias("component_id")))

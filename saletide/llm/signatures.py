@@ -1,7 +1,7 @@
 """The arithmetic of MinHash on Arrow batches: shingle sets, signatures, collision counts and exact comparisons."""
 
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from math import comb
 
 import numpy as np
@@ -9,12 +9,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from saletide.llm.batches import lists, ranges, run_starts, scramble, split_words
+from saletide.llm.batches import lists, ranges, raw_bytes, run_starts, scramble, split_words
 
 # A posting key holds a coordinate above so many bits of the signature's value there.
 _VALUE_BITS = 55
 _MAX_COORDINATES = 256
 _STRIDE = 8
+_SHINGLES_AT_ONCE = 4096
+# A tile with more pairs per document than this is cheaper to compare as a whole.
+_PAIRS_COMPARED_SINGLY = 8
 # How a document takes part in a tile: in the first or second of two blocks, or in a block that meets itself.
 FIRST, BOTH, SECOND = 0, 1, 2
 
@@ -85,8 +88,15 @@ def with_shingles(batch: pa.RecordBatch, rule: Similarity) -> pa.RecordBatch:
     return batch.drop_columns("text").append_column("shingles", pa.array(packed))
 
 
+def list_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace ``text``, which holds a packed set, by a row for each ``shingle``."""
+    data, offsets = raw_bytes(batch["text"])
+    owners = np.arange(len(batch)).repeat(np.diff(offsets) // 8)
+    return batch.drop_columns("text").take(owners).append_column("shingle", pa.array(data.view(np.int64)))
+
+
 def _tile_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of the pairs that each tile stands for, but for those that are connected already."""
+    """The row numbers of the pairs that each tile stands for, but for those that are connected or both aloof."""
     role, component, rows = batch["role"].to_numpy(), batch["component"].to_numpy(), np.arange(len(batch))
     starts = run_starts(batch["tile"].to_numpy())
     sizes = np.diff(starts, append=len(batch))
@@ -94,8 +104,9 @@ def _tile_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     first_partner = np.maximum(rows + 1, after_first_block)
     n_partners = np.where(role == SECOND, 0, np.repeat(starts + sizes, sizes) - first_partner)
     left, right = np.repeat(rows, n_partners), ranges(first_partner, n_partners)
-    apart = component[left] != component[right]
-    return left[apart], right[apart]
+    aloof = batch["aloof"].to_numpy(zero_copy_only=False)
+    undecided = (component[left] != component[right]) & ~(aloof[left] & aloof[right])
+    return left[undecided], right[undecided]
 
 
 def count_collisions(batch: pa.RecordBatch, rule: Similarity) -> pa.RecordBatch:
@@ -135,6 +146,35 @@ def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(one) + len(other) - common)
 
 
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """The number of common shingles of every two different sets, as the product of their incidence matrix."""
+    values = np.concatenate(sets)
+    by_value = values.argsort()
+    holders = np.diff(run_starts(values[by_value]), append=len(values))
+    owners = np.arange(len(sets)).repeat(list(map(len, sets)))[by_value][(holders > 1).repeat(holders)]
+    holders = holders[holders > 1]
+    ends, common = np.append(0, holders.cumsum()), np.zeros((len(sets), len(sets)), np.int64)
+    for first in range(0, len(holders), _SHINGLES_AT_ONCE):
+        counts = holders[first : first + _SHINGLES_AT_ONCE]
+        incidence = np.zeros((len(counts), len(sets)), np.float32)
+        incidence[np.arange(len(counts)).repeat(counts), owners[ends[first] : ends[first + len(counts)]]] = 1
+        common += (incidence.T @ incidence).astype(np.int64)
+    return common
+
+
+def _plausible_partners(tile: pa.RecordBatch, sets: dict[int, np.ndarray], percent: int) -> pa.ListArray:
+    """A tile's ``partners``. Where they are many, one matrix product rules out all that aren't similar."""
+    nodes, partners = tile["node"].to_pylist(), tile["partners"].flatten()
+    if len(partners) <= _PAIRS_COMPARED_SINGLY * len(nodes):
+        return tile["partners"]
+    own = [sets[node] for node in nodes]
+    left = np.arange(len(nodes)).repeat(tile["partners"].value_lengths())
+    right, sizes = pc.index_in(partners, tile["node"]).to_numpy(), np.array(list(map(len, own)))
+    common = _overlaps(own)[left, right]
+    similar = 100 * common >= percent * (sizes[left] + sizes[right] - common)
+    return lists(partners.to_numpy()[similar], np.bincount(left[similar], minlength=len(nodes)))
+
+
 def confirm_links(batch: pa.RecordBatch, rule: Similarity) -> pa.RecordBatch:
     """Compare documents with their partners on full sets, and return links that join the similar ones' components.
 
@@ -151,7 +191,9 @@ def confirm_links(batch: pa.RecordBatch, rule: Similarity) -> pa.RecordBatch:
             label = parent[label]
         return label
 
-    for node, partners in zip(nodes, batch["partners"].to_pylist()):
+    tiles = (batch[start:end] for start, end in pairwise([*run_starts(batch["tile"].to_numpy()), len(batch)]))
+    plausible = (own for tile in tiles for own in _plausible_partners(tile, sets, rule.percent).to_pylist())
+    for node, partners in zip(nodes, plausible):
         for partner in partners:
             low, high = sorted((root(component[node]), root(component[partner])))
             if low != high and _similar(sets[node], sets[partner], rule.percent):

@@ -4,6 +4,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from saletide.llm import near_duplicates
 from saletide.llm.components import connected_components
 from saletide.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm.corpora import by_id, documents, edited, prose, words
@@ -66,3 +67,27 @@ def test_a_long_path_becomes_one_component(spark):
     nodes = random.Random(2).sample(range(40), 40)
     links = spark.createDataFrame([*zip(nodes, nodes[1:]), (71, 70), (80, 80)], "node long, parent long")
     assert dict(connected_components(links).collect()) == dict.fromkeys(range(1, 40), 0) | {71: 70}
+
+
+def test_pages_of_one_template_are_linked_as_by_brute_force(spark):
+    rng = random.Random(3)
+    template, slots = prose(rng, 84), [prose(rng, 7) for _ in range(12)]
+    texts = [f"{template} {prose(rng, rng.choice([8, 12, 14, 15, 18, 20, 20, 20, 25]))}" for _ in range(300)]
+    texts += [" ".join([template, *rng.sample(slots, 4)]) for _ in range(150)]
+    texts += [edited(rng, text, 1) for text in texts[:60]]
+    grouped = group_near_duplicates(documents(spark, enumerate(texts)), block_documents=32)
+    assert by_id(grouped, "n_shingles", "component_id", "kept") == classes_by_brute_force(texts)
+
+
+def test_similar_pages_that_are_not_linked_are_not_compared_in_pairs(spark, monkeypatch):
+    rng, compared, connect = random.Random(4), [], near_duplicates._connect
+
+    def counting(candidates, *arguments):
+        compared.append(candidates.agg(F.sum(F.size("partners"))).first()[0] or 0)
+        return connect(candidates, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_connect", counting)
+    template = prose(rng, 84)
+    pages = documents(spark, [(n, f"{template} {prose(rng, 20)}") for n in range(4000)])
+    assert group_near_duplicates(pages).where("kept").count() == 4000
+    assert sum(compared) < 10 * 4000
