@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
+from math import comb
 from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
@@ -47,12 +48,16 @@ class OverlapRule:
             if not any(read.isdisjoint(replaced) for read in placements):
                 raise ValueError(f"The masks miss overlaps with substitutions at {replaced}")
 
+    def allowed(self, width: int) -> int:
+        """The substitutions in a window of ``width`` tokens."""
+        return width * self.substitutions // self.window
+
     def masks_for(self, width: int) -> tuple[str, ...]:
         """Lossless masks for windows of ``width`` tokens."""
         if width == self.window:
             return self.masks
         # Of one more equal pieces than there are substitutions, one stays unchanged.
-        return ("#" * (width // (width * self.substitutions // self.window + 1)),)
+        return ("#" * (width // (self.allowed(width) + 1)),)
 
     def margin(self, widths: Sequence[int]) -> int:
         """How far before a seed a window of one of these widths that holds it can begin."""
@@ -100,6 +105,59 @@ def _verified_starts(rule: OverlapRule, margin: int) -> Column:
     )
 
 
+def _windows(rows: DataFrame, around: str, margin: int) -> DataFrame:
+    """A row for every ``start`` among the tokens ``around`` a seed at which a whole ``window`` lies in the text."""
+    started = rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(margin))))
+    windows = started.withColumn("window", F.slice(around, F.col("start") + 1, "width"))
+    return windows.where(F.size(F.array_compact("window")) == F.col("width"))
+
+
+def _with_full_seeds(windows: DataFrame, rule: OverlapRule, widths: Sequence[int]) -> DataFrame:
+    """A ``seed`` for each mask that ignores just the allowed substitutions. Two windows share one if they overlap."""
+    window, masks = F.col("window"), F.lit(None)
+    for width in widths:
+        choices = combinations(range(width), rule.allowed(width))
+        own = ["".join("." if offset in ignored else "#" for offset in range(width)) for ignored in choices]
+        masks = F.when(F.size(window) == width, F.lit(own)).otherwise(masks)
+    read = F.filter(window, lambda _, offset: F.substr("mask", offset + 1, F.lit(1)) == "#")
+    return windows.withColumn("mask", F.explode(masks)).withColumn("seed", F.xxhash64("mask", read)).drop("mask")
+
+
+def _matched(seeds: DataFrame, wanted: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    if wanted.count() <= max_broadcast_rows:
+        return seeds.join(F.broadcast(wanted), "seed")
+    return sift(seeds, wanted, "seed").join(wanted, "seed")
+
+
+def _overlapping_windows(
+    seeds: DataFrame, wanted: DataFrame, rule: OverlapRule, widths: Sequence[int], max_broadcast_rows: int
+) -> DataFrame:
+    """The verified windows around the documents' seeds: ``key``, ``item_id``, ``first`` token and ``width``.
+
+    A phrase that many items share would be verified against each of them wherever a document uses it. So a crowded
+    seed only marks a place, and the distinct windows there are hashed again with masks that span them.
+    """
+    margin = rule.margin(widths)
+    place = [KEY, (F.col("position") - margin + F.col("start")).alias("first"), "width"]
+    counts = wanted.groupBy("seed", "width").count()
+    crowded = materialize(counts.where(F.col("count") > comb(rule.window, rule.substitutions)).drop("count"))
+    if crowded.isEmpty():
+        hits = _matched(seeds, wanted, max_broadcast_rows)
+        return hits.withColumn("start", F.explode(_verified_starts(rule, margin))).select(*place, "item_id")
+
+    thinned = wanted.join(crowded, ["seed", "width"], "left_anti").unionByName(crowded, allowMissingColumns=True)
+    is_marked, hits = F.col("item_around").isNull(), _matched(seeds, materialize(thinned), max_broadcast_rows)
+    starts = F.when(is_marked, F.array(F.lit(None))).otherwise(_verified_starts(rule, margin))
+    hits = materialize(hits.withColumn("start", F.explode(starts)))
+    marked = materialize(_windows(hits.where(is_marked), "around", margin).select(*place, "window").distinct())
+    of_items = _windows(wanted.join(crowded, ["seed", "width"], "left_semi"), "item_around", margin)
+    item_seeds = _with_full_seeds(of_items.select("item_id", "window").distinct(), rule, widths)
+    own_seeds = _with_full_seeds(marked.select("window").distinct(), rule, widths)
+    met = _matched(own_seeds, materialize(item_seeds.drop("window").distinct()), max_broadcast_rows)
+    resolved = marked.join(materialize(met.select("window", "item_id").distinct()), "window").drop("window")
+    return hits.where(~is_marked).select(*place, "item_id").unionByName(resolved)
+
+
 def flag_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -132,18 +190,13 @@ def flag_contamination(
     every_seed = reduce(lambda a, b: a.union(b), map(item_seeds, widths))
     wanted = materialize(every_seed.where(F.col("seed").isNotNull()).distinct())
     seeds = _seeds(docs, row_key().alias(KEY), masks, margin, rule.window)
-    if wanted.count() <= max_broadcast_rows:
-        hits = seeds.join(F.broadcast(wanted), "seed")
-    else:
-        hits = sift(seeds, wanted, "seed").join(wanted, "seed")
-    first = F.col("position") - margin + F.col("start")
     covered = F.transform("windows", lambda window: F.sequence(window["first"], window["first"] + window["width"] - 1))
     overlaps = (
-        hits.withColumn("start", F.explode(_verified_starts(rule, margin)))
+        _overlapping_windows(seeds, wanted, rule, widths, max_broadcast_rows)
         .groupBy(KEY)
         .agg(
             F.array_sort(F.collect_set("item_id")).alias("item_ids"),
-            F.collect_set(F.struct(first.alias("first"), "width")).alias("windows"),
+            F.collect_set(F.struct("first", "width")).alias("windows"),
         )
         .select(KEY, "item_ids", F.size(F.array_distinct(F.flatten(covered))).alias("n_tokens"))
     )

@@ -5,8 +5,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from saletide.llm import decontamination
 from saletide.llm.decontamination import OverlapRule, flag_contamination
-from tests.llm.corpora import by_id, documents, prose, table, words
+from tests.llm.corpora import by_id, documents, edited, prose, table, words
 
 ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 
@@ -86,3 +87,23 @@ def test_empty_tables(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError):
         OverlapRule(masks=("######",))
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 300_000])
+def test_a_phrase_that_many_items_share_is_not_verified_item_by_item(spark, monkeypatch, max_broadcast_rows):
+    rng, hits, match = random.Random(5), [], decontamination._matched
+
+    def counting(*arguments):
+        hits.append(match(*arguments).count())
+        return match(*arguments)
+
+    monkeypatch.setattr(decontamination, "_matched", counting)
+    opening = prose(rng, 8)
+    items = [(n, f"{opening} {prose(rng, 7 if n % 2 else 2)}") for n in range(200)]
+    texts = [f"{prose(rng, n % 3)} {opening} {prose(rng, 6)}" for n in range(200)]
+    texts += [edited(rng, item, n % 4) for n, item in items[:40]]
+    docs, benchmark = documents(spark, enumerate(texts)), table(spark, items, ITEMS)
+    flagged = flag_contamination(docs, benchmark, max_broadcast_rows=max_broadcast_rows)
+    expected = {n: overlaps_by_brute_force(text, items) for n, text in enumerate(texts)}
+    assert by_id(flagged, "contaminated", "item_ids", "overlap_tokens") == expected
+    assert sum(hits) < len(texts) * len(items) / 5 and sum(own[0] for own in expected.values()) >= 20
