@@ -22,13 +22,15 @@ class CrossPolytopeHash:
     """``tables`` independent partitions of the unit sphere into ``2 ** bits`` buckets each.
 
     One hash rotates a vector by random signs and Hadamard transforms and names the nearest signed axis. A table
-    joins as many as its bits need; the last may look at only some of the axes.
+    joins as many as its bits need; the last may look at only some of the axes. Directions are taken from the
+    ``centre``, since vectors that all lie far to one side of the origin would otherwise share one bucket.
     """
 
     dimension: int
     bits: int
     tables: int
     seed: int = 42
+    centre: tuple[float, ...] | float = 0.0
 
     @property
     def _width(self) -> int:
@@ -52,11 +54,14 @@ class CrossPolytopeHash:
         return buckets
 
     def probes(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """For each non-zero vector and table, the ``count`` buckets likeliest to hold its neighbours, its own first.
+        """For each vector and table, the ``count`` buckets likeliest to hold its neighbours, its own first.
 
         Bucket numbers are unique over all tables.
         """
-        scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+        offsets = vectors / 2 - np.divide(self.centre, 2)
+        # The centre itself has no direction, and any will do.
+        offsets[~offsets.any(axis=1), 0] = 1
+        scaled = offsets / np.abs(offsets).max(axis=1, keepdims=True)
         units = np.zeros((self._width, len(vectors)), np.float32)
         units[: self.dimension] = (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).T
         step = max(1, _CANDIDATES_AT_ONCE // (2 * self._width * count))
@@ -75,3 +80,8 @@ class CrossPolytopeHash:
                 enough = int(np.argmax(shares >= recall))
                 return enough + 1, float(shares[enough])
             count *= 2
+
+    def share_met(self, queries: np.ndarray, rows: np.ndarray, count: int) -> float:
+        """The share of the rows that a query finds in its buckets, on average, with ``count`` probes per table."""
+        homes = self.probes(rows, 1)[:, :, 0]
+        return float(np.mean([np.isin(homes, probed).any(axis=1).mean() for probed in self.probes(queries, count)]))

@@ -28,7 +28,8 @@ class IndexOptions:
 
     Each of the ``tables`` has a bucket for about every ``bucket_rows`` vectors. Up to ``tuning_queries`` queries
     are answered by brute force, and all queries then probe as many buckets as those needed for ``recall``.
-    A bucket with more than ``tile_rows`` vectors or queries is searched in tiles of that size.
+    A bucket with more than ``tile_rows`` vectors or queries is searched in tiles of that size. The index is
+    centred on the median of up to ``centring_rows`` vectors.
     """
 
     tables: int = 8
@@ -36,6 +37,7 @@ class IndexOptions:
     tile_rows: int = 512
     recall: float = 0.96
     tuning_queries: int = 256
+    centring_rows: int = 2048
     seed: int = 42
 
 
@@ -156,8 +158,12 @@ def _brute_force(indexed: DataFrame, sample: DataFrame, dimension: int, k: int,
     return _nearest(as_tile(indexed, False).mapInArrow(rank_blocks, _FINDS), k)
 
 
+def _drawn(rows: DataFrame, count: int, seed: int) -> DataFrame:
+    return rows.orderBy(F.xxhash64(F.lit(seed), "id"), "vector").limit(count)
+
+
 def _tuned_probes(
-    indexed: DataFrame, sample: DataFrame, hashing: CrossPolytopeHash, k: int, options: IndexOptions
+    indexed: DataFrame, sample: DataFrame, hashing: CrossPolytopeHash, rows: np.ndarray, k: int, options: IndexOptions
 ) -> int:
     """The probes per table that find enough of the sampled queries' true neighbours, which are ``k`` each at most."""
     truth = materialize(_brute_force(indexed, sample, hashing.dimension, k, options.tile_rows))
@@ -168,7 +174,8 @@ def _tuned_probes(
         return 1
     queries, neighbours = (_matrix(column.combine_chunks(), hashing.dimension) for column in pairs.columns)
     probes, reached = hashing.probes_for_recall(queries, neighbours, options.recall)
-    _log.info("Probing %d of %d buckets per table gives a recall of %.3f", probes, 2**hashing.bits, reached)
+    figures = probes, 2**hashing.bits, hashing.share_met(np.unique(queries, axis=0), rows, probes), reached
+    _log.info("Probing %d of %d buckets per table meets %.3f of the rows and gives a recall of %.3f", *figures)
     return probes
 
 
@@ -193,9 +200,12 @@ def nearest_neighbours(
         asking = store(_usable(queries).distinct())
         dimension = indexed.unionByName(asking).agg(F.max(F.size("vector"))).first()[0] or 1
         bits = max(1, (indexed.count() // options.bucket_rows).bit_length() - 1)
-        hashing = CrossPolytopeHash(dimension, bits, options.tables, options.seed)
-        sample = store(asking.orderBy(F.xxhash64(F.lit(options.seed), "id"), "vector").limit(options.tuning_queries))
-        probes, answers = _tuned_probes(indexed, sample, hashing, k, options), []
+        drawn = _drawn(indexed, options.centring_rows, options.seed).toArrow()
+        rows = _matrix(drawn["vector"].combine_chunks(), dimension)
+        centre = tuple(np.median(rows, axis=0)) if len(rows) else 0.0
+        hashing = CrossPolytopeHash(dimension, bits, options.tables, options.seed, centre)
+        sample = store(_drawn(asking, options.tuning_queries, options.seed))
+        probes, answers = _tuned_probes(indexed, sample, hashing, rows, k, options), []
         while True:
             found = _search(indexed, asking, hashing, probes, k, options.tile_rows)
             answered = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))

@@ -67,3 +67,16 @@ def test_a_query_in_empty_space_probes_until_it_has_its_neighbours(spark):
     rows = table(spark, enumerate([*crowd.tolist(), [-1.0, 0, 0, 0]]), VECTORS)
     found = answers(nearest_neighbours(rows, rows, options=IndexOptions(bucket_rows=16)))
     assert [len(found[query]) for query in range(201)] == [10] * 201
+
+
+def test_vectors_around_a_common_offset_meet_few_rows_and_hold_their_recall_on_new_queries(spark, caplog):
+    rng = np.random.default_rng(3)
+    vectors = (1000 + rng.normal(size=(400, 32)).repeat(50, axis=0) + rng.normal(0, 0.3, (20_000, 32))).astype("f4")
+    rows = table(spark, enumerate(vectors.tolist()), VECTORS)
+    queries, options = rows.where("vec_id % 20 = 0"), IndexOptions(tuning_queries=50)
+    with caplog.at_level("INFO", "saletide.llm.neighbours"):
+        found = answers(nearest_neighbours(rows, queries, options=options))
+    _, _, share_met, _ = caplog.records[-1].args
+    true = {query: np.linalg.norm(vectors - vectors[query], axis=1).argsort()[1:11] for query in found}
+    assert share_met < 0.1 and len(found) == 1000
+    assert np.mean([len(set(true[query]) & set(dict(own))) for query, own in found.items()]) >= 9
