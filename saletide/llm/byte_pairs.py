@@ -8,11 +8,9 @@ negative rank, and nothing is normalised. No model is trained.
 import base64
 import codecs
 import struct
-from array import array
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -21,15 +19,17 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
-from saletide.llm.batches import lists
-from saletide.llm.documents import whole_text
+from saletide.llm.batches import lists, text_slices
+from saletide.llm.documents import spare_name, whole_text
 from saletide.workspace import ship_package
 
 # Contractions, then runs of letters, digits or signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_RANK_FILE_BYTES = 64 << 20
+OUTPUT_TYPES = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "binary"}
 
 # The letters and numbers added after Unicode 16. The usual tokenizers split at them as at unassigned code points.
 _RECENT_CODE_POINTS = """
@@ -47,8 +47,8 @@ _BYTE_CHARACTERS = "".join(map(chr, range(256, 512)))
 _UNKNOWN_PIECE = "<unk>"
 # Scores are single-precision floats, which hold integers exactly up to here.
 _MAX_RANK = 1 << 24
-_REMEMBERED_PRE_TOKENS = 1 << 18
-_PRE_TOKENS_AT_ONCE = 1 << 16
+_PRE_TOKENS_AT_ONCE = 1 << 19
+_ID_LISTS = pa.list_(pa.int32())
 
 
 def _varint(number: int) -> bytes:
@@ -113,43 +113,51 @@ class _Pieces:
 
     def __init__(self, model: BytePairModel):
         self.processor = SentencePieceProcessor(model_proto=model.serialised)
-        self.numbers = list(range(self.processor.unk_id()))
-        self.token_ids = -np.array(self.processor.get_score(self.numbers)).astype(np.int32)
+        numbers = list(range(self.processor.unk_id()))
+        self.pieces = self.processor.id_to_piece(numbers)
+        self.token_ids = -np.array(self.processor.get_score(numbers)).astype(np.int32)
 
 
 class _Encoder(_Pieces):
     def __init__(self, model: BytePairModel):
         super().__init__(model)
         self._pattern = regex.compile(model.pattern)
-        self._merged = lru_cache(_REMEMBERED_PRE_TOKENS)(self._merge)
+        self._whole = {piece: [number] for number, piece in enumerate(self.pieces)}
 
-    def _merge(self, pre_token: str) -> bytes:
-        """A pre-token's piece numbers, packed. One that is a token itself stays whole, even if no merges lead to it."""
-        whole = _as_piece(pre_token.encode())
-        numbers = self.processor.encode(whole)
-        if len(numbers) > 1 and (own := self.processor.piece_to_id(whole)) < len(self.numbers):
-            numbers = [own]
-        return array("i", numbers).tobytes()
-
-    def _packed(self, text: str, splittable: str) -> bytes:
+    def _split(self, text: str, splittable: str) -> Iterable[Sequence[str]]:
+        """A text's pre-tokens in portions. It is cut where the pattern cuts ``splittable``, which is as long."""
         if len(text) <= _PRE_TOKENS_AT_ONCE and text == splittable and not self._pattern.groups:
-            return b"".join(map(self._merged, self._pattern.findall(text)))
-        merged = (self._merged(text[match.start() : match.end()]) for match in self._pattern.finditer(splittable))
-        return b"".join(map(b"".join, batched(merged, _PRE_TOKENS_AT_ONCE)))
+            return [self._pattern.findall(text, concurrent=False)]
+        found = self._pattern.finditer(splittable, concurrent=False)
+        return batched((text[match.start() : match.end()] for match in found), _PRE_TOKENS_AT_ONCE)
 
-    def __call__(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+    def _merge(self, pre_tokens: Sequence[str]) -> pa.ListArray:
+        """Each pre-token's piece numbers. One that is a token itself stays whole, even if no merges lead to it."""
+        coded = pa.array(pre_tokens, pa.binary()).dictionary_encode()
+        distinct = list(map(_as_piece, coded.dictionary.to_numpy(zero_copy_only=False)))
+        merged = list(map(self._whole.get, distinct, self.processor.encode(distinct, num_threads=1)))
+        return pa.array(merged, _ID_LISTS).take(coded.indices)
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        n_pre_tokens = [0] * (1 + len(texts))
+
+        def portions() -> Iterator[Sequence[str]]:
             splittable = pc.replace_substring_regex(texts, _RECENT, _UNASSIGNED)
-            packed = [self._packed(text.as_py(), other.as_py()) for text, other in zip(texts, splittable)]
-            numbers = np.frombuffer(b"".join(packed), np.intc)
-            yield lists(self.token_ids[numbers], [len(own) // numbers.itemsize for own in packed])
-        self._merged.cache_clear()
+            for number, pair in enumerate(zip(texts.to_pylist(), splittable.to_pylist()), 1):
+                for portion in self._split(*pair):
+                    n_pre_tokens[number] += len(portion)
+                    yield portion
+
+        merged = map(self._merge, batched(chain.from_iterable(portions()), _PRE_TOKENS_AT_ONCE))
+        numbers = pa.chunked_array(merged, _ID_LISTS).combine_chunks()
+        ends = numbers.offsets.to_numpy()[np.cumsum(n_pre_tokens)]
+        return lists(self.token_ids[numbers.values.to_numpy()], np.diff(ends))
 
 
 class _Decoder(_Pieces):
     def __init__(self, model: BytePairModel):
         super().__init__(model)
-        self._tokens = pa.array(map(_as_token, self.processor.id_to_piece(self.numbers)), pa.binary())
+        self._tokens = pa.array(map(_as_token, self.pieces), pa.binary())
 
     def __call__(self, ids: pa.ListArray) -> pa.Array:
         tokens = self._tokens.take(pc.index_in(ids.flatten(), pa.array(self.token_ids)))
@@ -157,25 +165,37 @@ class _Decoder(_Pieces):
         return pc.if_else(ids.is_valid(), decoded, None)
 
 
-def encode_texts(docs: DataFrame, model: BytePairModel) -> DataFrame:
-    """Add ``token_ids``: the whole text's tokens, for each match of the model's pattern separately.
+def _packed(ids: pa.ListArray) -> pa.Array:
+    offsets, data = 4 * ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4")
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
 
-    There are no special tokens, so their strings are ordinary text. Nothing is shuffled, and the pre-tokens of a
-    long text are never all in memory at once.
+def encode_texts(docs: DataFrame, model: BytePairModel, outputs: Sequence[str] = ("token_ids",)) -> DataFrame:
+    """Encode each whole text, every match of the model's pattern separately, and add the ``outputs`` asked for.
+
+    They are ``token_ids``, the same ids as little-endian unsigned 32-bit integers in ``packed_ids``, as training
+    shards hold them, and the bytes ``decoded`` from the ids again. There are no special tokens, so their strings are
+    ordinary text. Nothing is shuffled, and the pre-tokens of a long text are never all in memory at once.
 
     Null and empty texts have no tokens. Bytes that aren't valid UTF-8 are read as U+FFFD. Every row is encoded on
     its own, repeated or not, whatever its other columns hold. An empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf(StructType.fromDDL(", ".join(f"{name} {OUTPUT_TYPES[name]}" for name in outputs)))
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return _Encoder(shared.value)(batches)
+        encode = _Encoder(shared.value)
+        derive = {"token_ids": lambda ids: ids, "packed_ids": _packed, "decoded": _Decoder(shared.value)}
+        for texts in batches:
+            parts = (encode(texts[part]) for part in text_slices(texts))
+            results = (pa.StructArray.from_arrays([derive[name](ids) for name in outputs], outputs) for ids in parts)
+            yield pa.concat_arrays(list(results))
 
     ship_package(docs.sparkSession)
-    # Otherwise the optimizer would encode the text anew for every Python function that reads the ids.
-    evaluated_once = token_ids.asNondeterministic()
-    return docs.withColumn("token_ids", evaluated_once(F.make_valid_utf8(whole_text())))
+    # Otherwise the optimizer could encode a text anew for every use of the result.
+    result, evaluated_once = spare_name(), token_ids.asNondeterministic()
+    encoded = docs.withColumn(result, evaluated_once(F.make_valid_utf8(whole_text())))
+    return encoded.withColumns({name: F.col(result)[name] for name in outputs}).drop(result)
 
 
 def decode_tokens(rows: DataFrame, model: BytePairModel) -> DataFrame:

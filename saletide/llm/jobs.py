@@ -1,14 +1,12 @@
 """The corpus operators as jobs over a data folder, each with its production parameters."""
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saletide.llm.boilerplate import MAX_RATIO, MIN_PAGES, drop_boilerplate
-from saletide.llm.byte_pairs import BytePairModel, decode_tokens, encode_texts
+from saletide.llm.byte_pairs import BytePairModel, encode_texts
 from saletide.llm.decontamination import flag_contamination
 from saletide.llm.documents import whole_text
 from saletide.llm.identifiers import IDENTIFIERS
@@ -98,17 +96,11 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document, decode it again, and give digests of both. The folder defaults to TOKENIZER_DIR."""
-
-    @F.arrow_udf("string")
-    def digest(id_lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
     model = BytePairModel.from_rank_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    return decode_tokens(encode_texts(read_table(spark, data_dir, "documents"), model), model).select(
+    return encode_texts(read_table(spark, data_dir, "documents"), model, ["packed_ids", "decoded"]).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        digest("token_ids").alias("ids_sha256"),
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

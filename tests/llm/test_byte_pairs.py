@@ -36,7 +36,8 @@ def test_odd_texts_encode_as_the_library_does_and_decode_to_themselves(spark, na
     rng = random.Random(0)
     code_points = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
     texts = [None, "", " ", "a  b   \n\n c\t\r\n", "I'll say it's DON'T", "<|endoftext|> <unk> ▁ \x00\x1c\x85\xa0"]
-    texts += ["naïve 中文 ١٢٣ 👩‍👩‍👧", "a" * 3001, " " * 500 + "x", prose(rng, 30_000), "\U000323b0's a\u088f's \uffff's"]
+    texts += ["a" * 3001, " " * 500 + "x", prose(rng, 30_000), "a1" * 300_000]
+    texts += ["naïve 中文 ١٢٣ 👩‍👩‍👧", "\U000323b0's a\u088f's \uffff's"]
     texts += ["".join(rng.choice([point, f" {point}'s", f"a{point}1"]) for point in rng.sample(code_points, 20_000))]
     model = BytePairModel.from_rank_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     encode = library(ranks_in(name)).encode_ordinary
@@ -79,6 +80,7 @@ def test_repeated_rows_clashing_columns_broken_text_and_empty_tables(spark):
     # The broken text is made up for the test.
     broken = docs.withColumn("text", F.unhex(F.lit("61FF")).cast("string"))
     assert round_trip(broken, model)[None][1] == "a\ufffd".encode()
+    assert round_trip(documents(spark, [(1, None)]), model) == {1: ([], b"")}
     assert round_trip(documents(spark, []), model) == {}
 
 
