@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from saletide.columns import SERIES
+from saletide.operators.skew import spread
 from saletide.plans.job import Job
-from saletide.timeseries import autoregression, panels, stationarity
+from saletide.timeseries import autoregression, inference, panels, stationarity
 from saletide.workspace import materialize
 
 
@@ -51,6 +52,16 @@ def cross_shop_var_fit(spark: SparkSession, data_dir: str, output_dir: str | Non
     return autoregression.coefficients(fits)
 
 
+def cross_shop_coefficient_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which cross-shop effects are real: the standard error and p-value of every coefficient of each fitted game."""
+    return inference.coefficient_tests(_fits(Job(spark, data_dir)))
+
+
+def shop_structural_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each fitted game's shops move together within a week, and how well its autoregression fits."""
+    return inference.structural_report(_fits(Job(spark, data_dir)))
+
+
 def cross_shop_var_forecast(spark: SparkSession, data_dir: str, n_weeks: int = 4) -> DataFrame:
     """The next weeks of each fitted game's discounts in its chosen shops."""
     return autoregression.forecasts(_fits(Job(spark, data_dir)), n_weeks)
@@ -66,6 +77,26 @@ def shop_impulse_responses(spark: SparkSession, data_dir: str, n_weeks: int = 12
     return autoregression.impulse_responses(_fits(Job(spark, data_dir)), n_weeks)
 
 
+def shop_impulse_bands(
+    spark: SparkSession, data_dir: str, n_weeks: int = 12, confidence: float = inference.CONFIDENCE
+) -> DataFrame:
+    """The impulse responses with their asymptotic standard errors and error bands."""
+    return inference.impulse_bands(_fits(Job(spark, data_dir)), n_weeks, confidence)
+
+
+def shop_bootstrap_bands(
+    spark: SparkSession,
+    data_dir: str,
+    n_weeks: int = 12,
+    confidence: float = inference.CONFIDENCE,
+    resamples: int = inference.RESAMPLES,
+    seed: int = 42,
+) -> DataFrame:
+    """The impulse responses with error bands from resampling each game's residuals, which needn't be normal."""
+    fits = spread(_fits(Job(spark, data_dir)), "app_id")
+    return inference.bootstrap_bands(fits, n_weeks, confidence, resamples, seed)
+
+
 def shop_variance_shares(spark: SparkSession, data_dir: str, n_weeks: int = 12) -> DataFrame:
     """Each shop's forecast error variance, split by the shop whose shocks cause it."""
     return autoregression.variance_shares(shop_impulse_responses(spark, data_dir, n_weeks), n_weeks)

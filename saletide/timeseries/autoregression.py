@@ -63,14 +63,15 @@ def unfitted_games(fits: DataFrame) -> DataFrame:
     return fits.where(F.col("model").isNull()).select("app_id", reason.alias("reason"))
 
 
-def _fitted(fits: DataFrame) -> DataFrame:
+def fitted_games(fits: DataFrame) -> DataFrame:
+    """The games with a model, its fields as columns."""
     # A filter would be pushed below the fit and run it twice; a generator of no or one row is not.
     return fits.select("*", F.inline(F.when(F.col("model").isNotNull(), F.array("model")))).drop("model")
 
 
-def _cells(fits: DataFrame, matrices: Column, *carry: str) -> DataFrame:
+def shop_cells(fits: DataFrame, matrices: Column, *carry: str) -> DataFrame:
     """Unroll a flat array of shop-by-shop matrices into ``matrix_no`` from 0, ``row``, ``column`` and ``value``."""
-    cells = _fitted(fits).select("app_id", "shops", *carry, F.posexplode(matrices).alias("_index", "value"))
+    cells = fitted_games(fits).select("app_id", "shops", *carry, F.posexplode(matrices).alias("_index", "value"))
     index, n_shops = F.col("_index"), F.size("shops")
     return cells.withColumns(
         {
@@ -81,16 +82,17 @@ def _cells(fits: DataFrame, matrices: Column, *carry: str) -> DataFrame:
     )
 
 
-def _shop(position: str) -> Column:
+def shop_at(position: str) -> Column:
+    """The id of the member whose place a column holds."""
     return F.col("shops")[F.col(position)]
 
 
 def coefficients(fits: DataFrame) -> DataFrame:
     """A row per game, equation, regressor and lag."""
-    return _cells(fits, F.col("coefficients"), "lag_order", "intercepts").select(
+    return shop_cells(fits, F.col("coefficients"), "lag_order", "intercepts").select(
         "app_id",
-        _shop("column").alias("effect_shop_id"),
-        _shop("row").alias("cause_shop_id"),
+        shop_at("column").alias("effect_shop_id"),
+        shop_at("row").alias("cause_shop_id"),
         (F.col("matrix_no") + 1).alias("lag_weeks"),
         "lag_order",
         F.col("value").alias("coefficient"),
@@ -113,9 +115,9 @@ def forecasts(fits: DataFrame, steps: int = 4) -> DataFrame:
     row_type = "array<struct<shop: int, step_no: int, forecast_value: double>>"
     last_week = (F.col("first_week") + F.size(F.col("series")[0]) - 1).alias("last_week")
     ahead = F.inline(per_series(extend, row_type, "series", "intercepts", "coefficients"))
-    return _fitted(fits).select("app_id", "shops", "is_differenced", last_week, ahead).select(
+    return fitted_games(fits).select("app_id", "shops", "is_differenced", last_week, ahead).select(
         "app_id",
-        _shop("shop").alias("shop_id"),
+        shop_at("shop").alias("shop_id"),
         "step_no",
         week_end(F.col("last_week") + F.col("step_no")).alias("week_end"),
         F.col("is_differenced")[F.col("shop")].alias("is_differenced"),
@@ -137,12 +139,13 @@ def _granger(series: np.ndarray, order: int) -> list[tuple]:
 def granger_tests(fits: DataFrame) -> DataFrame:
     """F-tests of whether one member shop's past helps to predict another, at each lag up to the game's order."""
     row_type = "array<struct<cause: int, effect: int, lag_weeks: int, f_stat: double, p_value: double>>"
-    tests = _fitted(fits).select("app_id", "shops", F.inline(per_series(_granger, row_type, "series", "lag_order")))
+    tested = per_series(_granger, row_type, "series", "lag_order")
+    tests = fitted_games(fits).select("app_id", "shops", F.inline(tested))
     lowest = F.min("p_value").over(Window.partitionBy("app_id", "cause", "effect"))
     return tests.select(
         "app_id",
-        _shop("cause").alias("cause_shop_id"),
-        _shop("effect").alias("effect_shop_id"),
+        shop_at("cause").alias("cause_shop_id"),
+        shop_at("effect").alias("effect_shop_id"),
         "lag_weeks",
         "f_stat",
         "p_value",
@@ -150,25 +153,35 @@ def granger_tests(fits: DataFrame) -> DataFrame:
     )
 
 
-def impulse_responses(fits: DataFrame, weeks: int = 12) -> DataFrame:
-    """How each shop responds, from week 0 to ``weeks``, to an independent shock of one deviation in each shop."""
+def propagate(by_lag: np.ndarray, shocks: np.ndarray, weeks: int) -> np.ndarray:
+    """The responses to ``shocks`` by step, given each lag's matrix of effects by causes. Both may be stacks."""
+    responses = [shocks]
+    for _ in range(weeks):
+        responses.append(sum(lagged @ earlier for lagged, earlier in zip(by_lag, reversed(responses))))
+    return np.array(responses)
 
-    def respond(n_shops: int, weights: np.ndarray, shocks: np.ndarray) -> np.ndarray:
-        by_lag = weights.reshape(-1, n_shops, n_shops)
-        responses = [shocks.reshape(n_shops, n_shops)]
-        for _ in range(weeks):
-            responses.append(sum(lagged.T @ earlier for lagged, earlier in zip(by_lag, reversed(responses))))
-        return np.ravel(responses)
 
-    return _cells(fits, per_series(respond, "array<double>", F.size("shops"), "coefficients", "shocks")).select(
+def response_rows(fits: DataFrame, matrices: Column, value: Column | str) -> DataFrame:
+    """A row per game, shock, responding shop and step of flattened ``matrices``, with columns made of its ``value``."""
+    return shop_cells(fits, matrices).select(
         "app_id",
-        _shop("column").alias("shock_shop_id"),
-        _shop("row").alias("response_shop_id"),
+        shop_at("column").alias("shock_shop_id"),
+        shop_at("row").alias("response_shop_id"),
         F.col("matrix_no").alias("step_no"),
-        F.col("value").alias("response"),
+        value,
     )
 
 
+def impulse_responses(fits: DataFrame, weeks: int = 12) -> DataFrame:
+    """How each shop responds, from week 0 to ``weeks``, to an independent shock of one deviation in each shop."""
+
+    def respond(n_shops: int, weights: np.ndarray, shocks: np.ndarray) -> np.ndarray:
+        return propagate(weights.reshape(-1, n_shops, n_shops).mT, shocks.reshape(n_shops, n_shops), weeks).ravel()
+
+    responses = per_series(respond, "array<double>", F.size("shops"), "coefficients", "shocks")
+    return response_rows(fits, responses, F.col("value").alias("response"))
+
+
 def variance_shares(responses: DataFrame, horizon: int = 12) -> DataFrame:
     """Each shock's share in a shop's forecast error variance over the first ``horizon`` steps."""
     parts = (

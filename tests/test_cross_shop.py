@@ -3,6 +3,7 @@
 import math
 from datetime import date, timedelta
 from itertools import permutations
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -189,3 +190,70 @@ def test_impulse_responses_and_variance_shares(spark, data_dir, panels, models):
             shares[app_id, shops[response], shops[shock]] = (variances[response, shock] / variances[response].sum(),)
     assert_values(cross_shop.shop_impulse_responses(spark, data_dir), 4, responses)
     assert_values(cross_shop.shop_variance_shares(spark, data_dir), 3, shares)
+
+
+def test_coefficient_tests(spark, data_dir, panels, models):
+    expected = {}
+    for app_id, (order, weights, covariance) in models.items():
+        design, shops = lagged(panels[app_id].to_numpy(), order, order), panels[app_id].columns
+        errors = np.sqrt(np.outer(np.linalg.inv(design.T @ design).diagonal(), covariance.diagonal()))
+        regressors = [("const", 0), *[(shop, lag + 1) for lag in range(order) for shop in shops]]
+        for (row, column), error in np.ndenumerate(errors):
+            statistic = weights[row, column] / error
+            p_value = 2 * NormalDist().cdf(-abs(statistic))
+            test = (weights[row, column], error, statistic, p_value, p_value < 0.05)
+            expected[app_id, shops[column], *regressors[row]] = (len(design), *test)
+    assert_values(cross_shop.cross_shop_coefficient_tests(spark, data_dir), 4, expected)
+    assert expected["led", "7", "61", 2][-1]
+
+
+def response_paths(parameters: np.ndarray) -> np.ndarray:
+    """From the lag weights followed by the lower triangle of the residual covariance."""
+    weights, covariance = parameters[:-6].reshape(-1, 3), np.zeros((3, 3))
+    covariance[np.tril_indices(3)] = parameters[-6:]
+    companion = np.vstack([weights.T, np.eye(len(weights) - 3, len(weights))])
+    paths = np.array([np.linalg.matrix_power(companion, step)[:3, :3] for step in range(13)])
+    return paths @ np.linalg.cholesky(covariance)
+
+
+def test_error_bands_equal_the_delta_method_with_numerical_derivatives(spark, data_dir, panels, models):
+    expected, entries = {}, list(zip(*np.tril_indices(3)))
+    for app_id, (order, weights, s) in models.items():
+        design, shops = lagged(panels[app_id].to_numpy(), order, order), panels[app_id].columns
+        point = np.array([*weights[1:].ravel(), *s[np.tril_indices(3)]])
+        spread = np.zeros((len(point), len(point)))
+        spread[:-6, :-6] = np.kron(np.linalg.inv(design.T @ design)[1:, 1:], s)
+        spread[-6:, -6:] = [[s[i, u] * s[j, v] + s[i, v] * s[j, u] for u, v in entries] for i, j in entries]
+        spread[-6:, -6:] /= len(design)
+        moves = 1e-6 * np.eye(len(point))
+        slopes = np.array([response_paths(point + move) - response_paths(point - move) for move in moves]) / 2e-6
+        errors = np.sqrt(np.einsum("a...,ab,b...->...", slopes, spread, slopes))
+        for (step, response, shock), value in np.ndenumerate(response_paths(point)):
+            error = errors[step, response, shock]
+            bounds = value - 1.959963985 * error, value + 1.959963985 * error
+            expected[app_id, shops[shock], shops[response], step] = pytest.approx((value, error, *bounds), abs=1e-6)
+    assert {row[:4]: row[4:] for row in cross_shop.shop_impulse_bands(spark, data_dir).collect()} == expected
+
+    resampled = cross_shop.shop_bootstrap_bands(spark, data_dir, resamples=400).collect()
+    assert len(resampled) == len(expected)
+    for row in resampled:
+        response, error, *_ = expected[row[:4]].expected
+        assert row.response == pytest.approx(response) and row.lower_bound <= row.upper_bound
+        assert row.app_id != "led" or row.step_no > 2 or row.std_error == pytest.approx(error, rel=0.25)
+
+
+def test_the_structural_report(spark, data_dir, panels, models):
+    expected = {}
+    for app_id, (order, weights, covariance) in models.items():
+        weeks, shops = panels[app_id].to_numpy(), panels[app_id].columns
+        residuals = weeks[order:] - lagged(weeks, order, order) @ weights
+        m, likeliest = len(residuals), residuals.T @ residuals / len(residuals)
+        spread = math.log(np.linalg.det(likeliest))
+        distances = (residuals @ np.linalg.inv(likeliest) * residuals).sum(axis=1)
+        densities = -(3 * math.log(2 * math.pi) + spread + distances) / 2
+        criteria = [spread + weights.size * cost / m for cost in (2, math.log(m), 2 * math.log(math.log(m)))]
+        fit_measures = (densities.sum(), *criteria, math.exp(spread) * ((m + len(weights)) / (m - len(weights))) ** 3)
+        for (row, column), weight in np.ndenumerate(np.linalg.inv(np.linalg.cholesky(covariance))):
+            expected[app_id, shops[row], shops[column]] = (np.corrcoef(residuals.T)[row, column], weight, *fit_measures)
+    result = cross_shop.shop_structural_report(spark, data_dir).collect()
+    assert {row[:3]: row[3:] for row in result} == {key: pytest.approx(own) for key, own in expected.items()}
