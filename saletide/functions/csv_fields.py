@@ -8,12 +8,15 @@ _QUOTED = r'"((?:[^"]++|"")*+)"([^,]*+)'
 _FIELD = rf'(?:{_QUOTED}|(?!")[^,]*+)'
 
 
+def is_closed(line: Column) -> Column:
+    """Whether no quoted field is open at the end of the line."""
+    return line.rlike(rf"\A(?:{_FIELD},)*+{_FIELD}\z")
+
+
 def raw_fields(line: Column) -> Column:
     """The line's fields with their quotes still on; null if a quoted field stays open."""
-    terminated = F.concat(line, F.lit(","))
-    is_closed = terminated.rlike(rf"\A(?:{_FIELD},)*+\z")
-    matched = F.regexp_extract_all(terminated, F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(is_closed, matched)
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_closed(line), matched)
 
 
 def field_text(field: Column) -> Column:
@@ -21,3 +24,14 @@ def field_text(field: Column) -> Column:
     inside, behind = (F.regexp_extract(field, _QUOTED, group) for group in (1, 2))
     unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), behind)
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+
+
+def field_text_or_empty(field: Column) -> Column:
+    """Like ``field_text``, but a quoted empty field is empty text."""
+    return F.when(field == '""', "").otherwise(field_text(field))
+
+
+def column_names(header: Column) -> Column:
+    """The names in a header line; none if a quoted one stays open."""
+    names = F.transform(raw_fields(header), lambda field: F.coalesce(field_text(field), F.lit("")))
+    return F.coalesce(names, F.array())

@@ -1,27 +1,24 @@
 """Standard header CSV, in which a quoted field may span lines, as a typed table."""
 
-import csv
 import logging
-from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType
 
+from saletide.functions.csv_fields import column_names, field_text, field_text_or_empty, raw_fields
 from saletide.functions.dates import parse_day
 from saletide.functions.numbers import parse_number
 from saletide.functions.text import normalize_id
+from saletide.operators.skew import join_lookup
 from saletide.operators.timelines import with_positions
+from saletide.sources.csv_records import read_records
 from saletide.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# With a null marker that no text contains, a quoted empty field reads as empty text and a bare one as null.
-CSV_READING = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\uffff"}
-
 
 @dataclass(frozen=True)
 class CsvTable:
@@ -31,14 +28,12 @@ class CsvTable:
     malformed: DataFrame
 
 
-def read_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The files at a file, folder or glob path, by the column names in their first line."""
+def all_files_have(spark: SparkSession, path: str, columns: Sequence[str]) -> bool:
+    """Whether the first line of every file at a file, folder or glob path names all the columns."""
     lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
     numbered = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("number"))
-    layouts = defaultdict(list)
-    for file, header in numbered.groupBy("file_path").agg(F.min_by("value", "number")).collect():
-        layouts[tuple(next(csv.reader([header])))].append(unquote(file))
-    return layouts
+    headers = numbered.groupBy("file_path").agg(column_names(F.min_by("value", "number")).alias("header"))
+    return headers.where(F.size(F.array_except(F.lit(list(columns)), "header")) > 0).isEmpty()
 
 
 def _convert(text: Column, data_type: DataType) -> Column:
@@ -52,35 +47,42 @@ def _convert(text: Column, data_type: DataType) -> Column:
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, schema: str, row_number: str | None = None, keep_empty_text: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    row_number: str | None = None,
+    keep_empty_text: bool = False,
+    line_end: str = "\n",
 ) -> CsvTable:
-    """Read files as ``schema``, by column name, whatever the order of each file's columns.
+    """Read files as ``schema``, by column name, whatever the order of each file's columns. Large ones are split.
 
     Absent columns and values that don't fit their type become null, and so do empty fields, unless they are quoted
-    and ``keep_empty_text`` is set. Records with a wrong number of fields are set aside and counted in the log.
-    The column ``row_number`` is filled from the order of the records unless all files have it.
+    and ``keep_empty_text`` is set. Empty lines are skipped. Records with an open quote or a wrong number of fields
+    are set aside and counted in the log. The column ``row_number`` is filled from the order of the records unless
+    all files have it. The default ``line_end`` also reads files that put a carriage return before it.
     """
     types = {field.name: field.dataType for field in DataType.fromDDL(schema)}
-    layouts = read_headers(spark, path) or {("",): [path]}
-
-    def read_layout(header: tuple[str, ...], files: list[str]) -> DataFrame:
-        def text(name: str) -> Column:
-            field = F.col(f"c{header.index(name)}") if name in header else F.lit(None).cast("string")
-            return field if keep_empty_text else F.nullif(field, F.lit(""))
-
-        fields = "".join(f"c{place} string, " for place in range(len(header)))
-        records = spark.read.csv(files, f"{fields}_text string", columnNameOfCorruptRecord="_text", **CSV_READING)
-        return records.select(
-            F.col("_metadata.file_path").alias("_file"),
-            F.monotonically_increasing_id().alias("_place"),
-            "_text",
-            *[_convert(text(name), data_type).alias(name) for name, data_type in types.items()],
-        )
-
-    parsed = materialize(reduce(DataFrame.unionByName, (read_layout(*layout) for layout in layouts.items())))
+    text, header, fields = F.col("record_text"), F.col("header"), F.col("fields")
+    records = read_records(spark, path, line_end).where(text != "")
+    first = F.min("record_no").alias("header_no"), column_names(F.min_by(text, "record_no")).alias("header")
+    places = F.array(*[(F.array_position(header, name) - 1).cast("int") for name in types])
+    headers = materialize(records.groupBy("file_name").agg(*first).withColumn("places", places))
+
+    data = join_lookup(records, headers, ["file_name"], "inner", "record_no")
+    split = data.where(F.col("record_no") > F.col("header_no")).withColumn("fields", raw_fields(text))
+    is_sound = F.col("is_whole") & F.array_size(fields).eqNullSafe(F.size(header))
+    raw = split.select(
+        F.col("file_name").alias("_file"),
+        F.col("record_no").alias("_place"),
+        F.when(~is_sound, text).alias("_text"),
+        *[F.get(fields, F.col("places")[number]).alias(name) for number, name in enumerate(types)],
+    )
+    unquote = field_text_or_empty if keep_empty_text else field_text
+    texts = raw.withColumns({name: unquote(F.col(name)) for name in types})
+    parsed = materialize(texts.withColumns({name: _convert(F.col(name), own) for name, own in types.items()}))
     rows, malformed = parsed.where(F.col("_text").isNull()), parsed.where(F.col("_text").isNotNull())
     if count := malformed.count():
         log.warning("Set aside %d malformed records of %s", count, path)
-    if row_number and not all(row_number in header for header in layouts):
+    if row_number and not headers.where(~F.array_contains(header, row_number)).isEmpty():
         rows = with_positions(rows.drop(row_number), ["_file", "_place"], row_number)
     return CsvTable(rows.select(*types), malformed.select("_file", "_text").toDF("file_name", "record_text"))

@@ -1,6 +1,7 @@
 """Writing tables and reports."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,8 +9,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from saletide.functions.dates import report_day
-from saletide.sources.csv_table import CSV_READING
+from saletide.functions.dates import REPORT_DAY_FORMAT, report_day
+from saletide.sources.csv_table import all_files_have, read_csv_table
 from saletide.sources.files import exists, list_names
 from saletide.sources.tables import require_columns
 
@@ -21,7 +22,12 @@ _WRITE_OPTIONS = {
     "parquet": {},
     "csv": {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
 }
-_READ_OPTIONS = {"parquet": {}, "csv": CSV_READING | _CSV_DIALECT}
+# With a null marker that no text holds, a quoted empty field reads as empty text and a bare one as null.
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex}}
+_REPORT_SCHEMA = (
+    "app_id string, sale_number int, bucket string, offset_days int, start_date string, duration_days int, "
+    "predicted_discount double"
+)
 
 
 @dataclass(frozen=True)
@@ -79,3 +85,12 @@ def write_forecast_report(forecasts: DataFrame, path: str) -> WrittenTable | Non
 def with_report_days(forecasts: DataFrame) -> DataFrame:
     """Forecasts with their first and last day as the report prints them."""
     return forecasts.withColumns({name: report_day(F.col(name)) for name in ("start_date", "window_end")})
+
+
+def read_forecast_report(spark: SparkSession, path: str) -> DataFrame:
+    """The sales of a report that ``write_forecast_report`` wrote, with their first days as dates again."""
+    columns = StructType.fromDDL(_REPORT_SCHEMA).names
+    if not all_files_have(spark, path, columns):
+        raise ValueError(f"{path} is no forecast report with the columns {', '.join(columns)}")
+    sales = read_csv_table(spark, path, _REPORT_SCHEMA, keep_empty_text=True).rows
+    return sales.withColumn("start_date", F.to_date("start_date", REPORT_DAY_FORMAT))

@@ -11,7 +11,7 @@ from saletide.columns import HISTORY_COLUMNS, PRICE_COLUMNS, PRICE_NUMBERS
 from saletide.functions.csv_fields import field_text, raw_fields
 from saletide.functions.numbers import finite
 from saletide.operators.timelines import with_positions
-from saletide.sources.csv_table import read_csv_table, read_headers
+from saletide.sources.csv_table import all_files_have, read_csv_table
 from saletide.sources.files import exists
 from saletide.sources.price_csv import CSV_NAMES, read_price_csv
 from saletide.sources.text_lines import read_lines
@@ -80,7 +80,7 @@ def read_price_history(spark: SparkSession, path: str) -> DataFrame:
     is numbered in the order of its values.
     """
     if _is_csv(path):
-        if all({"seq", *CSV_NAMES.values()} <= set(header) for header in read_headers(spark, path)):
+        if all_files_have(spark, path, ["seq", *CSV_NAMES.values()]):
             saved = read_csv_table(spark, path, _SAVED_HISTORY_SCHEMA, keep_empty_text=True)
             return saved.rows.withColumnRenamed("date", "record_date").select(*HISTORY_COLUMNS)
         parsed = read_price_csv(spark, path)

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saletide.functions.csv_fields import field_text, raw_fields
+from saletide.functions.csv_fields import column_names, field_text, raw_fields
 from saletide.operators.skew import HotKeys, join_lookup
 from saletide.operators.timelines import Timelines
 from saletide.workspace import materialize
@@ -35,12 +35,11 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """Each file's first line: its ``header_id``, its ``header_text`` and the column names in ``header``."""
     first = lines.groupBy("file_name").agg(F.min(F.struct("line_id", "line_text")).alias("_first"))
     text = F.col("_first.line_text")
-    names = F.transform(raw_fields(text), lambda field: F.coalesce(field_text(field), F.lit("")))
     return first.select(
         "file_name",
         F.col("_first.line_id").alias("header_id"),
         text.alias("header_text"),
-        F.coalesce(names, F.array()).alias("header"),
+        column_names(text).alias("header"),
     )
 
 

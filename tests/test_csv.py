@@ -1,4 +1,6 @@
 import csv
+import io
+import random
 import re
 from collections import Counter
 from datetime import date
@@ -15,6 +17,7 @@ from saletide.functions.csv_fields import field_text, raw_fields
 from saletide.plans.cleaning import clean_basic_history, game_info_dimension
 from saletide.plans.collection import csv_load_report, load_price_csv, pending_catalog_names, reload_ledger_csv
 from saletide.plans.daily import sale_episodes
+from saletide.sources.csv_records import read_records
 from saletide.sources.csv_table import read_csv_table
 from saletide.sources.price_csv import CSV_NAMES, read_price_csv
 from saletide.sources.tables import read_price_history
@@ -153,6 +156,7 @@ def test_a_cleaned_csv_cleans_to_itself(spark, tmp_path):
 def test_any_text_survives_the_ledgers_round_trip(spark, tmp_path):
     # These error pages are made up for the test.
     texts = ["".join(signs) for signs in product(['"', ",", "\n", "\r", "\\", " ", "#", "é😀", "null"], repeat=3)]
+    texts += ["\uffff", "\x00", "\r", "a\r"]
     ledger = pq.read_table(f"{write_market(tmp_path, [])}/game_info.parquet").to_pylist()[0]
     rows = [ledger | {"row_no": 7 * n, "query_name": text, "error_text": text} for n, text in enumerate(texts)]
     pq.write_table(pa.Table.from_pylist(rows), tmp_path / "game_info.parquet")
@@ -169,3 +173,36 @@ def test_files_are_read_by_their_own_headers_and_malformed_records_set_aside(spa
     table = read_csv_table(spark, str(tmp_path), "place bigint, name string, n int, absent date", "place")
     assert sorted(table.rows.collect()) == [(1, "first", 1, None), (2, None, None, None), (3, "two\nlines", 2, None)]
     assert sorted(row.record_text.strip() for row in table.malformed.collect()) == ["few", "too,many,fields"]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_read_in_many_splits(spark, tmp_path, configure, line_end):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices(['"', ",", "\n", "\r\n", "é", '\n7,"x"\n'], k=rng.randint(1, 9))) for _ in range(3000)]
+    texts[1500] = "a field that spans many splits\n" * 400
+    with (tmp_path / "large.csv").open("w", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("n", "text"), *enumerate(texts, 1)])
+    configure("spark.sql.files.maxPartitionBytes", 2000)
+    assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 30
+    table = read_csv_table(spark, str(tmp_path), "place bigint, n bigint, text string", "place")
+    assert sorted(table.rows.collect()) == [(n, n, text) for n, text in enumerate(texts, 1)]
+    assert table.malformed.isEmpty()
+
+
+def test_stray_quotes_end_records_where_the_standard_library_ends_them(spark, tmp_path, configure):
+    # This unruly text is made up for the test.
+    content = "".join(random.Random(1).choices(['"', ",", "\n", "a"], k=20_000)) + 'a"\n'
+    (tmp_path / "stray.csv").write_text(content)
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    records = read_records(spark, str(tmp_path)).orderBy("record_no")
+    found = records.select(F.transform(raw_fields(F.col("record_text")), field_text)).collect()
+    expected = [[field or None for field in record or [""]] for record in csv.reader(io.StringIO(content))]
+    assert [fields for (fields,) in found] == expected
+
+
+def test_a_quote_that_never_closes_does_not_gather_the_rest_of_its_file(spark, tmp_path):
+    (tmp_path / "open.csv").write_text('n,text\n1,fine\n2,"never closed\n' + "3,lost\n" * 500)
+    records = read_records(spark, str(tmp_path), max_record_bytes=1000).collect()
+    assert Counter((row.record_no, row.is_whole) for row in records) == {(1, True): 1, (2, True): 1, (3, False): 501}
+    table = read_csv_table(spark, str(tmp_path), "n int, text string")
+    assert table.rows.collect() == [(1, "fine")] and table.malformed.count() == 1
