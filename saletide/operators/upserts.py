@@ -1,12 +1,14 @@
 """Merging a feed of new, late and corrected prices into a history that holds one row per game, shop and day."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saletide.columns import PRICE_COLUMNS
 from saletide.operators.cleaning import DAY_KEY
 from saletide.operators.ranking import last_per_key
 from saletide.operators.timelines import with_positions
+from saletide.sources.changes import ChangeTable
+from saletide.sources.tables import UPDATES_SCHEMA
 
 # Of two messages on the same price, the later one in this order wins.
 MESSAGE_ORDER = ("fetched_at", "update_id")
@@ -45,7 +47,12 @@ def resolve_prices(rows: DataFrame) -> DataFrame:
     )
     is_untouched = F.col("_row.update_id").isNull()
     change_type = F.when(F.col("_is_new"), "inserted").when(is_untouched, "kept").otherwise("updated")
-    return keys.select(*DAY_KEY, "_row.*", change_type.alias("change_type")).select(*rows.columns)
+    return keys.select(*DAY_KEY, "_row.*", change_type.alias("change_type"))
+
+
+def stored_history(spark: SparkSession, path: str) -> ChangeTable:
+    """The table that starts with ``initial_prices`` and takes each feed ``as_changes``."""
+    return ChangeTable(spark, path, f"{UPDATES_SCHEMA}, change_type string", resolve_prices)
 
 
 def append_feed(history: DataFrame, updates: DataFrame) -> DataFrame:

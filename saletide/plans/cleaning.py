@@ -9,7 +9,7 @@ from saletide.operators.reshape import union_labelled
 from saletide.operators.series import with_durations_and_lows
 from saletide.operators.skew import join_lookup
 from saletide.plans.job import Job
-from saletide.sources.stored_table import StoredTable
+from saletide.sources.changes import INITIAL_BATCH
 from saletide.workspace import materialize
 
 _CLEANED_ORDER = (*cleaning.DAY_KEY, "seq")
@@ -55,10 +55,10 @@ def merge_price_updates(spark: SparkSession, data_dir: str, output_dir: str | No
     Rows that lack their game, shop name or day go to ``quarantine``.
     """
     job = Job(spark, data_dir, output_dir)
-    table = StoredTable(spark, job.output("stored_history"), upserts.resolve_prices)
-    if not table.exists():
-        table.overwrite(upserts.initial_prices(job.history))
-    table.merge(upserts.as_changes(job.updates))
+    table = upserts.stored_history(spark, job.output("stored_history"))
+    if (last_batch := table.last_batch()) is None:
+        table.write(upserts.initial_prices(job.history), last_batch := INITIAL_BATCH)
+    table.write(upserts.resolve_prices(upserts.as_changes(job.updates)), last_batch + 1)
     arrived = union_labelled("source", {"price_history": job.history, "price_updates": job.updates})
     job.write(arrived.where(~upserts.has_day_key()), "quarantine")
     return table.read().select(*PRICE_COLUMNS, "change_type")

@@ -8,11 +8,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from saletide.operators.upserts import stored_history
 from saletide.plans.job import Job
 from saletide.streaming import collector, prices
 from saletide.streaming.episodes import EpisodeStore
 from saletide.streaming.landing import await_all, landed_lookups, landed_updates
 
+TABLES = {
+    "latest_prices": prices.latest_price_table,
+    "daily_rollup": prices.daily_rollup_table,
+    "clean_prices": prices.clean_price_table,
+    "sale_episodes": EpisodeStore,
+    "stored_history": stored_history,
+}
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -62,3 +71,10 @@ def follow_sale_episodes(spark: SparkSession, data_dir: str, output_dir: str, la
     store = EpisodeStore(spark, output_dir, job.settings)
     store.start(job.history, _updates(spark, landing), landing.every).awaitTermination()
     return store.read()
+
+
+def snapshot_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Store the current rows of the updated table in the input folder, so that reads skip its batches so far."""
+    stored = TABLES[table](spark, data_dir)
+    stored.write_snapshot()
+    return stored.read()

@@ -1,7 +1,6 @@
 """Small files and listings on whatever file system a path names: local, HDFS or an object store."""
 
 import json
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,12 +49,3 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 def write_json(spark: SparkSession, path: str, content) -> None:
     """Write or replace a small JSON file."""
     write_bytes(spark, path, json.dumps(content, indent=2).encode())
-
-
-def publish_json(spark: SparkSession, folder: str, name: str, content) -> None:
-    """Add a JSON file that readers see whole or not at all. It is an error if the name is taken."""
-    draft = f"{folder}/.{uuid.uuid4().hex}"
-    write_json(spark, draft, content)
-    file_system, target = hadoop_path(spark, f"{folder}/{name}")
-    if file_system.exists(target) or not file_system.rename(hadoop_path(spark, draft)[1], target):
-        raise FileExistsError(f"Another writer has already published {folder}/{name}")

@@ -1,7 +1,8 @@
 """Sale episodes kept current from the feed.
 
-A late price change can open, close, split or join episodes years back. So the deepest discount of every
-recorded day is stored beside the episodes, and the games that a batch touches are worked out again from that.
+A late price change can open, close, split or join episodes years back. So the deepest discount of every recorded day
+is stored beside the episodes, and the games that a batch touches are worked out again from that. The days are
+partitioned by a hash of the game, and a batch reads only the partitions of its own games.
 """
 
 from functools import partial
@@ -15,22 +16,31 @@ from saletide.operators.cleaning import clean_basic
 from saletide.operators.daily import best_offer, by_game_day, discount_spans, sale_episodes
 from saletide.operators.ranking import last_per_key
 from saletide.settings import Settings
-from saletide.sources.stored_table import StoredTable
+from saletide.sources.changes import BATCH_ID, INITIAL_BATCH, ChangeTable
 from saletide.streaming.landing import start_batches
+from saletide.workspace import temporary_table
 
-_DAY = ("app_id", "is_primary", "record_date")
+# Part of the stored layout, so an existing store has to be seeded again if it changes.
+SHARDS = 64
+
+_DAY = ("shard", "app_id", "is_primary", "record_date")
+_DAYS_SCHEMA = "app_id string, is_primary boolean, record_date date, discount_percentage double, shard int"
+_EPISODES_SCHEMA = (
+    "app_id string, episodes array<struct<episode_no: int, start_date: date, end_date: date, duration_days: int, "
+    "max_discount: double, is_open: boolean>>"
+)
 
 
 def _deepest(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_DAY).agg(F.max("discount_percentage").alias("discount_percentage"))
 
 
-def _episode_lists(days: DataFrame, version: int) -> DataFrame:
+def _episode_lists(days: DataFrame) -> DataFrame:
     """A row for each game of ``days`` with the list of its episodes, which may be empty."""
     episodes = sale_episodes(discount_spans(days))
     listed = episodes.select("app_id", F.struct(*episodes.drop("app_id").columns).alias("episode"))
     games = listed.unionByName(days.select("app_id").distinct(), allowMissingColumns=True).groupBy("app_id")
-    return games.agg(F.lit(version).cast("long").alias("version"), F.collect_list("episode").alias("episodes"))
+    return games.agg(F.collect_list("episode").alias("episodes"))
 
 
 class EpisodeStore:
@@ -38,32 +48,45 @@ class EpisodeStore:
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = Settings()):
         self.folder, self.settings = folder, settings
-        self.days = StoredTable(spark, f"{folder}/days", _deepest)
-        self.episodes = StoredTable(spark, f"{folder}/episodes", partial(last_per_key, keys=GAME, order=["version"]))
+        self.days = ChangeTable(spark, f"{folder}/days", _DAYS_SCHEMA, _deepest, ("shard",))
+        newest = partial(last_per_key, keys=GAME, order=[BATCH_ID])
+        self.episodes = ChangeTable(spark, f"{folder}/episodes", _EPISODES_SCHEMA, newest)
 
     def _discount_days(self, rows: DataFrame) -> DataFrame:
-        days = by_game_day(clean_basic(rows, self.settings.currency), self.settings.primary_shop)
-        return days.agg(*best_offer()).select(*_DAY, "discount_percentage")
+        days = by_game_day(clean_basic(rows, self.settings.currency), self.settings.primary_shop).agg(*best_offer())
+        return days.withColumn("shard", F.pmod(F.hash("app_id"), F.lit(SHARDS))).select(*_DAY, "discount_percentage")
+
+    def _store_days(self, days: DataFrame, batch_id: int) -> None:
+        self.days.write(days.hint("rebalance", "shard"), batch_id)
 
     def seed(self, history: DataFrame) -> None:
         """Store the episodes of the collected history, unless episodes have been stored before."""
-        if not self.episodes.exists():
-            self.days.overwrite(self._discount_days(history))
-            self.episodes.overwrite(_episode_lists(self.days.read(), version=-1))
+        if self.episodes.last_batch() is None:
+            self._store_days(self._discount_days(history), INITIAL_BATCH)
+            self.episodes.write(_episode_lists(self.days.read()), INITIAL_BATCH)
+
+    def days_of(self, games: DataFrame) -> DataFrame:
+        """The stored days of some games, given by ``shard`` and ``app_id``. Other shards aren't read."""
+        shards = [row.shard for row in games.select("shard").distinct().collect()]
+        wanted = games.select("app_id").distinct()
+        return self.days.read(lambda days: days.where(F.col("shard").isin(shards)).join(wanted, "app_id", "left_semi"))
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Add price changes and replace the episodes of their games."""
-        arrived = self._discount_days(batch)
-        self.days.merge(arrived, batch_id)
-        games = arrived.select("app_id").distinct()
-        touched = self.days.read(lambda days: days.join(games, "app_id", "left_semi"))
-        self.episodes.merge(_episode_lists(touched, batch_id), batch_id)
+        with temporary_table(self._discount_days(batch)) as arrived:
+            self._store_days(arrived, batch_id)
+            self.episodes.write(_episode_lists(self.days_of(arrived)), batch_id)
 
     def start(self, history: DataFrame, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Seed the store from the history on the first run, then follow the feed."""
         self.seed(history)
         return start_batches(updates, self.add, self.folder, every)
 
+    def write_snapshot(self) -> None:
+        """Store the current days and episodes, so that later reads skip all batches so far."""
+        self.days.write_snapshot()
+        self.episodes.write_snapshot()
+
     def read(self) -> DataFrame:
         """The current episodes."""
         return self.episodes.read().select("app_id", F.inline("episodes"))

@@ -6,8 +6,17 @@ from concurrent.futures import ThreadPoolExecutor, as_completed
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from saletide.session import configured
 from saletide.sources.tables import LOOKUPS_SCHEMA, UPDATES_SCHEMA, conform_prices
 
+# State lives on the executors' disks rather than in their heaps, and a batch saves only what it has changed.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def _landed(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -33,8 +42,9 @@ def start(writer: DataStreamWriter, progress_dir: str, every: str | None) -> Str
 def start_batches(
     stream: DataFrame, store: Callable[[DataFrame, int], None], table_dir: str, every: str | None
 ) -> StreamingQuery:
-    """Call ``store`` with each batch and its id. Progress is saved with the table, whose commits record those ids."""
-    return start(stream.writeStream.foreachBatch(store), f"{table_dir}/progress", every)
+    """Call ``store`` with the rows that each batch changes, and its id. Progress and state are saved with the table."""
+    with configured(stream.sparkSession, ROCKSDB_STATE):
+        return start(stream.writeStream.outputMode("update").foreachBatch(store), f"{table_dir}/progress", every)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -1,9 +1,10 @@
-"""Price tables kept current from the feed.
+"""Price tables kept current from the feed, as streaming aggregates over Spark's RocksDB state.
 
-Corrections arrive years late, so there is no watermark. Each stored table is itself the state, and every
-merge gives the same result in any order of arrival.
+Corrections arrive years late, so there is no watermark, and every aggregate gives the same result in any order of
+arrival. Each batch emits the current rows of the keys that it touched, and those become its partition of the table.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,16 +27,28 @@ from saletide.operators.ranking import last_per_key
 from saletide.operators.series import series_rows
 from saletide.operators.upserts import MESSAGE_ORDER
 from saletide.settings import CURRENCY
-from saletide.sources.stored_table import StoredTable
+from saletide.sources.changes import BATCH_ID, ChangeTable
+from saletide.sources.tables import UPDATES_SCHEMA
 from saletide.streaming.landing import start_batches
 
 _RECENCY = ("record_date", *MESSAGE_ORDER)
+_GAME_DAY = ("app_id", "record_date")
+_LATEST_SCHEMA = (
+    "app_id string, shop_id string, update_id bigint, record_date date, price double, regular_price double, "
+    "sales_percentage double, lowest_price double"
+)
+_ROLLUP_SCHEMA = (
+    "app_id string, record_date date, n_updates bigint, price double, regular_price double, discount_percentage double"
+)
+
+
+def _newest_batch_wins(spark: SparkSession, table_dir: str, schema: str, keys: Sequence[str]) -> ChangeTable:
+    return ChangeTable(spark, table_dir, schema, partial(last_per_key, keys=keys, order=[BATCH_ID]))
 
 
-def _newest_per_series(rows: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct(*_RECENCY, *PRICE_NUMBERS), F.struct(*_RECENCY))
-    series = rows.groupBy(*SERIES).agg(newest.alias("_row"), F.min("lowest_price").alias("lowest_price"))
-    return series.select(*SERIES, "_row.*", "lowest_price")
+def latest_price_table(spark: SparkSession, table_dir: str) -> ChangeTable:
+    """The stored table with a row per game and shop."""
+    return _newest_batch_wins(spark, table_dir, _LATEST_SCHEMA, SERIES)
 
 
 def start_latest_prices(
@@ -45,71 +58,56 @@ def start_latest_prices(
 
     A correction of an old day doesn't displace the current price.
     """
-    table = StoredTable(updates.sparkSession, table_dir, _newest_per_series)
-    usable = series_rows(clean_basic(updates, currency)).withColumn("lowest_price", F.col("price"))
-    return start_batches(usable, table.merge, table_dir, every)
+    newest = F.max_by(F.struct("update_id", "record_date", *PRICE_NUMBERS), F.struct(*_RECENCY))
+    series = series_rows(clean_basic(updates, currency)).groupBy(*SERIES)
+    current = series.agg(newest.alias("_row"), F.min("price").alias("lowest_price"))
+    table = latest_price_table(updates.sparkSession, table_dir)
+    return start_batches(current.select(*SERIES, "_row.*", "lowest_price"), table.write, table_dir, every)
 
 
 def read_latest_prices(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current prices."""
     is_on_sale = as_flag(is_discounted()).alias("is_on_sale")
-    rows = StoredTable(spark, table_dir, _newest_per_series).read()
+    rows = latest_price_table(spark, table_dir).read()
     return rows.select(*SERIES, "update_id", "record_date", *PRICE_NUMBERS, is_on_sale, "lowest_price")
 
 
-def _summed_per_day(rows: DataFrame) -> DataFrame:
-    days = rows.groupBy("app_id", "record_date")
-    return days.agg(F.sum("n_updates").alias("n_updates"), *best_offer("discount_percentage"))
-
-
-def _store_daily_rollup(batch: DataFrame, batch_id: int, days: StoredTable, seen: StoredTable) -> None:
-    """Add the messages that haven't been seen to their days, and only then note them, so that a replay loses none."""
-    unseen = batch.distinct()
-    if seen.exists():
-        # Ids rise with time, so their range lets the scan skip most of the stored ones.
-        in_range = F.col("update_id").between(*map(F.lit, batch.agg(F.min("update_id"), F.max("update_id")).first()))
-        unseen = unseen.join(seen.read(lambda ids: ids.where(in_range)), "update_id", "left_anti")
-    days.merge(unseen.withColumns({"n_updates": F.lit(1), "discount_percentage": F.col("sales_percentage")}), batch_id)
-    seen.merge(unseen.select("update_id"), batch_id)
+def daily_rollup_table(spark: SparkSession, table_dir: str) -> ChangeTable:
+    """The stored table with a row per game and day."""
+    return _newest_batch_wins(spark, table_dir, _ROLLUP_SCHEMA, _GAME_DAY)
 
 
 def start_daily_rollup(
     updates: DataFrame, table_dir: str, currency: str = CURRENCY, every: str | None = None
 ) -> StreamingQuery:
-    """Maintain each game's best offer per day. A stored table of message ids makes each count once, however late."""
-    days = StoredTable(updates.sparkSession, table_dir, _summed_per_day)
-    seen = StoredTable(updates.sparkSession, f"{table_dir}/seen_messages", resolve=lambda ids: ids)
-    store = partial(_store_daily_rollup, days=days, seen=seen)
-    return start_batches(clean_basic(updates, currency), store, table_dir, every)
+    """Maintain each game's best offer per day. The state holds all message ids, so each counts once, however late."""
+    messages = clean_basic(updates, currency).dropDuplicates(["update_id"])
+    days = messages.groupBy(*_GAME_DAY).agg(F.count("*").alias("n_updates"), *best_offer())
+    return start_batches(days, daily_rollup_table(updates.sparkSession, table_dir).write, table_dir, every)
 
 
 def read_daily_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
     """The daily values."""
-    return StoredTable(spark, table_dir, _summed_per_day).read()
+    return daily_rollup_table(spark, table_dir).read()
 
 
-def clean_price_table(spark: SparkSession, table_dir: str) -> StoredTable:
-    """The stored table in which each day's latest message wins."""
-    return StoredTable(spark, table_dir, partial(last_per_key, keys=DAY_KEY, order=MESSAGE_ORDER))
+def clean_price_table(spark: SparkSession, table_dir: str) -> ChangeTable:
+    """The stored table with each day's latest message, and whether its price ``stands``."""
+    return _newest_batch_wins(spark, table_dir, f"{UPDATES_SCHEMA}, stands boolean", DAY_KEY)
 
 
-def store_clean_prices(batch: DataFrame, batch_id: int, table: StoredTable, currency: str = CURRENCY) -> None:
-    """Let each day's latest message insert or replace its price, or remove it if the message is invalid.
+def start_clean_prices(
+    updates: DataFrame, table_dir: str, currency: str = CURRENCY, every: str | None = None
+) -> StreamingQuery:
+    """Maintain a strictly cleaned history: each day's latest message sets its price, or removes it if invalid.
 
     A removed price leaves a tombstone without values, so that an older valid message can't bring it back.
     """
-    identified = batch.where(F.col("app_id").isNotNull()).withColumn("app_id", normalize_id(F.col("app_id")))
+    identified = updates.where(F.col("app_id").isNotNull()).withColumn("app_id", normalize_id(F.col("app_id")))
     judged = identified.withColumn("stands", first_broken_rule(value_rules(currency)).isNull())
     values = {name: F.when(F.col("stands"), F.col(name)) for name in PRICE_COLUMNS if name not in DAY_KEY}
-    table.merge(with_recomputed_discount(judged).withColumns(values), batch_id)
-
-
-def start_clean_prices(
-    updates: DataFrame, table_dir: str, currency: str = CURRENCY, every: str | None = None
-) -> StreamingQuery:
-    """Maintain a strictly cleaned history in which later messages replace or withdraw a day's price."""
-    table = clean_price_table(updates.sparkSession, table_dir)
-    return start_batches(updates, partial(store_clean_prices, table=table, currency=currency), table_dir, every)
+    winners = last_per_key(with_recomputed_discount(judged).withColumns(values), DAY_KEY, MESSAGE_ORDER)
+    return start_batches(winners, clean_price_table(updates.sparkSession, table_dir).write, table_dir, every)
 
 
 def read_clean_prices(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from saletide.operators import upserts
 from saletide.plans.job import Job
-from saletide.sources.stored_table import StoredTable
+from saletide.plans.streams import snapshot_table
+from saletide.sources.changes import INITIAL_BATCH, ChangeTable
 from saletide.streaming import collector, prices
 from saletide.streaming.episodes import EpisodeStore
 from saletide.streaming.landing import landed_lookups, landed_updates
@@ -52,6 +53,7 @@ def test_price_tables(spark, rough_dir, tmp_path, name, start, read):
     source, table = f"{rough_dir}/price_updates.parquet", str(tmp_path / "table")
     deliver(source, tmp_path, lambda folder: [start(landed_updates(spark, folder, 1), table)])
     assert_same_table(read(spark, table).toArrow(), stated(rough_dir, name))
+    assert list(tmp_path.glob("table/progress/state/0/0/*.changelog")), "the state is not RocksDB's"
 
 
 def test_episodes(spark, rough_dir, tmp_path):
@@ -59,6 +61,8 @@ def test_episodes(spark, rough_dir, tmp_path):
     source = f"{rough_dir}/price_updates.parquet"
     deliver(source, tmp_path, lambda folder: [store.start(past, landed_updates(spark, folder, 1))])
     assert_same_table(store.read().toArrow(), stated(rough_dir, "updated_sale_episodes"))
+    from_snapshot = snapshot_table(spark, store.folder, "sale_episodes")
+    assert_same_table(from_snapshot.toArrow(), stated(rough_dir, "updated_sale_episodes"))
 
 
 def test_collector(spark, rough_dir, tmp_path):
@@ -72,12 +76,15 @@ def batch(spark, *messages: dict):
     return spark.createDataFrame(pa.Table.from_pylist(list(messages), UPDATES))
 
 
-def test_a_withdrawn_price_stays_withdrawn(spark, tmp_path):
-    table = prices.clean_price_table(spark, str(tmp_path))
-    arrivals = [(5, 20.0, 1), (7, -1.0, 0), (6, 10.0, 0), (8, 5.0, 1)]
-    for batch_id, (hour, price, standing) in enumerate(arrivals):
-        prices.store_clean_prices(batch(spark, message(batch_id, hour, change(None, price=price))), batch_id, table)
-        assert prices.read_clean_prices(spark, str(tmp_path)).count() == standing
+def test_a_withdrawn_price_stays_withdrawn_and_a_batch_writes_only_its_own_keys(spark, tmp_path):
+    landing, table = str(tmp_path / "landing"), tmp_path / "table"
+    others = [message(100 + day, 0, change(date(2024, 1, 1) + timedelta(day))) for day in range(50)]
+    batch(spark, *others).write.parquet(landing)
+    for number, (hour, price, standing) in enumerate([(5, 20.0, 1), (7, -1.0, 0), (6, 10.0, 0), (8, 5.0, 1)], 1):
+        batch(spark, message(number, hour, change(None, price=price))).write.parquet(landing, "append")
+        prices.start_clean_prices(landed_updates(spark, landing), str(table)).awaitTermination()
+        assert prices.read_clean_prices(spark, str(table)).count() == 50 + standing
+        assert stored_rows(table) == 50 + number
 
 
 def test_a_first_primary_shop_price_displaces_other_shops_episodes(spark, tmp_path):
@@ -88,6 +95,17 @@ def test_a_first_primary_shop_price_displaces_other_shops_episodes(spark, tmp_pa
     assert store.read().isEmpty()
 
 
+def test_a_batch_reads_only_the_days_in_its_own_games_shards(spark, tmp_path):
+    store = EpisodeStore(spark, str(tmp_path))
+    store.seed(spark.createDataFrame(history([change("2024-01-01", 50, str(game)) for game in range(20)])))
+    own = store.days.read().where("app_id = '1'").first().shard
+    for file in tmp_path.glob("days/changes/*/*/part-*"):
+        if file.parent.name != f"shard={own}":
+            file.write_text("This damage is made up for the test.")
+    store.add(batch(spark, message(1, 0, change("2024-01-11"))), 0)
+    assert {row.app_id: row.duration_days for row in store.read().where("not is_open").collect()} == {"1": 10}
+
+
 def stored_rows(folder) -> int:
     return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
 
@@ -95,11 +113,12 @@ def stored_rows(folder) -> int:
 def test_an_upsert_writes_in_proportion_to_its_batch(spark, tmp_path):
     years = range(2012, 2027)
     past = [change(date(year, 1, 1) + timedelta(day)) for year in years for day in range(100)]
-    table = StoredTable(spark, str(tmp_path), upserts.resolve_prices)
-    table.overwrite(upserts.initial_prices(spark.createDataFrame(history(past))))
-    table.merge(upserts.as_changes(batch(spark, *[message(year, 0, change(f"{year}-01-01", 50)) for year in years])))
+    table = upserts.stored_history(spark, str(tmp_path))
+    table.write(upserts.initial_prices(spark.createDataFrame(history(past))), INITIAL_BATCH)
+    feed = batch(spark, *[message(year, 0, change(f"{year}-01-01", 50)) for year in years])
+    table.write(upserts.as_changes(feed), 0)
     assert stored_rows(tmp_path) == 1500 + 15
-    table.compact()
+    table.write_snapshot()
     assert dict(table.read().groupBy("change_type").count().collect()) == {"kept": 1485, "updated": 15}
 
 
@@ -107,22 +126,25 @@ def summed(rows):
     return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def test_a_stored_table_survives_failures_and_replays_and_compacts_only_its_small_segments(spark, tmp_path):
+def test_a_table_survives_failures_and_replays_and_reads_on_from_its_snapshot(spark, tmp_path):
     def ones(count):
         return spark.range(count, numPartitions=1).withColumn("n", F.lit(1).cast("long"))
 
-    StoredTable(spark, str(tmp_path), summed).overwrite(ones(100))
-    table = StoredTable(spark, str(tmp_path), summed, fan_in=3, retained_commits=1)
+    table = ChangeTable(spark, str(tmp_path), "id long, n long", summed)
+    assert table.last_batch() is None and table.read().isEmpty()
+    table.write(ones(100), INITIAL_BATCH)
     base = set(table.read().inputFiles())
     with pytest.raises(Exception, match="made-up failure"):
-        table.merge(ones(1).withColumn("n", F.raise_error("made-up failure").cast("long")), batch_id=0)
+        table.write(ones(1).withColumn("n", F.raise_error("made-up failure").cast("long")), batch_id=0)
     assert set(table.read().inputFiles()) == base
 
-    for batch_id in (0, 0, 1, 2, 3):
-        table.merge(ones(2), batch_id)
-    assert dict(table.read().collect()) == dict.fromkeys(range(100), 1) | {0: 5, 1: 5}
-    assert base < set(table.read().inputFiles()) and stored_rows(tmp_path) == 100 + 2 + 2
-
+    for batch_id in (0, 0, 1, 2):
+        table.write(ones(2), batch_id)
+    assert stored_rows(tmp_path) == 100 + 3 * 2
     for _ in range(2):
-        table.overwrite(ones(1))
-    assert any(folder in file for folder in table.superseded_folders() for file in base)
+        table.write_snapshot()
+    for superseded in tmp_path.glob("changes/*/part-*"):
+        superseded.write_text("This damage is made up for the test.")
+    for batch_id in (2, 3):
+        table.write(ones(2), batch_id)
+    assert dict(table.read().collect()) == dict.fromkeys(range(100), 1) | {0: 5, 1: 5} and table.last_batch() == 3
