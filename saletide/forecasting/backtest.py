@@ -13,13 +13,8 @@ from saletide.forecasting.bucketed import BUCKETED
 from saletide.forecasting.two_stage import TWO_STAGE
 from saletide.functions.numbers import or_zero
 from saletide.functions.records import in_shop
-from saletide.learning.per_group import (
-    find_oversized,
-    fit_and_score_per_group,
-    fit_few_groups,
-    fit_per_group,
-    score_per_group,
-)
+from saletide.learning.few_groups import fit_few_groups
+from saletide.learning.per_group import find_oversized, fit_and_score_per_group, fit_per_group, score_per_group
 from saletide.learning.shared import score_shared
 from saletide.learning.spec import ModelSpec, Sizing
 from saletide.operators.buckets import history_buckets

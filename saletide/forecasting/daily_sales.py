@@ -7,7 +7,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saletide.forecasting.rollout import latest, roll_forward
+from saletide.forecasting.rollout import Rollout, latest
 from saletide.functions.arrays import array_sum, named
 from saletide.functions.calendar import calendar_features
 from saletide.functions.numbers import finite
@@ -118,8 +118,8 @@ def first_anchor(as_of: Column) -> Column:
     return F.greatest(F.col("last_date"), as_of)
 
 
-def upcoming_sales(spec: ModelSpec, as_of: Column, n_sales: Column, rules: RolloutRules = RolloutRules()) -> Column:
-    """On ``game_states`` with their ``models``: the array of each game's next sales.
+def sales_rollout(spec: ModelSpec, as_of: Column, n_sales: Column, rules: RolloutRules = RolloutRules()) -> Rollout:
+    """The rollout from ``game_states`` to each game's next sales.
 
     Each step predicts the wait from an anchor day, the duration and the discount, which it averages with
     the game's ``next_discount``. The next anchor lies a cooldown after the sale's end. Prices stay as they
@@ -161,7 +161,7 @@ def upcoming_sales(spec: ModelSpec, as_of: Column, n_sales: Column, rules: Rollo
     )
     # Each step moves the anchor by more than the cooldown, so the search ends within this many.
     possible_steps = rules.search_days // rules.cooldown_days + 1
-    return roll_forward(
+    return Rollout(
         spec,
         F.least(n_sales, F.lit(possible_steps)),
         sale_type,
@@ -171,6 +171,11 @@ def upcoming_sales(spec: ModelSpec, as_of: Column, n_sales: Column, rules: Rollo
     )
 
 
+def upcoming_sales(spec: ModelSpec, as_of: Column, n_sales: Column, rules: RolloutRules = RolloutRules()) -> Column:
+    """On ``game_states`` with their own ``models``: the array of each game's next sales."""
+    return sales_rollout(spec, as_of, n_sales, rules).by_own_models()
+
+
 def finished_predictions() -> dict[str, Column]:
     """On scored daily rows: the wait, duration and discount as a forecast states them, without the blend."""
     wait = whole_days(raw("days_to_next_sale"))

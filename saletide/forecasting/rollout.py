@@ -1,16 +1,20 @@
 """Forecasting several sales by feeding each back into the models.
 
-A rollout is one array expression over a game's row. However many steps it takes, it needs no shuffle, no
-further job and no Python, and it moves the calendar with the same expressions that built the training rows.
+A rollout moves the calendar with the same expressions that built the training rows, and needs no shuffle. A game
+with its own models is rolled forward in one array expression over its row. Games that share their models take each
+step together, as whole batches against one broadcast copy.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saletide.functions.arrays import bind, named
+from saletide.learning.shared import SharedModels
 from saletide.learning.spec import ModelSpec, predict
+from saletide.workspace import materialize
 
 
 def latest(sales: Column) -> Column:
@@ -18,28 +22,65 @@ def latest(sales: Column) -> Column:
     return F.try_element_at(sales, F.lit(-1))
 
 
-def roll_forward(
-    spec: ModelSpec,
-    n_sales: Column,
-    sale_type: str,
-    features_after: Callable[[Column], dict[str, Column]],
-    next_sale: Callable[[Column, Column], dict[str, Column]],
-    may_continue: Callable[[Column], Column] = lambda _: F.lit(True),
-) -> Column:
-    """On rows with features and ``models``: an array of up to ``n_sales`` structs with the ``sale_type`` fields.
+@dataclass(frozen=True)
+class Rollout:
+    """How a row with features becomes an array of up to ``n_sales`` structs with the ``sale_type`` fields.
 
     The first step uses the row's own features. Given the sales so far, ``features_after`` names the features
     that change for the next step, and ``may_continue`` says whether to take it. ``next_sale`` makes a sale
     from the sales so far and a struct of raw predictions by label. Sales are numbered in ``sale_number``.
     """
 
-    def step(sales: Column, _: Column) -> Column:
-        is_first = F.size(sales) == 0
-        features = F.when(is_first, spec.feature_vector()).otherwise(spec.feature_vector(features_after(sales)))
-        predictions = bind(features, lambda own: F.struct(*[predict(label, own).alias(label) for label in spec.labels]))
-        number = (F.size(sales) + 1).alias("sale_number")
-        sale = bind(predictions, lambda predicted: F.struct(number, *named(next_sale(sales, predicted))))
-        return F.when(is_first | may_continue(sales), F.concat(sales, F.array(sale))).otherwise(sales)
+    spec: ModelSpec
+    n_sales: Column
+    sale_type: str
+    features_after: Callable[[Column], dict[str, Column]]
+    next_sale: Callable[[Column, Column], dict[str, Column]]
+    may_continue: Callable[[Column], Column] = lambda _: F.lit(True)
 
-    no_sales = F.array().cast(f"array<struct<sale_number: int, {sale_type}>>")
-    return F.aggregate(F.array_repeat(F.lit(0), n_sales), no_sales, step)
+    @property
+    def _no_sales(self) -> Column:
+        return F.array().cast(f"array<struct<sale_number: int, {self.sale_type}>>")
+
+    def _goes_on(self, sales: Column) -> Column:
+        return (F.size(sales) < self.n_sales) & ((F.size(sales) == 0) | self.may_continue(sales))
+
+    def _features(self, sales: Column) -> Column:
+        later = self.spec.feature_vector(self.features_after(sales))
+        return F.when(F.size(sales) == 0, self.spec.feature_vector()).otherwise(later)
+
+    def _extended(self, sales: Column, predicted: Column) -> Column:
+        sale = F.struct((F.size(sales) + 1).alias("sale_number"), *named(self.next_sale(sales, predicted)))
+        return F.concat(sales, F.array(sale))
+
+    def _as_expression(self, predictions: Callable[[Column], Column]) -> Column:
+        def step(sales: Column, _: Column) -> Column:
+            predicted = bind(self._features(sales), predictions)
+            extended = bind(predicted, lambda own: self._extended(sales, own))
+            return F.when(self._goes_on(sales), extended).otherwise(sales)
+
+        return F.aggregate(F.array_repeat(F.lit(0), self.n_sales), self._no_sales, step)
+
+    def by_own_models(self) -> Column:
+        """On rows with their ``models``: the array of sales."""
+        labels = self.spec.labels
+        return self._as_expression(lambda features: F.struct(*named({own: predict(own, features) for own in labels})))
+
+    def with_sales(self, rows: DataFrame, shared: SharedModels | None = None) -> DataFrame:
+        """The rows that have models, their own or ``shared`` ones, with the array of their ``sales``.
+
+        Every step with shared trees is stored, so a lost executor costs one step and a task needs one Python worker.
+        """
+        if shared is None:
+            return rows.withColumn("sales", self.by_own_models())
+        rows, sales, predicted = rows.where(shared.number.isNotNull()), F.col("sales"), F.col("_predicted")
+        if not self.spec.has_trees:
+            return rows.withColumn("sales", self._as_expression(shared.predict))
+        rows, goes_on = rows.withColumn("sales", self._no_sales), self._goes_on(sales)
+        predictions = shared.predict(F.when(goes_on, self._features(sales)))
+        extended = F.when(predicted.isNotNull(), self._extended(sales, predicted)).otherwise(sales)
+        while True:
+            stepped = rows.withColumn("_predicted", predictions).withColumn("sales", extended)
+            rows = materialize(stepped.drop("_predicted"))
+            if rows.where(goes_on).isEmpty():
+                return rows

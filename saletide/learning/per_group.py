@@ -15,8 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from saletide.learning.binning import Summary
 from saletide.learning.blocks import matrix
+from saletide.learning.dealing import grouped_by_cost
 from saletide.learning.means import fit_means, mean_predictions
-from saletide.learning.shared import fit_shared
+from saletide.learning.oversized import fit_oversized
 from saletide.learning.spec import ModelSpec
 from saletide.learning.trees import BinnedRows, Predictor, boost, model_record
 from saletide.operators.skew import PIECE, HotKeys
@@ -29,9 +30,9 @@ MAX_TASK_ROWS = 100_000
 NONE_OVERSIZED = HotKeys(())
 
 
-def find_oversized(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+def find_oversized(rows: DataFrame, keys: Sequence[str], usual_limit: int = MAX_TASK_ROWS) -> HotKeys:
     """The groups that no task should hold in memory. Models may be keyed by these keys and further ones."""
-    return HotKeys.find(rows, keys, int(rows.sparkSession.conf.get(MAX_TASK_ROWS_SETTING, str(MAX_TASK_ROWS))))
+    return HotKeys.find(rows, keys, int(rows.sparkSession.conf.get(MAX_TASK_ROWS_SETTING, str(usual_limit))))
 
 
 def _fit_group(group: pa.Table, spec: ModelSpec) -> dict[str, dict]:
@@ -69,18 +70,9 @@ def fit_per_group(
         row = {**key, "n_rows": group.num_rows, "models": _fit_group(group, spec)}
         return pa.Table.from_pylist([row], arrow_schema)
 
-    groups = oversized.ordinary_rows(rows).select(*keys, *spec.training_vectors()).groupBy(*keys)
-    models = groups.applyInArrow(fit, schema)
-    return models.unionByName(fit_shared(oversized.hot_rows(rows), keys, spec)) if oversized else models
-
-
-def fit_few_groups(rows: DataFrame, keys: Sequence[str], spec: ModelSpec) -> DataFrame:
-    """The model table for a few groups of any size, such as buckets, or for all rows if there are no keys.
-
-    If one group needs the whole cluster, the others come along in the same passes.
-    """
-    fit = fit_shared if spec.has_trees and find_oversized(rows, keys) else fit_per_group
-    return materialize(fit(rows, keys, spec))
+    ordinary = oversized.ordinary_rows(rows).select(*keys, *spec.training_vectors())
+    models = grouped_by_cost(ordinary, keys, spec).applyInArrow(fit, schema)
+    return models.unionByName(fit_oversized(oversized.hot_rows(rows), keys, spec)) if oversized else models
 
 
 def score_per_group(
@@ -117,7 +109,7 @@ def _fit_and_score_spread(
 ) -> DataFrame:
     """``fit_and_score_per_group`` without gathering any group in a task."""
     is_training = F.col("is_training")
-    models = fit_shared(rows.where(is_training), keys, spec)
+    models = fit_oversized(rows.where(is_training), keys, spec)
     return score_per_group(rows.where(~is_training | F.lit(every_row)), models, keys, spec, carry, oversized)
 
 
@@ -144,8 +136,8 @@ def fit_and_score_per_group(
         return _score_group(wanted, _fit_group(training, spec), spec, arrow_schema)
 
     needed = dict.fromkeys([*keys, *carry, "is_training"])
-    groups = oversized.ordinary_rows(rows).select(*needed, *spec.training_vectors()).groupBy(*keys)
-    scored = groups.applyInArrow(fit_and_score, schema)
+    ordinary = oversized.ordinary_rows(rows).select(*needed, *spec.training_vectors())
+    scored = grouped_by_cost(ordinary, keys, spec).applyInArrow(fit_and_score, schema)
     if not oversized:
         return scored
     return scored.unionByName(_fit_and_score_spread(oversized.hot_rows(rows), keys, spec, carry, oversized, every_row))
@@ -189,8 +181,8 @@ def cross_validate_per_group(
             scored.append(_score_group(held_out, _fit_group(group.slice(0, start), spec), spec, arrow_schema))
         return pa.concat_tables(scored)
 
-    groups = oversized.ordinary_rows(rows).select(*keys, *order, *spec.labels, *spec.training_vectors()).groupBy(*keys)
-    validated = groups.applyInArrow(validate, schema)
+    ordinary = oversized.ordinary_rows(rows).select(*keys, *order, *spec.labels, *spec.training_vectors())
+    validated = grouped_by_cost(ordinary, keys, spec).applyInArrow(validate, schema)
     if not oversized:
         return validated
     large = materialize(folds(oversized.hot_rows(rows)))

@@ -1,182 +1,87 @@
-"""Models that the whole cluster fits, each on any number of rows.
+"""Predicting with models that many rows share. They are broadcast once, and no row carries or is shuffled to one."""
 
-One pass over the rows grows a tree level for every key and label at once. Histograms are added up and turned
-into splits on the executors, and only the splits are collected. Training rows are never shuffled or gathered.
-"""
-
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from contextlib import closing
-from dataclasses import replace
-from operator import add
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from saletide.learning.binning import Summary
-from saletide.learning.blocks import as_blocks, matrix, rows_by_key
-from saletide.learning.means import fit_means, mean_predictions
-from saletide.learning.spec import ModelSpec, TreeSize
-from saletide.learning.trees import BinnedRows, Predictor, Splits, Trees, best_splits, boost, cell_offsets, model_record
-from saletide.sources.files import hadoop_path
-from saletide.workspace import shared_folder, ship_package
+from saletide.learning.blocks import matrix
+from saletide.learning.spec import ModelSpec, raw_name
+from saletide.learning.trees import Predictor
+from saletide.workspace import ship_package
 
 # Models that every row may need are broadcast, so there may only be this many keys.
 MAX_SHARED_KEYS = 64
-# The trees of all keys grow in one process, at 13 bytes for a split and its leaf.
-MAX_GROWING_SPLITS = 50_000_000
-TREES_PER_CHECKPOINT = 20
-_NODES_PER_REDUCER = 8
-
-
-class _ClusterRows:
-    """``TrainingRows`` in cached blocks all over the cluster. Its models run through keys, then labels."""
-
-    def __init__(self, spark: SparkSession, blocks: RDD, edges: dict[tuple, np.ndarray], n_labels: int, size: TreeSize):
-        self.spark, self.size, self.tree = spark, size, 0
-        self.models = {key: slice(index * n_labels, (index + 1) * n_labels) for index, key in enumerate(edges)}
-        self.offsets = {key: cell_offsets(own) for key, own in edges.items()}
-        self.blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        self.outdated: list[RDD] = []
-        self.own_checkpoints: list[str] = []
-
-    def _reduce(self, pairs: RDD, groups_per_key: int = 1) -> RDD:
-        return pairs.reduceByKey(add, min(len(self.models) * groups_per_key, pairs.context.defaultParallelism))
-
-    def _release(self, checkpoints_kept: int) -> None:
-        while self.outdated:
-            self.outdated.pop().unpersist()
-        while len(self.own_checkpoints) > checkpoints_kept:
-            file_system, location = hadoop_path(self.spark, self.own_checkpoints.pop(0))
-            file_system.delete(location, True)
-
-    def splits(self, growing: Trees, level: int) -> Splits:
-        models, offsets, size, tree = self.models, self.offsets, self.size, self.tree
-        firsts = range(0, 2**level, _NODES_PER_REDUCER)
-
-        def histograms(block: tuple[tuple, BinnedRows]) -> Iterator[tuple[tuple, np.ndarray]]:
-            key, rows = block
-            counted = rows.histograms(growing[models[key]], level)
-            return (((key, first), counted[:, :, first : first + _NODES_PER_REDUCER]) for first in firsts)
-
-        def choose(total: tuple[tuple, np.ndarray]) -> tuple[tuple, Splits]:
-            (key, first), counted = total
-            return (key, first), best_splits(counted, offsets[key], size, tree)
-
-        found = self._reduce(self.blocks.flatMap(histograms), len(firsts)).map(choose).collectAsMap()
-        if level == 0 and self.blocks.isCheckpointed():
-            self.own_checkpoints.append(self.blocks.getCheckpointFile())
-        self._release(checkpoints_kept=1)
-        grids = ([[getattr(found[key, first], name) for first in firsts] for key in models] for name in Splits._fields)
-        return Splits(*map(np.block, grids))
-
-    def subtract(self, grown: Trees) -> None:
-        models = self.models
-
-        def update(block: tuple[tuple, BinnedRows]) -> tuple[tuple, BinnedRows]:
-            block[1].subtract(grown[models[block[0]]])
-            return block
-
-        self.outdated.append(self.blocks)
-        self.blocks = self.blocks.map(update).persist(StorageLevel.MEMORY_AND_DISK)
-        self.tree += 1
-        if self.tree % TREES_PER_CHECKPOINT == 0 and self.tree < self.size.trees:
-            if not self.spark.sparkContext.getCheckpointDir():
-                self.spark.sparkContext.setCheckpointDir(shared_folder(self.spark))
-            self.blocks.checkpoint()
-
-    def removed_error(self) -> np.ndarray:
-        removed = self._reduce(self.blocks.mapValues(BinnedRows.removed_error)).collectAsMap()
-        return np.concatenate([removed[key] for key in self.models])
-
-    def close(self) -> None:
-        self.outdated.append(self.blocks)
-        self._release(checkpoints_kept=0)
-
-
-def _boost_labels(
-    spark: SparkSession, blocks: RDD, summaries: RDD, spec: ModelSpec, size: TreeSize
-) -> Iterator[tuple[tuple, str, dict]]:
-    """Fit the labels that share a size. Yields key, label and model."""
-    labels = spec.labels_by_size[size]
-    starts = summaries.mapValues(lambda own: (replace(own, features=[]), own.bin_edges(size.bins))).collectAsMap()
-    moments, edges = ({key: start[part] for key, start in starts.items()} for part in (0, 1))
-
-    def bin_rows(block: tuple[tuple, list[np.ndarray]]) -> tuple[tuple, BinnedRows]:
-        key, (features, targets) = block
-        return key, BinnedRows(features, targets[labels], edges[key], moments[key].mean[labels], size)
-
-    models = [(key, label) for key in starts for label in labels]
-    with closing(_ClusterRows(spark, blocks.map(bin_rows), edges, len(labels), size)) as rows:
-        for (key, label), grown in zip(models, boost(rows, len(models), len(spec.features), size)):
-            yield key, spec.labels[label], model_record(moments[key], label, edges[key], *grown)
-
-
-def fit_shared(rows: DataFrame, keys: Sequence[str], spec: ModelSpec) -> DataFrame:
-    """The model table for keys of text or integers, or for all rows together if there are no keys."""
-    if not spec.has_trees:
-        return fit_means(rows, keys, spec)
-    spark, fitted = rows.sparkSession, defaultdict(dict)
-    blocks = as_blocks(rows.select(*keys, *spec.training_vectors()), keys).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        summaries = blocks.mapValues(lambda block: Summary.of(*block)).reduceByKey(add)
-        n_rows = summaries.mapValues(lambda summary: summary.rows).collectAsMap()
-        if len(n_rows) * sum(size.trees << size.depth for size in spec.sizes.values()) > MAX_GROWING_SPLITS:
-            raise ValueError(f"Too many large groups to fit at once ({len(n_rows)}); let tasks take more rows")
-        for size in spec.labels_by_size if n_rows else ():
-            for key, label, model in _boost_labels(spark, blocks, summaries, spec, size):
-                fitted[key][label] = model
-    finally:
-        blocks.unpersist()
-    table = [
-        {**dict(zip(keys, key)), "n_rows": count, "models": fitted[key]}
-        for key, count in n_rows.items()
-        if count >= spec.min_rows
-    ]
-    schema = spec.table_schema(rows, keys)
-    return spark.createDataFrame(pa.Table.from_pylist(table, to_arrow_schema(schema)), schema)
-
-
-def _require_few(n_keys: int) -> None:
+
+
+def require_few(n_keys: int) -> None:
+    """Fail if there are too many keys for their models to be broadcast."""
     if n_keys > MAX_SHARED_KEYS:
         raise ValueError(f"More than {MAX_SHARED_KEYS} keys; use the per-group functions instead")
 
 
-def with_shared_models(rows: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that have a model, with their ``models`` beside them for ``predict``."""
-    _require_few(models.count())
-    if keys:
-        return rows.join(F.broadcast(models.select(*keys, "models")), list(keys))
-    return rows.withColumn("models", models.select("models").scalar()).where(models.exists())
+def _predictor(model: pa.StructScalar) -> Predictor:
+    parts = {name: model[name].values.to_numpy() for name in ("roots", "left", "feature", "value")}
+    return Predictor(parts | {name: model[name].as_py() for name in ("base", "depth")})
+
+
+class SharedModels:
+    """A small model table, numbered by key and broadcast as ``predictors``: for each key, one per label."""
+
+    def __init__(self, models: DataFrame, keys: Sequence[str], spec: ModelSpec):
+        few = models.select(*keys, "models").limit(MAX_SHARED_KEYS + 1).toArrow()
+        require_few(few.num_rows)
+        self.spec = spec
+        self._keys = [{name: few[name][number].as_py() for name in keys} for number in range(few.num_rows)]
+        ship_package(models.sparkSession)
+        predictors = [[_predictor(own[label]) for label in spec.labels] for own in few["models"]]
+        self._means = [[predictor.base for predictor in own] for own in predictors]
+        self.predictors = models.sparkSession.sparkContext.broadcast(predictors)
+
+    @property
+    def number(self) -> Column:
+        """On rows with the keys: the number of the row's models, or null if it has none."""
+
+        def has(key: dict) -> Column:
+            return reduce(and_, [F.col(name).eqNullSafe(value) for name, value in key.items()], F.lit(True))
+
+        return F.coalesce(*[F.when(has(key), number) for number, key in enumerate(self._keys)], F.lit(None).cast("int"))
+
+    def _tree_function(self) -> Callable[[Column, Column], Column]:
+        predictors, labels = self.predictors, self.spec.labels
+
+        @F.arrow_udf(StructType([StructField(label, DoubleType()) for label in labels]))
+        def predict(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for numbers, features in batches:
+                numbers = np.where(features.is_valid(), numbers.fill_null(-1), -1)
+                predicted = np.zeros((len(labels), len(numbers)))
+                for number in np.unique(numbers[numbers >= 0]):
+                    rows = np.flatnonzero(numbers == number)
+                    own = matrix(features.take(rows))
+                    predicted[:, rows] = [predictor(own) for predictor in predictors.value[number]]
+                yield pa.StructArray.from_arrays(list(predicted), labels, mask=pa.array(numbers < 0))
+
+        # Otherwise the optimizer could run the function once for every label that is read from its result.
+        return predict.asNondeterministic()
+
+    def predict(self, features: Column) -> Column:
+        """On rows with the keys: a struct of unrounded predictions by label, null without models or ``features``."""
+        if self.spec.has_trees:
+            return self._tree_function()(self.number, features)
+        means = F.lit(self._means).cast("array<array<double>>")[self.number]
+        by_label = F.struct(*[means[place].alias(label) for place, label in enumerate(self.spec.labels)])
+        return F.when(means.isNotNull() & features.isNotNull(), by_label)
 
 
 def score_shared(
     rows: DataFrame, models: DataFrame, keys: Sequence[str], spec: ModelSpec, carry: Sequence[str]
 ) -> DataFrame:
     """The ``carry`` columns and ``raw`` predictions of the rows that have a model. Nothing is shuffled."""
-    few = models.select(*keys, "models").limit(MAX_SHARED_KEYS + 1).toArrow()
-    _require_few(few.num_rows)
-    spark = rows.sparkSession
-    if not spec.has_trees:
-        return with_shared_models(rows, spark.createDataFrame(few), keys).select(*carry, *mean_predictions(spec))
-    ship_package(spark)
-    records = spark.sparkContext.broadcast({tuple(row[key] for key in keys): row["models"] for row in few.to_pylist()})
-    schema = spec.scored_schema(rows, carry)
-    labels, names = spec.labels, schema.names
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        predictors = {key: [Predictor(own[label]) for label in labels] for key, own in records.value.items()}
-        for batch in batches:
-            for key, positions in rows_by_key(batch, keys).items():
-                if key in predictors:
-                    part = batch.take(positions)
-                    features = matrix(part["features"])
-                    predictions = [predictor(features) for predictor in predictors[key]]
-                    yield pa.record_batch([*part.select(carry).columns, *predictions], names=names)
-
-    needed = dict.fromkeys([*keys, *carry])
-    return rows.select(*needed, spec.feature_vector().alias("features")).mapInArrow(score, schema)
+    shared = SharedModels(models, keys, spec)
+    scored = rows.where(shared.number.isNotNull()).select(*carry, shared.predict(spec.feature_vector()).alias("_raw"))
+    return scored.select(*carry, *[F.col("_raw")[label].alias(raw_name(label)) for label in spec.labels])

@@ -3,11 +3,13 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
-# A model's nodes are numbered through all its trees. A split sends a row to the node ``left``, or to the one after
+# A model's nodes are numbered tree by tree. A split sends a row to the node ``left``, or to the one after
 # that if the row's ``feature`` exceeds ``value``. A leaf has -1 as ``left`` and adds its ``value`` to the prediction.
 _MODEL_TYPE = (
     "struct<base: double, depth: int, "
@@ -45,6 +47,10 @@ class TreeSize:
         """Trees of the same size with the usual guards against overfitting."""
         return replace(self, min_leaf_rows=5, l1=0.1, l2=1.0, row_share=0.8, feature_share=0.8, seed=seed)
 
+    def lightly_regularised(self, seed: int = 42) -> "TreeSize":
+        """Trees of the same size with the milder guards that suit shallow ones."""
+        return replace(self, min_leaf_rows=1, l1=0.0, l2=1.0, row_share=0.9, feature_share=0.9, seed=seed)
+
     def plain(self) -> "TreeSize":
         """Trees of the same size without penalties or sampling."""
         return replace(self, l1=0.0, l2=0.0, row_share=1.0, feature_share=1.0)
@@ -88,6 +94,11 @@ class ModelSpec:
         """False if every model is a plain mean, which needs neither features nor Python."""
         return any(size.trees for size in self.sizes.values())
 
+    @property
+    def is_plain(self) -> bool:
+        """Whether every model has trees, and none has penalties or sampling."""
+        return all(size.trees and size == size.plain() for size in self.sizes.values())
+
     def resized(self, size: Sizing) -> "ModelSpec":
         """The same family with other sizes; unchanged for None."""
         sizes = {label: size(own) if callable(size) else size or own for label, own in self.sizes.items()}
@@ -114,6 +125,18 @@ class ModelSpec:
             models.add(label, model_type)
         return StructType([rows.schema[key] for key in keys]).add("n_rows", "long").add("models", models)
 
+    def model_table(
+        self, rows: DataFrame, keys: Sequence[str], n_rows: Mapping[tuple, int], fitted: Mapping[tuple, dict]
+    ) -> DataFrame:
+        """The table of the keys with enough rows, from the models ``fitted`` under each key followed by a label."""
+        table = [
+            {**dict(zip(keys, key)), "n_rows": count, "models": {label: fitted[*key, label] for label in self.labels}}
+            for key, count in n_rows.items()
+            if count >= self.min_rows
+        ]
+        schema = self.table_schema(rows, keys)
+        return rows.sparkSession.createDataFrame(pa.Table.from_pylist(table, to_arrow_schema(schema)), schema)
+
     def scored_schema(self, rows: DataFrame, carry: Sequence[str]) -> StructType:
         """Scored rows have the ``carry`` columns of ``rows`` and a ``raw`` prediction per label."""
         schema = StructType([rows.schema[name] for name in carry])

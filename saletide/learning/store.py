@@ -1,5 +1,8 @@
 """Saving and loading model tables. They are plain Parquet, so loading one never runs code."""
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +23,9 @@ def _tags(spec: ModelSpec) -> dict[str, Column]:
 
 
 def save_models(models: DataFrame, spec: ModelSpec, path: str) -> DataFrame:
-    """Replace the models at ``path``, tagged with their format and features, and return them as reloaded."""
-    write_table(models.withColumns(_tags(spec)), path)
+    """Replace the models at ``path``, tagged with their format, features and settings, and return them reloaded."""
+    settings = json.dumps({label: asdict(size) for label, size in spec.sizes.items()})
+    write_table(models.withColumns(_tags(spec) | {"settings": F.lit(settings)}), path)
     return load_models(models.sparkSession, spec, path)
 
 
@@ -33,4 +37,4 @@ def load_models(spark: SparkSession, spec: ModelSpec, path: str) -> DataFrame:
     is_current = F.struct(*tags).eqNullSafe(F.struct(*[tag.alias(name) for name, tag in tags.items()]))
     if not set(tags) <= set(saved.columns) or saved.where(~is_current).count():
         raise StaleModelError(f"The models at {path} are not current {spec.name} models; train them again")
-    return saved.drop(*tags)
+    return saved.drop(*tags, "settings")

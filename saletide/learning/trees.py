@@ -4,6 +4,8 @@ A tree level is chosen from per-bin counts and residual sums alone. Those add up
 the same code gives a group the same trees, whether it lies in one task or is spread over the cluster.
 """
 
+from collections import deque
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
@@ -249,13 +251,18 @@ class Predictor:
         self.threshold = np.where(left < 0, np.inf, self.value).astype(np.float32)
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
+        return deque(self.stages(features), maxlen=1)[0]
+
+    def stages(self, features: np.ndarray) -> Iterator[np.ndarray]:
+        """The predictions before the first tree and after each one, in an array that is updated in place."""
         rows = np.arange(features.shape[1])
         total, first_cells = np.full(len(rows), self.base), self.feature * len(rows)
         step = max(1, _DESCENTS_AT_ONCE // len(rows))
+        yield total
         for first in range(0, len(self.roots), step):
             node = self.roots[first : first + step, None]
             for _ in range(self.depth):
                 node = self.left.take(node) + (features.take(first_cells.take(node) + rows) > self.threshold.take(node))
             for leaves in self.value.take(node):
                 total += leaves
-        return total
+                yield total

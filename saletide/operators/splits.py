@@ -19,7 +19,8 @@ TRAIN_SHARE = 0.8
 MAX_FOLDS = 3
 
 
-def _checked(share: float) -> float:
+def checked_share(share: float) -> float:
+    """A training share, which has to leave something for both sides."""
     if not 0 < share < 1:
         raise ValueError(f"The training share must lie between 0 and 1, not {share}")
     return share
@@ -45,7 +46,8 @@ def game_cutoffs(
             "train_records_all_shops": F.sum("all_shops").over(so_far),
         }
     )
-    is_cutoff = is_primary_day & (F.col("date_no") == F.greatest(F.floor(_checked(share) * F.col("n_dates")), F.lit(1)))
+    cutoff_no = F.greatest(F.floor(checked_share(share) * F.col("n_dates")), F.lit(1))
+    is_cutoff = is_primary_day & (F.col("date_no") == cutoff_no)
     return candidates.where(is_cutoff & (F.col("n_records") >= min_records)).select(
         "app_id",
         "n_dates",
@@ -59,7 +61,7 @@ def game_cutoffs(
 def split_by_position(rows: DataFrame, share: float = TRAIN_SHARE) -> DataFrame:
     """Number all rows in time order as ``row_position``; exactly the first ``share`` is named ``train``."""
     numbered = with_positions(rows, TIME_ORDER, "row_position")
-    n_train = math.floor(_checked(share) * numbered.count())
+    n_train = math.floor(checked_share(share) * numbered.count())
     return numbered.withColumn("split_name", F.when(F.col("row_position") <= n_train, "train").otherwise("test"))
 
 
@@ -80,7 +82,7 @@ def cutoff_dates(rows: DataFrame, shares: Sequence[float]) -> list[date | None]:
     if not days:
         return [None] * len(shares)
     so_far = list(accumulate(count for _, count in days))
-    return [days[bisect_left(so_far, math.floor(_checked(share) * so_far[-1]))].record_date for share in shares]
+    return [days[bisect_left(so_far, math.floor(checked_share(share) * so_far[-1]))].record_date for share in shares]
 
 
 def expanding_folds(

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from saletide.columns import GAME
 from saletide.forecasting import baseline, bucketed, pooled, requests, two_stage
 from saletide.forecasting.daily_sales import RolloutRules, game_states, upcoming_sales
-from saletide.learning.per_group import find_oversized, fit_few_groups
-from saletide.learning.shared import with_shared_models
+from saletide.learning.few_groups import fit_few_groups
+from saletide.learning.per_group import find_oversized
+from saletide.learning.shared import SharedModels
 from saletide.learning.spec import ModelSpec, Sizing
 from saletide.learning.store import load_models, save_models
 from saletide.operators.buckets import history_buckets
@@ -151,7 +152,7 @@ class BucketFamily(Family):
 
     @property
     def states(self) -> DataFrame:
-        return with_shared_models(bucketed.in_buckets(self.last_days, self.buckets), self.models, ["bucket"])
+        return bucketed.in_buckets(self.last_days, self.buckets).join(self.models, "bucket", "left_semi")
 
     @property
     def outcomes(self) -> DataFrame:
@@ -165,7 +166,8 @@ class BucketFamily(Family):
         return bucketed.forecast(self.last_days, self.buckets, self.models, self.spec, as_of, n_sales, self.rules)
 
     def answer(self, wanted: DataFrame) -> DataFrame:
-        return requests.daily_answers(wanted, self.states, self.spec, self.rules)
+        shared = SharedModels(self.models, ["bucket"], self.spec)
+        return requests.daily_answers(wanted, self.states, self.spec, self.rules, shared)
 
 
 class PooledFamily(Family):

@@ -31,11 +31,29 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let iterative fits cut their lineage in the shared folder, unless the context has a folder for that already."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
     return f"{shared_folder(spark)}/saletide/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """An unused path inside the shared folder, which is removed when the block is left."""
+    own_folder = new_folder(spark, "scratch")
+    try:
+        yield own_folder
+    finally:
+        file_system, location = hadoop_path(spark, own_folder)
+        file_system.delete(location, True)
+
+
 def _remove_at_exit(spark: SparkSession, own_path: str) -> None:
     file_system, location = hadoop_path(spark, own_path)
     file_system.deleteOnExit(location)

@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from saletide.learning import blocks, per_group, shared
+from saletide.learning import blocks, oversized, per_group, shared
 from saletide.learning.binning import Summary
 from saletide.learning.spec import LABEL_MEAN, ModelSpec, TreeSize, predict
 from saletide.learning.store import StaleModelError, load_models, save_models
@@ -70,8 +70,8 @@ def test_fits_inside_tasks_equal_an_exhaustive_search(rows, expected):
 
 
 def test_fits_across_the_cluster_equal_an_exhaustive_search(rows, expected, monkeypatch):
-    monkeypatch.setattr(shared, "TREES_PER_CHECKPOINT", 2)
-    models = shared.fit_shared(rows, ["key"], SPEC)
+    monkeypatch.setattr(oversized, "TREES_PER_CHECKPOINT", 2)
+    models = oversized.fit_oversized(rows, ["key"], SPEC)
     assert_predictions(shared.score_shared(rows, models, ["key"], SPEC, ["seq"]), expected)
     for key, n_rows, fitted in models.collect():
         own = expected[expected.key == key]
@@ -83,17 +83,17 @@ def test_fits_across_the_cluster_equal_an_exhaustive_search(rows, expected, monk
 
 def test_an_oversized_group_gets_the_same_models_from_all_its_rows(rows, expected, configure):
     configure(per_group.MAX_TASK_ROWS_SETTING, 100)
-    oversized = per_group.find_oversized(rows, ["key"])
-    assert oversized.groups.count() == 1
-    models = per_group.fit_per_group(rows, ["key"], SPEC, oversized)
-    assert_predictions(per_group.score_per_group(rows, models, ["key"], SPEC, ["seq"], oversized), expected)
+    large = per_group.find_oversized(rows, ["key"])
+    assert large.groups.count() == 1
+    models = per_group.fit_per_group(rows, ["key"], SPEC, large)
+    assert_predictions(per_group.score_per_group(rows, models, ["key"], SPEC, ["seq"], large), expected)
     twice = rows.withColumn("is_training", F.explode(F.lit([True, False])))
-    assert_predictions(per_group.fit_and_score_per_group(twice, ["key"], SPEC, ["seq"], oversized), expected)
+    assert_predictions(per_group.fit_and_score_per_group(twice, ["key"], SPEC, ["seq"], large), expected)
 
 
 def test_models_without_trees_predict_the_mean(rows, frame):
     spec = SPEC.resized(LABEL_MEAN)
-    scored = shared.score_shared(rows, shared.fit_shared(rows, [], spec), [], spec, ["seq"]).toPandas()
+    scored = shared.score_shared(rows, oversized.fit_oversized(rows, [], spec), [], spec, ["seq"]).toPandas()
     np.testing.assert_allclose(scored.raw_y, np.full(len(frame), frame.y.mean()))
 
 
@@ -106,7 +106,7 @@ def test_a_constant_label_is_predicted_exactly(rows):
 
 def test_many_keys_are_fitted_together_but_not_broadcast(rows):
     keyed = rows.withColumn("key", F.col("seq") % 70)
-    models = shared.fit_shared(keyed, ["key"], SPEC.resized(TreeSize(trees=1, depth=1, rate=1.0)))
+    models = oversized.fit_oversized(keyed, ["key"], SPEC.resized(TreeSize(trees=1, depth=1, rate=1.0)))
     assert models.count() == 70
     with pytest.raises(ValueError, match="More than 64 keys"):
         shared.score_shared(keyed, models, ["key"], SPEC, ["seq"])
@@ -169,7 +169,7 @@ def test_trees_do_not_depend_on_where_the_rows_lie(spark, spec):
     features = {name: F.sin(F.col("id") * (index + 1.5)) for index, name in enumerate(FEATURES)}
     rows = spark.range(9000).withColumns(features).withColumns({"y": F.col("a") * F.col("b"), "z": F.abs("c")})
     in_one_task = per_group.fit_per_group(rows, [], spec).first().models
-    all_over = shared.fit_shared(rows.repartition(7, "a"), [], spec).first().models
+    all_over = oversized.fit_oversized(rows.repartition(7, "a"), [], spec).first().models
     for part in ("roots", "left", "feature", "value"):
         assert (all_over.y[part], all_over.z[part]) == (in_one_task.y[part], in_one_task.z[part])
 
