@@ -48,18 +48,25 @@ TREE_SIZES = {"full": None, "quick": QUICK, "small": SMALL, "medium": MEDIUM, "l
 _OPTIONS = {
     "app_ids": {"nargs": "+", "help": "the games to forecast"},
     "as_of": {"type": date.fromisoformat, "help": "the day to forecast from"},
+    "confidence": {"type": float, "help": "the share of the errors that a band covers"},
     "families": {"nargs": "+", "choices": FAMILIES, "help": "the model families to run"},
     "file_format": {"choices": ("parquet", "csv"), "help": "the format of the written table"},
+    "first_day": {"type": date.fromisoformat, "help": "the day of the first release"},
+    "interval_days": {"type": int, "help": "the days from one release to the next"},
     "labelled_only": {"action": "store_true", "help": "score only the days that a sale is known to follow"},
+    "last_day": {"type": date.fromisoformat, "help": "the last day for a release"},
     "model_dir": {"help": "use the models saved here instead of training"},
     "n_games": {"type": int, "help": "how many games to list"},
     "n_sales": {"type": int, "help": "how many sales to forecast"},
     "n_series": {"type": int, "help": "how many series to list"},
     "n_weeks": {"type": int, "help": "how many weeks to look ahead"},
     "point_in_time": {"action": "store_true", "help": "let no feature look ahead"},
-    "seed": {"type": int, "help": "the seed of the trees' subsampling"},
+    "report": {"help": "check this forecast report instead of issuing one"},
+    "resamples": {"type": int, "help": "how many histories to draw for each game"},
+    "seed": {"type": int, "help": "the seed of all sampling"},
     "share": {"type": float, "help": "the share of the history to train on"},
     "size": {"choices": TREE_SIZES, "default": "full", "help": "the size of the trees (default: each family's own)"},
+    "table": {"choices": streams.TABLES, "help": "the kind of table in the input folder"},
     "within_days": {"type": int, "help": "count a day as a positive only if a sale starts within so many"},
 }
 # Options that a job takes together, as one parameter.

@@ -17,13 +17,16 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_DAY}\z"), text.try_cast("date"))
 
 
+def day_in_utc(moment: Column) -> Column:
+    """The UTC day of a timestamp."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
+
+
 def utc_day(text: Column) -> Column:
     """The UTC day of an ISO 8601 day or moment. A moment without an offset is in UTC; other text gives null."""
     day, minute, offset = (F.regexp_extract(text, _MOMENT, group) for group in (1, 2, 3))
     moment = F.concat(day, F.lit("T"), minute, F.lit(":00UTC"), offset).try_cast("timestamp")
-    return F.coalesce(
-        parse_day(text), F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
-    )
+    return F.coalesce(parse_day(text), day_in_utc(moment))
 
 
 def report_day(day: Column) -> Column:

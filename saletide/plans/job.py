@@ -7,7 +7,9 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from saletide.functions.dates import day_in_utc
 from saletide.functions.records import in_shop
 from saletide.operators import cleaning, daily, feature_tables, games, upserts
 from saletide.operators.series import series_rows
@@ -44,10 +46,11 @@ class Job:
         """The path of one of the run's outputs."""
         return f"{self.output_dir}/{name}"
 
-    def continued_by_feed(self) -> "Job":
-        """The same run over a history that goes on with the feed's messages."""
+    def continued_by_feed(self, before: date | None = None) -> "Job":
+        """The same run over a history that goes on with the feed's messages, or those fetched ``before`` a UTC day."""
+        messages = self.updates.where(day_in_utc(F.col("fetched_at")) < before) if before else self.updates
         later = Job(self.spark, self._history_path or self._data_dir, self.output_dir, self.settings.as_of)
-        later.history = upserts.append_feed(self.history, self.updates)
+        later.history = upserts.append_feed(self.history, messages)
         return later
 
     def write(

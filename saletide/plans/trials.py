@@ -1,90 +1,38 @@
-"""Trial runs of the jobs that train models: all rows and all steps, but ``QUICK`` trees instead of the full sizes.
+"""Trial runs of the jobs that train deep models: all rows and all steps, but ``QUICK`` trees instead of the full sizes.
 
 They take seconds where the full jobs take many minutes, and show whether a new data folder or cluster works from end
 to end. Their forecasts are rougher and not meant to be published.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial, update_wrapper
+
+from pyspark.sql import DataFrame
 
 from saletide.learning.spec import QUICK
 from saletide.plans import bucket_models, deployment, evaluation, game_models, pooled_models
 
 
-def train_bucket_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bucket_models.train_bucket_models(spark, data_dir, size=QUICK)
-
-
-def catalog_sale_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bucket_models.catalog_sale_forecast(spark, data_dir, size=QUICK)
-
-
-def serve_next_sale_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bucket_models.serve_next_sale_requests(spark, data_dir, size=QUICK)
-
-
-def train_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return game_models.train_baseline_models(spark, data_dir, size=QUICK)
-
-
-def train_two_stage_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return game_models.train_two_stage_models(spark, data_dir, size=QUICK)
-
-
-def score_baseline_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return game_models.score_baseline_records(spark, data_dir, size=QUICK)
-
-
-def score_two_stage_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return game_models.score_two_stage_days(spark, data_dir, size=QUICK)
-
-
-def baseline_sale_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return game_models.baseline_sale_forecast(spark, data_dir, size=QUICK)
-
-
-def two_stage_sale_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return game_models.two_stage_sale_forecast(spark, data_dir, size=QUICK)
-
-
-def compare_requested_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return game_models.compare_requested_forecasts(spark, data_dir, size=QUICK)
-
-
-def pooled_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pooled_models.pooled_holdout_predictions(spark, data_dir, size=QUICK)
-
-
-def pooled_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pooled_models.pooled_feature_importance(spark, data_dir, size=QUICK)
-
-
-def pooled_sale_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pooled_models.pooled_sale_forecast(spark, data_dir, size=QUICK)
-
-
-def compare_training_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pooled_models.compare_training_strategies(spark, data_dir, size=QUICK)
-
-
-def stacked_ensemble_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pooled_models.stacked_ensemble_leaderboard(spark, data_dir, size=QUICK)
-
-
-def forecast_from_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deployment.forecast_from_saved_models(spark, data_dir, size=QUICK)
-
-
-def monitor_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deployment.monitor_model_drift(spark, data_dir, size=QUICK)
-
-
-def backtest_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.backtest_models(spark, data_dir, size=QUICK)
-
-
-def point_in_time_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.point_in_time_backtest(spark, data_dir, size=QUICK)
-
-
-def tree_overfit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.tree_overfit_report(spark, data_dir, size=QUICK)
+def trial(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A job whose ``size`` defaults to ``QUICK``."""
+    return update_wrapper(partial(job, size=QUICK), job)
+
+
+train_bucket_models = trial(bucket_models.train_bucket_models)
+catalog_sale_forecast = trial(bucket_models.catalog_sale_forecast)
+serve_next_sale_requests = trial(bucket_models.serve_next_sale_requests)
+train_two_stage_models = trial(game_models.train_two_stage_models)
+score_two_stage_days = trial(game_models.score_two_stage_days)
+two_stage_sale_forecast = trial(game_models.two_stage_sale_forecast)
+compare_requested_forecasts = trial(game_models.compare_requested_forecasts)
+pooled_holdout_predictions = trial(pooled_models.pooled_holdout_predictions)
+pooled_feature_importance = trial(pooled_models.pooled_feature_importance)
+pooled_sale_forecast = trial(pooled_models.pooled_sale_forecast)
+compare_training_strategies = trial(pooled_models.compare_training_strategies)
+stacked_ensemble_leaderboard = trial(pooled_models.stacked_ensemble_leaderboard)
+forecast_from_saved_models = trial(deployment.forecast_from_saved_models)
+monitor_model_drift = trial(deployment.monitor_model_drift)
+verify_issued_forecasts = trial(deployment.verify_issued_forecasts)
+backtest_models = trial(evaluation.backtest_models)
+point_in_time_backtest = trial(evaluation.point_in_time_backtest)
+tree_overfit_report = trial(evaluation.tree_overfit_report)
