@@ -14,7 +14,7 @@ from saletide.llm.lexical_search import rank_documents
 from saletide.llm.mixing import plan_mix
 from saletide.llm.near_duplicates import group_near_duplicates
 from saletide.llm.neighbours import nearest_neighbours
-from saletide.llm.repeated_passages import remove_repeated_passages
+from saletide.llm.repeated_passages import PASSAGE_WORDS, remove_repeated_passages
 from saletide.llm.sanitisation import TERM_KIND, sanitise
 from saletide.llm.token_counts import count_tokens
 from saletide.llm.toxicity import score_toxicity, train_toxicity
@@ -117,14 +117,21 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove all repeated strings of 400 bytes, and report what each document loses and keeps."""
+    """Remove all repeated strings of 400 bytes, and report what each document loses and keeps.
+
+    A repeated passage of over 50 words can be shorter than that. Its words are counted, and either kind of repeat
+    flags the document.
+    """
     n_bytes = F.octet_length(whole_text()).cast("long")
-    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+    n_words = F.aggregate("repeated_words", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"), passage_words=PASSAGE_WORDS).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        n_words.cast("long").alias("n_repeated_words"),
+        (F.size("removed_spans") + F.size("repeated_words") > 0).alias("has_repeats"),
     )
 
 

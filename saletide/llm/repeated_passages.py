@@ -8,27 +8,42 @@ removal rests on a comparison of bytes.
 Three things keep the sorting small. A bucket that got a single piece can't hold a repeat, so its bytes are never
 sent. Identical pieces are counted before the shuffle and sorted once. And a bucket that is too large for a task
 is cut again by a longer core, in the end by the whole string.
+
+A passage of many short words can stay below any length in bytes. To find those too, the same suffix array is built
+over the texts with every word spelt as a code of a fixed width.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saletide.functions.arrays import bind
-from saletide.llm.batches import column_type, map_groups, map_texts, ranges, raw_bytes, run_starts, scramble
+from saletide.llm.batches import (
+    column_type,
+    map_groups,
+    map_texts,
+    ranges,
+    raw_bytes,
+    run_starts,
+    scramble,
+    split_words,
+)
 from saletide.llm.documents import KEY, row_key, whole_text, with_findings
 from saletide.llm.suffix_sort import WORD_BYTES, sort_suffixes, words_at
 from saletide.workspace import materialize, temporary_tables
 
 LENGTH = 400
+PASSAGE_WORDS = 51
 MAX_BUCKET_SUFFIXES = 100_000
 
 # Among how many cores a suffix's minimizer is chosen, at first and each time that a bucket is cut again.
 _REACHES = (256, 16, 1)
 _CACHED_BYTES = 1 << 15
+_CODE_BYTES = 4
 
 
 def _doubling_steps(covered: int, width: int) -> list[int]:
@@ -153,6 +168,36 @@ def _maximal_spans(runs: DataFrame, length: int) -> DataFrame:
     )
 
 
+def _repeated_spans(texts: DataFrame, length: int, max_bucket_suffixes: int) -> DataFrame:
+    long_enough = texts.where(F.length("text") >= length)
+    reaches = [reach for reach in _REACHES if length - reach + 1 >= max(WORD_BYTES, length // 3)]
+    if _REACHES[1] < length // 2 and reaches[0] < _REACHES[0]:
+        reaches.insert(0, length // 2)
+    return materialize(_maximal_spans(_repeated_runs(long_enough, length, reaches, max_bucket_suffixes), length))
+
+
+def _spelt_in_codes(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace every word of ``text``, and the white space around it, by a hash of the word."""
+    vocabulary, words, owners = split_words(batch["text"])
+    spellings = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    codes = np.fromiter(map(xxhash.xxh32_intdigest, spellings), np.uint32, len(spellings))[words]
+    offsets = _CODE_BYTES * owners.searchsorted(np.arange(len(batch) + 1)).astype(np.int32)
+    spelt = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(offsets), pa.py_buffer(codes)])
+    return batch.drop_columns("text").append_column("text", spelt)
+
+
+def _repeated_words(texts: DataFrame, count: int, max_bucket_suffixes: int) -> DataFrame:
+    """Per text, the ranges of ``words`` that lie in a run of ``count`` words which also starts elsewhere."""
+    spelt = map_texts(texts, _spelt_in_codes, f"{KEY} {column_type(texts, KEY)}, text binary")
+
+    def whole_words(span: Column) -> Column:
+        start, end = F.ceil(span["start"] / _CODE_BYTES), F.floor(span["end"] / _CODE_BYTES)
+        return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
+
+    spans = _repeated_spans(spelt, _CODE_BYTES * count, max_bucket_suffixes)
+    return spans.select(KEY, F.transform("spans", whole_words).alias("words"))
+
+
 def _outside(data: Column, spans: Column) -> Column:
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
     # Only strings can be joined, and these casts leave all bytes as they are.
@@ -161,7 +206,10 @@ def _outside(data: Column, spans: Column) -> Column:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, length: int = LENGTH, max_bucket_suffixes: int = MAX_BUCKET_SUFFIXES
+    docs: DataFrame,
+    length: int = LENGTH,
+    max_bucket_suffixes: int = MAX_BUCKET_SUFFIXES,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Add ``removed_spans``, the maximal byte ranges (``start``, ``end``) that go, and the ``kept_bytes``.
 
@@ -169,20 +217,24 @@ def remove_repeated_passages(
     the same text or another. All occurrences go. A cut may fall within a character, so what is kept is binary.
     ``max_bucket_suffixes`` bounds a task's memory and doesn't change the result.
 
+    With ``passage_words``, ``repeated_words`` is added too: the maximal ranges of word positions that lie in a
+    repeated run of so many words, whatever its bytes. Words end at ASCII white space and are compared as 32-bit
+    hashes. These ranges are only reported, so no removal rests on a hash.
+
     Null texts are empty, and texts shorter than ``length`` stay whole. Every row is a document, whatever its
     ``doc_id``, so a repeated row is removed like any copy. An empty table gives an empty one.
     """
-    if length < WORD_BYTES:
-        raise ValueError(f"Strings have to be at least {WORD_BYTES} bytes long")
-    data = whole_text().cast("binary")
-    texts = docs.select(row_key().alias(KEY), data.alias("text")).where(F.length("text") >= length)
-    reaches = [reach for reach in _REACHES if length - reach + 1 >= max(WORD_BYTES, length // 3)]
-    spans = materialize(_maximal_spans(_repeated_runs(texts, length, reaches, max_bucket_suffixes), length))
-    return with_findings(
-        docs,
-        spans,
-        lambda found: {
-            "removed_spans": F.coalesce(found["spans"], F.array()),
-            "kept_bytes": F.when(found.isNull(), data).otherwise(bind(data, lambda own: _outside(own, found["spans"]))),
-        },
-    )
+    if min(length, _CODE_BYTES * (passage_words or length)) < WORD_BYTES:
+        raise ValueError(f"Strings have to be at least {WORD_BYTES} bytes long, and passages two words")
+    texts, data = docs.select(row_key().alias(KEY), whole_text().alias("text")), whole_text().cast("binary")
+    findings = _repeated_spans(texts.withColumn("text", data), length, max_bucket_suffixes)
+    if passage_words:
+        findings = findings.join(_repeated_words(texts, passage_words, max_bucket_suffixes), KEY, "full")
+
+    def derive(found: Column) -> dict[str, Column]:
+        spans = found["spans"]
+        kept = F.when(spans.isNull(), data).otherwise(bind(data, lambda own: _outside(own, spans)))
+        words = {"repeated_words": F.coalesce(found["words"], F.array())} if passage_words else {}
+        return {"removed_spans": F.coalesce(spans, F.array()), "kept_bytes": kept, **words}
+
+    return with_findings(docs, findings, derive)

@@ -68,3 +68,22 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
+
+
+def test_runs_of_many_short_words_are_reported_as_by_brute_force_and_change_no_removal(spark):
+    rng = random.Random(7)
+    passages = [rng.choices("abcdefghé", k=length) for length in (50, 51, 60)]
+    texts = [f"{prose(rng, n)} {gap.join(own)} {prose(rng, 9)}" for own in passages for n, gap in enumerate(" \n\t")]
+    texts += ["so " * 52, "no " * 51, prose(rng, 500), *[prose(rng, 80)] * 2, ""]
+    seen = Counter(tuple(own[n : n + 51]) for own in map(str.split, texts) for n in range(len(own) - 50))
+
+    def expected(own: list[str]) -> list[tuple]:
+        starts = [n for n in range(len(own) - 50) if seen[tuple(own[n : n + 51])] > 1]
+        covered = bytes(any(start <= n < start + 51 for start in starts) for n in range(len(own)))
+        return [run.span() for run in re.finditer(b"\1+", covered)]
+
+    docs = documents(spark, enumerate(texts))
+    rows = remove_repeated_passages(docs, passage_words=51).orderBy("doc_id").collect()
+    assert [list(map(tuple, row.repeated_words)) for row in rows] == [expected(text.split()) for text in texts]
+    assert [bool(row.repeated_words) for row in rows[:9]] == [False] * 3 + [True] * 6
+    assert_same_removal(docs, texts, 400, passage_words=51)
