@@ -67,9 +67,9 @@ class Summary:
     @classmethod
     def of(cls, features: np.ndarray, labels: np.ndarray) -> "Summary":
         """The summary of some rows. Add summaries to get that of all their rows."""
-        mean, ones = labels.mean(axis=1).clip(labels.min(axis=1), labels.max(axis=1)), np.ones(labels.shape[1], int)
-        counted = [ValueCounts.of(values, ones) for values in features.astype(np.float32, copy=False)]
-        return cls(len(ones), mean, ((labels - mean[:, None]) ** 2).sum(axis=1), counted)
+        mean = labels.mean(axis=1).clip(labels.min(axis=1), labels.max(axis=1))
+        counted = [ValueCounts.of(*np.unique_counts(values)) for values in features.astype(np.float32, copy=False)]
+        return cls(labels.shape[1], mean, ((labels - mean[:, None]) ** 2).sum(axis=1), counted)
 
     def __add__(self, other: "Summary") -> "Summary":
         rows, shift = self.rows + other.rows, other.mean - self.mean

@@ -1,42 +1,43 @@
 """A few large models, such as the pooled and the bucket ones, fitted side by side as Spark ML pipelines.
 
-The rows are stored once, partitioned by key, and one pass finds every key's bin edges from all of its rows. Each key
-and label then gets its own ``GBTRegressor``. A boosting job is a long chain of small Spark jobs that can't fill a
-cluster, so the fits are submitted at the same time, longest first, each in its own scheduler pool. The fitted trees go
-into the same model table as those of every other family.
+The rows are stored once, partitioned by key, and one pass finds every key's bin edges from all of its rows. Rows that
+fall into the same bins are merged into one with a weight, which changes no tree. Each key and label then gets its own
+``GBTRegressor``. A boosting job is a long chain of small Spark jobs that can't fill a cluster, so the fits are
+submitted at the same time, longest first, each in its own scheduler pool. The fitted trees go into the same model
+table as those of every other family.
 """
 
 import logging
 import math
+import pickle
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from operator import add
 from uuid import uuid4
 
 import numpy as np
-from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saletide.learning.binning import Summary
-from saletide.learning.blocks import as_blocks
+from saletide.learning.blocks import rows_by_key
 from saletide.learning.shared import require_few
 from saletide.learning.spec import ModelSpec, TreeSize
 from saletide.operators.skew import key_hash
-from saletide.workspace import enable_checkpoints, temporary_folder
+from saletide.workspace import enable_checkpoints, ship_package, temporary_folder
 
 PARALLEL_FITS_SETTING = "spark.saletide.parallelFits"
 PARALLEL_FITS = 36
 # A tree level costs a task so little per row that smaller ones would spend their time on being scheduled.
-ROWS_PER_TASK = 100_000
+ROWS_PER_TASK = 200_000
 
 # The regressor looks for split points in a sample of this many rows squared, which is over two billion. The features
 # are bin numbers already, so it finds exactly the bins' edges, however rare a bin is.
@@ -44,34 +45,36 @@ _UNSAMPLED_BINS = 46_340
 _KEY_HASH = "key_hash"
 
 
-def preparation(features: Sequence[str], edges: np.ndarray) -> Pipeline:
-    """The stages that turn single-precision feature columns into a vector ``bins`` of bin numbers."""
+def preparation(features: Sequence[str], edges: np.ndarray) -> list[Transformer]:
+    """The stages that turn single-precision feature columns into bin numbers, and last into a vector ``bins``."""
     # A bin includes its upper edge and a bucket its lower one, so buckets begin just above the edges.
     splits = [np.nextafter(own[np.isfinite(own)].astype(float), np.inf).tolist() for own in edges]
     # A bucketizer wants two buckets at least, so a constant feature gets one that no value reaches.
     splits = [[-math.inf, *(own or [np.finfo(float).max.item()]), math.inf] for own in splits]
     buckets, numbers = ([f"{name}_{form}" for name in features] for form in ("bucket", "bin"))
     # Buckets are marked as categories, in which trees would see no order. A computed column loses that mark.
-    unmarked = ", ".join(f"`{bucket}` + 0 AS `{number}`" for bucket, number in zip(buckets, numbers))
-    return Pipeline(
-        stages=[
-            Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=buckets),
-            SQLTransformer(statement=f"SELECT *, {unmarked} FROM __THIS__"),
-            VectorAssembler(inputCols=numbers, outputCol="bins"),
-        ]
-    )
+    unmarked = ", ".join(f"smallint(`{bucket}`) AS `{number}`" for bucket, number in zip(buckets, numbers))
+    return [
+        Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=buckets),
+        SQLTransformer(statement=f"SELECT *, {unmarked} FROM __THIS__"),
+        VectorAssembler(inputCols=numbers, outputCol="bins"),
+    ]
+
 
+def regressor(label: str, size: TreeSize, n_rows: int) -> GBTRegressor:
+    """Boosted trees of a plain ``size`` on ``bins``, for rows whose ``weight`` adds up to ``n_rows``.
 
-def regressor(label: str, size: TreeSize) -> GBTRegressor:
-    """Boosted trees of a plain ``size`` on ``bins``. As always in Spark ML, the first tree isn't shrunk by the rate."""
+    As always in Spark ML, the first tree isn't shrunk by the rate.
+    """
     return GBTRegressor(
         featuresCol="bins",
         labelCol=label,
+        weightCol="weight",
         maxIter=size.trees,
-        maxDepth=size.depth,
+        maxDepth=size.depth if n_rows >= 2 * size.min_leaf_rows else 0,
         # The trees are fitted to the gradient of the squared error, which is twice the residual.
         stepSize=size.rate / 2,
-        minInstancesPerNode=size.min_leaf_rows,
+        minWeightFractionPerNode=(size.min_leaf_rows - 0.5) / max(n_rows, 2 * size.min_leaf_rows),
         minInfoGain=1e-9,
         maxBins=_UNSAMPLED_BINS,
         seed=size.seed,
@@ -84,7 +87,8 @@ def _saved_nodes(spark: SparkSession, model: GBTRegressionModel) -> list[np.ndar
         model.write().session(spark).save(folder)
         saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
         last_bin = F.floor(F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0)))
-        splits = ("leftChild", "rightChild", "split.featureIndex", last_bin, F.col("gain") * F.col("rawCount"))
+        weight = F.col("impurityStats")[0]
+        splits = ("leftChild", "rightChild", "split.featureIndex", last_bin, F.col("gain") * weight)
         nodes = saved.select("treeID", "id", "prediction", *splits).toArrow()
     return [column.to_numpy() for column in nodes.sort_by([("treeID", "ascending"), ("id", "ascending")]).columns]
 
@@ -116,7 +120,7 @@ def _trees(spark: SparkSession, model: GBTRegressionModel, edges: np.ndarray) ->
 
 @dataclass(frozen=True)
 class Fit:
-    """One key's model of one label. Its ``rows`` have ``bins``, and the label less its mean."""
+    """One key's model of one label. Its ``rows`` have ``bins``, a ``weight``, and the label less its mean."""
 
     rows: DataFrame
     summary: Summary
@@ -131,13 +135,14 @@ class Fit:
 
     def __call__(self) -> dict:
         size, summary, place = self.spec.sizes[self.label], self.summary, self.spec.labels.index(self.label)
-        model = regressor(self.label, size).fit(self.rows)
+        model = regressor(self.label, size, summary.rows).fit(self.rows)
+        trees, error = _trees(self.rows.sparkSession, model, summary.bin_edges(size.bins)), summary.squared_error[place]
         return {
             "base": summary.mean[place],
             "depth": size.depth,
-            **_trees(self.rows.sparkSession, model, summary.bin_edges(size.bins)),
-            "label_std": np.sqrt(summary.squared_error[place] / summary.rows),
-            "train_rmse": RegressionEvaluator(labelCol=self.label).evaluate(model.transform(self.rows)),
+            **trees,
+            "label_std": math.sqrt(error / summary.rows),
+            "train_rmse": math.sqrt(max(error - trees["gain"].sum(), 0) / summary.rows),
         }
 
 
@@ -151,10 +156,10 @@ def run_side_by_side[Name, Result](
     context, group = spark.sparkContext, f"fits-{uuid4().hex}"
 
     def run(name: Name) -> Result:
-        context.setJobGroup(group, f"Fitting {name}")
+        context.setJobGroup(group, str(name))
         context.setLocalProperty("spark.scheduler.pool", str(name))
         started, result = time.perf_counter(), jobs[name]()
-        logging.getLogger(__name__).info("Fitted %s in %.1f s", name, time.perf_counter() - started)
+        logging.getLogger(__name__).info("Finished %s in %.1f s", name, time.perf_counter() - started)
         return result
 
     with ThreadPoolExecutor(int(spark.conf.get(PARALLEL_FITS_SETTING, str(PARALLEL_FITS)))) as threads:
@@ -170,13 +175,33 @@ def run_side_by_side[Name, Result](
     return {name: ended.result() for name, ended in running.items()}
 
 
-def _binned(rows: DataFrame, summary: Summary, spec: ModelSpec, bins: int) -> DataFrame:
-    """One key's rows as the regressor takes them, dealt and ordered by their values so that a rerun adds up alike."""
-    columns = [*spec.features, *spec.labels]
-    dealt = rows.repartition(math.ceil(summary.rows / ROWS_PER_TASK), *columns)
-    prepared: PipelineModel = preparation(spec.features, summary.bin_edges(bins)).fit(rows)
-    centred = [(F.col(label) - float(mean)).alias(label) for label, mean in zip(spec.labels, summary.mean)]
-    return prepared.transform(dealt.sortWithinPartitions(F.xxhash64(*columns))).select("bins", *centred)
+def _summaries(rows: DataFrame, keys: Sequence[str], spec: ModelSpec) -> dict[tuple, Summary]:
+    """The summary of every key that has enough rows. Tasks summarise their batches, and Spark adds those up."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, positions in rows_by_key(batch, keys).items():
+                own = batch.take(positions)
+                summary = Summary.of(*[np.array(own.select(names).columns) for names in (spec.features, spec.labels)])
+                yield pa.record_batch({"pair": [pickle.dumps((key, summary))]})
+
+    ship_package(rows.sparkSession)
+    pairs = rows.mapInArrow(summarise, "pair binary").rdd.map(lambda row: pickle.loads(row.pair))
+    summaries = pairs.reduceByKey(add)
+    require_few(summaries.count())
+    return summaries.filter(lambda pair: pair[1].rows >= spec.min_rows).collectAsMap()
+
+
+def _binned(rows: DataFrame, summary: Summary, spec: ModelSpec, bins: int, folder: str) -> DataFrame:
+    """One key's rows as the regressor takes them: merged, dealt and ordered by their bins."""
+    *binning, assembler = preparation(spec.features, summary.bin_edges(bins))
+    numbers, n_tasks = assembler.getInputCols(), math.ceil(summary.rows / ROWS_PER_TASK)
+    centred = [F.avg(F.col(label) - float(mean)).alias(label) for label, mean in zip(spec.labels, summary.mean)]
+    dealt = PipelineModel(binning).transform(rows).repartition(n_tasks, *numbers)
+    merged = dealt.groupBy(*numbers).agg(F.count("*").alias("weight"), *centred).sortWithinPartitions(*numbers)
+    # Thousands of jobs will each ship the plan of these rows, so it is cut down to a scan.
+    merged.write.parquet(folder)
+    return assembler.transform(rows.sparkSession.read.schema(merged.schema).parquet(folder).coalesce(n_tasks))
 
 
 def fit_pipelines(rows: DataFrame, keys: Sequence[str], spec: ModelSpec) -> DataFrame:
@@ -191,20 +216,21 @@ def fit_pipelines(rows: DataFrame, keys: Sequence[str], spec: ModelSpec) -> Data
     features = [F.col(name).cast("float") for name in spec.features]
     labels = [F.col(label).cast("double") for label in spec.labels]
     needed = rows.select(*keys, *features, *labels, key_hash(keys).alias(_KEY_HASH))
-    with temporary_folder(spark) as folder, ExitStack() as cached:
-        needed.write.partitionBy(_KEY_HASH).parquet(folder)
-        stored = spark.read.schema(needed.schema).parquet(folder)
-        blocks = as_blocks(stored.select(_KEY_HASH, *keys, *spec.training_vectors()), [_KEY_HASH, *keys])
-        summaries = blocks.mapValues(lambda block: Summary.of(*block)).reduceByKey(add)
-        require_few(summaries.count())
-
-        fits, n_rows = {}, {}
-        for (hashed, *key), summary in summaries.filter(lambda own: own[1].rows >= spec.min_rows).collect():
-            own, n_rows[tuple(key)] = stored.where(F.col(_KEY_HASH) == hashed), summary.rows
-            for bins in {size.bins for size in spec.sizes.values()}:
-                binned = _binned(own, summary, spec, bins).persist(StorageLevel.MEMORY_AND_DISK)
-                cached.callback(binned.unpersist)
-                alike = [label for label, size in spec.sizes.items() if size.bins == bins]
-                fits |= {(*key, label): Fit(binned, summary, spec, label) for label in alike}
+    with temporary_folder(spark) as folder:
+        needed.write.partitionBy(_KEY_HASH).parquet(f"{folder}/rows")
+        stored = spark.read.schema(needed.schema).parquet(f"{folder}/rows")
+        summaries = _summaries(stored, [_KEY_HASH, *keys], spec).items()
+        groups = {tuple(key): (stored.where(F.col(_KEY_HASH) == hashed), own) for (hashed, *key), own in summaries}
+        binnings = {
+            (key, size.bins): partial(_binned, *group, spec, size.bins, f"{folder}/{uuid4().hex}")
+            for key, group in groups.items()
+            for size in spec.sizes.values()
+        }
+        binned = run_side_by_side(spark, binnings)
+        fits = {
+            (*key, label): Fit(binned[key, size.bins], summary, spec, label)
+            for key, (_, summary) in groups.items()
+            for label, size in spec.sizes.items()
+        }
         fitted = run_side_by_side(spark, dict(sorted(fits.items(), key=lambda named: -named[1].cost)))
-    return spec.model_table(rows, keys, n_rows, fitted)
+    return spec.model_table(rows, keys, {key: summary.rows for key, (_, summary) in groups.items()}, fitted)

@@ -49,8 +49,8 @@ def predictions(rows, models, keys=("key",), spec=SPEC) -> pd.DataFrame:
 def test_the_model_table_predicts_what_the_spark_ml_pipeline_predicts(rows, frame, models):
     own, size = frame[frame.key == "large"], SIZES["y"]
     edges = Summary.of(own[list(FEATURES)].to_numpy().T, own[["y"]].to_numpy().T).bin_edges(size.bins)
-    large = rows.where("key = 'large'")
-    fitted = Pipeline(stages=[pipelines.preparation(FEATURES, edges), pipelines.regressor("y", size)]).fit(large)
+    large = rows.where("key = 'large'").withColumn("weight", F.lit(1))
+    fitted = Pipeline(stages=[*pipelines.preparation(FEATURES, edges), pipelines.regressor("y", size, 600)]).fit(large)
     expected = fitted.transform(large).orderBy("seq").select("prediction").toPandas().prediction
     np.testing.assert_allclose(predictions(large, models).raw_y, expected, atol=1e-9)
 
