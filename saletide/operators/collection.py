@@ -67,10 +67,9 @@ def parse_lookups(lookups: DataFrame, blocked_tags: Sequence[str] = BLOCKED_TAGS
     The result has the status and game columns, the history's ``entries``, and ``is_listed``: whether a game
     was found and carries no blocked tag. Spark parses only the bodies that the columns in use need.
 
-    Of a key that a JSON object repeats, the last value counts. Spark decides that by a setting of the session when
-    the query runs, so this turns the setting on and leaves it on.
+    Of a key that a JSON object repeats, the last value counts if the query runs under ``session.LENIENT_JSON``, as
+    those of all jobs do.
     """
-    lookups.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def listed(call: str) -> Column:
         return parse_body(F.when(_succeeded(call), F.col(f"{call}_body")))

@@ -1,5 +1,7 @@
 """Jobs that turn landed responses and exports into typed tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from saletide.operators.series import with_durations_and_lows
 from saletide.operators.skew import join_lookup, spread
 from saletide.operators.timelines import with_positions
 from saletide.plans.job import Job
+from saletide.session import LENIENT_JSON, configured
 from saletide.sources.csv_table import read_csv_table
 from saletide.sources.price_csv import CSV_NAMES, PriceCsv
 from saletide.sources.sinks import append_new_rows
@@ -18,9 +21,13 @@ from saletide.sources.tables import LEDGER_SCHEMA, use_all_cores
 from saletide.workspace import materialize
 
 
-def _parsed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def _from_lookups(spark: SparkSession, data_dir: str, table: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A table made of the parsed lookups. On a session that reads JSON strictly, it is computed here and stored."""
     job = Job(spark, data_dir)
-    return collection.parse_lookups(use_all_cores(job.lookups), job.settings.blocked_tags)
+    is_lenient = all(spark.conf.get(name) == value for name, value in LENIENT_JSON.items())
+    with configured(spark, LENIENT_JSON):
+        rows = table(collection.parse_lookups(use_all_cores(job.lookups), job.settings.blocked_tags))
+        return rows if is_lenient else materialize(rows)
 
 
 def pending_catalog_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,17 +38,17 @@ def pending_catalog_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_status_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each landed lookup, ``ok`` or the first step at which it failed."""
-    return collection.status_ledger(_parsed_lookups(spark, data_dir))
+    return _from_lookups(spark, data_dir, collection.status_ledger)
 
 
 def collect_game_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id, title, flags, release date and tags of each game found, unless a tag is blocked."""
-    return collection.listed_games(_parsed_lookups(spark, data_dir))
+    return _from_lookups(spark, data_dir, collection.listed_games)
 
 
 def collect_price_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row for each price change in the landed histories."""
-    return collection.price_records(_parsed_lookups(spark, data_dir))
+    return _from_lookups(spark, data_dir, collection.price_records)
 
 
 def collect_history_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,7 +58,8 @@ def collect_history_export(spark: SparkSession, data_dir: str, output_dir: str |
     """
     job = Job(spark, data_dir, output_dir)
     lookups = collection.first_lookups(job.lookups, collection.pending_names(job.catalog, job.ledger))
-    parsed = materialize(collection.parse_lookups(spread(lookups, "lookup_id"), job.settings.blocked_tags))
+    with configured(spark, LENIENT_JSON):
+        parsed = materialize(collection.parse_lookups(spread(lookups, "lookup_id"), job.settings.blocked_tags))
     ledger = collection.full_ledger(parsed)
     append_new_rows(ledger, job.output("ledger"), "lookup_id")
 

@@ -5,7 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Of a key that a JSON object repeats, the last value counts. Without this, such a body would be unreadable.
+LENIENT_JSON = {"spark.sql.variant.allowDuplicateKeys": "true"}
 TUNING = {
+    **LENIENT_JSON,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saletide.operators.collection import parse_lookups, price_records, status_ledger
 from saletide.operators.games import price_summary
+from saletide.session import LENIENT_JSON, configured
 from saletide.settings import BLOCKED_TAGS
 from saletide.streaming.landing import start
 from saletide.workspace import materialize
@@ -31,7 +32,8 @@ def start_collector(
     queries = []
     for name, rows in tables.items():
         writer = rows.writeStream.format("parquet").option("path", f"{output_dir}/{name}")
-        queries.append(start(writer, f"{output_dir}/progress/{name}", every))
+        with configured(lookups.sparkSession, LENIENT_JSON):
+            queries.append(start(writer, f"{output_dir}/progress/{name}", every))
     return queries
 
 

@@ -6,7 +6,8 @@ from datetime import date, datetime
 import pandas as pd
 
 from saletide.operators import collection
-from saletide.plans.collection import collect_history_export
+from saletide.plans.collection import collect_history_export, collect_price_records
+from saletide.session import LENIENT_JSON
 from saletide.sources.tables import LOOKUPS_SCHEMA
 
 SOUND_LOOKUP = {
@@ -117,3 +118,13 @@ def test_the_last_value_of_a_repeated_key_counts(spark):
     body = '[{"time":"2024-01-01","amount":1},{"time":"2024-01-02","amount":2,"amount":3}]'
     lookups = parsed(spark, {"history_body": body})
     assert [row.price for row in collection.price_records(lookups).collect()] == [1, 3]
+
+
+def test_a_job_reads_repeated_keys_on_a_strict_session_and_leaves_it_strict(spark, configure, tmp_path):
+    (setting,) = LENIENT_JSON
+    configure(setting, "false")
+    lookup = {name: json.dumps(own) if isinstance(own, list | dict) else own for name, own in SOUND_LOOKUP.items()}
+    lookup["history_body"] = '[{"time":"2024-01-02","amount":2,"amount":3}]'
+    spark.createDataFrame([(1, *lookup.values())], LOOKUPS_SCHEMA).write.parquet(f"{tmp_path}/api_lookups.parquet")
+    assert [row.price for row in collect_price_records(spark, str(tmp_path)).collect()] == [3]
+    assert spark.conf.get(setting) == "false"
