@@ -19,7 +19,7 @@ from saletide.learning.shared import score_shared
 from saletide.learning.spec import ModelSpec, Sizing
 from saletide.operators.buckets import history_buckets
 from saletide.operators.daily import DAILY_LABELS, daily_features, is_labelled, price_spans
-from saletide.operators.feature_tables import RECORD_LABELS, record_features
+from saletide.operators.feature_tables import RECORD_LABELS, record_features, record_labels
 from saletide.operators.games import with_price_summary
 from saletide.operators.metrics import window_metrics
 from saletide.operators.reshape import one_row_each, union_labelled
@@ -57,11 +57,8 @@ def _baseline_metrics(sides: DataFrame, details: DataFrame, spec: ModelSpec, set
     games = with_price_summary(games.drop("side"), records)
     side, game = (F.split("app_id", ":", 2)[part] for part in (0, 1))
     modes = F.when(side == _TEST, F.lit(list(TRAIN_MODES))).otherwise(F.array(side))
-    rows = (
-        record_features(records, games, settings.as_of)
-        .withColumn("train_mode", F.explode(modes))
-        .withColumns({"is_training": side != _TEST, "app_id": game})
-    )
+    table = record_features(records, games, settings.as_of) if spec.has_trees else record_labels(records)
+    rows = table.withColumn("train_mode", F.explode(modes)).withColumns({"is_training": side != _TEST, "app_id": game})
     carry = [*_MODE_AND_GAME, *RECORD_LABELS]
     stored = materialize(rows.select(*carry, "seq", "is_training", *(spec.features if spec.has_trees else ())))
     scored = fit_and_score_per_group(stored, _MODE_AND_GAME, spec, carry, find_oversized(stored, GAME))

@@ -112,6 +112,8 @@ POOLED_LABELS = ("days_until_next_sale", "next_sale_pct")
 POOLED_CALENDAR = ("month", "quarter", *YEAR_CYCLES, *EVENT_DISTANCES)
 # The pooled features that are unknown before a series' first sales, or for a game missing from the ledger.
 _POOLED_OPTIONAL = ("days_since_last_sale", *_SALE_HISTORY, *_POOLED_GAME_FACTS)
+# What a record has to have for its features and labels to be complete.
+_RECORD_NEEDS = [*HISTORY_COLUMNS, "prev_discount", "prev_price", "prev_gap_days", *RECORD_LABELS]
 
 
 def _series_facts(records: DataFrame, hot: HotKeys, games: DataFrame) -> DataFrame:
@@ -149,11 +151,19 @@ def record_features(records: DataFrame, games: DataFrame, as_of: date = AS_OF) -
             "days_since_release": F.datediff(F.lit(as_of), "release_date"),
         }
     )
-    complete = rows.dropna(subset=[*HISTORY_COLUMNS, "prev_discount", "prev_price", "prev_gap_days", *RECORD_LABELS])
+    complete = rows.dropna(subset=_RECORD_NEEDS)
     added = [name for name in RECORD_FEATURES if name not in HISTORY_COLUMNS]
     return _zero_filled(complete, _SALE_HISTORY + _RECORD_GAME_FACTS).select(*HISTORY_COLUMNS, *added, *RECORD_LABELS)
 
 
+def record_labels(records: DataFrame) -> DataFrame:
+    """The rows of ``record_features`` with their labels, without the cost of their features."""
+    records = series.series_rows(records)
+    timelines = series.series_timelines(records, HotKeys.find(records, SERIES), with_sales=False)
+    rows = timelines.with_columns(series.gap_features(timelines.window)).finish()
+    return rows.dropna(subset=_RECORD_NEEDS).select(*HISTORY_COLUMNS, *RECORD_LABELS)
+
+
 def point_in_time_features(records: DataFrame) -> DataFrame:
     """61 features per record that only its series up to that record decides, and the labels of ``record_features``.
 
