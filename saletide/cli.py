@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from saletide.forecasting.daily_sales import RolloutRules
-from saletide.learning.spec import LARGE, MEDIUM, QUICK, SMALL, TreeSize
+from saletide.learning.spec import LARGE, MEDIUM, QUICK, SMALL, TreeSize, with_own_guards
 from saletide.plans import (
     bucket_models,
     cleaning,
@@ -72,6 +72,7 @@ _OPTIONS = {
 # Options that a job takes together, as one parameter.
 _SIZE_OPTIONS = {
     "regularised": {"action": "store_true", "help": "use leaf penalties, a leaf minimum and subsampling"},
+    "own_guards": {"action": "store_true", "help": "use the penalties and subsampling that suit each model's size"},
     "seed": _OPTIONS["seed"],
 }
 _RULES_OPTIONS = {
@@ -128,6 +129,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "size" in options:
         size = options["size"] = TREE_SIZES[options["size"]]
         seed = options.get("seed", TreeSize.seed) if "seed" in parameters else options.pop("seed", TreeSize.seed)
+        if options.pop("own_guards", False):
+            options["size"] = lambda own: with_own_guards(size or own, seed)
         if options.pop("regularised", False):
             options["size"] = lambda own: (size or own).regularised(seed)
     if "rules" in parameters:

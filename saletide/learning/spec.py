@@ -69,6 +69,11 @@ QUICK = TreeSize(trees=8, depth=3, rate=0.35, bins=16)
 LABEL_MEAN = TreeSize(trees=0, depth=1, rate=1.0)
 
 
+def with_own_guards(size: TreeSize, seed: int = 42) -> TreeSize:
+    """A full size with the guards against overfitting that suit it: none if ``SMALL``, and mild ones if ``MEDIUM``."""
+    return {SMALL: SMALL, MEDIUM: MEDIUM.lightly_regularised(seed)}.get(size) or size.regularised(seed)
+
+
 @dataclass(frozen=True)
 class ModelSpec:
     """A family of models: its features, the tree size for each label, and the least training rows it takes."""

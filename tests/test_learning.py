@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from saletide.learning import blocks, oversized, per_group, shared
 from saletide.learning.binning import Summary
-from saletide.learning.spec import LABEL_MEAN, ModelSpec, TreeSize, predict
+from saletide.learning.spec import LABEL_MEAN, LARGE, MEDIUM, SMALL, ModelSpec, TreeSize, predict, with_own_guards
 from saletide.learning.store import StaleModelError, load_models, save_models
 from saletide.learning.trees import BinnedRows, Predictor, boost, model_record
 
@@ -141,6 +141,11 @@ def test_penalties_shrink_the_leaves():
     assert Predictor(model)(features) == pytest.approx([4 - 0.5 * 5.9 / 4] * 3 + [4 + 0.5 * 5.9 / 2], abs=1e-6)
 
 
+def test_each_full_size_has_its_own_guards():
+    guarded = [with_own_guards(size) for size in (SMALL, MEDIUM, LARGE)]
+    assert [(size.row_share, size.l1, size.l2) for size in guarded] == [(1, 0, 0), (0.9, 0, 1), (0.8, 0.1, 1)]
+
+
 def test_sampled_trees_follow_the_seed_and_not_the_order_of_the_rows():
     features = np.random.default_rng(3).normal(size=(5, 400)).astype(np.float32)
     labels, size = np.rint(10 * features[0] * features[1]).astype(float), TreeSize(trees=30, depth=4, rate=0.2)
