@@ -113,14 +113,18 @@ def _together(meetings: DataFrame) -> DataFrame:
 def meet_in_blocks(terms: DataFrame, entities: DataFrame) -> DataFrame:
     """Pair the terms and the entities of each text ``version``. One with many entities, as a directory, is split.
 
-    The pairs far outnumber the rows, so the join is spread over all tasks however small its inputs are.
+    Its pairs far outnumber its rows, so their join is spread over all tasks however small its inputs are.
     """
     n_blocks, block, width = F.col("n_blocks"), ["version", "block"], shuffle_partitions(terms.sparkSession)
-    sizes = materialize(entities.groupBy("version").agg(F.ceil(F.count("*") / ENTITIES_PER_BLOCK).alias("n_blocks")))
-    dealt = entities.join(sizes, "version").withColumn("block", F.pmod(F.xxhash64("entity"), n_blocks))
-    copied = terms.join(sizes, "version").withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+    sizes = entities.groupBy("version").agg(F.ceil(F.count("*") / ENTITIES_PER_BLOCK).alias("n_blocks"))
+    crowded = materialize(sizes.where(n_blocks > 1))
+    if crowded.isEmpty():
+        return terms.join(entities, "version")
+    dealt = entities.join(crowded, "version").withColumn("block", F.pmod(F.xxhash64("entity"), n_blocks))
+    copied = terms.join(crowded, "version").withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
     copied, dealt = (side.drop("n_blocks").repartition(width, *block) for side in (copied, dealt))
-    return copied.join(dealt.hint("shuffle_hash"), block).drop("block")
+    ordinary = terms.join(entities.join(crowded, "version", "left_anti"), "version")
+    return ordinary.unionByName(copied.join(dealt.hint("shuffle_hash"), block).drop("block"))
 
 
 def _disclosing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
