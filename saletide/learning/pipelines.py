@@ -48,7 +48,7 @@ _KEY_HASH = "key_hash"
 def preparation(features: Sequence[str], edges: np.ndarray) -> list[Transformer]:
     """The stages that turn single-precision feature columns into bin numbers, and last into a vector ``bins``."""
     # A bin includes its upper edge and a bucket its lower one, so buckets begin just above the edges.
-    splits = [np.nextafter(own[np.isfinite(own)].astype(float), np.inf).tolist() for own in edges]
+    splits = [np.nextafter(own[own < np.inf].astype(float), np.inf).tolist() for own in edges]
     # A bucketizer wants two buckets at least, so a constant feature gets one that no value reaches.
     splits = [[-math.inf, *(own or [np.finfo(float).max.item()]), math.inf] for own in splits]
     buckets, numbers = ([f"{name}_{form}" for name in features] for form in ("bucket", "bin"))
