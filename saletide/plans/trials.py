@@ -22,8 +22,6 @@ train_bucket_models = trial(bucket_models.train_bucket_models)
 catalog_sale_forecast = trial(bucket_models.catalog_sale_forecast)
 serve_next_sale_requests = trial(bucket_models.serve_next_sale_requests)
 train_two_stage_models = trial(game_models.train_two_stage_models)
-score_two_stage_days = trial(game_models.score_two_stage_days)
-two_stage_sale_forecast = trial(game_models.two_stage_sale_forecast)
 compare_requested_forecasts = trial(game_models.compare_requested_forecasts)
 pooled_holdout_predictions = trial(pooled_models.pooled_holdout_predictions)
 pooled_feature_importance = trial(pooled_models.pooled_feature_importance)
