@@ -11,11 +11,12 @@ import logging
 import math
 import pickle
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
-from functools import partial
-from operator import add
+from functools import partial, reduce
+from itertools import groupby
+from operator import add, itemgetter
 from uuid import uuid4
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from saletide.learning.binning import Summary
 from saletide.learning.blocks import rows_by_key
-from saletide.learning.shared import require_few
+from saletide.learning.shared import MAX_SHARED_KEYS, require_few
 from saletide.learning.spec import ModelSpec, TreeSize
 from saletide.operators.skew import key_hash
 from saletide.workspace import enable_checkpoints, ship_package, temporary_folder
@@ -176,20 +177,30 @@ def run_side_by_side[Name, Result](
 
 
 def _summaries(rows: DataFrame, keys: Sequence[str], spec: ModelSpec) -> dict[tuple, Summary]:
-    """The summary of every key that has enough rows. Tasks summarise their batches, and Spark adds those up."""
+    """The summary of every key that has enough rows. A task adds up those of its batches before they are shuffled."""
+    schema = "name string, pair binary"
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def of_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Summary]]:
         for batch in batches:
             for key, positions in rows_by_key(batch, keys).items():
                 own = batch.take(positions)
-                summary = Summary.of(*[np.array(own.select(names).columns) for names in (spec.features, spec.labels)])
-                yield pa.record_batch({"pair": [pickle.dumps((key, summary))]})
+                yield key, Summary.of(*[np.array(own.select(names).columns) for names in (spec.features, spec.labels)])
+
+    def of_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Summary]]:
+        return (pickle.loads(pair.as_py()) for batch in batches for pair in batch["pair"])
+
+    def added_up(pairs: Iterable[tuple[tuple, Summary]]) -> Iterator[pa.RecordBatch]:
+        for key, run in groupby(pairs, itemgetter(0)):
+            total = reduce(add, (summary for _, summary in run))
+            yield pa.record_batch({"name": [repr(key)], "pair": [pickle.dumps((key, total))]})
 
     ship_package(rows.sparkSession)
-    pairs = rows.mapInArrow(summarise, "pair binary").rdd.map(lambda row: pickle.loads(row.pair))
-    summaries = pairs.reduceByKey(add)
-    require_few(summaries.count())
-    return summaries.filter(lambda pair: pair[1].rows >= spec.min_rows).collectAsMap()
+    parts = rows.mapInArrow(lambda batches: added_up(of_rows(batches)), schema)
+    by_key = parts.repartition("name").sortWithinPartitions("name")
+    totals = by_key.mapInArrow(lambda batches: added_up(of_parts(batches)), schema).take(MAX_SHARED_KEYS + 1)
+    require_few(len(totals))
+    summaries = (pickle.loads(total.pair) for total in totals)
+    return {key: summary for key, summary in summaries if summary.rows >= spec.min_rows}
 
 
 def _binned(rows: DataFrame, summary: Summary, spec: ModelSpec, bins: int, folder: str) -> DataFrame:
@@ -199,9 +210,11 @@ def _binned(rows: DataFrame, summary: Summary, spec: ModelSpec, bins: int, folde
     centred = [F.avg(F.col(label) - float(mean)).alias(label) for label, mean in zip(spec.labels, summary.mean)]
     dealt = PipelineModel(binning).transform(rows).repartition(n_tasks, *numbers)
     merged = dealt.groupBy(*numbers).agg(F.count("*").alias("weight"), *centred).sortWithinPartitions(*numbers)
-    # Thousands of jobs will each ship the plan of these rows, so it is cut down to a scan.
-    merged.write.parquet(folder)
-    return assembler.transform(rows.sparkSession.read.schema(merged.schema).parquet(folder).coalesce(n_tasks))
+    # Each label reads these rows three times, and thousands of jobs ship their plan. So they are stored as vectors,
+    # and without the description of each feature that the assembler attaches.
+    vectors = assembler.transform(merged).select(F.col("bins").alias("bins", metadata={}), "weight", *spec.labels)
+    vectors.write.parquet(folder)
+    return rows.sparkSession.read.schema(vectors.schema).parquet(folder).coalesce(n_tasks)
 
 
 def fit_pipelines(rows: DataFrame, keys: Sequence[str], spec: ModelSpec) -> DataFrame:

@@ -14,6 +14,8 @@ TUNING = {
     "spark.sql.session.timeZone": "UTC",
     # Fits that are submitted at the same time then share the cluster, instead of queueing behind each other.
     "spark.scheduler.mode": "FAIR",
+    # Boosting makes three tiny broadcasts for every tree level, and each allocates a whole block.
+    "spark.broadcast.blockSize": "512k",
     # Recording a Python call site for every column dominates the time to declare a wide feature table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The record feature tables pass through more than the default 100 columns of generated code.

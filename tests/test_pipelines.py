@@ -76,6 +76,21 @@ def test_plain_models_take_one_route_at_every_size_and_reload_unchanged(rows, mo
     np.testing.assert_allclose(predictions(rows, reloaded), predictions(rows, models), atol=1e-9)
 
 
+def test_a_fit_scans_finished_vectors_and_has_the_summary_of_all_its_rows(rows, frame, configure, monkeypatch):
+    fits, fit = [], pipelines.Fit.__call__
+    monkeypatch.setattr(pipelines.Fit, "__call__", lambda own: fits.append(own) or fit(own))
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
+    fit_few_groups(rows, ["key"], replace(SPEC, sizes={"z": SIZES["z"]}))
+    small, large = sorted(fits, key=lambda own: own.cost)
+    own = frame[frame.key == "large"]
+    expected = Summary.of(own[list(FEATURES)].to_numpy().T, own[["z"]].to_numpy().T)
+    assert (small.summary.rows, large.summary.rows) == (200, 600)
+    assert large.summary.squared_error == pytest.approx(expected.squared_error)
+    np.testing.assert_array_equal(large.summary.bin_edges(64), expected.bin_edges(64))
+    assert "UDF" not in large.rows._jdf.queryExecution().analyzed().toString()
+    assert not large.rows.schema["bins"].metadata
+
+
 def test_a_rare_value_gets_its_split_and_a_constant_label_none(spark):
     rows = spark.range(300_000).select((F.col("id") == 7).cast("double").alias("a"), F.lit(33.3).alias("z"))
     spec = ModelSpec("rare", ("a",), dict.fromkeys(("y", "z"), TreeSize(trees=2, depth=2, rate=1.0)))
