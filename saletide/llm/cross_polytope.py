@@ -72,16 +72,18 @@ class CrossPolytopeHash:
 
     def probes_for_recall(self, queries: np.ndarray, neighbours: np.ndarray, recall: float) -> tuple[int, float]:
         """The fewest probes per table with which that share of (query, neighbour) pairs meets, and the share."""
+        distinct, asking = np.unique(queries, axis=0, return_inverse=True)
         homes, count = self.probes(neighbours, 1), 1
         while True:
-            met = (self.probes(queries, count) == homes).any(axis=1)
+            probed = self.probes(distinct, count)
+            met = np.array([(probed[query] == home).any(axis=0) for query, home in zip(asking, homes)])
             shares = np.logical_or.accumulate(met, axis=1).mean(axis=0)
             if shares[-1] >= recall:
                 enough = int(np.argmax(shares >= recall))
                 return enough + 1, float(shares[enough])
             count *= 2
 
-    def share_met(self, queries: np.ndarray, rows: np.ndarray, count: int) -> float:
-        """The share of the rows that a query finds in its buckets, on average, with ``count`` probes per table."""
+    def meetings(self, queries: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+        """For each query and row, the number of tables in which they meet with ``count`` probes per table."""
         homes = self.probes(rows, 1)[:, :, 0]
-        return float(np.mean([np.isin(homes, probed).any(axis=1).mean() for probed in self.probes(queries, count)]))
+        return np.array([np.isin(homes, probed).sum(axis=1) for probed in self.probes(queries, count)])

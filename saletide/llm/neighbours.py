@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from saletide.llm.batches import column_type, lists, map_groups, ranges, run_starts
 from saletide.llm.cross_polytope import CrossPolytopeHash
+from saletide.llm.index_tuning import IndexPlan, Workload
 from saletide.workspace import materialize, ship_package, temporary_tables
 
 _log = logging.getLogger(__name__)
@@ -24,10 +25,11 @@ _FINDS = "query_id long, vec_id long, score double"
 
 @dataclass(frozen=True)
 class IndexOptions:
-    """The shape of an index, and how its number of probes is chosen.
+    """The coarsest shape of an index, and how its final one and its number of probes are chosen.
 
-    Each of the ``tables`` has a bucket for about every ``bucket_rows`` vectors. Up to ``tuning_queries`` queries
-    are answered by brute force, and all queries then probe as many buckets as those needed for ``recall``.
+    Each of the ``tables`` starts with a bucket for about every ``bucket_rows`` vectors. Up to ``tuning_queries``
+    queries are answered by brute force, and all queries then probe as many buckets as those needed for ``recall``.
+    Buckets are halved, and tables doubled up to ``max_tables``, for as long as that makes the search cheaper.
     A bucket with more than ``tile_rows`` vectors or queries is searched in tiles of that size. The index is
     centred on the median of up to ``centring_rows`` vectors.
     """
@@ -39,6 +41,7 @@ class IndexOptions:
     tuning_queries: int = 256
     centring_rows: int = 2048
     seed: int = 42
+    max_tables: int = 64
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -162,21 +165,27 @@ def _drawn(rows: DataFrame, count: int, seed: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(F.lit(seed), "id"), "vector").limit(count)
 
 
-def _tuned_probes(
-    indexed: DataFrame, sample: DataFrame, hashing: CrossPolytopeHash, rows: np.ndarray, k: int, options: IndexOptions
-) -> int:
-    """The probes per table that find enough of the sampled queries' true neighbours, which are ``k`` each at most."""
-    truth = materialize(_brute_force(indexed, sample, hashing.dimension, k, options.tile_rows))
+def _tuned_plan(indexed: DataFrame, asking: DataFrame, k: int, options: IndexOptions) -> IndexPlan:
+    """The index and probes that find enough of some queries' true neighbours, which are ``k`` each at most."""
+    n_rows, dimension = indexed.count(), indexed.unionByName(asking).agg(F.max(F.size("vector"))).first()[0] or 1
+    drawn = _drawn(indexed, options.centring_rows, options.seed).toArrow()
+    rows = _matrix(drawn["vector"].combine_chunks(), dimension)
+    centre = tuple(np.median(rows, axis=0)) if len(rows) else 0.0
+    bits = max(1, (n_rows // options.bucket_rows).bit_length() - 1)
+    coarsest = CrossPolytopeHash(dimension, bits, options.tables, options.seed, centre)
+
+    sample = materialize(_drawn(asking, options.tuning_queries, options.seed))
+    truth = materialize(_brute_force(indexed, sample, dimension, k, options.tile_rows))
     asked = F.broadcast(truth.join(sample.toDF("query_id", "query"), "query_id"))
     pairs = indexed.toDF("vec_id", "neighbour").join(asked, "vec_id").dropDuplicates(["query_id", "vec_id"])
     pairs = pairs.select("query", "neighbour").toArrow()
-    if not len(pairs):
-        return 1
-    queries, neighbours = (_matrix(column.combine_chunks(), hashing.dimension) for column in pairs.columns)
-    probes, reached = hashing.probes_for_recall(queries, neighbours, options.recall)
-    figures = probes, 2**hashing.bits, hashing.share_met(np.unique(queries, axis=0), rows, probes), reached
+    queries, neighbours = (_matrix(column.combine_chunks(), dimension) for column in pairs.columns)
+    workload = Workload(n_rows, asking.count(), rows, queries, neighbours)
+    plan = workload.cheapest_plan(coarsest, options.recall, options.max_tables)
+    figures = plan.probes, 2**plan.hashing.bits, plan.share_met, plan.recall
+    _log.info("Indexing %d vectors in %d tables", n_rows, plan.hashing.tables)
     _log.info("Probing %d of %d buckets per table meets %.3f of the rows and gives a recall of %.3f", *figures)
-    return probes
+    return plan
 
 
 def nearest_neighbours(
@@ -198,19 +207,13 @@ def nearest_neighbours(
         numbered = _usable(vectors).withColumn("copy", copy_number)
         indexed = store(numbered.where(F.col("copy") <= k + 1).select("id", "vector").distinct())
         asking = store(_usable(queries).distinct())
-        dimension = indexed.unionByName(asking).agg(F.max(F.size("vector"))).first()[0] or 1
-        bits = max(1, (indexed.count() // options.bucket_rows).bit_length() - 1)
-        drawn = _drawn(indexed, options.centring_rows, options.seed).toArrow()
-        rows = _matrix(drawn["vector"].combine_chunks(), dimension)
-        centre = tuple(np.median(rows, axis=0)) if len(rows) else 0.0
-        hashing = CrossPolytopeHash(dimension, bits, options.tables, options.seed, centre)
-        sample = store(_drawn(asking, options.tuning_queries, options.seed))
-        probes, answers = _tuned_probes(indexed, sample, hashing, rows, k, options), []
+        plan = _tuned_plan(indexed, asking, k, options)
+        hashing, probes, answers = plan.hashing, plan.probes, []
         while True:
             found = _search(indexed, asking, hashing, probes, k, options.tile_rows)
             answered = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
             asking = store(asking.join(answered, "id", "left_anti"))
-            if probes >= 2**bits or asking.isEmpty():
+            if probes >= 2**hashing.bits or asking.isEmpty():
                 return reduce(DataFrame.unionByName, answers, found)
             answers.append(found.join(answered.toDF("query_id"), "query_id", "left_semi"))
             probes *= 8
