@@ -26,6 +26,8 @@ QUERY_BATCH_BYTES = 2 << 20
 BLOCK_DOCUMENTS = 4096
 
 _BLOCK_POSTINGS = 1 << 21
+# A query's masks are worked out with a byte for each of its terms and each document of a block.
+_MASK_BYTES = 1 << 25
 # What a query weighs in its batch beside its text, so that the number of queries is bounded too.
 _BYTES_PER_QUERY = 64
 # What each byte of a text is read as: A-Z as a-z, and all of ASCII but letters and digits as a space.
@@ -126,12 +128,17 @@ class _Search:
         return Block(ids, documents, rows["terms"].flatten().to_numpy(), impacts)
 
     def best_of(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each query's best documents. What earlier blocks have found raises the bar for the later ones."""
+        """Each query's best documents. What earlier blocks have found raises the bar for the later ones.
+
+        A very long query makes the blocks smaller, so that its masks fit in memory.
+        """
         queries = self.queries
         weights = self.term_weights[queries.terms] * queries.repeats
         leaders = [Leaders(self.count) for _ in queries.spans]
+        most_terms = max(span.stop - span.start for span in queries.spans)
+        block_documents = min(BLOCK_DOCUMENTS, max(1, _MASK_BYTES // most_terms))
         for batch in batches:
-            sizes = np.maximum(batch["terms"].value_lengths(), _BLOCK_POSTINGS // BLOCK_DOCUMENTS)
+            sizes = np.maximum(batch["terms"].value_lengths(), _BLOCK_POSTINGS // block_documents)
             for part in balanced_slices(sizes, _BLOCK_POSTINGS):
                 block = self._block(batch[part])
                 for span, own in zip(queries.spans, leaders):

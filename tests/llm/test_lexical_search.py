@@ -1,13 +1,17 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from saletide.llm import lexical_search
 from saletide.llm.jobs import BEST_DOCUMENTS_PER_ITEM_SQL, best_documents_per_item
 from saletide.llm.lexical_search import BLOCK_DOCUMENTS, Bm25, rank_documents
 from saletide.llm.presence_masks import Block, Leaders
@@ -91,6 +95,43 @@ def test_masks_that_cannot_reach_the_results_are_not_scored():
     assert scored < 100
 
 
+@settings(deadline=None, derandomize=True)
+@given(
+    st.lists(st.dictionaries(st.integers(0, 10), st.integers(0, 3), min_size=1), min_size=1, max_size=40),
+    st.lists(st.integers(0, 2), min_size=11, max_size=11),
+    st.integers(1, 5),
+    st.integers(1, 20),
+)
+def test_stopping_early_loses_no_tie_however_the_blocks_are_cut(impacts, weights, count, block_documents):
+    leaders, ids = Leaders(count), np.array([(0, -number) for number in range(len(impacts))])
+    for first in range(0, len(impacts), block_documents):
+        own = slice(first, first + block_documents)
+        postings = np.array([(place, *posting) for place, held in enumerate(impacts[own]) for posting in held.items()])
+        Block(ids[own], *postings.T).search(np.arange(11), np.array(weights), leaders)
+    scores = [sum(weights[term] * impact for term, impact in held.items()) for held in impacts]
+    expected = sorted((-score, -number) for number, score in enumerate(scores) if score)[:count]
+    assert list(zip(-leaders.scores, leaders.ids[:, 1])) == expected
+
+
+def test_a_query_as_long_as_a_book_is_answered_exactly_in_bounded_memory():
+    docs = [(n, " ".join(f"w{n}x{place}" for place in range(10 + n % 41))) for n in range(BLOCK_DOCUMENTS)]
+    ids, texts = zip(*docs)
+    book = " ".join(texts)
+    queries = lexical_search._Queries(pa.table({"query_id": ["book"], "text": [book]}))
+    postings = lexical_search._postings(pa.record_batch({"doc_id": ids, "text": texts}), queries.vocabulary)
+    n_terms = len(queries.vocabulary)
+    search = lexical_search._Search(queries, Bm25.weights(np.ones(n_terms), len(docs)), len(docs), n_terms, Bm25(), 10)
+    tracemalloc.start()
+    try:
+        (best,) = search.best_of([postings])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    found = [("book", rank, row["doc_id"], row["score"]) for rank, row in enumerate(best.to_pylist(), 1)]
+    assert Counter(found) == brute_force(docs, [("book", book)])
+    assert peak < 200 << 20
+
+
 def test_a_long_document_in_a_huge_corpus_does_not_overflow():
     assert Bm25().damping([10**8], 10**11, 10**14).tolist() == [8 * (25 + 75 * 10**5)]
 
