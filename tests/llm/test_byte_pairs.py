@@ -5,12 +5,16 @@ import random
 import struct
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from saletide.llm import byte_pairs
 from saletide.llm.byte_pairs import SPLIT_PATTERN, BytePairModel, decode_tokens, encode_texts, serialise_model
 from saletide.llm.jobs import RANK_FILE, token_round_trip
 from tests.llm.corpora import by_id, documents, prose
@@ -55,6 +59,18 @@ def test_any_vocabulary_merges_by_rank_with_gaps_unreachable_tokens_and_a_groupe
     assert result == {number: (encode(text), text.encode()) for number, text in enumerate(texts)}
 
 
+@settings(deadline=None, derandomize=True)
+@given(st.lists(st.text("as' \n1é\xa0", max_size=30), min_size=1, max_size=5), st.randoms(use_true_random=False))
+def test_tokens_cut_anywhere_from_the_texts_merge_as_in_the_library(texts, rng):
+    data = "".join(texts).encode()
+    cuts = sorted({data[start : start + size] for size in (2, 3, 4) for start in range(len(data) - size + 1)})
+    ranks = BYTES | {token: rank for rank, token in enumerate(rng.sample(cuts, len(cuts) * 2 // 3), 256)}
+    model = BytePairModel(serialise_model(ranks))
+    ids = byte_pairs._Encoder(model)(pa.array(texts))
+    assert ids.to_pylist() == list(map(library(ranks).encode_ordinary, texts))
+    assert byte_pairs._Decoder(model)(ids).to_pylist() == [text.encode() for text in texts]
+
+
 def test_the_model_scores_each_piece_by_its_negative_rank():
     model = SentencePieceProcessor(model_proto=serialise_model(BYTES | {b"ab": 700, b" ab": 300}))
     assert model.get_score([0, 255, 256, 257]) == [0, -255, -300, -700]
