@@ -17,6 +17,7 @@ from saletide.learning.few_groups import fit_few_groups
 from saletide.learning.shared import SharedModels, score_shared
 from saletide.learning.spec import LABEL_MEAN, ModelSpec, TreeSize
 from saletide.learning.store import save_models
+from saletide.operators.skew import MIN_HOT_ROWS
 
 FEATURES = ("a", "b", "c", "flat")
 SIZES = {"y": TreeSize(trees=12, depth=3, rate=0.4, bins=8), "z": TreeSize(trees=2, depth=1, rate=1.0)}
@@ -164,6 +165,13 @@ def test_groups_are_dealt_longest_first_into_tasks_of_equal_cost(spark):
     assert (by_task.min().to_numpy()[:-1] >= by_task.max().to_numpy()[1:]).all()
 
 
+def test_more_groups_than_one_task_lines_up_are_all_dealt(spark):
+    n_groups = MIN_HOT_ROWS + 2_000
+    tasks = assign_tasks(spark.range(n_groups), ["id"], 10, 8).toPandas()
+    assert tasks["_hash"].nunique() == len(tasks) == n_groups
+    assert tasks.groupby(TASK).size().to_dict() == dict.fromkeys(range(8), n_groups // 8)
+
+
 def test_dealt_fits_take_one_shuffle_and_give_the_same_models(rows, monkeypatch):
     spec = replace(SPEC, sizes={"y": TreeSize(trees=100, depth=2, rate=0.1)})
     passed = grouped_by_cost(rows.select("key"), ["key"], spec).applyInArrow(lambda own: own, f"key string, {TASK} int")
