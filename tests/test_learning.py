@@ -7,7 +7,7 @@ from saletide.learning import blocks, oversized, per_group, shared
 from saletide.learning.binning import Summary
 from saletide.learning.spec import LABEL_MEAN, LARGE, MEDIUM, SMALL, ModelSpec, TreeSize, predict, with_own_guards
 from saletide.learning.store import StaleModelError, load_models, save_models
-from saletide.learning.trees import BinnedRows, Predictor, boost, model_record
+from saletide.learning.trees import BinnedColumns, BinnedRows, Predictor, boost, model_record
 
 FEATURES = ("a", "b", "c", "flat")
 SIZES = {"y": TreeSize(trees=5, depth=3, rate=0.5, min_leaf_rows=4), "z": TreeSize(trees=2, depth=1, rate=1.0)}
@@ -189,3 +189,17 @@ def test_saved_models_reload_unchanged_unless_stale(spark, rows, expected, tmp_p
         stale.write.parquet(str(tmp_path / name))
         with pytest.raises(StaleModelError):
             load_models(spark, SPEC, str(tmp_path / name))
+
+
+@pytest.mark.parametrize("size", [TreeSize(3, 3, 0.3, bins=4), TreeSize(2, 8, 0.3, bins=254).regularised()])
+def test_blocks_of_columns_grow_the_same_trees_as_rows(size):
+    chance = np.random.default_rng(5)
+    features = np.stack([chance.integers(n, size=3000) for n in (2, 1, 7, 900, 3, 40)]).astype(np.float32)
+    labels = features[[2, 3]] * features[[0, 5]] + chance.normal(size=(2, 3000))
+    summary = Summary.of(features, labels)
+    by_rows, by_columns = (
+        boost(layout(features, labels, summary.bin_edges(size.bins), summary.mean, size), 2, len(features), size)
+        for layout in (BinnedRows, BinnedColumns)
+    )
+    for (expected, *expected_errors), (trees, *errors) in zip(by_rows, by_columns, strict=True):
+        np.testing.assert_equal((vars(trees), errors), (vars(expected), expected_errors))

@@ -77,6 +77,18 @@ def test_plain_models_take_one_route_at_every_size_and_reload_unchanged(rows, mo
     np.testing.assert_allclose(predictions(rows, reloaded), predictions(rows, models), atol=1e-9)
 
 
+def test_a_large_table_gets_the_trees_of_spark_ml_from_blocks_of_bins(rows, models, monkeypatch):
+    monkeypatch.setattr(few_groups, "MAX_PIPELINE_VALUES", 100)
+    monkeypatch.delattr(few_groups, "fit_pipelines")
+    from_blocks = fit_few_groups(rows, ["key"], SPEC)
+    np.testing.assert_allclose(predictions(rows, from_blocks), predictions(rows, models), atol=1e-5)
+    expected = {row.key: row for row in models.collect()}
+    for key, n_rows, fitted in from_blocks.collect():
+        assert n_rows == expected[key].n_rows
+        assert fitted.y.train_rmse == pytest.approx(expected[key].models.y.train_rmse, abs=1e-5)
+        assert fitted.y.gain == pytest.approx(expected[key].models.y.gain, rel=1e-4)
+
+
 def test_a_fit_scans_finished_vectors_and_has_the_summary_of_all_its_rows(rows, frame, configure, monkeypatch):
     fits, fit = [], pipelines.Fit.__call__
     monkeypatch.setattr(pipelines.Fit, "__call__", lambda own: fits.append(own) or fit(own))
