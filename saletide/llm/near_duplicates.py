@@ -76,13 +76,13 @@ def _head_candidates(followers: DataFrame, entries: DataFrame, rule: Similarity)
     )
 
 
-def _layouts(followers: DataFrame, block_documents: int) -> DataFrame:
+def _layouts(followers: DataFrame, aloof: DataFrame, block_documents: int) -> DataFrame:
     """The lists that need tiles, with their ``largest`` part and the numbers of blocks ``inside`` and ``outside`` it.
 
     A part is a set of documents that needn't meet each other: a component, or all that are ``aloof``.
     """
-    belongs_to = F.when(F.col("aloof"), F.array("component", F.lit(_ALOOF))).otherwise(F.array("component"))
-    in_parts = followers.withColumn("part", F.explode(belongs_to))
+    apart = followers.join(aloof, "node", "left_semi").withColumn("part", F.lit(_ALOOF))
+    in_parts = followers.withColumn("part", F.col("component")).unionByName(apart)
     parts = in_parts.groupBy("posting", "part").agg(F.sum("places").alias("n"))
     total = F.sum(F.when(F.col("part") != _ALOOF, F.col("n")))
     layouts = parts.groupBy("posting").agg(
@@ -118,15 +118,14 @@ def _remaining_candidates(
     A list is cut into blocks: first those of the documents outside its largest part, then those inside.
     Each outside block meets itself and every later one, while the inside blocks never meet each other.
     """
-    unjudged = followers.withColumn("aloof", F.lit(False))
-    layouts = store(_layouts(unjudged, block_documents))
+    aloof = entries.select("node", F.lit(True).alias("aloof")).limit(0)
+    layouts = store(_layouts(followers, aloof, block_documents))
     crowded = layouts.where(F.col("outside") > 1)
-    if crowded.isEmpty():
-        followers = unjudged
-    else:
+    if not crowded.isEmpty():
         members = store(followers.join(crowded, "posting", "left_semi").select("node", "component").distinct())
-        followers = store(followers.join(_aloof(members, sets, rule), "node", "left").fillna({"aloof": False}))
-        layouts = store(_layouts(followers, block_documents))
+        aloof = _aloof(members, sets, rule)
+        layouts = store(_layouts(followers, aloof, block_documents))
+    judged = entries.select("node", "keys").join(aloof, "node", "left").fillna({"aloof": False})
     largest, dealt = F.col("largest"), F.xxhash64("node")
     is_inside = F.when(largest == _ALOOF, F.col("aloof")).otherwise(F.col("component") == largest)
     own = F.when(is_inside, F.col("outside") + F.pmod(dealt, "inside")).otherwise(F.pmod(dealt, "outside"))
@@ -134,7 +133,7 @@ def _remaining_candidates(
     met = F.col("met")
     tiled = (
         followers.join(layouts, "posting")
-        .join(entries.select("node", "keys"), "node")
+        .join(judged, "node")
         .withColumn("met", F.explode(F.sequence(F.lit(0), last_met)))
         .select(
             F.xxhash64("posting", F.least(own, met), F.greatest(own, met)).alias("tile"),

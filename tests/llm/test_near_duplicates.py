@@ -91,3 +91,17 @@ def test_similar_pages_that_are_not_linked_are_not_compared_in_pairs(spark, monk
     pages = documents(spark, [(n, f"{template} {prose(rng, 20)}") for n in range(4000)])
     assert group_near_duplicates(pages).where("kept").count() == 4000
     assert sum(compared) < 10 * 4000
+
+
+def test_pages_are_marked_as_aloof_without_a_copy_of_their_postings(spark, monkeypatch):
+    rng, stored, remaining = random.Random(5), [], near_duplicates._remaining_candidates
+
+    def watching(*arguments):
+        *others, store = arguments
+        return remaining(*others, lambda rows: stored.append(set(rows.columns)) or store(rows))
+
+    monkeypatch.setattr(near_duplicates, "_remaining_candidates", watching)
+    template = prose(rng, 84)
+    pages = documents(spark, [(n, f"{template} {prose(rng, 20)}") for n in range(100)])
+    assert group_near_duplicates(pages, block_documents=8).where("kept").count() == 100
+    assert {"node", "component"} in stored and not any({"posting", "node"} <= columns for columns in stored)
