@@ -34,3 +34,9 @@ def test_a_window_task_holds_a_bounded_number_of_rows(spark, configure):
     placed = followed.withColumn("task", F.spark_partition_id()).toPandas()
     assert len(placed) == 12_000 and placed["next"].isna().sum() == 1001
     assert placed.groupby("task").size().max() <= 3 * ROWS_PER_TASK
+
+
+def test_running_price_statistics_take_one_shuffle_into_bounded_tasks(spark, rough_dir):
+    result = jobs()["point_in_time_price_stats"](spark, rough_dir)
+    assert plan_of(result).count("Exchange") == 1 and "Join" not in plan_of(result)
+    assert_as_stated(result, rough_dir, "point_in_time_price_stats")
