@@ -13,7 +13,7 @@ from saletide.operators.cleaning import MAX_PRICE, whole_discount
 from saletide.operators.quantiles import column_counts, column_distributions, mean, quantile, sample_deviation
 from saletide.operators.ranking import top_per_key
 from saletide.operators.reshape import one_row_each
-from saletide.operators.skew import join_lookup
+from saletide.operators.skew import in_bounded_tasks, join_lookup
 from saletide.workspace import materialize
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -27,7 +27,8 @@ def _is_incomplete() -> Column:
 
 def history_overview(history: DataFrame) -> DataFrame:
     """One row on the history's size, coverage, incomplete rows and surplus copies."""
-    versions = history.groupBy(*PRICE_COLUMNS).count()
+    # Nearly all rows differ, so counting them before the shuffle would only hold a whole input split in memory.
+    versions = in_bounded_tasks(history, history.count(), *PRICE_COLUMNS).groupBy(*PRICE_COLUMNS).count()
     listings = versions.groupBy("app_id", "game_title", "shop_name").agg(
         F.sum("count").alias("n_rows"),
         F.min("record_date").alias("first_date"),

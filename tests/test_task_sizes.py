@@ -40,3 +40,10 @@ def test_running_price_statistics_take_one_shuffle_into_bounded_tasks(spark, rou
     result = jobs()["point_in_time_price_stats"](spark, rough_dir)
     assert plan_of(result).count("Exchange") == 1 and "Join" not in plan_of(result)
     assert_as_stated(result, rough_dir, "point_in_time_price_stats")
+
+
+def test_the_overview_counts_copies_only_in_bounded_tasks(spark, rough_dir, configure):
+    configure(ROWS_PER_TASK_SETTING, 1000 // spark.sparkContext.defaultParallelism + 1)
+    result = jobs()["history_overview"](spark, rough_dir)
+    assert "Aggregate" not in plan_of(result).split("Exchange")[-1]
+    assert_as_stated(result, rough_dir, "history_overview")
