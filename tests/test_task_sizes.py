@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from saletide.cli import jobs
 from saletide.operators.skew import MIN_HOT_ROWS_SETTING, ROWS_PER_TASK_SETTING, HotKeys
 from saletide.operators.timelines import Timelines
+from saletide.plans.job import Job
 from tests.compare import assert_same_table, stated
 
 ROWS_PER_TASK = 200
@@ -47,3 +48,9 @@ def test_the_overview_counts_copies_only_in_bounded_tasks(spark, rough_dir, conf
     result = jobs()["history_overview"](spark, rough_dir)
     assert "Aggregate" not in plan_of(result).split("Exchange")[-1]
     assert_as_stated(result, rough_dir, "history_overview")
+
+
+def test_strict_cleaning_leaves_each_ordinary_game_in_one_file(spark, rough_dir, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    placed = Job(spark, rough_dir).strict_history.select("app_id", F.input_file_name().alias("file")).toPandas()
+    assert placed.file.nunique() > 1 and placed.groupby("app_id").file.nunique().max() == 1
