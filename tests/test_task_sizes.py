@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from saletide.cli import jobs
+from saletide.operators.feature_tables import RECORD_CALENDAR, point_in_time_features
 from saletide.operators.skew import MIN_HOT_ROWS_SETTING, ROWS_PER_TASK_SETTING, HotKeys
 from saletide.operators.timelines import Timelines
 from saletide.plans.job import Job
@@ -54,3 +55,11 @@ def test_strict_cleaning_leaves_each_ordinary_game_in_one_file(spark, rough_dir,
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     placed = Job(spark, rough_dir).strict_history.select("app_id", F.input_file_name().alias("file")).toPandas()
     assert placed.file.nunique() > 1 and placed.groupby("app_id").file.nunique().max() == 1
+
+
+def test_point_in_time_features_are_neither_stored_nor_shuffled_on_the_way(spark, rough_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = point_in_time_features(Job(spark, rough_dir).records)
+    assert all("price_history" in name for name in table.inputFiles())
+    assert not re.search(r"hashpartitioning\(record_date", plan_of(table))
+    assert_as_stated(table.drop(*RECORD_CALENDAR), rough_dir, "point_in_time_feature_table")
