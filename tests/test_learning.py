@@ -203,3 +203,10 @@ def test_blocks_of_columns_grow_the_same_trees_as_rows(size):
     )
     for (expected, *expected_errors), (trees, *errors) in zip(by_rows, by_columns, strict=True):
         np.testing.assert_equal((vars(trees), errors), (vars(expected), expected_errors))
+
+
+def test_blocks_of_wide_rows_are_bounded_in_bytes(spark):
+    wide = spark.range(5000, numPartitions=1).select(F.array_repeat(F.col("id").cast("double"), 700).alias("weeks"))
+    found = blocks.as_blocks(wide).map(lambda block: (block[1][0].nbytes, block[1][0][-1].tolist())).collect()
+    assert max(size for size, _ in found) < 9 << 20
+    assert [value for _, values in found for value in values] == list(range(5000))
