@@ -15,6 +15,8 @@ from saletide.columns import GAME
 from saletide.operators.cleaning import clean_basic
 from saletide.operators.daily import best_offer, by_game_day, discount_spans, sale_episodes
 from saletide.operators.ranking import last_per_key
+from saletide.operators.skew import in_bounded_tasks, tasks_for
+from saletide.session import configured, shuffle_partitions
 from saletide.settings import Settings
 from saletide.sources.changes import BATCH_ID, INITIAL_BATCH, ChangeTable
 from saletide.streaming.landing import start_batches
@@ -61,9 +63,15 @@ class EpisodeStore:
 
     def seed(self, history: DataFrame) -> None:
         """Store the episodes of the collected history, unless episodes have been stored before."""
-        if self.episodes.last_batch() is None:
-            self._store_days(self._discount_days(history), INITIAL_BATCH)
-            self.episodes.write(_episode_lists(self.days.read()), INITIAL_BATCH)
+        if self.episodes.last_batch() is not None:
+            return
+        spark, n_rows = history.sparkSession, history.count()
+        by_day = in_bounded_tasks(history, n_rows, "app_id", "record_date")
+        partitions = max(shuffle_partitions(spark), tasks_for(spark, n_rows))
+        with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            self._store_days(self._discount_days(by_day), INITIAL_BATCH)
+            days = self.days.read(lambda stored: in_bounded_tasks(stored, n_rows, "app_id"))
+            self.episodes.write(_episode_lists(days), INITIAL_BATCH)
 
     def days_of(self, games: DataFrame) -> DataFrame:
         """The stored days of some games, given by ``shard`` and ``app_id``. Other shards aren't read."""

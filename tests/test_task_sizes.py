@@ -10,6 +10,8 @@ from saletide.operators.feature_tables import RECORD_CALENDAR, point_in_time_fea
 from saletide.operators.skew import MIN_HOT_ROWS_SETTING, ROWS_PER_TASK_SETTING, HotKeys
 from saletide.operators.timelines import Timelines
 from saletide.plans.job import Job
+from saletide.session import shuffle_partitions
+from saletide.streaming.episodes import EpisodeStore
 from tests.compare import assert_same_table, stated
 
 ROWS_PER_TASK = 200
@@ -63,3 +65,11 @@ def test_point_in_time_features_are_neither_stored_nor_shuffled_on_the_way(spark
     assert all("price_history" in name for name in table.inputFiles())
     assert not re.search(r"hashpartitioning\(record_date", plan_of(table))
     assert_as_stated(table.drop(*RECORD_CALENDAR), rough_dir, "point_in_time_feature_table")
+
+
+def test_episodes_are_seeded_in_bounded_tasks(spark, rough_dir, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    store, partitions = EpisodeStore(spark, str(tmp_path)), shuffle_partitions(spark)
+    store.seed(Job(spark, rough_dir).history)
+    assert len(store.read().inputFiles()) > partitions == shuffle_partitions(spark)
+    assert_as_stated(store.read(), rough_dir, "sale_episodes")
