@@ -51,5 +51,5 @@ def history_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 def discount_one_step_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's discount on the day after its last, from its own previous discount and price."""
     job = Job(spark, data_dir)
-    states = game_states(daily.daily_features(job.price_spans(job.records)))
+    states = game_states(daily.span_ends(job.price_spans(job.records)))
     return states.select("app_id", "n_days", "next_discount")
