@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from saletide.operators import daily
+from saletide.operators.skew import ROWS_PER_TASK_SETTING
 from saletide.workspace import materialize
 from tests.compare import assert_same_table
 
@@ -35,3 +36,9 @@ def test_span_ends_are_the_last_daily_rows_with_their_number(spans):
     ends = daily.span_ends(spans).toArrow()
     assert 100 < ends.num_rows < spans.count()
     assert_same_table(ends, expected.toArrow())
+
+
+def test_more_days_are_expanded_in_more_tasks(spans, configure):
+    configure(ROWS_PER_TASK_SETTING, 20)
+    assert daily.store_spans(spans).rdd.getNumPartitions() >= daily.daily_grid(spans).count() // 80 > 50
+    assert daily.store_spans(spans.limit(0)).isEmpty()
