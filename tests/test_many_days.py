@@ -1,5 +1,6 @@
 """Jobs on the daily table neither make, sort nor move more days than they need."""
 
+import re
 from datetime import date, timedelta
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from saletide.forecasting import bucketed
 from saletide.operators import daily
 from saletide.operators.skew import ROWS_PER_TASK_SETTING
 from saletide.workspace import materialize
@@ -42,3 +44,17 @@ def test_more_days_are_expanded_in_more_tasks(spans, configure):
     configure(ROWS_PER_TASK_SETTING, 20)
     assert daily.store_spans(spans).rdd.getNumPartitions() >= daily.daily_grid(spans).count() // 80 > 50
     assert daily.store_spans(spans.limit(0)).isEmpty()
+
+
+def steps_on_days(rows) -> str:
+    """The part of a plan that follows the expansion into days."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("Generate explode")[0]
+
+
+def test_days_find_their_buckets_without_a_sort_or_shuffle(spark, spans, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    buckets = spark.createDataFrame([("28", "long"), ("29", None)], "app_id string, bucket string")
+    days = daily.daily_features(daily.store_spans(spans))
+    placed = bucketed.in_buckets(days, buckets)
+    assert not re.search("Exchange|Sort", steps_on_days(placed))
+    assert placed.count() == days.where("app_id = '28'").count() > 0
