@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from saletide.forecasting import bucketed
+from saletide.forecasting import bucketed, point_in_time, two_stage
+from saletide.learning.per_group import fit_per_group
+from saletide.learning.spec import QUICK
 from saletide.operators import daily
 from saletide.operators.skew import ROWS_PER_TASK_SETTING
 from saletide.workspace import materialize
@@ -58,3 +60,14 @@ def test_days_find_their_buckets_without_a_sort_or_shuffle(spark, spans, configu
     placed = bucketed.in_buckets(days, buckets)
     assert not re.search("Exchange|Sort", steps_on_days(placed))
     assert placed.count() == days.where("app_id = '28'").count() > 0
+
+
+def test_scored_days_have_their_training_means_without_being_shuffled(spans, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    spec = two_stage.TWO_STAGE.resized(QUICK)
+    days = daily.daily_features(daily.store_spans(spans)).where(daily.is_labelled())
+    scored = point_in_time._scored_by_own_models(days, materialize(fit_per_group(days, ["app_id"], spec)), spec)
+    assert "Exchange" not in steps_on_days(scored)
+    games = scored.toPandas().groupby("app_id")
+    assert len(games) > 10 and list(games.n_train.max()) == list(games.size())
+    np.testing.assert_allclose(games.mean_days_to_next_sale.max(), games.days_to_next_sale.mean())
