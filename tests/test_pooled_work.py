@@ -2,8 +2,10 @@
 
 from unittest.mock import Mock
 
+import pytest
+
 from saletide.learning.spec import LABEL_MEAN
-from saletide.operators import feature_tables
+from saletide.operators import feature_tables, splits
 from saletide.plans import deployment
 
 
@@ -11,3 +13,12 @@ def test_training_and_monitoring_share_one_feature_table(spark, sample_dir, monk
     monkeypatch.setattr(feature_tables, "pooled_rows", built := Mock(wraps=feature_tables.pooled_rows))
     assert deployment.monitor_model_drift(spark, sample_dir, size=LABEL_MEAN).count() > 0
     assert built.call_count == 1
+
+
+@pytest.mark.parametrize(("share", "n_train"), [(0.005, 0), (0.05, 5), (0.8, 80), (0.815, 81)])
+def test_the_training_share_is_found_by_sorting_one_day(spark, monkeypatch, share, n_train):
+    monkeypatch.setattr(splits, "with_positions", ranked := Mock(wraps=splits.with_positions))
+    rows = spark.range(100).selectExpr("id AS seq", "date_sub(DATE '2025-01-10', int(id % 10)) AS record_date")
+    in_order = rows.orderBy("record_date", "seq")
+    assert in_order.where(splits.is_in_first_share(rows, share)).collect() == in_order.collect()[:n_train]
+    assert sum(call.args[0].count() for call in ranked.call_args_list) <= 10
