@@ -7,6 +7,7 @@ import pytest
 from saletide.learning.spec import LABEL_MEAN
 from saletide.operators import feature_tables, splits
 from saletide.plans import deployment
+from saletide.plans.job import Job
 
 
 def test_training_and_monitoring_share_one_feature_table(spark, sample_dir, monkeypatch):
@@ -22,3 +23,19 @@ def test_the_training_share_is_found_by_sorting_one_day(spark, monkeypatch, shar
     in_order = rows.orderBy("record_date", "seq")
     assert in_order.where(splits.is_in_first_share(rows, share)).collect() == in_order.collect()[:n_train]
     assert sum(call.args[0].count() for call in ranked.call_args_list) <= 10
+
+
+@pytest.fixture(scope="module")
+def job(spark, sample_dir):
+    return Job(spark, sample_dir)
+
+
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_records_are_sorted_before_they_grow_and_stored_without_their_calendar(spark, job):
+    plan = plan_of(feature_tables.pooled_rows(job.strict_history, job.priced_games))
+    assert "Sort [" not in plan[: plan.index("Window [lag(price")]
+    stored = spark.read.parquet(*job.pooled_rows.inputFiles()).columns
+    assert set(feature_tables.POOLED_CALENDAR) <= set(job.pooled_table.columns) - set(stored)
