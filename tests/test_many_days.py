@@ -71,3 +71,14 @@ def test_scored_days_have_their_training_means_without_being_shuffled(spans, con
     games = scored.toPandas().groupby("app_id")
     assert len(games) > 10 and list(games.n_train.max()) == list(games.size())
     np.testing.assert_allclose(games.mean_days_to_next_sale.max(), games.days_to_next_sale.mean())
+
+
+def test_only_errors_leave_the_fits_of_the_overfitting_report(spans):
+    days = daily.daily_features(daily.store_spans(spans))
+    report = two_stage.overfitting(days, two_stage.TWO_STAGE.resized(QUICK))
+    assert not re.search("Exchange|Window", steps_on_days(report))
+    sizes = ["app_id", "n_train", "n_valid"]
+    waits = report.where("target = 'days_to_next_sale'").select(*sizes, F.col("mean_valid_mae").alias("mean_days_mae"))
+    expected = two_stage.fold_layout(days).where("fold_no = 2").select(*waits.columns).toArrow()
+    assert expected.num_rows > 10
+    assert_same_table(waits.toArrow(), expected)
