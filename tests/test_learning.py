@@ -210,3 +210,10 @@ def test_blocks_of_wide_rows_are_bounded_in_bytes(spark):
     found = blocks.as_blocks(wide).map(lambda block: (block[1][0].nbytes, block[1][0][-1].tolist())).collect()
     assert max(size for size, _ in found) < 9 << 20
     assert [value for _, values in found for value in values] == list(range(5000))
+
+
+def test_blocks_of_rows_with_a_known_width_are_bounded_by_their_number(spark):
+    wide = spark.range(5000, numPartitions=1).select(F.array_repeat(F.col("id").cast("double"), 700).alias("weeks"))
+    found = blocks.as_blocks(wide, row_bytes=5600).map(lambda block: block[1][0][-1].tolist()).collect()
+    assert max(map(len, found)) * 5600 < 9 << 20
+    assert [value for values in found for value in values] == list(range(5000))
