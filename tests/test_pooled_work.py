@@ -3,7 +3,9 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from saletide.functions.text import normalize_id
 from saletide.learning.spec import LABEL_MEAN
 from saletide.operators import feature_tables, splits
 from saletide.plans import deployment
@@ -39,3 +41,10 @@ def test_records_are_sorted_before_they_grow_and_stored_without_their_calendar(s
     assert "Sort [" not in plan[: plan.index("Window [lag(price")]
     stored = spark.read.parquet(*job.pooled_rows.inputFiles()).columns
     assert set(feature_tables.POOLED_CALENDAR) <= set(job.pooled_table.columns) - set(stored)
+
+
+def test_only_ids_that_look_like_floats_meet_the_pattern(spark):
+    ids = {"570": "570", "570.00": "570", "570.05": "570.05", "5.0.0": "5.0", ".0": "", "": "", None: None}
+    rows = spark.createDataFrame([(own,) for own in ids], "id string").select("id", normalize_id(F.col("id")))
+    assert "THEN regexp_replace" in plan_of(rows)
+    assert dict(rows.collect()) == ids
