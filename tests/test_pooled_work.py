@@ -48,3 +48,8 @@ def test_only_ids_that_look_like_floats_meet_the_pattern(spark):
     rows = spark.createDataFrame([(own,) for own in ids], "id string").select("id", normalize_id(F.col("id")))
     assert "THEN regexp_replace" in plan_of(rows)
     assert dict(rows.collect()) == ids
+
+
+def test_the_snapshot_computes_no_calendar_that_the_forecast_day_replaces(job, configure):
+    configure("spark.sql.debug.maxToStringFields", 1000)
+    assert "make_date" in plan_of(job.pooled_table) and "make_date" not in plan_of(job.serving_snapshot)
