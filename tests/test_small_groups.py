@@ -32,3 +32,8 @@ def test_a_table_of_splits_grows_the_same_trees_as_histograms(n_rows, size):
 @pytest.mark.parametrize(("n_rows", "size"), [(50_000, QUICK), (100, LARGE)])
 def test_long_groups_and_deep_trees_keep_their_histograms(n_rows, size):
     assert type(rows_in_task(*group(n_rows, size))) is BinnedRows
+
+
+def test_a_table_of_splits_takes_under_two_bytes_for_each_row_and_split():
+    table = rows_in_task(*group(1500, TreeSize(5, 3, 0.3, bins=254)))
+    assert sum(own.nbytes for own in vars(table).values() if isinstance(own, np.ndarray)) < 2 * table.goes_left.size
