@@ -53,3 +53,10 @@ def test_only_ids_that_look_like_floats_meet_the_pattern(spark):
 def test_the_snapshot_computes_no_calendar_that_the_forecast_day_replaces(job, configure):
     configure("spark.sql.debug.maxToStringFields", 1000)
     assert "make_date" in plan_of(job.pooled_table) and "make_date" not in plan_of(job.serving_snapshot)
+
+
+def test_the_primary_shop_gets_its_rows_of_the_pooled_table_without_storing_the_others(spark, job):
+    own, expected = job.primary_pooled_table, job.pooled_table.where(F.col("shop_id") == "61")
+    assert 0 < own.count() < job.pooled_table.count()
+    assert own.orderBy("seq").toArrow().equals(expected.orderBy("seq").toArrow())
+    assert spark.read.parquet(*own.inputFiles()).select("shop_id").distinct().collect() == [("61",)]
