@@ -31,7 +31,8 @@ def test_the_smaller_siblings_alone_are_shuffled_and_grow_the_same_trees(spark,
     ship_package(spark)
     with closing(oversized._ClusterRows(spark, spark.sparkContext.parallelize(parts, 2), {(): edges}, 3, size)) as rows:
         grown, shuffled = boost(rows, 3, 5, size), rows.counted.values().collect()
-    for (expected, expected_gain, _), (trees, gain, _) in zip(boost(BinnedRows(*given), 3, 5, size), grown, strict=True):
+    in_one_task = boost(BinnedRows(*given), 3, 5, size)
+    for (expected, expected_gain, _), (trees, gain, _) in zip(in_one_task, grown, strict=True):
         np.testing.assert_equal((vars(trees), gain), (vars(expected), expected_gain))
     at_roots, *below = (sum(own[level][0].sum() for own in shuffled if level in own) for level in range(size.depth))
     assert 0 < max(below) <= at_roots / 2

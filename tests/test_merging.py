@@ -36,3 +36,11 @@ def test_merging_holds_a_bounded_number_of_rows_and_keeps_keys_apart(monkeypatch
     keyed = [((number % 2,), block) for number, (_, block) in enumerate(binned(8, 6))]
     merged = [(key, block.counts.sum()) for key, block in merging.merge_alike(keyed)]
     assert merged == [((0,), 2000), ((1,), 1000), ((1,), 2000), ((0,), 1000)]
+
+
+def test_short_blocks_of_distinct_rows_become_one_long_block():
+    features = np.random.default_rng(7).integers(16, size=(12, 100_000)).astype(np.float32)
+    summary = Summary.of(features, features[:1])
+    edges = summary.bin_edges(SIZE.bins)
+    blocks = [((), BinnedColumns(part, part[:1], edges, summary.mean, SIZE)) for part in np.hsplit(features, 5)]
+    assert [block.counts.sum() for _, block in merging.merge_alike(blocks)] == [100_000]
