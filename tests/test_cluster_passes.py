@@ -1,12 +1,14 @@
 """A pass over the cluster's rows counts no more of them than the next splits depend on."""
 
+import pickle
 from contextlib import closing
 from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
-from saletide.learning import oversized
+from saletide.learning import blocks, oversized
 from saletide.learning.binning import Summary
 from saletide.learning.spec import TreeSize
 from saletide.learning.trees import BinnedColumns, BinnedRows, boost
@@ -43,3 +45,26 @@ def test_features_that_a_tree_does_not_see_are_not_counted():
     rows._bundles = Mock(wraps=rows._bundles)
     boost(rows, 3, 5, rows.size)
     assert {len(call.args[0]) for call in rows._bundles.call_args_list} == {4}
+
+
+@pytest.mark.parametrize(("trees", "depth", "n_copies"), [(4, 2, 1), (4, 5, 2), (2, 6, 2)])
+def test_rows_are_cached_anew_only_after_many_leaves(spark, monkeypatch, trees, depth, n_copies):
+    size, cached, persist = TreeSize(trees, depth, rate=0.5).regularised(), [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda own, level: cached.append(own) or persist(own, level))
+    given = group(size)
+    ship_package(spark)
+    parts = spark.sparkContext.parallelize([((), BinnedColumns(*given))], 1)
+    with closing(oversized._ClusterRows(spark, parts, {(): given[2]}, 3, size)) as rows:
+        grown = boost(rows, 3, 5, size)
+    in_one_task = boost(BinnedRows(*given), 3, 5, size)
+    for (expected, *expected_errors), (found, *errors) in zip(in_one_task, grown, strict=True):
+        np.testing.assert_equal((vars(found), errors), (vars(expected), expected_errors))
+    assert len(cached) == n_copies and not any(own.is_cached for own in cached)
+
+
+def test_blocks_are_compressed_without_loss(spark):
+    rows = spark.range(3000, numPartitions=1).selectExpr("array_repeat(float(id div 100), 50) AS features")
+    (block,) = blocks.compressed_blocks(rows).collect()
+    _, (features,) = blocks.decompressed(block)
+    np.testing.assert_array_equal(features, np.tile(np.arange(3000) // 100, (50, 1)))
+    assert len(pickle.dumps(block)) < features.nbytes / 10

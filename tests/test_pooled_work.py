@@ -2,13 +2,15 @@
 
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from saletide.forecasting import pooled
 from saletide.functions.text import normalize_id
 from saletide.learning.spec import LABEL_MEAN
-from saletide.operators import feature_tables, splits
-from saletide.plans import deployment
+from saletide.operators import feature_tables, quantiles, series, splits
+from saletide.plans import deployment, pooled_models
 from saletide.plans.job import Job
 
 
@@ -60,3 +62,34 @@ def test_the_primary_shop_gets_its_rows_of_the_pooled_table_without_storing_the_
     assert 0 < own.count() < job.pooled_table.count()
     assert own.orderBy("seq").toArrow().equals(expected.orderBy("seq").toArrow())
     assert spark.read.parquet(*own.inputFiles()).select("shop_id").distinct().collect() == [("61",)]
+
+
+def test_features_and_labels_take_one_sort_and_two_passes(job):
+    plan = plan_of(feature_tables.pooled_rows(job.strict_history, job.priced_games))
+    over_records = plan[: plan.index("FileScan")]
+    assert (over_records.count("Sort ["), over_records.count("Window [")) == (1, 2)
+
+
+def test_the_next_sale_is_the_first_of_a_later_day(spark):
+    given = [(1, 0.0), (1, 10.0), (1, 20.0), (2, None), (4, 0.0), (4, 40.0), (4, 30.0), (9, 0.0), (9, 50.0)]
+    rows = spark.createDataFrame([(seq, *own) for seq, own in enumerate(given)], "seq long, day int, pct double")
+    records = rows.selectExpr(
+        "seq", "'1' AS app_id", "'61' AS shop_id", "date_from_unix_date(day) AS record_date", "pct AS sales_percentage"
+    )
+    labels = series.next_sale_record_labels(records).orderBy("seq").drop(*records.columns)
+    assert labels.collect() == [(3, 40)] * 3 + [(2, 40)] + [(5, 50)] * 3 + [(None, None)] * 2
+
+
+def test_strategies_are_compared_on_all_pooled_rows_stored_without_names(spark, job, sample_dir, monkeypatch):
+    monkeypatch.setattr(pooled, "compare_strategies", lambda table, *_: table)
+    table = pooled_models.compare_training_strategies(spark, sample_dir)
+    assert table.columns == ["record_date", "shop_id", *pooled.POOLED.features, *pooled.POOLED.labels]
+    assert sorted(table.collect()) == sorted(job.pooled_table.select(table.columns).collect())
+    stored = pq.read_metadata(max(table.inputFiles())).row_group(0).to_dict()["columns"]
+    assert not any(own["has_dictionary_page"] or own["path_in_schema"] == "game_title" for own in stored)
+
+
+def test_values_are_counted_by_the_place_of_their_column(spark):
+    counts = quantiles.column_counts(spark.createDataFrame([(1, 0.0), (1, -0.0), (None, 1.0)], "a int, b double"))
+    assert "keys=[column_name" not in plan_of(counts)
+    assert set(counts.collect()) == {("a", 1, 2), ("a", None, 1), ("b", 0, 2), ("b", 1, 1)}
